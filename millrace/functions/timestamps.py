@@ -78,11 +78,11 @@ def weekday_number(time: ColumnOrName) -> Column:
 
 
 def month_name(number: ColumnOrName) -> Column:
-    return F.element_at(_names(MONTH_NAMES), column(number))
+    return F.get(_names(MONTH_NAMES), column(number) - 1)
 
 
 def weekday_name(number: ColumnOrName) -> Column:
-    return F.element_at(_names(WEEKDAY_NAMES), column(number))
+    return F.get(_names(WEEKDAY_NAMES), column(number) - 1)
 
 
 def calendar_position(name: ColumnOrName, names: Sequence[str] = MONTH_NAMES) -> Column:
