@@ -26,7 +26,9 @@ def to_varint(number: Column) -> Column:
         return F.char(F.when(rest.between(0, 127), rest).otherwise(rest.bitwiseAND(127) + 128))
 
     shifts = F.sequence(F.lit(0), F.length(F.bin(zigzag)) - 1, F.lit(7))
-    return F.encode(F.array_join(F.transform(shifts, group_at), ""), _LATIN_1)
+    groups = F.array_join(F.transform(shifts, group_at), "")
+    # Most numbers are the lengths of short strings, and need no loop.
+    return F.encode(F.when(number.between(0, 63), F.char(zigzag)).otherwise(groups), _LATIN_1)
 
 
 def leading_varint(data: Column) -> Column:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from millrace.functions import ColumnOrName
+from millrace.functions.numbers import parse_float, parse_integer
 from millrace.functions.timestamps import parse_date, parse_time
 
 _SPACE = r"[ \t\r\n]*"
@@ -70,6 +71,8 @@ def as_type(value: Column, kind: T.DataType) -> Column:
             return parse_date(as_string(value))
         case T.BooleanType():
             return F.when(value.isin("true", "false"), value == "true")
+        case T.IntegralType():
+            return parse_integer(value, kind)
         case T.NumericType():
-            return value.try_cast(kind)
+            return parse_float(value, kind)
     raise TypeError(f"A JSON field can't be read as {kind.simpleString()}.")

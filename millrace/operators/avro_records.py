@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from millrace import schemas
-from millrace.functions import ColumnOrName, column
+from millrace.functions import ColumnOrName, column, evaluated_once
 from millrace.functions.binary import FLOAT_32, FLOAT_64, leading_varint, to_varint, varint_value
 from millrace.functions.text import utf8_text
 
@@ -51,8 +51,7 @@ def with_avro_record(rows: DataFrame, data: ColumnOrName, avro_schema: Mapping[s
         reading = _take(reading, slot, kind)
     is_whole = F.expr(" AND ".join(["length(_rest) = 0", *(f"{slot} IS NOT NULL" for slot in slots)]))
     values = F.struct(*(F.col(slot).alias(name) for slot, (name, _) in zip(slots, fields)))
-    # Filters aren't pushed through a generator. Pushed down, each of them would decode the bytes again.
-    return reading.select(*rows.columns, F.explode(F.array(F.when(is_whole, values))).alias(RECORD))
+    return reading.select(*rows.columns, evaluated_once(F.when(is_whole, values).alias(RECORD)))
 
 
 def _fields(avro_schema: Mapping[str, Any]) -> list[tuple[str, str]]:

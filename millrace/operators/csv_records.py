@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions import ColumnOrName, column
+from millrace.functions import ColumnOrName, column, evaluated_once
 
 # The column that holds a line's fields, as a struct of text.
 FIELDS = "csv_fields"
@@ -25,12 +25,8 @@ def with_csv_fields(rows: DataFrame, text: ColumnOrName, names: Sequence[str]) -
     is_sound = line.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{len(names) - 1}}}\z")
     written = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"({_FIELD}),"))
     fields = [_unquoted(F.get("_written", place)).alias(name) for place, name in enumerate(names)]
-    # Filters aren't pushed through a generator. Pushed down, each of them would split the line again.
-    return (
-        rows.withColumn("_written", F.when(is_sound, written))
-        .withColumn(FIELDS, F.explode(F.array(F.when(F.isnotnull("_written"), F.struct(*fields)))))
-        .drop("_written")
-    )
+    split = rows.withColumn("_written", F.when(is_sound, written))
+    return split.select(*rows.columns, evaluated_once(F.when(F.isnotnull("_written"), F.struct(*fields)).alias(FIELDS)))
 
 
 def _unquoted(field: Column) -> Column:

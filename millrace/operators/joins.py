@@ -20,12 +20,13 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     """Join ``rows`` to a table that was just grouped by ``keys``. Null keys match nothing.
 
     Spark splits a hot key only if both sides come fresh from a shuffle, but a plain join would reuse the grouping's.
-    Comparing null-safely gives the join keys of its own, and with them that shuffle. A small table is broadcast as
-    ever, at no extra cost.
+    Comparing one key null-safely gives the join keys of its own, and with them that shuffle. A small table is
+    broadcast as ever, at no extra cost.
     """
     theirs = {key: f"_their_{key}" for key in keys}
     keyed = table.where(" AND ".join(f"`{key}` IS NOT NULL" for key in keys)).withColumnsRenamed(theirs)
-    same = [F.col(key).eqNullSafe(F.col(theirs[key])) for key in keys]
+    first, *others = keys
+    same = [F.col(first).eqNullSafe(F.col(theirs[first])), *(F.col(key) == F.col(theirs[key]) for key in others)]
     return rows.join(keyed, same, how).drop(*theirs.values())
 
 

@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DoubleType, LongType, StringType, StructType
 
-from millrace.functions import ColumnOrName
+from millrace.functions import ColumnOrName, evaluated_once
 from millrace.functions.json_values import as_type, kind_of, mark_values
 
-# The column that holds a parsed object: a map from field name to marked value.
+# The column that holds a parsed object, as its fields' names and their marked values. Both lists run from the last
+# field to the first, so that a search finds the last of a repeated name.
 OBJECT = "json_object"
+_NAMES = f"{OBJECT}.names"
+_VALUES = f"{OBJECT}.marked_values"
 
 _NO_LIMIT = str(2**31 - 1)
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxStringLen": _NO_LIMIT}
@@ -27,14 +30,22 @@ def with_json_object(rows: DataFrame, text: ColumnOrName) -> DataFrame:
     # The text can't fake that mark, because its own string values all start with a colon by now.
     listed = F.concat(F.lit("["), mark_values(text), F.lit(',{"":"end"}]'))
     parsed = rows.withColumn("_parsed", F.from_json(listed, "array<map<string,string>>", _STRICT))
-    whole = F.when(F.expr("size(_parsed) = 2 AND get(_parsed, 1)[''] = 'end'"), _last_of_each_name("_parsed[0]"))
-    # Filters aren't pushed through a generator. Pushed down, each of them would parse the text again.
-    return parsed.withColumn(OBJECT, F.explode(F.array(whole))).drop("_parsed")
+    whole = F.expr(
+        """IF(size(_parsed) = 2 AND _parsed[0] IS NOT NULL AND _parsed[1][''] = 'end',
+              struct(reverse(map_keys(_parsed[0])) AS names, reverse(map_values(_parsed[0])) AS marked_values),
+              NULL)"""
+    )
+    return parsed.select(*rows.columns, evaluated_once(whole.alias(OBJECT)))
 
 
-def json_value(name: str) -> Column:
+def json_value(name: str | Column) -> Column:
     """The marked value of one field; null if it is missing or JSON null."""
-    return F.col(OBJECT)[name]
+    return F.get(_VALUES, F.array_position(_NAMES, name).cast("int") - 1)
+
+
+def field_count() -> Column:
+    """The number of distinct top-level field names."""
+    return F.size(F.array_distinct(_NAMES))
 
 
 def json_fields(schema: StructType) -> list[Column]:
@@ -44,11 +55,11 @@ def json_fields(schema: StructType) -> list[Column]:
 
 def mistyped_field(schema: StructType) -> Column:
     """The name of the first declared field whose value doesn't fit its type; null if all fit."""
-    misfits = [
-        F.when(json_value(field.name).isNotNull() & as_type(json_value(field.name), field.dataType).isNull(), field.name)
-        for field in schema
-        if field.dataType.typeName() != "string"
-    ]
+    misfits = []
+    for field in schema:
+        if not isinstance(field.dataType, StringType):
+            value = json_value(field.name)
+            misfits.append(F.when(value.isNotNull() & as_type(value, field.dataType).isNull(), field.name))
     return F.coalesce(*misfits, F.lit(None).cast("string"))
 
 
@@ -63,7 +74,7 @@ def with_verdict(objects: DataFrame, json_schema: Mapping[str, Any]) -> DataFram
     if unsupported := used - _ANNOTATIONS:
         raise ValueError(f"These JSON Schema keywords aren't checked: {sorted(unsupported)}")
 
-    names = F.map_keys(OBJECT)
+    names = F.col(_NAMES)
     none = F.lit(None).cast("string")
     closed = json_schema.get("additionalProperties", True) is False
     mistyped = [
@@ -89,11 +100,11 @@ def infer_fields(objects: DataFrame, *by: str) -> DataFrame:
     Every line counts, as a single one can change a type. Mixed kinds and fields that are always null are strings.
     """
     value = F.col("value")
-    kind = F.when(value.isNotNull(), kind_of(value))
     seen = (
-        objects.select(*by, F.explode(OBJECT).alias("field_name", "value"))
-        .groupBy(*by, "field_name", kind.alias("kind"))
-        .agg(F.count("*").alias("lines"), F.count(value.try_cast("bigint")).alias("integers"))
+        objects.withColumn("field_name", F.explode(F.array_distinct(_NAMES)))
+        .select(*by, "field_name", json_value(F.col("field_name")).alias("value"))
+        .groupBy(*by, "field_name", F.when(value.isNotNull(), kind_of(value)).alias("kind"))
+        .agg(F.count("*").alias("lines"), F.count(as_type(value, LongType())).alias("integers"))
     )
     inferred_type = (
         F.when(F.count("kind") != 1, "string")
@@ -107,21 +118,11 @@ def infer_fields(objects: DataFrame, *by: str) -> DataFrame:
     )
 
 
-def _last_of_each_name(fields: str) -> Column:
-    """``from_json`` keeps repeated names, and a lookup would find the first."""
-    names = f"map_keys({fields})"
-    is_last = f"NOT array_contains(slice({names}, place + 2, size({fields})), entry.key)"
-    return F.expr(
-        f"IF(size(array_distinct({names})) = size({fields}), {fields},"
-        f" map_from_entries(filter(map_entries({fields}), (entry, place) -> {is_last})))"
-    )
-
-
 def _has_type(value: Column, allowed: str | list[str]) -> Column:
     allowed = [allowed] if isinstance(allowed, str) else allowed
     fits = kind_of(value).isin(allowed)
-    return fits | (value.try_cast("double") % 1).eqNullSafe(0) if "integer" in allowed else fits
+    return fits | (as_type(value, DoubleType()) % 1).eqNullSafe(0) if "integer" in allowed else fits
 
 
-def _texts(values) -> Column:
+def _texts(values: Iterable[str]) -> Column:
     return F.array(*map(F.lit, values)).cast("array<string>")

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from millrace.functions import evaluated_once
 from millrace.functions.framing import frame_body
 from millrace.functions.numbers import parse_decimal, parse_float, parse_whole_part
 from millrace.functions.text import utf8_text
@@ -33,7 +34,7 @@ def decode_json_messages(
 ) -> DataFrame:
     """The declared fields of each payload, after the ``keep`` columns. All are null unless it is one JSON object."""
     body = frame_body("payload") if framed else F.col("payload")
-    return with_json_object(messages, utf8_text(body)).select(*keep, *json_fields(schema))
+    return with_json_object(messages, utf8_text(body)).select(*keep, evaluated_once(*json_fields(schema)))
 
 
 def encode_envelopes(rows: DataFrame, kind: EventKind, keep: Sequence[str | Column] = ()) -> DataFrame:
@@ -53,11 +54,11 @@ def encode_envelopes(rows: DataFrame, kind: EventKind, keep: Sequence[str | Colu
 def decode_envelopes(envelopes: DataFrame, kind: EventKind, keep: Sequence[str | Column] = ()) -> DataFrame:
     """The event in each envelope's attributes, of which the first value counts. Missing and bad values are null."""
 
-    def field(name: str, data_type: T.DataType) -> Column:
-        first_value = F.get(F.col("attributes")[_attribute_name(kind, name)], 0)
-        return from_text(F.make_valid_utf8(first_value.cast("string")), data_type).alias(name)
+    def value_of(field: T.StructField) -> Column:
+        first_value = F.get(F.col("attributes")[_attribute_name(kind, field.name)], 0)
+        return from_text(F.make_valid_utf8(first_value.cast("string")), field.dataType).alias(field.name)
 
-    return envelopes.select(*keep, *(field(declared.name, declared.dataType) for declared in kind.schema))
+    return envelopes.select(*keep, evaluated_once(*map(value_of, kind.schema)))
 
 
 def describe_envelopes(envelopes: DataFrame, topic: str) -> DataFrame:

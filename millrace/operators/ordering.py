@@ -95,10 +95,10 @@ class SlicedWindow:
             window = Window.partitionBy(*self.partition_by).orderBy(*self.order_by)
             return rows.withColumns({name: f.combine(f.within(window), F.lit(None)) for name, f in functions.items()})
 
-        sliced = rows.withColumn("_slice", F.when(self._is_large(), self._slice_number()))
+        sliced = self._sliced(rows)
         window = Window.partitionBy(*self.partition_by, "_slice").orderBy(*self.order_by)
         within = sliced.withColumns({f"_within_{name}": f.within(window) for name, f in functions.items()})
-        carried = self._carried(rows.where(self._is_large()), functions)
+        carried = self._carried(sliced.where(self._is_large()), functions)
         same_slice = [F.col(name).eqNullSafe(F.col("_of")[name]) for name in (*self.partition_by, "_slice")]
         results = [f.combine(F.col(f"_within_{n}"), F.col(f"_carried_{n}")).alias(n) for n, f in functions.items()]
         # There are at most MAX_SLICES cuts, and so at most twice as many rows to broadcast.
@@ -107,7 +107,7 @@ class SlicedWindow:
     def _carried(self, large: DataFrame, functions: dict[str, WindowFunction]) -> DataFrame:
         """What each slice gets from the other slices of its partition."""
         order = F.struct(*self.order_by)
-        summaries = large.groupBy(*self.partition_by, self._slice_number().alias("_slice")).agg(
+        summaries = large.groupBy(*self.partition_by, "_slice").agg(
             *(f.summary(order).alias(f"_summary_{name}") for name, f in functions.items())
         )
         slices = Window.partitionBy(*self.partition_by).orderBy("_slice")
@@ -139,15 +139,22 @@ class SlicedWindow:
         partition_schema = StructType(self._cut_schema.fields[: len(self.partition_by)])
         return F.array_contains(_constants(self._large, partition_schema), F.struct(*self.partition_by))
 
-    def _slice_number(self) -> Column:
-        """How many cuts lie at or before the row, found by bisection."""
-        cuts, point = _constants(self._cuts, self._cut_schema), F.struct(*self._cut_schema.names)
-        strides = F.lit([1 << power for power in reversed(range(len(self._cuts).bit_length()))])
-        return F.aggregate(
-            strides,
-            F.lit(0),
-            lambda passed, stride: F.when(F.get(cuts, passed + stride - 1) <= point, passed + stride).otherwise(passed),
+    def _sliced(self, rows: DataFrame) -> DataFrame:
+        """Add ``_slice``: in a large partition, how many cuts lie at or before the row; null elsewhere.
+
+        This is a bisection with a projection per step, which unlike a loop over an array compiles into the stage.
+        """
+        searching = rows.withColumns(
+            {
+                "_slice": F.when(self._is_large(), 0),
+                "_point": F.struct(*self._cut_schema.names),
+                "_cuts": _constants(self._cuts, self._cut_schema),
+            }
         )
+        for power in reversed(range(len(self._cuts).bit_length())):
+            step = f"_slice + IF(get(_cuts, _slice + {2**power - 1}) <= _point, {2**power}, 0)"
+            searching = searching.withColumn("_slice", F.expr(step))
+        return searching.drop("_point", "_cuts")
 
 
 def _constants(objects: Sequence[str], schema: StructType) -> Column:

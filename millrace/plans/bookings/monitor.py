@@ -41,7 +41,7 @@ def alert_unpaid(
     rows = unpaid.withColumn("deadline", F.col("booking_time") + F.lit(window))
     if final:
         end.announce()
-    run(checkpoint, schedule, [Flow("alert_unpaid", rows, append_to(rows, alerts))])
+    run(checkpoint, schedule, [Flow("alert_unpaid", rows, append_to(rows.schema, alerts))])
 
 
 def keep_status(payments: DataFrame, table: Table, checkpoint: str, schedule: Schedule = BACKLOG) -> KeyedTable:

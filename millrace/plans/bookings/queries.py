@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from millrace.functions.text import surrogate_key
 from millrace.functions.timestamps import time_literal
 from millrace.operators.joins import interval_join, join_after
-from millrace.operators.json_records import OBJECT, with_json_object
+from millrace.operators.json_records import OBJECT, field_count, with_json_object
 from millrace.operators.messages import describe_envelopes
 from millrace.operators.reshape import pivot, pivot_columns, stack
 from millrace.operators.series import histogram
@@ -42,7 +42,7 @@ def bookings_publish_json(spark: SparkSession, data_dir: str) -> DataFrame:
     folders, topics = _folders_and_topics(Dataset(spark, data_dir), work, MESSAGE)
     publish.publish_json(folders, topics, work.namespace("quarantine"))
     messages = with_json_object(stack(_as_text(topic, name) for name, topic in topics.items()), "payload")
-    return messages.withColumn("field_count", F.size(OBJECT)).drop(OBJECT)
+    return messages.withColumn("field_count", field_count()).drop(OBJECT)
 
 
 def bookings_publish_validated(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.json_values import as_string
-from millrace.operators.json_records import OBJECT, json_fields, json_value, with_json_object
+from millrace.operators.json_records import OBJECT, field_count, json_fields, json_value, with_json_object
 from millrace.plans.clinical import ingest, transform
 from millrace.schemas import TEXT, record
 from millrace.sources.datasets import Dataset
@@ -35,7 +35,7 @@ def clinical_line_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     keep_cancer = transform.keep_if_ending("disease", ingest.DISEASE_ENDING)
     transform.transform_files(folder, keep_cancer, results, work.table("quarantine"), work.path("checkpoint"))
     return with_json_object(results.read(), "record_json").select(
-        "line_id", as_string(json_value("disease")).alias("disease"), F.size(OBJECT).alias("field_count"), "record_json"
+        "line_id", as_string(json_value("disease")).alias("disease"), field_count().alias("field_count"), "record_json"
     )
 
 

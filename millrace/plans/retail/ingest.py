@@ -18,7 +18,7 @@ from millrace.sources.lines import LineSource
 from millrace.sources.quarantine import REASON, REJECTED_LINE, Tally, sort_out
 from millrace.sources.tables import Target
 from millrace.sources.topics import POSITION, EnvelopeTopic, Subscription
-from millrace.streaming.landing import EventTable
+from millrace.streaming.landing import EventTable, Landing
 from millrace.streaming.runner import BACKLOG, Flow, Schedule, run
 
 EVENT_KINDS = {kind.name: kind for kind in (SALES, INVENTORY)}
@@ -55,9 +55,14 @@ def event_table(spark: SparkSession, path: str, kind: EventKind, lateness: timed
 
 def land_events(
     kind: EventKind, subscription: Subscription, table: EventTable, checkpoint: str, schedule: Schedule = LAND_SCHEDULE
-) -> None:
-    """Append a subscription's events to the warehouse, except those that are keyless, repeated or late."""
+) -> list[Landing]:
+    """Append a subscription's events to the warehouse, except those that are keyless, repeated or late.
+
+    Returns an account of each batch of this run.
+    """
+    batches_before = table.batch_count()
     run(checkpoint, schedule, [landing(kind, subscription, table)])
+    return table.landings(after=batches_before)
 
 
 def landing(kind: EventKind, subscription: Subscription, table: EventTable) -> Flow:

@@ -20,6 +20,7 @@ from millrace.operators.ordering import (
 )
 from millrace.operators.series import fill_grid
 from millrace.plans.retail.dashboard import sale_revenue
+from millrace.session import observed
 from millrace.sources.tables import Table, WriteId
 
 # Where a new sequence starts.
@@ -64,15 +65,24 @@ def continue_sequence(
     last_time = datetime.fromisoformat(saved["last_time"]) if "last_time" in saved else first_time
 
     rows = ensure_row_position(rows)
-    count, seconds = rows.agg(F.count("*"), F.zeroifnull(F.sum(gap_seconds))).first()
     window = SlicedWindow(rows, [], [*order_by, ROW_POSITION])
-    numbered = window.add(rows, _place=row_number(), _elapsed=running_sum(gap_seconds)).select(
+    placed, totals = observed(
+        window.add(rows, _place=row_number(), _elapsed=running_sum(gap_seconds)),
+        rows=F.count("*"),
+        seconds=F.sum(gap_seconds),
+    )
+    numbered = placed.select(
         (F.col("_place") + (next_no - 1)).alias("sequence_no"),
         *(name for name in rows.columns if name != ROW_POSITION),
         shift_time(time_literal(last_time), F.col("_elapsed"), "second").alias("assigned_time"),
     )
-    state = {"next_no": next_no + count, "last_time": (last_time + timedelta(seconds=seconds)).isoformat()}
-    sequence.append(numbered, write_id, state)
+
+    def state_afterwards() -> dict:
+        added = totals()
+        end_time = last_time + timedelta(seconds=added.get("seconds", 0))
+        return {"next_no": next_no + added.get("rows", 0), "last_time": end_time.isoformat()}
+
+    sequence.append(numbered, write_id, state_afterwards)
 
 
 def weekly_sales(sales: DataFrame, stores: DataFrame, first_week: date, weeks: int) -> DataFrame:

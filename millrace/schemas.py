@@ -59,6 +59,8 @@ PAYMENTS = EventKind(
     key="payment_id",
     time="payment_time",
 )
+# A booking with one of its payments.
+MATCH = record(BOOKINGS.schema, payment_id=TEXT, payment_time=TIME, payment_method=TEXT, payment_status=TEXT)
 
 PRODUCT = record(product_id=TEXT, name=TEXT, category=TEXT, base_price=BIGINT, supplier_id=TEXT)
 STORE = record(store_id=TEXT, location=TEXT, size=BIGINT, manager=TEXT)

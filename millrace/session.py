@@ -12,7 +12,7 @@ from typing import Any, TypeVar
 
 import pyarrow
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -24,6 +24,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Noting the Python line behind every column expression makes building a plan several times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -79,6 +81,17 @@ def small_frame(spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema:
     return spark.createDataFrame(pyarrow.Table.from_pylist(list(rows), to_arrow_schema(schema)), schema)
 
 
+def observed(result: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, Callable[[], dict[str, Any]]]:
+    """Have the next action on ``result`` also work out some aggregates, in place of a pass of their own.
+
+    Returns the rows to act on, and a function that gives the non-null aggregates afterwards. No shuffle may follow:
+    only the last stage counts each task once, however often a lost executor makes it run.
+    """
+    observation = Observation()
+    watched = result.observe(observation, *(value.alias(name) for name, value in aggregates.items()))
+    return watched, lambda: {name: value for name, value in observation.get.items() if value is not None}
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` for several actions and let go of them afterwards. Lost blocks are computed again."""

@@ -53,7 +53,7 @@ def refresh(
     last = refreshed_at(table)
     due = force or last is None or now - last >= max_age
     if due:
-        table.replace(build(), notes={_REFRESHED_AT: now.isoformat()})
+        table.replace(build(), notes=lambda: {_REFRESHED_AT: now.isoformat()})
     return due
 
 

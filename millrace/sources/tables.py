@@ -11,7 +11,7 @@ needs a file system that renames folders atomically, and one writer per table at
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from typing import Any, NamedTuple, Protocol
 
@@ -26,6 +26,9 @@ _VERSION = "v"
 _BATCH = "batch="
 _ABOUT = "_about.json"
 
+# Gives the values to keep with a batch. It is called once the rows are written, so it can use what was observed of them.
+Notes = Callable[[], Mapping[str, Any]]
+
 
 class WriteId(NamedTuple):
     """Names one write of one writer, whose numbers only ever rise. A table takes each write once."""
@@ -59,10 +62,6 @@ class Batch:
     def includes(self, write_id: WriteId | None) -> bool:
         return write_id is not None and self.writers.get(write_id.writer, -1) >= write_id.number
 
-    def successor(self, write_id: WriteId | None, notes: Mapping[str, Any] | None, **place: Any) -> Batch:
-        writers = {**self.writers, write_id.writer: write_id.number} if write_id else self.writers
-        return replace(self, writers=writers, notes={**self.notes, **(notes or {})}, **place)
-
 
 class Table:
     def __init__(
@@ -79,21 +78,20 @@ class Table:
     def create(self, schema: StructType) -> None:
         """Make the table, typed and empty, and the namespace around it, unless it is there already."""
         if not self.exists():
-            self._publish(Batch(1, 0, schema.toNullable()), None)
+            self._publish(Batch(1, 0, schema))
 
-    def append(self, rows: DataFrame, write_id: WriteId | None = None, notes: Mapping[str, Any] | None = None) -> None:
+    def append(self, rows: DataFrame, write_id: WriteId | None = None, notes: Notes = dict) -> None:
         """Add rows, matched to the table's columns by name. Repeating a ``write_id`` adds nothing."""
         self.create(rows.schema)
         last = self.last_batch()
         if not last.includes(write_id):
-            self._publish(last.successor(write_id, notes, number=last.number + 1), rows.to(last.schema))
+            self._publish(replace(last, number=last.number + 1), rows.to(last.schema), write_id, notes)
 
-    def replace(self, rows: DataFrame, write_id: WriteId | None = None, notes: Mapping[str, Any] | None = None) -> None:
+    def replace(self, rows: DataFrame, write_id: WriteId | None = None, notes: Notes = dict) -> None:
         """Swap in new content, which may derive from the old. If the write fails, the old content stays."""
         last = self.last_batch() if self.exists() else Batch(0, 0, rows.schema)
         if not last.includes(write_id):
-            first = last.successor(write_id, notes, version=last.version + 1, number=0, schema=rows.schema.toNullable())
-            self._publish(first, rows)
+            self._publish(replace(last, version=last.version + 1, number=0, schema=rows.schema), rows, write_id, notes)
 
     def read(self, batches: range | None = None) -> DataFrame:
         """The table as it is now, or some of its batches. Later writes don't change the result."""
@@ -140,7 +138,9 @@ class Table:
     def _batch_folder(self, version: int, number: int) -> Folder:
         return self._version_folder(version) / f"{_BATCH}{number}"
 
-    def _publish(self, batch: Batch, rows: DataFrame | None) -> None:
+    def _publish(
+        self, batch: Batch, rows: DataFrame | None = None, write_id: WriteId | None = None, notes: Notes = dict
+    ) -> None:
         draft = self._folder / draft_name()
         if batch.number == 0:
             content, target = draft / f"{_BATCH}0", self._version_folder(batch.version)
@@ -148,7 +148,12 @@ class Table:
             content, target = draft, self._batch_folder(batch.version, batch.number)
         if rows is not None:
             self.file_format.write(rows, content.path, self.partition_by)
-        content.write_json(_ABOUT, {"schema": batch.schema.jsonValue(), "writers": batch.writers, "notes": batch.notes})
+        about = {
+            "schema": batch.schema.toNullable().jsonValue(),
+            "writers": {**batch.writers, write_id.writer: write_id.number} if write_id else batch.writers,
+            "notes": {**batch.notes, **notes()},
+        }
+        content.write_json(_ABOUT, about)
         draft.publish_as(target)
 
 
