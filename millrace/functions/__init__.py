@@ -12,7 +12,7 @@ def column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
-def evaluated_once(*values: Column) -> Column:
+def evaluated_once(*values: ColumnOrName) -> Column:
     """Select costly, named values so that each is computed once per row. Use it at most once in a ``select``.
 
     Spark pushes a filter below a projection by copying the expressions into it, so every later condition on a parsed

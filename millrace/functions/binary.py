@@ -80,8 +80,8 @@ class FloatLayout:
             .when(size == float("inf"), infinity)
             .otherwise(F.shiftleft(exponent + (self._bias - 1), self.fraction_bits) + significand)
         )
-        # Unlike a comparison with 0, the angle also tells the two zeros apart.
-        negative = F.atan2(number, -1.0) < 0
+        # The sign of a zero shows only in its reciprocal.
+        negative = (number < 0) | (F.pow(number, -1.0) < 0)
         bits = magnitude.bitwiseOR(F.shiftleft(negative.cast("bigint"), self._sign_bit))
         return _reversed_bytes(F.unhex(F.lpad(F.hex(bits), 2 * self.size, "0")))
 

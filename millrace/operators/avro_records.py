@@ -77,13 +77,16 @@ def _take(reading: DataFrame, slot: str, kind: str) -> DataFrame:
     if kind in _FLOATS:
         value, size = _FLOATS[kind].from_bytes(rest), F.lit(_FLOATS[kind].size)
     elif kind == "boolean":
-        value, size = F.when(rest.startswith(b"\x01"), True).when(rest.startswith(b"\x00"), False), F.lit(1)
+        value, size = F.expr("CASE substr(_rest, 1, 1) WHEN X'00' THEN false WHEN X'01' THEN true END"), F.lit(1)
     else:
         reading = reading.withColumn("_varint", leading_varint(rest))
         reading = reading.withColumn("_number", varint_value(F.col("_varint")))
-        value, size = F.col("_number").try_cast(_SPARK_TYPES[kind] if kind == "int" else "bigint"), F.length("_varint")
-        if kind in ("string", "bytes"):
-            length = F.when(value.between(0, F.length(rest)), value).cast("int")
+        number, size = F.col("_number"), F.length("_varint")
+        if kind in ("int", "long"):
+            value = number.try_cast(_SPARK_TYPES[kind])
+        else:
+            length = F.when(number.between(0, F.length(rest)), number).cast("int")
             content = F.substr(rest, size + 1, length)
-            value, size = utf8_text(content) if kind == "string" else content, size + length
+            value = utf8_text(content) if kind == "string" else content
+            size += length
     return reading.withColumns({slot: value, "_rest": F.when(size <= F.length(rest), F.substr(rest, size + 1))})

@@ -20,9 +20,10 @@ from millrace.session import materialize, shuffle_width
 
 ROW_POSITION = "_row_position"
 
-SLICES_PER_TASK = 4
+# Slices go to tasks by hash, which is only even if there are many more slices than tasks.
+SLICES_PER_TASK = 16
 MAX_SLICES = 1 << 15
-SAMPLE_PER_SLICE = 20
+SAMPLE_PER_SLICE = 10
 MIN_SAMPLE = 2000
 
 

@@ -35,9 +35,10 @@ def alert_unpaid(
     """
     end = EndOfInput(bookings.sparkSession, f"{checkpoint}/end_of_input")
     booked = bookings.select("booking_id", "booking_time").dropna()
-    settled = payments.where(F.col("payment_status") == SETTLED).select("booking_id", "payment_time").dropna()
+    attempts = payments.select("booking_id", "payment_time", "payment_status").dropna(subset=["payment_time"])
     waiting = TimedStream.of(booked, "booking_time", lateness, end).without_repeats(["booking_id"])
-    unpaid = waiting.not_followed_by(TimedStream.of(settled, "payment_time", lateness, end), "booking_id", window)
+    settled = TimedStream.of(attempts, "payment_time", lateness, end).where(F.col("payment_status") == SETTLED)
+    unpaid = waiting.not_followed_by(settled, "booking_id", window)
     rows = unpaid.withColumn("deadline", F.col("booking_time") + F.lit(window))
     if final:
         end.announce()

@@ -6,6 +6,11 @@ WITH changes AS (
     GROUP BY id, last_update
     QUALIFY max(price) IS DISTINCT FROM lag(max(price)) OVER (PARTITION BY id ORDER BY last_update)
 )
-SELECT id, valid_from, lead(valid_from) OVER in_time AS valid_to, price, row_number() OVER in_time::INTEGER AS version_no
+SELECT
+    id,
+    valid_from,
+    lead(valid_from) OVER in_time AS valid_to,
+    price,
+    row_number() OVER in_time::INTEGER AS version_no
 FROM changes
 WINDOW in_time AS (PARTITION BY id ORDER BY valid_from)

@@ -17,6 +17,7 @@ SELECT
     coalesce(max(moment), TIMESTAMP '1900-01-01') AS next_cursor,
     count(*) FILTER (moment = mark) AS rows_at_mark,
     count(marked.source_table) - count(moment) AS undated_rows
-FROM unnest(['product_feed', 'retail_transactions', 'retail_inventory', 'bookings', 'payments']) AS tables (source_table)
+FROM unnest(['product_feed', 'retail_transactions', 'retail_inventory', 'bookings', 'payments'])
+    AS tables (source_table)
 LEFT JOIN marked USING (source_table)
 GROUP BY source_table

@@ -6,6 +6,7 @@ import importlib
 import inspect
 from collections.abc import Callable
 from importlib import resources
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,8 +16,11 @@ DOMAINS = ("retail", "bookings", "product_feed", "clinical", "quality", "profili
 
 
 def all_queries() -> dict[str, Query]:
-    """The public functions of every domain's ``queries`` module."""
-    modules = [importlib.import_module(f"{__package__}.{domain}.queries") for domain in DOMAINS]
+    return queries_of(*(importlib.import_module(f"{__package__}.{domain}.queries") for domain in DOMAINS))
+
+
+def queries_of(*modules: ModuleType) -> dict[str, Query]:
+    """The public functions that the modules define."""
     return {
         name: function
         for module in modules

@@ -40,7 +40,10 @@ SELECT
     '{' || array_to_string([name || ' -> ' || coalesce(texts[place], 'null') FOR name, place IN names], ', ') || '}'
         AS payload,
     array_to_string(
-        [if(name = 'timestamp', 'event_timestamp', name) || '=' || coalesce(texts[place], 'null') FOR name, place IN names],
+        [
+            if(name = 'timestamp', 'event_timestamp', name) || '=' || coalesce(texts[place], 'null')
+            FOR name, place IN names
+        ],
         ';'
     ) AS attribute_text
 FROM envelopes

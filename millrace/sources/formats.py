@@ -44,6 +44,8 @@ _HEADED_CSV = {
     **_MICROSECONDS,
     "header": "true",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }

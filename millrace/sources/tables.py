@@ -26,7 +26,7 @@ _VERSION = "v"
 _BATCH = "batch="
 _ABOUT = "_about.json"
 
-# Gives the values to keep with a batch. It is called once the rows are written, so it can use what was observed of them.
+# Gives the values to keep with a batch. It is called after the write, so it can use what was observed of the rows.
 Notes = Callable[[], Mapping[str, Any]]
 
 
@@ -93,7 +93,7 @@ class Table:
         if not last.includes(write_id):
             self._publish(replace(last, version=last.version + 1, number=0, schema=rows.schema), rows, write_id, notes)
 
-    def read(self, batches: range | None = None) -> DataFrame:
+    def read(self, batches: Sequence[int] | None = None) -> DataFrame:
         """The table as it is now, or some of its batches. Later writes don't change the result."""
         last = self.last_batch()
         root = self._version_folder(last.version).path
@@ -116,6 +116,10 @@ class Table:
             raise FileNotFoundError(f"There is no table at {self._folder.path}.")
         return self.batch(versions[-1], self._version_folder(versions[-1]).numbers(_BATCH)[-1])
 
+    def batch_numbers(self) -> list[int]:
+        """The batches of the current version. The oldest may be gone, if a retention rule has expired them."""
+        return self._version_folder(self.last_batch().version).numbers(_BATCH)
+
     def batch(self, version: int, number: int) -> Batch:
         about = self._batch_folder(version, number).read_json(_ABOUT)
         return Batch(version, number, StructType.fromJson(about["schema"]), about["writers"], about["notes"])
