@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 
 from millrace.session import build_session
 from millrace.sources.tables import Namespace
+from tests.odd_data import odd_tables, write_dataset
 
 
 @pytest.fixture(scope="session")
@@ -39,6 +40,16 @@ def data_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def datasets(data_dir: str, tmp_path_factory: pytest.TempPathFactory) -> dict[str, str]:
+    """The folders of the sample dataset, of one made of awkward values, and of one with no rows."""
+    return {
+        "sample": data_dir,
+        "odd": write_dataset(tmp_path_factory.mktemp("odd"), odd_tables()),
+        "empty": write_dataset(tmp_path_factory.mktemp("empty"), {}),
+    }
+
+
 @pytest.fixture
 def work(spark: SparkSession, tmp_path: Path) -> Namespace:
     return Namespace(spark, str(tmp_path))
