@@ -239,6 +239,25 @@ def bookings_match(
         match.match_live(at.envelopes(bookings), at.envelopes(payments), *how)
 
 
+@command
+def bookings_fan_out(
+    at: Addresses,
+    *,
+    bookings: str,
+    payments: str,
+    cleaned: str,
+    table: str,
+    copy: str,
+    checkpoint: str,
+    trigger_seconds: float = match.LIVE.trigger_seconds,
+    time_limit_seconds: float | None = None,
+) -> None:
+    """Follow two growing tables into a namespace of their cleaned events, a table of matches, and a copy of that."""
+    booked, paid = at.stream(bookings, schemas.BOOKINGS.schema), at.stream(payments, schemas.PAYMENTS.schema)
+    outputs = at.namespace(cleaned), [at.table(table), at.table(copy)]
+    match.clean_and_match(booked, paid, *outputs, checkpoint, schedule=Schedule(trigger_seconds, time_limit_seconds))
+
+
 @command
 def bookings_export(at: Addresses, *, bookings: str, payments: str, folder: str, checkpoint: str | None = None) -> None:
     """Export all bookings with all their payments as CSV or, given a checkpoint, append the new matches."""

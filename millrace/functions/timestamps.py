@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from millrace.functions import ColumnOrName, column
 
+MICROSECOND = timedelta(microseconds=1)
 MONTH_NAMES = "January February March April May June July August September October November December".split()
 WEEKDAY_NAMES = "Monday Tuesday Wednesday Thursday Friday Saturday Sunday".split()
 
@@ -54,7 +55,7 @@ def shift_time(time: ColumnOrName, amount: Column | int, unit: str) -> Column:
 def epoch_micros(time: ColumnOrName) -> Column:
     """Microseconds since 1970 of a zoneless time, read as UTC."""
     elapsed = column(time).cast("timestamp_ntz") - time_literal("1970-01-01")
-    return (elapsed.cast("decimal(18,6)") * 1_000_000).cast("bigint")
+    return F.call_function("div", elapsed, F.lit(MICROSECOND))
 
 
 def in_period(time: ColumnOrName, year: int, month: int | None = None) -> Column:

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.session import materialize
+from millrace.session import materialize, observed, shuffle_width
 
 # No chain of distinct rows is 2**64 long, so links that are still open after this many passes run in a circle.
 MAX_PASSES = 64
@@ -13,16 +13,17 @@ MAX_PASSES = 64
 
 def fewest_hops(edges: DataFrame) -> DataFrame:
     """For directed ``source`` to ``target`` edges, every pair of different nodes with a path, and its ``hops``."""
-    known = materialize(edges.where("source != target").selectExpr("source", "target", "1 AS hops").distinct(), "paths")
-    reach = 1
-    # All shortest paths of up to `reach` hops are known. A longer one begins with one of exactly that length.
-    while not (longest := known.where(F.col("hops") == reach)).isEmpty():
+    paths, reach = edges.selectExpr("source", "target", "1 AS hops"), 1
+    while True:
+        shortest = paths.where("source != target").groupBy("source", "target").agg(F.min("hops").alias("hops"))
+        # These are all shortest paths of up to `reach` hops. A longer one begins with one of exactly that length.
+        known, longest = _stored_with_rest(shortest, F.col("hops") == reach)
+        if longest is None:
+            return known
+        # The join gives far more rows than it reads, so Spark would give it too few tasks.
+        starts = longest.selectExpr("source", "target AS via").repartition(shuffle_width(edges.sparkSession), "source")
         onward = known.selectExpr("source AS via", "target", f"hops + {reach} AS hops")
-        extended = longest.selectExpr("source", "target AS via").join(onward, "via").where("source != target")
-        paths = known.unionByName(extended.drop("via"))
-        known = materialize(paths.groupBy("source", "target").agg(F.min("hops").alias("hops")), "paths")
-        reach *= 2
-    return known
+        paths, reach = known.unionByName(starts.join(onward, "via").drop("via")), 2 * reach
 
 
 def find_roots(links: DataFrame, max_passes: int = MAX_PASSES) -> DataFrame:
@@ -40,8 +41,15 @@ def find_roots(links: DataFrame, max_passes: int = MAX_PASSES) -> DataFrame:
             "depth + coalesce(next_depth, 0) AS depth",
             "coalesce(next_settled, true) AS settled",
         )
-        jumped = materialize(jumped, "links")
-        settled, open_links = settled.unionByName(jumped.where("settled")), jumped.where("NOT settled")
-        if open_links.isEmpty():
+        jumped, open_links = _stored_with_rest(jumped, ~F.col("settled"))
+        settled = settled.unionByName(jumped.where("settled"))
+        if open_links is None:
             return settled.drop("settled")
     raise ValueError("The links run in a circle.")
+
+
+def _stored_with_rest(rows: DataFrame, is_unfinished: Column) -> tuple[DataFrame, DataFrame | None]:
+    """A pass's result, stored, and the part of it that needs another pass; None if there is none."""
+    rows, figures = observed(rows, unfinished=F.bool_or(is_unfinished))
+    stored = materialize(rows, "links")
+    return stored, stored.where(is_unfinished) if figures().get("unfinished") else None

@@ -8,10 +8,9 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.timestamps import epoch_micros
+from millrace.functions.timestamps import MICROSECOND, epoch_micros
 from millrace.operators.ordering import SlicedWindow, row_number, running_min
 
-MICROSECOND = timedelta(microseconds=1)
 # An interval join's time slots are this many intervals long. Longer slots copy fewer rows and compare more pairs.
 INTERVALS_PER_SLOT = 8
 
@@ -85,7 +84,8 @@ def interval_join(
     conditions = [F.col(key) == F.col("_later_key"), F.expr("_slot = _later_slot"), F.coalesce(in_reach, F.lit(False))]
     if salts > 1:
         left = left.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-        right = right.withColumn("_later_salt", F.pmod(F.hash("*"), F.lit(salts)))
+        # The task's number spreads even rows that are all alike, and is the same when the task is run again.
+        right = right.withColumn("_later_salt", F.pmod(F.hash("*", F.spark_partition_id()), F.lit(salts)))
         conditions.append(F.col("_salt") == F.col("_later_salt"))
     if also is not None:
         conditions.append(also)
@@ -102,7 +102,7 @@ def as_of_join(
     within: timedelta | None = None,
     forward: bool = False,
     strict: bool = False,
-    guide: DataFrame | None = None,
+    distinct: bool = False,
 ) -> DataFrame:
     """Give each row the nearest rows of ``others`` with equal keys, at or before its time.
 
@@ -110,34 +110,32 @@ def as_of_join(
     null if none lies ``within`` reach. ``forward`` looks at or after the time instead, and ``strict`` rules out the
     same instant. Equally near rows are decided by their other columns, least first.
 
-    Both sides are sorted into one sequence, so no pairs are formed however many rows share a key. ``guide`` is a
-    cheaper stand-in for ``rows`` when that sequence is sampled.
+    Both sides are sorted into one sequence, so no pairs are formed however many rows share a key. ``distinct`` first
+    reduces equal rows of either side to one, which only a flood of exact copies needs in order to stay parallel.
     """
 
     def moment(of: str) -> Column:
         return -epoch_micros(of) if forward else epoch_micros(of)
 
-    values = F.struct(*(name for name in others.columns if name not in keys))
-    offer = F.struct((-F.col("_moment")).alias("age"), values.alias("row"))
-    offered = [F.when(condition, offer).alias(f"_{name}") for name, condition in wanted.items()]
-    offers = (
-        others.dropna(subset=[*keys, other_time])
-        .withColumns({"_moment": moment(other_time), "_goes_last": F.lit(strict)})
-        .select(*keys, "_moment", "_goes_last", *offered)
-    )
-
-    def with_offers(requests: DataFrame) -> DataFrame:
-        placed = requests.withColumns({"_moment": moment(time), "_goes_last": F.lit(not strict)})
-        return placed.unionByName(offers, allowMissingColumns=True)
+    def in_reach(best: Column) -> Column:
+        distance = F.col("_moment") + best["age"]
+        return best["row"] if within is None else F.when(distance <= within // MICROSECOND, best["row"])
 
-    def nearest(name: str) -> Column:
-        distance = F.col("_moment") + F.col(name)["age"]
-        return F.when(F.lit(True) if within is None else distance <= within // MICROSECOND, F.col(name)["row"])
-
-    window = SlicedWindow(with_offers(rows if guide is None else guide), keys, ["_moment", "_goes_last"])
-    answered = window.add(with_offers(rows), **{name: running_min(f"_{name}") for name in wanted})
-    requests = answered.where(F.col("_goes_last") != strict)
-    return requests.select(*rows.columns, *(nearest(name).alias(name) for name in wanted))
+    offers = others.dropna(subset=[*keys, other_time]).select(
+        *keys,
+        moment(other_time).alias("_moment"),
+        F.lit(strict).alias("_goes_last"),
+        F.struct(*(name for name in others.columns if name not in keys)).alias("_other"),
+        *(condition.alias(f"_{name}") for name, condition in wanted.items()),
+    )
+    requests = rows.withColumns({"_moment": moment(time), "_goes_last": F.lit(not strict)})
+    # The hash lets a cut fall between rows of one key and instant.
+    sequence = requests.unionByName(offers, allowMissingColumns=True).withColumn("_hash", F.hash("*"))
+    window = SlicedWindow(sequence, keys, ["_moment", "_goes_last", "_hash"])
+    offer = F.struct((-F.col("_moment")).alias("age"), F.col("_other").alias("row"))
+    best_so_far = {name: running_min(F.when(F.col(f"_{name}"), offer)) for name in wanted}
+    answered = window.add(sequence.distinct() if distinct else sequence, **best_so_far).where("_other IS NULL")
+    return answered.select(*rows.columns, *(in_reach(F.col(name)).alias(name) for name in wanted))
 
 
 def draw_one_each(rows: DataFrame, candidates: DataFrame, id_column: str, seed: int) -> DataFrame:

@@ -52,9 +52,8 @@ def payment_funnel(bookings: DataFrame, payments: DataFrame, window: timedelta =
     """
     is_settled = F.col("payment_status").eqNullSafe(SETTLED)
     attempts = payments.select("booking_id", "payment_time", is_settled.alias("is_settled"))
-    booked = bookings.select("booking_id", "booking_time", *ROUTE).dropna()
     followed = as_of_join(
-        booked.distinct(),
+        bookings.select("booking_id", "booking_time", *ROUTE).dropna(),
         attempts,
         ["booking_id"],
         "booking_time",
@@ -62,7 +61,7 @@ def payment_funnel(bookings: DataFrame, payments: DataFrame, window: timedelta =
         {"attempt": F.lit(True), "settlement": F.col("is_settled")},
         within=window,
         forward=True,
-        guide=booked,
+        distinct=True,
     )
     micros_to_settle = epoch_micros("settlement.payment_time") - epoch_micros("booking_time")
     return followed.groupBy(*ROUTE).agg(

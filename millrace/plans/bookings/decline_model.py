@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from millrace.functions.timestamps import epoch_micros
 from millrace.operators.joins import lookup
+from millrace.operators.profile import single_value
 from millrace.plans.bookings import DECLINED, SETTLED
-from millrace.session import cached
+from millrace.session import materialize
 
 # Prices and delays enter as doublings from a typical value, cut off where mistyped and stray values begin.
 TYPICAL_PRICE = 200.0
@@ -24,6 +25,7 @@ FEATURES = ("method", "hour_band", "price_level", "price_known", "delay_level")
 HASH_BUCKETS = 1024
 # The weight of the ridge penalty, in examples. It steadies a small training set and vanishes in a large one.
 PENALTY_EXAMPLES = 5.0
+MAX_ITERATIONS = 20
 MIN_PROBABILITY = 1e-6
 
 
@@ -41,11 +43,11 @@ def train(attempts: DataFrame, bookings: DataFrame, model_path: str) -> None:
     label = (F.col("payment_status") == DECLINED).cast("double").alias("label")
     blanks = attempts.sparkSession.range(0, 2, numPartitions=1).selectExpr("CAST(id AS double) AS label")
     examples = _with_features(attempts, bookings).select(*FEATURES, label).unionByName(blanks, allowMissingColumns=True)
-    with cached(examples.groupBy(*FEATURES, "label").agg(F.count("*").alias("weight"))) as counted:
-        total = counted.agg(F.sum("weight")).first()[0]
-        hasher = FeatureHasher(inputCols=list(FEATURES), outputCol="features", numFeatures=HASH_BUCKETS)
-        regression = LogisticRegression(weightCol="weight", regParam=PENALTY_EXAMPLES / total, family="binomial")
-        Pipeline(stages=[hasher, regression]).fit(counted).save(model_path)
+    counted = materialize(examples.groupBy(*FEATURES, "label").agg(F.count("*").alias("weight")), "examples")
+    penalty = PENALTY_EXAMPLES / single_value(counted.agg(F.sum("weight")))
+    hasher = FeatureHasher(inputCols=list(FEATURES), outputCol="features", numFeatures=HASH_BUCKETS)
+    regression = LogisticRegression(weightCol="weight", regParam=penalty, maxIter=MAX_ITERATIONS, family="binomial")
+    Pipeline(stages=[hasher, regression]).fit(counted).save(model_path)
 
 
 def score(attempts: DataFrame, bookings: DataFrame, model_path: str) -> DataFrame:

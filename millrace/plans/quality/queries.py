@@ -12,7 +12,7 @@ from millrace.functions.timestamps import month_start
 from millrace.operators import checks
 from millrace.operators.joins import lookup
 from millrace.operators.ordering import ROW_POSITION, with_row_position
-from millrace.operators.reshape import unpivot
+from millrace.operators.reshape import pivot, unpivot
 from millrace.plans.quality import gate
 from millrace.plans.retail import USUAL_QUANTITY
 from millrace.plans.retail.mart import mart_inputs
@@ -42,19 +42,14 @@ def check_store_recency(
 def check_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products and months without one outgoing movement per sale, or without fewer deliveries than sales."""
     data = Dataset(spark, data_dir)
-    sales, movements = (
-        data.read(table).withColumn("month_start", month_start("event_time"))
-        for table in ("retail_transactions", "retail_inventory")
-    )
-    sides = {
-        "sale_rows": sales,
-        "equal_rowcount": movements.where("quantity_change < 0"),
-        "fewer_rows_than": movements.where("quantity_change > 0"),
-        "neither": movements.where("coalesce(quantity_change, 0) = 0"),
-    }
+    # Each row is labelled with the count it belongs to, so both checks share one pass over each table.
+    test = "CASE WHEN quantity_change < 0 THEN 'equal_rowcount' WHEN quantity_change > 0 THEN 'fewer_rows_than' END"
+    sales = data.read("retail_transactions").selectExpr("product_id", "event_time", "'sale_rows' AS label")
+    movements = data.read("retail_inventory").selectExpr("product_id", "event_time", f"{test} AS label")
+    by = ["product_id", month_start("event_time").alias("month_start")]
+    counts = pivot(sales.unionByName(movements), by, "label", ["sale_rows", "equal_rowcount", "fewer_rows_than"])
     kept = ["product_id", "month_start", "sale_rows"]
-    counts = checks.count_side_by_side(sides, by=["product_id", "month_start"])
-    tests = unpivot(counts, kept, ["neither"], cast_to="bigint", field_name="test_name", value_name="movement_rows")
+    tests = unpivot(counts, kept, cast_to="bigint", field_name="test_name", value_name="movement_rows")
     rule = "IF(test_name = 'equal_rowcount', movement_rows = sale_rows, movement_rows < sale_rows)"
     return checks.expression_is_true(tests, rule).select("test_name", *kept, "movement_rows")
 

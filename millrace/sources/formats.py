@@ -9,6 +9,10 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from millrace.sources.storage import Folder
+
+_LEAST_BYTES_PER_TASK = 256 << 10
+_ROW_GROUP_BYTES = 128 << 20
 # By default a stream skips files a week older than the newest it has seen, such as a late upload that kept its date.
 EVERY_FILE = {"maxFileAge": "36500d"}
 
@@ -60,3 +64,15 @@ def stream_file_or_folder(spark: SparkSession, path: str, schema: StructType) ->
     """Stream a Parquet table. Spark accepts a single file only as a pattern, so the name is written as one."""
     parent, slash, name = path.rstrip("/").rpartition("/")
     return PARQUET.stream(spark, f"{parent}{slash}{{{name}}}", schema, recursiveFileLookup="true")
+
+
+def spread_if_small(rows: DataFrame, path: str, by: str) -> DataFrame:
+    """Share the rows of a small Parquet table among all cores before they are parsed.
+
+    Spark gives a task whole row groups, and compressed text takes far longer to parse than its size suggests. A table
+    that is large enough to occupy every core isn't shuffled.
+    """
+    spark = rows.sparkSession
+    size, cores = Folder(spark, path).size_in_bytes(), spark.sparkContext.defaultParallelism
+    tasks = min(cores, size // _LEAST_BYTES_PER_TASK)
+    return rows.repartition(tasks, by) if tasks > 1 and size < cores * _ROW_GROUP_BYTES else rows

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from millrace.operators.joins import lookup
 from millrace.sources.tables import Table, WriteId
 
-SMALL_TABLE_BYTES = 1 << 30
+SMALL_TABLE_BYTES = 64 << 20
 MAX_PENDING_SHARE = 0.2
 MAX_PENDING_BATCHES = 200
 

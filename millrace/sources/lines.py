@@ -5,14 +5,15 @@ Jobs take lines instead of parsed records, so that they can account for every li
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.schemas import CAPTURED_LINE, TEXT, record
-from millrace.sources.formats import PARQUET, FileFormat, stream_file_or_folder
+from millrace.sources.formats import PARQUET, FileFormat, spread_if_small, stream_file_or_folder
 
 LINE_COLUMNS = ("line_id", "file_name", "line_text")
 
@@ -32,10 +33,14 @@ class LineSource(Protocol):
 
 @dataclass(frozen=True)
 class LineFolder:
-    """A folder of text files. They must be complete when they appear, and have names that weren't used before."""
+    """A folder of text files. They must be complete when they appear, and have names that weren't used before.
+
+    ``options`` go to Spark's file stream. With ``maxBytesPerTrigger``, say, a large backlog is taken in steps.
+    """
 
     spark: SparkSession
     path: str
+    options: Mapping[str, str] = field(default_factory=dict)
 
     def read(self, skip_header: bool = False) -> DataFrame:
         lines = (_TEXT_BELOW_HEADER if skip_header else _TEXT).read(self.spark, self.path, _LINE)
@@ -43,7 +48,7 @@ class LineFolder:
 
     def stream(self) -> DataFrame:
         """Spark can't number the rows of a stream, so ``line_id`` is null."""
-        return self._named(_TEXT.stream(self.spark, self.path, _LINE), F.lit(None).cast("bigint"))
+        return self._named(_TEXT.stream(self.spark, self.path, _LINE, **self.options), F.lit(None).cast("bigint"))
 
     @staticmethod
     def _named(lines: DataFrame, line_id: Column) -> DataFrame:
@@ -66,4 +71,4 @@ class CapturedFolder:
         return self._own(stream_file_or_folder(self.spark, self.path, CAPTURED_LINE))
 
     def _own(self, lines: DataFrame) -> DataFrame:
-        return lines.where(F.col("folder") == self.folder).select(*LINE_COLUMNS)
+        return spread_if_small(lines.where(F.col("folder") == self.folder).select(*LINE_COLUMNS), self.path, "line_id")

@@ -71,9 +71,10 @@ class Table:
         self.file_format = file_format
         self.partition_by = tuple(partition_by)
         self._folder = Folder(spark, path)
+        self._last_seen: Batch | None = None
 
     def exists(self) -> bool:
-        return bool(self._folder.numbers(_VERSION))
+        return self._last_seen is not None or bool(self._folder.numbers(_VERSION))
 
     def create(self, schema: StructType) -> None:
         """Make the table, typed and empty, and the namespace around it, unless it is there already."""
@@ -100,21 +101,27 @@ class Table:
         paths = root if batches is None else [self._batch_folder(last.version, number).path for number in batches]
         return self.file_format.read(self.spark, paths, last.schema, basePath=root).to(last.schema)
 
-    def stream(self) -> DataFrame:
+    def stream(self, **options: str) -> DataFrame:
         """Every row written to the table, by appending or by replacing, as a stream. Partition columns are null."""
-        return self.file_format.stream(
-            self.spark, self._folder.path, self.last_batch().schema, recursiveFileLookup="true"
-        )
+        schema = self.last_batch().schema
+        return self.file_format.stream(self.spark, self._folder.path, schema, recursiveFileLookup="true", **options)
 
     def notes(self) -> Mapping[str, Any]:
         """The latest value of every note that a write has left; none if the table is absent."""
         return self.last_batch().notes if self.exists() else {}
 
     def last_batch(self) -> Batch:
+        """The newest batch. The folders are listed only if another writer has been at work since the last look."""
+        seen = self._last_seen
+        if seen is not None:
+            successors = self._batch_folder(seen.version, seen.number + 1), self._version_folder(seen.version + 1)
+            if self._batch_folder(seen.version, seen.number).exists() and not any(map(Folder.exists, successors)):
+                return seen
         versions = self._folder.numbers(_VERSION)
         if not versions:
             raise FileNotFoundError(f"There is no table at {self._folder.path}.")
-        return self.batch(versions[-1], self._version_folder(versions[-1]).numbers(_BATCH)[-1])
+        self._last_seen = self.batch(versions[-1], self._version_folder(versions[-1]).numbers(_BATCH)[-1])
+        return self._last_seen
 
     def batch_numbers(self) -> list[int]:
         """The batches of the current version. The oldest may be gone, if a retention rule has expired them."""
@@ -159,6 +166,7 @@ class Table:
         }
         content.write_json(_ABOUT, about)
         draft.publish_as(target)
+        self._last_seen = self.batch(batch.version, batch.number)
 
 
 class Namespace:

@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from millrace.functions.timestamps import epoch_micros, time_literal
 from millrace.schemas import MESSAGE, TEXT, record
 from millrace.sources.connectors import Connector, ConnectorTable
-from millrace.sources.formats import stream_file_or_folder
+from millrace.sources.formats import spread_if_small, stream_file_or_folder
 from millrace.sources.tables import Table, WriteId
 
 POSITION = "position"
@@ -78,7 +78,8 @@ class CapturedTopic:
 
     def stream(self) -> DataFrame:
         messages = stream_file_or_folder(self.spark, self.path, record(self.schema, topic=TEXT))
-        return messages.where(F.col("topic") == self.name).drop("topic").withColumn(POSITION, F.col("message_id"))
+        own = messages.where(F.col("topic") == self.name).drop("topic")
+        return spread_if_small(own, self.path, "message_id").withColumn(POSITION, F.col("message_id"))
 
 
 @dataclass(frozen=True)

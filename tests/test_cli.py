@@ -105,8 +105,9 @@ def test_watching_and_exporting_stored_bookings(millrace, spark, work):
     millrace("bookings-status --payments ./p --table ./status --checkpoint ./c")
     millrace(f"bookings-export {both} --folder ./all")
     millrace(f"bookings-export {both} --folder ./new --checkpoint ./c")
-    outputs = work.table("alerts"), work.table("status"), work.table("all", CSV), work.table("new", CSV)
-    assert [table.read().count() for table in outputs] == [1] * 4
+    millrace(f"bookings-fan-out {both} --cleaned ./ --table ./m --copy ./copy --checkpoint ./c --time-limit-seconds 0")
+    outputs = [work.table(name) for name in ("alerts", "status", "bookings", "payments", "m", "copy")]
+    assert [table.read().count() for table in (*outputs, work.table("all", CSV), work.table("new", CSV))] == [1] * 8
 
 
 def test_the_product_feed_through_a_database(millrace, spark, work, tmp_path):

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from millrace.functions.timestamps import MICROSECOND
 from millrace.operators import joins, ordering
 from millrace.operators.dedup import greatest_per_key
 from millrace.operators.graphs import fewest_hops, find_roots
@@ -82,7 +83,7 @@ def test_interval_join_equals_brute_force(spark, how, salts):
 
 
 def test_interval_bounds_are_exact_to_the_microsecond(spark):
-    offsets = [-joins.MICROSECOND, timedelta(0), HOUR, HOUR + joins.MICROSECOND]
+    offsets = [-MICROSECOND, timedelta(0), HOUR, HOUR + MICROSECOND]
     left = frame(spark, "key int, begun timestamp_ntz", [(1, START)])
     right = frame(spark, "key int, ended timestamp_ntz", [(1, START + offset) for offset in offsets])
     matched = joins.interval_join(left, right, "key", "begun", "ended", HOUR)
@@ -97,7 +98,7 @@ def test_as_of_join_equals_brute_force(spark, forward, strict):
 
     def nearest(key, time, candidates):
         gaps = [(t - time if forward else time - t, n) for k, t, n in candidates if key and time and t and k == key]
-        reachable = [(gap, n) for gap, n in gaps if joins.MICROSECOND * strict <= gap <= HOUR]
+        reachable = [(gap, n) for gap, n in gaps if MICROSECOND * strict <= gap <= HOUR]
         return min(reachable)[1] if reachable else None
 
     joined = joins.as_of_join(

@@ -120,6 +120,16 @@ def test_without_a_lateness_old_events_are_still_recognised(spark, work):
     assert_rows(table.read(), [*history, new])
 
 
+def test_undated_events_are_recognised_through_their_index(spark, work, monkeypatch):
+    monkeypatch.setattr("millrace.streaming.landing.MAX_UNINDEXED_BATCHES", 2)
+    table = EventTable(spark, work.path("events"), EVENT, ["id"], "time", lateness=SECOND)
+    events = [(name, None, "") for name in "abcde"]
+    for number in range(len(events)):
+        table.land(frame(spark, EVENT, events[: number + 1]), WriteId("w", number))
+    assert_rows(table.read(), events)
+    assert work.table("events/_undated").superseded()
+
+
 def test_a_time_span_reads_only_the_batches_that_can_hold_it(spark, work):
     table = EventTable(spark, work.path("events"), EVENT, ["id"], "time", lateness=SECOND)
     for number in range(3):
