@@ -1,7 +1,7 @@
 """Folders, checkpoints and namespaces are paths on any file system that Spark can reach.
 
 A topic is       a path, kafka:<topic> or pubsublite:<topic or subscription path>
-A table is       a path, jdbc:<table> or bigquery:<dataset.table>
+A table is       a path, catalog:<namespace.table>, jdbc:<table> or bigquery:<dataset.table>
 An input table   may also be plain Parquet, if its path ends in .parquet
 
 The --connection file holds the connectors' options, which keeps secrets off the command line:
@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from millrace.schemas import ENVELOPE, MESSAGE
+from millrace.sources.catalog import CatalogTable
 from millrace.sources.connectors import Connector, ConnectorTable, JdbcTable
 from millrace.sources.datasets import Dataset
 from millrace.sources.formats import stream_file_or_folder
@@ -64,6 +65,8 @@ class Addresses:
 
     def table(self, address: str) -> Target:
         system, name, options = self._split(address)
+        if system == "catalog":
+            return CatalogTable(self.spark, name, **options)
         if system == "jdbc":
             return JdbcTable(self.spark, options["url"], name, options)
         if system == "bigquery":

@@ -233,8 +233,7 @@ def bookings_match(
     if form == "json":
         match.match_json_topics(at.messages(bookings), at.messages(payments), *how)
     elif form == "envelopes":
-        cleaned = at.namespace(f"{checkpoint}/cleaned")
-        match.match_envelope_topics(at.envelopes(bookings), at.envelopes(payments), cleaned, *how)
+        match.match_envelope_topics(at.envelopes(bookings), at.envelopes(payments), *how)
     else:
         match.match_live(at.envelopes(bookings), at.envelopes(payments), *how)
 

@@ -70,6 +70,11 @@ def running_min(value: ColumnOrName) -> WindowFunction:
     return _running(F.min, value, F.least)
 
 
+def running_max(value: ColumnOrName) -> WindowFunction:
+    """The greatest non-null value up to and including each row."""
+    return _running(F.max, value, F.greatest)
+
+
 def row_number() -> WindowFunction:
     """Each row's place from 1, in 64 bits."""
     return running_sum(F.lit(1))

@@ -1,15 +1,16 @@
-"""Small facts about a table: its commonest values, its latest time, a single value."""
+"""Small facts about a table: its commonest values, its latest time, how far out of order it is."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.timestamps import time_literal
+from millrace.operators.ordering import SlicedWindow, running_max
 
 # Where an incremental extract starts if it has no cursor yet.
 FIRST_CURSOR = datetime(1900, 1, 1)
@@ -63,3 +64,22 @@ def high_water_mark(rows: DataFrame, time: str) -> DataFrame:
         F.count_if("_at_mark").alias("rows_at_mark"),
         F.count_if(F.isnull(time)).alias("undated_rows"),
     )
+
+
+def lateness_profile(
+    events: DataFrame, by: Sequence[str], arrival: str, time: str, seconds: Sequence[int]
+) -> DataFrame:
+    """For each allowed ``lateness_seconds``, the most of a stream's dated events that it could drop as late.
+
+    That is the case when every event comes in a batch of its own. Larger batches drop fewer.
+    """
+    dated = events.select(*by, arrival, time).where(F.isnotnull(time))
+    passed = SlicedWindow(dated, by, [arrival]).add(dated, _newest=running_max(time))
+    behind = F.col("_newest") - F.col(time)
+    choices = [
+        F.struct(F.lit(choice).alias("lateness_seconds"), F.count_if(behind >= timedelta(0, choice)).alias("late_rows"))
+        for choice in seconds
+    ]
+    streams = passed.groupBy(*by).agg(F.count("*").alias("dated_rows"), F.array(*choices).alias("_choices"))
+    per_choice = streams.select(*by, "dated_rows", F.inline("_choices"))
+    return per_choice.withColumn("late_share", F.col("late_rows") / F.col("dated_rows"))

@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.geo import KILOMETRES_PER, great_circle_distance
-from millrace.functions.timestamps import epoch_micros, month_start, time_literal
+from millrace.functions.timestamps import epoch_micros, hour_start, month_start, time_literal
+from millrace.operators.checks import count_side_by_side
 from millrace.operators.dedup import first_per_key
 from millrace.operators.graphs import fewest_hops, find_roots
 from millrace.operators.joins import as_of_join, lookup_with_default
+from millrace.operators.series import date_spine
 from millrace.plans.bookings import PAYMENT_WINDOW, SETTLED
 from millrace.session import materialize
 
@@ -32,6 +34,16 @@ def payment_deadlines(payments: DataFrame, bookings: DataFrame, window: timedelt
     return timed.withColumn("pay_by", F.col("booking_time") + F.lit(window))
 
 
+def hourly_activity(bookings: DataFrame, payments: DataFrame, start: datetime, end: datetime) -> DataFrame:
+    """Bookings and payment attempts in every hour from ``start`` to ``end``, so that an outage shows as zeros."""
+    hours = {
+        "booking_rows": bookings.select(hour_start("booking_time").alias("date_hour")),
+        "payment_rows": payments.select(hour_start("payment_time").alias("date_hour")),
+    }
+    calendar = date_spine(bookings.sparkSession, "hour", start.replace(minute=0, second=0, microsecond=0), end)
+    return calendar.join(count_side_by_side(hours, ["date_hour"]), "date_hour", "left").fillna(0)
+
+
 def flight_distances(bookings: DataFrame, airports: DataFrame) -> DataFrame:
     """Each booking's great-circle distance; null if an end isn't a known airport with coordinates."""
     flights = bookings.select("booking_id", *ROUTE)

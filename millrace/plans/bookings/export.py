@@ -39,5 +39,5 @@ def export_new_matches(
 
     export = Table(spark, folder, CSV)
     matches = matching.matches(bookings, payments).withColumn("run_no", F.lit(run_no))
-    run(checkpoint, schedule, [Flow("match", matches, append_to(matches.schema, export))])
+    run(checkpoint, schedule, [Flow("export_matches", matches, append_to(matches.schema, export))])
     return export

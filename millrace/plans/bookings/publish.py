@@ -18,7 +18,7 @@ from millrace.functions.framing import framed
 from millrace.functions.json_values import as_string
 from millrace.functions.text import is_blank
 from millrace.operators.json_records import OBJECT, json_fields, json_value, with_json_object, with_verdict
-from millrace.operators.messages import encode_envelopes
+from millrace.operators.messages import drop_keyless, encode_envelopes, encode_json_messages
 from millrace.schemas import BOOKINGS, PAYMENTS, TEXT, TIME, EventKind, record
 from millrace.session import in_parallel
 from millrace.sources.formats import JSON_LINES
@@ -100,6 +100,11 @@ def publish_envelopes(
     run(checkpoint, schedule, staging_flows, sending_flows)
 
 
+def republish(kind: EventKind, events: DataFrame, topic: MessageTopic) -> None:
+    """Fill a topic with stored events as keyed JSON, for a new consumer or after the broker has let them expire."""
+    topic.publish(encode_json_messages(drop_keyless(events.select(*kind.schema.names), kind), kind.key))
+
+
 def _publish_lines(
     folders: Mapping[str, LineSource],
     topics: Mapping[str, MessageTopic],

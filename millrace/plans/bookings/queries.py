@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import replace
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +29,7 @@ from millrace.plans.bookings import (
     monitor,
     publish,
 )
-from millrace.schemas import ENVELOPE, MESSAGE
+from millrace.schemas import ENVELOPE, MESSAGE, PAYMENTS
 from millrace.sources.datasets import Dataset
 from millrace.sources.tables import Namespace
 from millrace.sources.topics import StoredTopic
@@ -65,6 +65,13 @@ def bookings_publish_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack(describe_envelopes(topic.read(), name) for name, topic in topics.items())
 
 
+def payments_republish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the stored payments again as keyed JSON, and show the topic's messages."""
+    topic = StoredTopic(spark, Namespace.scratch(spark, "payments-republish").path("topic"))
+    publish.republish(PAYMENTS, Dataset(spark, data_dir).read("payments"), topic)
+    return _as_text(topic, PAYMENTS.name).select("message_key", "payload")
+
+
 def bookings_registry_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode the booking messages that carry a schema header."""
     data, work = Dataset(spark, data_dir), Namespace.scratch(spark, "bookings-inspect")
@@ -92,7 +99,7 @@ def bookings_envelope_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match the two envelope topics without their repeats, and return the warehouse table."""
     data, work = Dataset(spark, data_dir), Namespace.scratch(spark, "bookings-match")
     bookings, payments = data.envelopes("bookings"), data.envelopes("payments")
-    match.match_envelope_topics(bookings, payments, work, work.table("matches"), work.path("checkpoint"))
+    match.match_envelope_topics(bookings, payments, work.table("matches"), work.path("checkpoint"))
     return work.read("matches")
 
 
@@ -167,6 +174,14 @@ def payment_status_pivot(spark: SparkSession, data_dir: str, statuses: Sequence[
     return pivot(payments, by, "payment_status", statuses, *declined_share, prefix="n_")
 
 
+def booking_hourly_activity(
+    spark: SparkSession, data_dir: str, start: datetime = datetime(2024, 1, 1), end: datetime = datetime(2024, 7, 1)
+) -> DataFrame:
+    """Bookings and payment attempts for every hour of a period, silent hours included."""
+    data = Dataset(spark, data_dir)
+    return analysis.hourly_activity(data.read("bookings"), data.read("payments"), start, end)
+
+
 def booking_price_histogram(spark: SparkSession, data_dir: str, top_price: int = 2000, buckets: int = 20) -> DataFrame:
     """Bookings per origin and price bucket."""
     counts = histogram(Dataset(spark, data_dir).read("bookings"), "price", 0, top_price, buckets, by=["origin"])

@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.urls import url_host, url_parameter, url_path
 from millrace.operators.json_records import infer_fields, with_json_object
-from millrace.operators.profile import high_water_mark
+from millrace.operators.profile import high_water_mark, lateness_profile
 from millrace.operators.reshape import union_tables
 from millrace.sources.datasets import Dataset
 from millrace.sources.formats import spread_if_small
 
 CSV_FOLDERS = ("product_feed",)
+# A second, a minute, an hour, a day and a week.
+LATENESS_CHOICES = (1, 60, 3600, 86_400, 604_800)
 # Each source table with the column that an incremental extract of it would follow.
 CURSOR_COLUMNS = {
     "product_feed": "last_update",
@@ -38,6 +42,12 @@ def source_high_water_marks(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_tables(marks, source_column="source_table")
 
 
+def topic_lateness_profile(spark: SparkSession, data_dir: str, seconds: Sequence[int] = LATENESS_CHOICES) -> DataFrame:
+    """How many events of each envelope topic a consumer could lose at each allowed lateness, to choose one by."""
+    envelopes = Dataset(spark, data_dir).read("topic_envelopes")
+    return lateness_profile(envelopes, ["topic"], "message_id", "event_timestamp", seconds)
+
+
 def url_parts(spark: SparkSession, data_dir: str, parameter: str = "utm_source") -> DataFrame:
     """The host, the path and one query parameter of each page's URL."""
     parts = {"url_host": url_host("url"), "url_path": url_path("url"), parameter: url_parameter("url", parameter)}

@@ -1,18 +1,54 @@
-"""Finding stored tables by name, and keeping stored results fresh."""
+"""Tables by name: in Spark's catalog, found by pattern, and kept fresh."""
 
 from __future__ import annotations
 
 import re
 from collections.abc import Callable
+from dataclasses import dataclass
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from millrace.sources.tables import Namespace, Table
+from millrace.session import small_frame
+from millrace.sources.tables import Namespace, Table, WriteId
 
 _REFRESHED_AT = "refreshed_at"
 
 
+@dataclass(frozen=True)
+class CatalogTable:
+    """A table ``namespace.table`` in the session's catalog, for clusters with a metastore or a table format.
+
+    Whether a replacement is atomic is up to the ``provider``. An append that is repeated after a crash lands twice.
+    """
+
+    spark: SparkSession
+    name: str
+    provider: str = "parquet"
+
+    def create(self, schema: StructType) -> None:
+        if namespace := self.name.rpartition(".")[0]:
+            self.spark.sql("CREATE NAMESPACE IF NOT EXISTS IDENTIFIER(:name)", {"name": namespace})
+        small_frame(self.spark, [], schema).write.format(self.provider).mode("ignore").saveAsTable(self.name)
+
+    def append(self, rows: DataFrame, write_id: WriteId | None = None) -> None:
+        self._aligned(rows).write.insertInto(self.name)
+
+    def replace(self, rows: DataFrame) -> None:
+        self._aligned(rows).write.insertInto(self.name, overwrite=True)
+
+    def read(self) -> DataFrame:
+        # A stream writes through a session of its own, so this one may remember an older list of files.
+        self.spark.catalog.refreshTable(self.name)
+        return self.spark.table(self.name)
+
+    def _aligned(self, rows: DataFrame) -> DataFrame:
+        """The rows in the order of the table's columns, which is all that an insert goes by."""
+        self.create(rows.schema)
+        return rows.to(self.read().schema)
+
+
 def find_tables(
     root: Namespace, pattern: str, exclude: str | None = None, namespace_pattern: str | None = None
 ) -> dict[str, DataFrame]:

@@ -90,7 +90,8 @@ def odd_tables(seed: int = 0) -> dict[str, list[dict]]:
         if chance.random() < 0.1:
             return {"payload": json.dumps(sent).encode(), "attributes": chance.choice([None, {}])}
         values = {name: [] if value is None else [str(value).encode()] for name, value in sent.items()}
-        return {"attributes": {"event_timestamp" if name == time else name: value for name, value in values.items()}}
+        attributes = {"event_timestamp" if name == time else name: value for name, value in values.items()}
+        return {"event_timestamp": record[time], "attributes": attributes}
 
     sizes = {"retail_transactions": 400, "retail_inventory": 400, "retail_products": 9, "retail_stores": 14}
     sizes |= {"bookings": 200, "payments": 300, "product_feed": 80}

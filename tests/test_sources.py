@@ -112,6 +112,14 @@ def test_tables_are_found_by_pattern_and_offered_to_sql(spark, work):
     assert spark.sql("SELECT * FROM us_txn_c").schema == MESSAGE
 
 
+def test_a_catalog_table_comes_with_its_namespace_and_takes_columns_by_name(spark):
+    table = catalog.CatalogTable(spark, "shop.stock")
+    table.append(frame(spark, "id int, units int", [(1, 10)]))
+    table.replace(frame(spark, "id int, units int", [(2, 20)]))
+    table.append(frame(spark, "units int, id int", [(30, 3)]))
+    assert_rows(spark.sql("SELECT id, units FROM shop.stock"), [(2, 20), (3, 30)])
+
+
 def test_a_fresh_table_is_left_unwritten(spark, work):
     def refreshed(minute, force=False):
         now = at("2024-01-01") + timedelta(minutes=minute)

@@ -176,15 +176,18 @@ def test_a_stream_join_finds_every_pair_once_and_forgets_old_rows(spark, work):
     assert all(0 < step.numRowsTotal < rows_per_delivery / 2 for step in query.lastProgress.stateOperators)
 
 
-def test_a_table_join_finds_every_pair_once(spark, work):
+def test_a_table_join_finds_every_pair_once_and_forgets_old_rows(spark, work, monkeypatch):
     def landed(name):
         schema = StructType.fromDDL(f"key string, {name} timestamp_ntz")
         return EventTable(spark, work.path(name), schema, ["key"], name, lateness=HOUR)
 
     def flow_of(earlier, later, sink):
-        return TableMatcher(landed("begun"), landed("ended"), "key", HOUR).flow("match", earlier, later, sink)
+        matcher = TableMatcher(landed("begun"), landed("ended"), "key", HOUR, keep_history=False)
+        return matcher.flow("match", earlier, later, sink)
 
+    monkeypatch.setattr("millrace.streaming.table_matching.BATCHES_BETWEEN_COMPACTIONS", 2)
     run_delivery_by_delivery(spark, work, flow_of)
+    assert min(row.begun for row in landed("begun").read().collect()) > NOON + 5 * HOUR
 
 
 def test_a_watermark_drops_and_counts_late_rows_but_none_of_the_first_batch(spark, work):
