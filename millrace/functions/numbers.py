@@ -55,6 +55,16 @@ def safe_divide(dividend: ColumnOrName, divisor: ColumnOrName) -> Column:
     return F.try_divide(column(dividend).cast("double"), divisor)
 
 
+def bucket_number(value: ColumnOrName, low: float, high: float, buckets: int) -> Column:
+    """Which of the equally wide buckets from ``low`` to ``high`` holds the value; null for null and NaN.
+
+    Buckets run from 1 and include their lower end. Bucket 0 takes what is below ``low``, and the one after the last
+    takes ``high`` and above.
+    """
+    value = column(value).cast("double")
+    return F.width_bucket(value, F.lit(float(low)), F.lit(float(high)), F.lit(buckets)).cast("int")
+
+
 def divide_half_even(total: ColumnOrName, count: ColumnOrName) -> Column:
     """A whole ``total`` over a positive ``count``, rounded half to even; null for a count of 0.
 

@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions import ColumnOrName, column, evaluated_once
+from millrace.functions import ColumnOrName, evaluated_once
+from millrace.functions.text import utf8_text
 
 # The column that holds a line's fields, as a struct of text.
 FIELDS = "csv_fields"
@@ -16,12 +17,12 @@ _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 
 
 def with_csv_fields(rows: DataFrame, text: ColumnOrName, names: Sequence[str]) -> DataFrame:
-    """Add ``csv_fields``, which is null unless the line's quoting is sound and it has exactly the named fields.
+    """Add ``csv_fields``, which is null unless the line is soundly quoted UTF-8 with exactly the named fields.
 
     Quotes are doubled inside quoted fields, a backslash is ordinary text, nothing is trimmed, and an empty field is
     null. ``from_csv`` would repair broken quoting instead of reporting it.
     """
-    line = column(text)
+    line = utf8_text(text)
     is_sound = line.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{len(names) - 1}}}\z")
     written = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"({_FIELD}),"))
     fields = [_unquoted(F.get("_written", place)).alias(name) for place, name in enumerate(names)]

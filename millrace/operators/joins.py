@@ -1,4 +1,4 @@
-"""Joins. None forces a broadcast: Spark broadcasts a side that it measures as small, and splits hot keys otherwise."""
+"""Joins, in shapes that let Spark broadcast a side that it measures as small, and split hot keys otherwise."""
 
 from __future__ import annotations
 
@@ -13,6 +13,7 @@ from millrace.operators.ordering import SlicedWindow, row_number, running_min
 
 # An interval join's time slots are this many intervals long. Longer slots copy fewer rows and compare more pairs.
 INTERVALS_PER_SLOT = 8
+MAX_BROADCAST_CANDIDATES = 100_000
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -64,7 +65,7 @@ def interval_join(
     Works on tables and on streams, as an ``inner`` or a ``left`` join. Rows meet by key and time slot, so a busy key
     is spread over many tasks and only its neighbours in time are compared. Spark can't split what is left of a hot
     key in a stream: there, ``salts`` spreads the later side that many ways more, at the price of as many copies of the
-    earlier side.
+    earlier side. ``also`` is one more condition of the join.
     """
     if how not in ("inner", "left") or (how == "left" and salts > 1):
         raise ValueError("An interval join is either inner, or left and unsalted.")
@@ -146,6 +147,8 @@ def draw_one_each(rows: DataFrame, candidates: DataFrame, id_column: str, seed:
     pool = candidates.distinct()
     count = pool.count()
     numbered = SlicedWindow(candidates, [], candidates.columns).add(pool, _ticket=row_number())
+    if count <= MAX_BROADCAST_CANDIDATES:
+        numbered = F.broadcast(numbered)
     ticket = F.pmod(F.xxhash64(F.lit(seed), id_column), F.lit(max(count, 1))) + 1
     drawn = rows.withColumn("_ticket", ticket).join(numbered, "_ticket", "left").drop("_ticket")
     return drawn.withColumn("candidate_count", F.lit(count).cast("bigint"))

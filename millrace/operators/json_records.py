@@ -11,6 +11,7 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructType
 
 from millrace.functions import ColumnOrName, evaluated_once
 from millrace.functions.json_values import as_type, kind_of, mark_values
+from millrace.functions.text import utf8_text
 
 # The column that holds a parsed object, as its fields' names and their marked values. Both lists run from the last
 # field to the first, so that a search finds the last of a repeated name.
@@ -25,10 +26,10 @@ _ANNOTATIONS = {"$schema", "$id", "$comment", "title", "description", "default",
 
 
 def with_json_object(rows: DataFrame, text: ColumnOrName) -> DataFrame:
-    """Add ``json_object``, which is null unless ``text`` is exactly one JSON object."""
+    """Add ``json_object``, which is null unless the text or bytes are exactly one JSON object in valid UTF-8."""
     # Spark stops reading after the first value. Put in a list before an end mark, anything that trails it is an error.
     # The text can't fake that mark, because its own string values all start with a colon by now.
-    listed = F.concat(F.lit("["), mark_values(text), F.lit(',{"":"end"}]'))
+    listed = F.concat(F.lit("["), mark_values(utf8_text(text)), F.lit(',{"":"end"}]'))
     parsed = rows.withColumn("_parsed", F.from_json(listed, "array<map<string,string>>", _STRICT))
     whole = F.expr(
         """IF(size(_parsed) = 2 AND _parsed[0] IS NOT NULL AND _parsed[1][''] = 'end',

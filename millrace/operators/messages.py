@@ -12,7 +12,6 @@ from pyspark.sql import types as T
 from millrace.functions import evaluated_once
 from millrace.functions.framing import frame_body
 from millrace.functions.numbers import parse_decimal, parse_float, parse_whole_part
-from millrace.functions.text import utf8_text
 from millrace.functions.timestamps import format_time, parse_date, parse_time
 from millrace.operators.json_records import json_fields, with_json_object
 from millrace.schemas import EventKind
@@ -34,7 +33,7 @@ def decode_json_messages(
 ) -> DataFrame:
     """The declared fields of each payload, after the ``keep`` columns. All are null unless it is one JSON object."""
     body = frame_body("payload") if framed else F.col("payload")
-    return with_json_object(messages, utf8_text(body)).select(*keep, evaluated_once(*json_fields(schema)))
+    return with_json_object(messages, body).select(*keep, evaluated_once(*json_fields(schema)))
 
 
 def encode_envelopes(rows: DataFrame, kind: EventKind, keep: Sequence[str | Column] = ()) -> DataFrame:

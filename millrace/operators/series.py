@@ -8,7 +8,8 @@ from datetime import date, datetime, time, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.functions import ColumnOrName, column
+from millrace.functions import ColumnOrName
+from millrace.functions.numbers import bucket_number
 from millrace.functions.timestamps import shift_time, time_literal
 
 _FIXED_PERIODS = {
@@ -55,21 +56,11 @@ def fill_grid(figures: DataFrame, groups: DataFrame, axis: str, places: Column)
 def histogram(
     rows: DataFrame, value: ColumnOrName, low: float, high: float, buckets: int, by: Sequence[str] = ()
 ) -> DataFrame:
-    """Count each group's values in equal-width buckets, as ``bucket_no`` and ``rows``, empty buckets included.
-
-    Buckets run from 1 and include their lower end. Bucket 0 takes what is below ``low``, and the one after the last
-    takes ``high`` and above. Null and NaN count nowhere.
-    """
-    value = column(value).cast("double")
-    # Dividing first, as width_bucket does, can push a value on a boundary into the bucket below.
-    inside = F.least(F.floor((value - low) * buckets / (high - low)) + 1, F.lit(buckets))
-    bucket = F.when(value < low, 0).when(value >= high, buckets + 1).otherwise(inside).cast("int")
-    counts = rows.where(value.isNotNull() & ~F.isnan(value)).groupBy(*by, bucket.alias("bucket_no")).count()
-    per_group = counts.groupBy(*by).agg(
-        F.map_from_entries(F.collect_list(F.struct("bucket_no", "count"))).alias("_counts")
-    )
-    every_bucket = per_group.withColumn("bucket_no", F.explode(F.sequence(F.lit(0), F.lit(buckets + 1))))
-    return every_bucket.select(*by, "bucket_no", F.zeroifnull(F.expr("_counts[bucket_no]")).alias("rows"))
+    """Count each group's values by :func:`bucket_number`, as ``bucket_no`` and ``rows``, empty buckets included."""
+    placed = rows.select(*by, bucket_number(value, low, high, buckets).alias("_bucket")).where("_bucket IS NOT NULL")
+    counts = F.array(*(F.expr(f"count_if(_bucket = {number})") for number in range(buckets + 2)))
+    groups = placed.groupBy(*by).agg(counts.alias("_counts"))
+    return groups.select(*by, F.posexplode("_counts").alias("bucket_no", "rows"))
 
 
 def _period_number(moment: date, period: str) -> int:

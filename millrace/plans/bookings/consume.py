@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.framing import frame_schema_id
-from millrace.functions.text import utf8_text
 from millrace.operators.json_records import OBJECT, json_fields, json_value, with_json_object
 from millrace.operators.messages import decode_json_messages
 from millrace.schemas import BOOKINGS, TEXT, record
@@ -42,7 +41,7 @@ def recover_body_only(
     """Append the bookings that came as a JSON body without attributes, which the envelope matcher would lose."""
     bodies = subscription.stream().where("attributes IS NULL OR size(attributes) = 0")
     reason = F.when(F.isnull(OBJECT), "not_object").when(json_value(BOOKINGS.key).isNull(), "no_key")
-    judged = with_json_object(bodies, utf8_text("payload")).withColumn(REASON, reason)
+    judged = with_json_object(bodies, "payload").withColumn(REASON, reason)
     rows = judged.select(*REJECTED_MESSAGE, *json_fields(BOOKINGS.schema))
     sink = append_or_quarantine(rows, table, ["message_id", *BOOKINGS.schema.names], quarantine, REJECTED_MESSAGE)
     run(checkpoint, schedule, [Flow("recover_body_only", rows, sink)])

@@ -61,9 +61,12 @@ CSV = FileFormat("csv", _HEADED_CSV, {**_HEADED_CSV, "multiLine": "true", "nullV
 
 
 def stream_file_or_folder(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Stream a Parquet table. Spark accepts a single file only as a pattern, so the name is written as one."""
-    parent, slash, name = path.rstrip("/").rpartition("/")
-    return PARQUET.stream(spark, f"{parent}{slash}{{{name}}}", schema, recursiveFileLookup="true")
+    """Stream a Parquet table, be it a folder or a single file."""
+    if Folder(spark, path).is_file():
+        # Spark follows only folders and patterns, so the file's name is written as a pattern.
+        parent, slash, name = path.rpartition("/")
+        path = f"{parent}{slash}{{{name}}}"
+    return PARQUET.stream(spark, path, schema)
 
 
 def spread_if_small(rows: DataFrame, path: str, by: str) -> DataFrame:

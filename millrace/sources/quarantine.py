@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.session import cached, in_parallel
+from millrace.session import cached
 
 # The column that says why a row is rejected. It is null in good rows.
 REASON = "reason"
@@ -22,9 +22,12 @@ class Tally(NamedTuple):
 
 
 def sort_out(judged: DataFrame, accept: Callable[[DataFrame], None], reject: Callable[[DataFrame], None]) -> Tally:
-    """Hand the rows without a ``reason`` to ``accept`` and the others to ``reject``. The input is read only once."""
+    """Hand the rows with a ``reason`` to ``reject``, and then the others to ``accept``. The input is read only once.
+
+    In that order, a run that fails has not yet changed its target.
+    """
     with cached(judged):
         total, rejected = judged.agg(F.count("*"), F.count(REASON)).first()
-        good, bad = judged.where(F.isnull(REASON)).drop(REASON), judged.where(F.isnotnull(REASON))
-        in_parallel(judged.sparkSession, [lambda: accept(good), lambda: reject(bad)])
+        reject(judged.where(F.isnotnull(REASON)))
+        accept(judged.where(F.isnull(REASON)).drop(REASON))
     return Tally(total - rejected, rejected)

@@ -24,6 +24,10 @@ class Folder:
         system, path = self._resolve()
         return system.exists(path)
 
+    def is_file(self) -> bool:
+        system, path = self._resolve()
+        return system.exists(path) and system.getFileStatus(path).isFile()
+
     def names(self) -> list[str]:
         """The names of the folder's entries, sorted; none if it is absent."""
         system, path = self._resolve()

@@ -64,6 +64,8 @@ class Batch:
 
 
 class Table:
+    """The table at ``path``, which needn't exist yet. Within a batch, files lie in folders by ``partition_by``."""
+
     def __init__(
         self, spark: SparkSession, path: str, file_format: FileFormat = PARQUET, partition_by: Sequence[str] = ()
     ):
@@ -82,7 +84,7 @@ class Table:
             self._publish(Batch(1, 0, schema))
 
     def append(self, rows: DataFrame, write_id: WriteId | None = None, notes: Notes = dict) -> None:
-        """Add rows, matched to the table's columns by name. Repeating a ``write_id`` adds nothing."""
+        """Add rows by column name, with null for a missing column. Repeating a ``write_id`` adds nothing."""
         self.create(rows.schema)
         last = self.last_batch()
         if not last.includes(write_id):

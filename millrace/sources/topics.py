@@ -49,7 +49,7 @@ class StoredTopic:
         self._table.create(schema)
 
     def publish(self, messages: DataFrame, write_id: WriteId | None = None) -> None:
-        """Messages that bring no ``message_id`` are numbered within their batch."""
+        """Messages that bring no ``message_id`` are numbered within their batch, a file's lines in their order."""
         given = ["message_id"] if "message_id" in messages.columns else []
         stamps = {
             "message_id": F.coalesce(*given, F.monotonically_increasing_id()),

@@ -113,6 +113,11 @@ def test_very_long_lines_are_read_whole(spark):
     assert fields(spark, [line], "text string") == [(text,)]
 
 
+def test_endless_nesting_and_broken_utf8_are_unreadable_and_stop_nothing(spark):
+    payloads = [b'{"a":' * 100_000 + b"1" + b"}" * 100_000, b'{"a": "\xff"}']
+    assert_rows(with_json_object(frame(spark, "data binary", zip(payloads)), "data").select(OBJECT), [(None,)] * 2)
+
+
 def test_filters_on_parsed_fields_do_not_parse_again(spark):
     payloads = spark.range(1).selectExpr("binary(string(id)) AS payload")
     assert plan_of(messages.decode_json_messages(payloads, SALES.schema).dropna()).count("from_json") == 1

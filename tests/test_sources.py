@@ -22,7 +22,8 @@ from millrace.sources.keyed_tables import KeyedTable
 from millrace.sources.lines import LineFolder
 from millrace.sources.storage import Folder
 from millrace.sources.tables import WriteId
-from millrace.sources.topics import POSITION, KafkaTopic, PubSubLiteTopic
+from millrace.sources.topics import POSITION, CapturedTopic, KafkaTopic, PubSubLiteTopic
+from millrace.streaming.runner import BACKLOG, Flow, run
 from tests.support import assert_rows, at, drop_file, frame, plan_of
 
 
@@ -103,6 +104,16 @@ def test_lines_below_each_files_header_come_as_written(spark, tmp_path):
     assert_rows(lines, [("a.csv", ' "x", \\y '), ("a.csv", "#1"), ("a.csv", "header"), ("b.csv", '"unclosed')])
 
 
+def test_a_captured_table_may_be_partitioned_but_not_absent(spark, work):
+    topic = CapturedTopic(spark, work.path("captured"), "b")
+    with pytest.raises(PySparkException, match="PATH_NOT_FOUND"):
+        topic.stream()
+    messages = frame(spark, "message_id bigint, topic string", [(1, "a"), (2, "b")])
+    messages.write.partitionBy("topic").parquet(topic.path)
+    run(work.path("checkpoint"), BACKLOG, [Flow("copy", topic.stream(), work.table("copy").append)])
+    assert_rows(work.read("copy").select("message_id"), [(2,)])
+
+
 def test_tables_are_found_by_pattern_and_offered_to_sql(spark, work):
     for space, name in [("eu", "txn_a"), ("eu", "txnxb"), ("eu", "txn_old"), ("eu", "dim"), ("us", "TXN_c")]:
         work.namespace(space).table(name).create(MESSAGE)
@@ -148,7 +159,7 @@ def test_a_large_keyed_table_takes_small_changes_without_a_rewrite(spark, work):
 def test_a_failed_extract_keeps_its_cursor_and_is_repeated_with_the_same_range(spark, work):
     times = [None, at("1900-01-01"), at("2024-01-01 00:00:00.000001"), at("2024-01-01 00:00:00.000002")]
 
-    def run(visible, then_fail=False):
+    def extract_from(visible, then_fail=False):
         def deliver(rows, this_run):
             work.table("out").append(rows, this_run.write_id)
             if then_fail:
@@ -157,12 +168,12 @@ def test_a_failed_extract_keeps_its_cursor_and_is_repeated_with_the_same_range(s
         return extract.run(frame(spark, "time timestamp_ntz", zip(times[:visible])), deliver)
 
     extract = IncrementalExtract(spark, work.path("cursor"), "time")
-    assert run(visible=0).cursor_after == times[1]
+    assert extract_from(visible=0).cursor_after == times[1]
     with pytest.raises(ConnectionError):
-        run(visible=3, then_fail=True)
+        extract_from(visible=3, then_fail=True)
     assert extract.cursor() == times[1]
     extract = IncrementalExtract(spark, work.path("cursor"), "time")
-    assert [run(visible=4).cursor_after for _ in range(3)] == [times[2], times[3], times[3]]
+    assert [extract_from(visible=4).cursor_after for _ in range(3)] == [times[2], times[3], times[3]]
     assert_rows(work.read("out"), zip(times[2:]))
 
 
