@@ -20,11 +20,13 @@ from millrace.session import materialize, shuffle_width
 
 ROW_POSITION = "_row_position"
 
+# Cuts are constants in the plan, and many of them slow its planning. So they are drawn for no more tasks than can be
+# kept busy, within these bounds.
+ROWS_PER_TASK = 1_000_000
+MIN_TASKS, MAX_TASKS = 8, 2048
 # Slices go to tasks by hash, which is only even if there are many more slices than tasks.
 SLICES_PER_TASK = 16
-MAX_SLICES = 1 << 15
-SAMPLE_PER_SLICE = 10
-MIN_SAMPLE = 2000
+SAMPLE_PER_SLICE = 16
 
 
 def with_row_position(scanned: DataFrame) -> DataFrame:
@@ -107,7 +109,7 @@ class SlicedWindow:
         carried = self._carried(sliced.where(self._is_large()), functions)
         same_slice = [F.col(name).eqNullSafe(F.col("_of")[name]) for name in (*self.partition_by, "_slice")]
         results = [f.combine(F.col(f"_within_{n}"), F.col(f"_carried_{n}")).alias(n) for n, f in functions.items()]
-        # There are at most MAX_SLICES cuts, and so at most twice as many rows to broadcast.
+        # That is a row per cut and per large partition, and MAX_TASKS bounds the number of both.
         return within.join(F.broadcast(carried), same_slice, "left").select(*rows.columns, *results)
 
     def _carried(self, large: DataFrame, functions: dict[str, WindowFunction]) -> DataFrame:
@@ -122,16 +124,17 @@ class SlicedWindow:
             *(f.across(F.col(f"_summary_{name}"), slices).alias(f"_carried_{name}") for name, f in functions.items()),
         )
 
-    def _draw_cuts(self, guide: DataFrame) -> tuple[list[str], list[str]]:
-        """The partitions that exceed one task's fair share, and evenly spaced points within them, as JSON."""
-        tasks = min(shuffle_width(guide.sparkSession), MAX_SLICES)
-        slices = min(SLICES_PER_TASK * tasks, MAX_SLICES)
-        wanted = max(SAMPLE_PER_SLICE * slices, MIN_SAMPLE)
+    def _draw_cuts(self, guide: DataFrame) -> tuple[list[int], list[str]]:
+        """The hashes of the partitions that exceed a task's fair share, and evenly spaced points in them as JSON."""
+        count = guide.count()
+        tasks = min(shuffle_width(guide.sparkSession), max(count // ROWS_PER_TASK, MIN_TASKS), MAX_TASKS)
+        slices = SLICES_PER_TASK * tasks
+        wanted = SAMPLE_PER_SLICE * slices
         sample = (
-            guide.sample(min(1.0, wanted / max(guide.count(), 1)), seed=0)
+            guide.sample(min(1.0, wanted / max(count, 1)), seed=0)
             .orderBy(*guide.columns)
             .limit(2 * wanted)
-            .select(F.to_json(F.struct(*self.partition_by)), F.to_json(F.struct(*guide.columns)))
+            .select(self._partition_hash(), F.to_json(F.struct(*guide.columns)))
             .collect()
         )
         sizes = Counter(partition for partition, _ in sample)
@@ -139,11 +142,11 @@ class SlicedWindow:
         points = [point for partition, point in sample if sizes[partition] * tasks >= len(sample)]
         return large, list(dict.fromkeys(points[:: len(sample) // slices + 1]))
 
+    def _partition_hash(self) -> Column:
+        return F.xxhash64(F.struct(*self.partition_by))
+
     def _is_large(self) -> Column:
-        if not self.partition_by:
-            return F.lit(True)
-        partition_schema = StructType(self._cut_schema.fields[: len(self.partition_by)])
-        return F.array_contains(_constants(self._large, partition_schema), F.struct(*self.partition_by))
+        return self._partition_hash().isin(self._large)
 
     def _sliced(self, rows: DataFrame) -> DataFrame:
         """Add ``_slice``: in a large partition, how many cuts lie at or before the row; null elsewhere.
