@@ -38,11 +38,12 @@ def leading_varint(data: Column) -> Column:
 
 def varint_value(varint: Column) -> Column:
     """The number that a result of :func:`leading_varint` stands for."""
-    zigzag = F.aggregate(
+    groups = F.aggregate(
         F.split(F.reverse(varint), ""),
         F.lit(0).cast("bigint"),
         lambda higher, group: F.shiftleft(higher, 7) + F.ascii(group) % 128,
     )
+    zigzag = F.when(F.length(varint) == 1, F.ascii(varint)).otherwise(groups)
     return F.shiftrightunsigned(zigzag, 1).bitwiseXOR(-zigzag.bitwiseAND(1))
 
 

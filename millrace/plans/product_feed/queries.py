@@ -36,7 +36,7 @@ def product_feed_avro_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the product versions as Avro, and show the topic's messages in hexadecimal."""
     work = Namespace.scratch(spark, "feed-publish")
     topic = StoredTopic(spark, work.path("topic"))
-    feed.publish_products(Dataset(spark, data_dir).read("product_feed"), topic, work.table("quarantine"))
+    feed.publish_products(Dataset(spark, data_dir).read_spread("product_feed"), topic, work.table("quarantine"))
     return topic.read().selectExpr("string(message_key) AS message_key", "hex(payload) AS payload_hex")
 
 

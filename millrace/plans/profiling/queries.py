@@ -12,7 +12,6 @@ from millrace.operators.json_records import infer_fields, with_json_object
 from millrace.operators.profile import high_water_mark, lateness_profile
 from millrace.operators.reshape import union_tables
 from millrace.sources.datasets import Dataset
-from millrace.sources.formats import spread_if_small
 
 CSV_FOLDERS = ("product_feed",)
 # A second, a minute, an hour, a day and a week.
@@ -29,9 +28,7 @@ CURSOR_COLUMNS = {
 
 def landing_schema_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and types that occur in each landing folder of JSON lines."""
-    data = Dataset(spark, data_dir)
-    json_lines = data.read("landing_lines").where(~F.col("folder").isin(*CSV_FOLDERS))
-    lines = spread_if_small(json_lines, data.path("landing_lines"), "line_id")
+    lines = Dataset(spark, data_dir).read_spread("landing_lines").where(~F.col("folder").isin(*CSV_FOLDERS))
     return infer_fields(with_json_object(lines, "line_text"), "folder")
 
 

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace import schemas
-from millrace.sources.formats import PARQUET, stream_file_or_folder
+from millrace.sources.formats import PARQUET, spread_if_small, stream_file_or_folder
 from millrace.sources.lines import CapturedFolder
 from millrace.sources.topics import CapturedTopic
 
@@ -39,6 +39,10 @@ class Dataset:
     def read(self, table: str) -> DataFrame:
         return PARQUET.read(self.spark, self.path(table), TABLES[table])
 
+    def read_spread(self, table: str) -> DataFrame:
+        """The table for work that is costly per row: on all cores, even if it is small."""
+        return spread_if_small(self.read(table), self.path(table), *TABLES[table].names)
+
     def stream(self, table: str) -> DataFrame:
         return stream_file_or_folder(self.spark, self.path(table), TABLES[table])
 

@@ -69,13 +69,13 @@ def stream_file_or_folder(spark: SparkSession, path: str, schema: StructType) ->
     return PARQUET.stream(spark, path, schema)
 
 
-def spread_if_small(rows: DataFrame, path: str, by: str) -> DataFrame:
-    """Share the rows of a small Parquet table among all cores before they are parsed.
+def spread_if_small(rows: DataFrame, path: str, *by: str) -> DataFrame:
+    """Share the rows of a small Parquet table among all cores before they are parsed or encoded.
 
-    Spark gives a task whole row groups, and compressed text takes far longer to parse than its size suggests. A table
+    Spark gives a task whole row groups, and such work takes far longer than their compressed size suggests. A table
     that is large enough to occupy every core isn't shuffled.
     """
     spark = rows.sparkSession
     size, cores = Folder(spark, path).size_in_bytes(), spark.sparkContext.defaultParallelism
     tasks = min(cores, size // _LEAST_BYTES_PER_TASK)
-    return rows.repartition(tasks, by) if tasks > 1 and size < cores * _ROW_GROUP_BYTES else rows
+    return rows.repartition(tasks, *by) if tasks > 1 and size < cores * _ROW_GROUP_BYTES else rows

@@ -68,9 +68,9 @@ class Folder:
         """Give finished work its final name in one step. Fails if another writer took that name first."""
         system, path = self._resolve()
         _, final = target._resolve()
+        renamed = not system.exists(final) and system.rename(path, final)
         # Renamed onto a folder that appeared a moment ago, the work ends up inside it instead of in its place.
-        nested = target / self.path.rpartition("/")[2]
-        if system.exists(final) or not system.rename(path, final) or nested.exists():
+        if not renamed or path.getName() in target.names():
             raise FileExistsError(f"{target.path} could not be published; is a second writer at work?")
 
     def _resolve(self):
