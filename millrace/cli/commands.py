@@ -60,14 +60,16 @@ def retail_land(
     table: str,
     checkpoint: str,
     lateness_seconds: float = ingest.LATENESS.total_seconds(),
+    late_table: str | None = None,
     trigger_seconds: float | None = None,
     time_limit_seconds: float = ingest.LAND_SCHEDULE.time_limit_seconds,
 ) -> None:
-    """Append a subscription's events to a stored table, each once."""
+    """Append a subscription's events to a stored table, each once. --late-table keeps those that come too late."""
     events = ingest.EVENT_KINDS[kind]
     target = ingest.event_table(at.spark, table, events, timedelta(seconds=lateness_seconds))
     schedule = Schedule(trigger_seconds, time_limit_seconds)
-    landings = ingest.land_events(events, at.envelopes(subscription), target, checkpoint, schedule)
+    late_events = at.table(late_table) if late_table else None
+    landings = ingest.land_events(events, at.envelopes(subscription), target, checkpoint, schedule, late_events)
     for figure in ("received_rows", "late_rows", "repeated_rows", "landed_rows"):
         print(f"{figure}: {sum(getattr(landing, figure) for landing in landings)}")
 

@@ -27,6 +27,7 @@ def top_values(
     counted = (rows if where is None else rows.where(where)).groupBy(name)
     order = [F.desc_nulls_last("score"), F.asc_nulls_last(name)]
     top = counted.agg((F.count("*") if score is None else score).alias("score")).orderBy(*order).limit(limit)
+    # The window has no partitions, but sees only the `limit` rows.
     return top.withColumn("value_rank", F.row_number().over(Window.orderBy(*order)))
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import replace
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,19 +55,25 @@ def event_table(spark: SparkSession, path: str, kind: EventKind, lateness: timed
 
 
 def land_events(
-    kind: EventKind, subscription: Subscription, table: EventTable, checkpoint: str, schedule: Schedule = LAND_SCHEDULE
+    kind: EventKind,
+    subscription: Subscription,
+    table: EventTable,
+    checkpoint: str,
+    schedule: Schedule = LAND_SCHEDULE,
+    late_events: Target | None = None,
 ) -> list[Landing]:
     """Append a subscription's events to the warehouse, except those that are keyless, repeated or late.
 
-    Returns an account of each batch of this run.
+    The late ones go to ``late_events``, if that is given. Returns an account of each batch of this run.
     """
     batches_before = table.batch_count()
-    run(checkpoint, schedule, [landing(kind, subscription, table)])
+    run(checkpoint, schedule, [landing(kind, subscription, table, late_events)])
     return table.landings(after=batches_before)
 
 
-def landing(kind: EventKind, subscription: Subscription, table: EventTable) -> Flow:
-    return Flow(f"land_{kind.name}", _keyed_events(kind, subscription), table.land)
+def landing(kind: EventKind, subscription: Subscription, table: EventTable, late_events: Target | None = None) -> Flow:
+    sink = table.land if late_events is None else partial(table.land_or_set_aside, late_events)
+    return Flow(f"land_{kind.name}", _keyed_events(kind, subscription), sink)
 
 
 def merge_sales(

@@ -9,11 +9,13 @@ from datetime import date, timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from millrace.operators.messages import encode_envelopes
 from millrace.plans.retail import dashboard, forecast, ingest, live_totals, mart, queries, sales, stock
-from millrace.schemas import INVENTORY, PRODUCT, SALES, STORE
+from millrace.schemas import ENVELOPE, INVENTORY, PRODUCT, SALES, STORE
 from millrace.sources.datasets import Dataset
 from millrace.sources.lines import LineFolder
 from millrace.sources.tables import WriteId
+from millrace.sources.topics import StoredTopic
 from tests.support import assert_rows, at, database, drop_file, forget_last_commit, frame
 
 MARCH = at("2024-03-10 02:30")
@@ -74,6 +76,22 @@ def test_a_dimension_load_replaces_the_table_and_keeps_bad_lines(spark, work, tm
     assert_rows(bad, [("stores.json", '{"size": "9"}', "bad_size"), ("stores.json", "[]", "not_object")])
 
 
+def test_each_run_accounts_for_its_late_sales_and_can_keep_them(spark, work):
+    topic = StoredTopic(spark, work.path("topic"), ENVELOPE)
+
+    def deliver(*rows):
+        topic.publish(encode_envelopes(frame(spark, SALES.schema, rows), SALES))
+        table = ingest.event_table(spark, work.path("sales"), SALES)
+        [landing] = ingest.land_events(SALES, topic, table, work.path("checkpoint"), late_events=work.table("late"))
+        forget_last_commit(work.path("checkpoint/land_sales"))
+        return landing.late_rows, landing.repeated_rows, landing.landed_rows
+
+    first, late = ("T1", "P", MARCH, 1, 1, "W"), ("T2", "P", MARCH - timedelta(seconds=1), 1, 1, "W")
+    assert deliver(first, (None, *first[1:])) == (0, 0, 1)
+    assert deliver(first, late) == (1, 1, 0)
+    assert_rows(work.read("late"), [late])
+
+
 def test_hourly_totals_do_not_depend_on_batches_repeats_or_replays(spark, work):
     first, late = ("T1", None, MARCH, 2, 5, "W"), ("T2", None, at("2023-01-01 08:59"), None, 5, "W")
     stores = frame(spark, STORE, [("W", "A", 1, "")] * 2)
