@@ -26,6 +26,7 @@ ANY_DATE = rf"{_DAY}(?:T{_CLOCK})?|{_YEAR}/\d\d/\d\d"
 
 
 def time_literal(moment: datetime | date | str | None) -> Column:
+    """A zoneless constant. ``lit`` would read a ``datetime`` in the machine's own zone."""
     return F.lit(None if moment is None else str(moment)).cast("timestamp_ntz")
 
 

@@ -93,6 +93,22 @@ def interval_join(
     return left.join(right, conditions, how).drop("_later_key", "_slot", "_later_slot", "_salt", "_later_salt")
 
 
+def without_follower(
+    earlier: DataFrame, later: DataFrame, key: str, earlier_time: str, later_time: str, within: timedelta
+) -> DataFrame:
+    """The rows of ``earlier`` that :func:`interval_join` finds no partner for.
+
+    Cut time into stretches of length ``within``. An interval that holds any row then holds the first or the last of
+    some stretch, so those two stand in for all the others, however many a key has.
+    """
+    micros = epoch_micros(later_time)
+    stretch = micros - F.pmod(micros, F.lit(max(within // MICROSECOND, 1)))
+    ends = F.array_distinct(F.array(F.min(later_time), F.max(later_time))).alias("_ends")
+    stand_ins = later.groupBy(key, stretch).agg(ends).select(key, F.explode("_ends").alias(later_time))
+    joined = interval_join(earlier, stand_ins, key, earlier_time, later_time, within, "left")
+    return joined.where(F.isnull(later_time)).drop(later_time)
+
+
 def as_of_join(
     rows: DataFrame,
     others: DataFrame,

@@ -73,6 +73,7 @@ def describe_envelopes(envelopes: DataFrame, topic: str) -> DataFrame:
 
 
 def drop_keyless(events: DataFrame, kind: EventKind) -> DataFrame:
+    """The events that have their own id."""
     return events.where(F.isnotnull(kind.key))
 
 

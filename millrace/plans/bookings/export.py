@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.plans.bookings.match import DEFAULT_MATCHING, Matching
+from millrace.plans.bookings.match import DEFAULT_MATCHING, Matching, matchable
+from millrace.schemas import BOOKINGS, INT, MATCH, PAYMENTS, record
 from millrace.sources.formats import CSV
 from millrace.sources.storage import SavedState
-from millrace.sources.tables import Table
-from millrace.streaming.runner import BACKLOG, Flow, Schedule, run
-from millrace.streaming.sinks import append_to
+from millrace.sources.tables import Namespace, Table, WriteId
+from millrace.streaming.runner import BACKLOG, Schedule, run
 
 
 def export_all(bookings: DataFrame, payments: DataFrame, folder: str) -> Table:
@@ -32,12 +32,18 @@ def export_new_matches(
 
     Bookings that still wait for a payment are kept in the checkpoint, so the job can stop while payments lag behind.
     """
-    spark = bookings.sparkSession
-    starts = SavedState(spark, f"{checkpoint}/starts")
+    state = Namespace(bookings.sparkSession, f"{checkpoint}/export_matches")
+    starts = SavedState(state.spark, state.path("starts"))
     run_no = starts.load().get("run_no", 0) + 1
     starts.save({"run_no": run_no})
 
-    export = Table(spark, folder, CSV)
-    matches = matching.matches(bookings, payments).withColumn("run_no", F.lit(run_no))
-    run(checkpoint, schedule, [Flow("export_matches", matches, append_to(matches.schema, export))])
+    export = Table(state.spark, folder, CSV)
+    export.create(record(MATCH, run_no=INT))
+
+    def write(matches: DataFrame, write_id: WriteId) -> None:
+        export.append(matches.withColumn("run_no", F.lit(run_no)), write_id)
+
+    matcher = matching.on_tables(state.namespace("waiting"), keep_repeats=True)
+    events = matchable(bookings, BOOKINGS), matchable(payments, PAYMENTS)
+    run(checkpoint, schedule, [matcher.flow("export_matches", *events, write)])
     return export

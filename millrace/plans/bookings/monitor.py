@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from millrace.functions.timestamps import MICROSECOND
 from millrace.plans.bookings import LATENESS, PAYMENT_WINDOW, SETTLED
+from millrace.schemas import TEXT, TIME, record
+from millrace.sources.incremental import ExtractRun, IncrementalExtract
 from millrace.sources.keyed_tables import KeyedTable
-from millrace.sources.tables import Table, Target
-from millrace.streaming.matching import EndOfInput, TimedStream
+from millrace.sources.tables import Namespace, Table, Target, WriteId
+from millrace.streaming.landing import EventTable
 from millrace.streaming.runner import BACKLOG, Flow, Schedule, run
-from millrace.streaming.sinks import append_to
+from millrace.streaming.table_matching import TableMatcher
 
+ALERT = record(booking_id=TEXT, booking_time=TIME, deadline=TIME)
 # A booking's current payment is the greatest in these columns.
 _LATEST_PAYMENT = ("payment_time", "payment_id", "payment_status", "payment_method")
 
@@ -33,16 +37,31 @@ def alert_unpaid(
     A booking is decided once both streams have passed its deadline by the allowed lateness. A ``final`` run says that
     no more input will come, and so decides all that are still waiting.
     """
-    end = EndOfInput(bookings.sparkSession, f"{checkpoint}/end_of_input")
+    state = Namespace(bookings.sparkSession, f"{checkpoint}/alert_unpaid")
+    alerts.create(ALERT)
+
+    def waiting(time: str) -> EventTable:
+        schema = record(booking_id=TEXT, **{time: TIME})
+        return EventTable(state.spark, state.path(f"waiting/{time}"), schema, ["booking_id"], time, lateness)
+
+    matcher = TableMatcher(waiting("booking_time"), waiting("payment_time"), "booking_id", window, keep_history=False)
+    cursor = IncrementalExtract(state.spark, state.path("decided"), "booking_time", first_cursor=datetime.min)
+
+    def alert(due: ExtractRun) -> None:
+        unpaid = matcher.unpaired(due.cursor_before + MICROSECOND, due.cursor_after)
+        alerts.append(unpaid.withColumn("deadline", F.col("booking_time") + F.lit(window)), due.write_id)
+
+    def decide_what_is_due(_: WriteId | None = None) -> None:
+        cursor.advance(matcher.complete_through, alert)
+
     booked = bookings.select("booking_id", "booking_time").dropna()
-    attempts = payments.select("booking_id", "payment_time", "payment_status").dropna(subset=["payment_time"])
-    waiting = TimedStream.of(booked, "booking_time", lateness, end).without_repeats(["booking_id"])
-    settled = TimedStream.of(attempts, "payment_time", lateness, end).where(F.col("payment_status") == SETTLED)
-    unpaid = waiting.not_followed_by(settled, "booking_id", window)
-    rows = unpaid.withColumn("deadline", F.col("booking_time") + F.lit(window))
+    # Other attempts pay for no booking, but they show that time has passed.
+    paid_for = F.when(F.col("payment_status") == SETTLED, F.col("booking_id")).alias("booking_id")
+    attempts = payments.select(paid_for, "payment_time").dropna(subset=["payment_time"])
+    decide_what_is_due()
+    run(checkpoint, schedule, [matcher.landing("alert_unpaid", booked, attempts, decide_what_is_due)])
     if final:
-        end.announce()
-    run(checkpoint, schedule, [Flow("alert_unpaid", rows, append_to(rows.schema, alerts))])
+        cursor.advance(lambda: datetime.max, alert)
 
 
 def keep_status(payments: DataFrame, table: Table, checkpoint: str, schedule: Schedule = BACKLOG) -> KeyedTable:

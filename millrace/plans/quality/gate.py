@@ -20,6 +20,8 @@ _REPORT_SCHEMA = record(test_name=TEXT, failures=BIGINT, passed=BOOLEAN)
 
 @dataclass(frozen=True)
 class GateResult:
+    """The number of failing rows or groups of each check."""
+
     failures: Mapping[str, int]
 
     @property

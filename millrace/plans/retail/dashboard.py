@@ -19,6 +19,7 @@ _SUMS = ("sale_rows", "quantity", "revenue_total", "revenue_rows")
 
 
 def sale_revenue() -> Column:
+    """Quantity times price, in 64 bits because 32 overflow on mistyped prices."""
     return F.col("quantity").cast("bigint") * F.col("unit_price")
 
 

@@ -72,6 +72,7 @@ def land_events(
 
 
 def landing(kind: EventKind, subscription: Subscription, table: EventTable, late_events: Target | None = None) -> Flow:
+    """The flow from a subscription to its warehouse table."""
     sink = table.land if late_events is None else partial(table.land_or_set_aside, late_events)
     return Flow(f"land_{kind.name}", _keyed_events(kind, subscription), sink)
 

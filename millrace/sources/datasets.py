@@ -30,6 +30,8 @@ TABLES = {
 
 @dataclass(frozen=True)
 class Dataset:
+    """Reads the tables with their declared schemas, so no job is spent on inferring one."""
+
     spark: SparkSession
     folder: str
 

@@ -19,6 +19,8 @@ EVERY_FILE = {"maxFileAge": "36500d"}
 
 @dataclass(frozen=True)
 class FileFormat:
+    """One of Spark's file sources, with its options."""
+
     name: str
     write_options: Mapping[str, str] = field(default_factory=dict)
     read_options: Mapping[str, str] = field(default_factory=dict)

@@ -47,17 +47,25 @@ class IncrementalExtract:
 
     def run(self, source: DataFrame, deliver: Callable[[DataFrame, ExtractRun], object]) -> ExtractRun:
         """Hand the source's rows that are newer than the cursor to ``deliver``, unless there are none."""
+        time = F.col(self.time)
+        newer = source.where(time > time_literal(self.cursor()))
+        return self.advance(
+            lambda: single_value(newer.agg(F.max(time).cast("timestamp_ntz"))),
+            lambda run: deliver(newer.where(time <= time_literal(run.cursor_after)), run),
+        )
+
+    def advance(self, find_end: Callable[[], datetime | None], handle: Callable[[ExtractRun], object]) -> ExtractRun:
+        """Have ``handle`` deal with the range from the cursor to a new end, unless it is empty, and move there."""
         state = self._state.load() or self._unused
         before = datetime.fromisoformat(state["cursor"])
-        newer = source.where(F.col(self.time) > time_literal(before))
         if state["planned"]:
             after = datetime.fromisoformat(state["planned"])
         else:
-            after = single_value(newer.agg(F.max(self.time).cast("timestamp_ntz"))) or before
-            self._state.save(state | {"planned": after.isoformat()})
+            after = max(before, find_end() or before)
 
         run = ExtractRun(WriteId(state["writer"], state["runs"] + 1), before, after)
         if after > before:
-            deliver(newer.where(F.col(self.time) <= time_literal(after)), run)
+            self._state.save(state | {"planned": after.isoformat()})
+            handle(run)
         self._state.save(state | {"runs": run.number, "cursor": after.isoformat(), "planned": None})
         return run

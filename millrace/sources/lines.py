@@ -24,6 +24,8 @@ _TEXT_BELOW_HEADER = FileFormat("csv", read_options={"header": "true", "quote":
 
 
 class LineSource(Protocol):
+    """A landing folder."""
+
     def read(self, skip_header: bool = False) -> DataFrame:
         """All lines, or all but the first of each file."""
 

@@ -17,6 +17,8 @@ REJECTED_MESSAGE = ("message_id", "published_at", "message_key", "payload", REAS
 
 
 class Tally(NamedTuple):
+    """How many rows reached the target, and how many the quarantine."""
+
     accepted: int
     rejected: int
 

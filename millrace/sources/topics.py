@@ -27,16 +27,22 @@ _OFFSET_BITS = 48
 
 
 class Subscription(Protocol):
+    """Where a consumer gets its messages."""
+
     def stream(self) -> DataFrame:
         """The topic's messages, from the earliest."""
 
 
 class MessageTopic(Subscription, Protocol):
+    """A topic of keyed messages."""
+
     def publish(self, messages: DataFrame, write_id: WriteId | None = None) -> None:
         """Publish a batch. Returns once all of it is delivered."""
 
 
 class EnvelopeTopic(Subscription, Protocol):
+    """A topic whose fields travel as attributes."""
+
     def sink(self) -> Connector | Callable[[DataFrame, WriteId], None]:
         """Where a stream of envelopes goes to be published."""
 

@@ -76,14 +76,15 @@ def run(checkpoint: str, schedule: Schedule, *stages: Sequence[Flow]) -> list[St
     queries: list[StreamingQuery] = []
     try:
         for stage in stages:
+            earlier = len(queries)
             for flow in stage:
                 queries.append(start(flow, checkpoint, schedule))
             if schedule.trigger_seconds is None:
-                _wait(queries, deadline)
+                _wait(queries[earlier:], deadline)
         if schedule.trigger_seconds is not None and schedule.until_idle:
             for query in queries:
                 query.processAllAvailable()
-        else:
+        elif schedule.trigger_seconds is not None:
             _wait(queries, deadline)
     finally:
         for query in queries:
@@ -151,6 +152,7 @@ def _wait(queries: Sequence[StreamingQuery], deadline: float) -> None:
         if time.monotonic() >= deadline:
             for query in running:
                 _stop_after_batch(query)
+            return
 
 
 def _stop_after_batch(query: StreamingQuery) -> None:
@@ -160,6 +162,9 @@ def _stop_after_batch(query: StreamingQuery) -> None:
         if last_done is not None and not query.status["isTriggerActive"]:
             break
         query.awaitTermination(_POLL_SECONDS)
+    # Only a failure up to here counts. Stopping may interrupt the next batch, which Spark can report as one too.
+    if failure := query.exception():
+        raise failure
     query.stop()
 
 

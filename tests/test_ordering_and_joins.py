@@ -82,6 +82,18 @@ def test_interval_join_equals_brute_force(spark, how, salts):
     assert_rows(joins.interval_join(left, right, "key", "begun", "ended", HOUR, how, salts), expected)
 
 
+def test_rows_without_a_follower_equal_brute_force(spark):
+    earlier, later = events(6, 400), events(7, 150)
+    left = frame(spark, "key string, begun timestamp_ntz, a int", earlier)
+    right = frame(spark, "key string, ended timestamp_ntz, b int", later)
+
+    def is_followed(key, time, _):
+        return any(key and time and t and k == key and time <= t <= time + HOUR for k, t, _ in later)
+
+    alone = joins.without_follower(left, right, "key", "begun", "ended", HOUR)
+    assert_rows(alone, [row for row in earlier if not is_followed(*row)])
+
+
 def test_interval_bounds_are_exact_to_the_microsecond(spark):
     offsets = [-MICROSECOND, timedelta(0), HOUR, HOUR + MICROSECOND]
     left = frame(spark, "key int, begun timestamp_ntz", [(1, START)])

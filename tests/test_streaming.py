@@ -76,6 +76,19 @@ def test_the_time_limit_ends_an_endless_run_after_the_batch_in_hand(spark, work,
         assert work.read("copy").count() == 3 and not spark.streams.active
 
 
+def test_what_the_time_limit_cuts_off_is_done_by_the_next_run(spark, work, numbers):
+    def busily(batch, write_id):
+        spark.range(1).selectExpr("java_method('java.lang.Thread', 'sleep', 1000L)").collect()
+        work.table("copy").append(batch, write_id)
+
+    def copied_after(schedule):
+        run(work.path("checkpoint"), schedule, [Flow("busy", numbers.stream(maxFilesPerTrigger="1"), busily)])
+        return work.read("copy").count()
+
+    assert copied_after(Schedule(time_limit_seconds=0)) < 3
+    assert copied_after(BACKLOG) == 3
+
+
 def test_after_one_sink_failed_none_lacks_or_repeats_rows(work, numbers, capsys):
     def fail(batch, write_id):
         raise ConnectionError
