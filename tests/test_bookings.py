@@ -130,6 +130,19 @@ def test_an_alert_comes_once_and_only_after_the_hour(spark, work):
     assert alerted_after([], [], final=True) == ["declined", "last", "too late"]
 
 
+def test_no_alert_is_lost_while_old_state_is_let_go(spark, work, monkeypatch):
+    monkeypatch.setattr("millrace.streaming.table_matching.BATCHES_BETWEEN_COMPACTIONS", 1)
+    made = [(f"B{time}", time) for time in range(0, 900, 20)]
+    tried = [(name, time + 60, "Settled" if time % 60 else "Declined") for name, time in made]
+    for start in (0, 320, 640):
+        work.table("booked").append(bookings(spark, *(row for row in made if start <= row[1] < start + 320)))
+        work.table("paid").append(payments(spark, *(row for row in tried if start <= row[1] < start + 320)))
+        streams = work.table("booked").stream(), work.table("paid").stream()
+        monitor.alert_unpaid(*streams, work.table("alerts"), work.path("checkpoint"), final=start == 640)
+    assert_rows(work.read("alerts").select("booking_id"), [(name,) for name, time in made if time % 60 == 0])
+    assert work.read("checkpoint/alert_unpaid/waiting/booking_time").count() < len(made) / 2
+
+
 def test_alerts_keep_coming_while_no_payment_settles(spark, work):
     work.table("booked").append(bookings(spark, ("a", 0), ("b", 600)))
     work.table("paid").append(payments(spark, ("a", 5, "Declined"), ("b", 605, "Declined")))
