@@ -12,7 +12,6 @@ from pyspark.sql.types import StructType
 from millrace.sources.storage import Folder
 
 _LEAST_BYTES_PER_TASK = 256 << 10
-_ROW_GROUP_BYTES = 128 << 20
 # By default a stream skips files a week older than the newest it has seen, such as a late upload that kept its date.
 EVERY_FILE = {"maxFileAge": "36500d"}
 
@@ -71,13 +70,13 @@ def stream_file_or_folder(spark: SparkSession, path: str, schema: StructType) ->
     return PARQUET.stream(spark, path, schema)
 
 
-def spread_if_small(rows: DataFrame, path: str, *by: str) -> DataFrame:
-    """Share the rows of a small Parquet table among all cores before they are parsed or encoded.
+def spread_if_small(scan: DataFrame, path: str, *by: str) -> DataFrame:
+    """Share a batch scan that has fewer splits than there are cores among all of them, for work that is costly per row.
 
-    Spark gives a task whole row groups, and such work takes far longer than their compressed size suggests. A table
-    that is large enough to occupy every core isn't shuffled.
+    Spark cuts a scan into splits of a few megabytes until every core has one, so at most that much per core is
+    shuffled. Streams aren't spread: the size of their folder today says nothing about their later batches.
     """
-    spark = rows.sparkSession
-    size, cores = Folder(spark, path).size_in_bytes(), spark.sparkContext.defaultParallelism
-    tasks = min(cores, size // _LEAST_BYTES_PER_TASK)
-    return rows.repartition(tasks, *by) if tasks > 1 and size < cores * _ROW_GROUP_BYTES else rows
+    spark = scan.sparkSession
+    cores, splits = spark.sparkContext.defaultParallelism, scan._jdf.queryExecution().toRdd().getNumPartitions()
+    tasks = min(cores, Folder(spark, path).size_in_bytes() // _LEAST_BYTES_PER_TASK) if splits < cores else 0
+    return scan.repartition(tasks, *by) if tasks > 1 else scan
