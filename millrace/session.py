@@ -70,11 +70,11 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/millrace/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, purpose: str = "step") -> DataFrame:
+def materialize(rows: DataFrame, purpose: str = "step", compression: str | None = None) -> DataFrame:
     """Write ``rows`` to the shared folder and read them back, which cuts lineage and survives lost executors."""
     spark = rows.sparkSession
     path = scratch_folder(spark, purpose)
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -57,10 +57,13 @@ class Folder:
             stream.close()
 
     def write_json(self, name: str, value: Any) -> None:
+        self.write_bytes(name, json.dumps(value).encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
         system, path = (self / name)._resolve()
         stream = system.create(path, False)
         try:
-            stream.write(json.dumps(value).encode())
+            stream.write(content)
         finally:
             stream.close()
 
