@@ -4,8 +4,8 @@ Spark's JSON reader is lenient where ingestion must not be: read as text, ``12``
 ``12.50`` comes back as ``12.5``. So before a line is parsed, :func:`mark_values` puts a colon in front of each string
 value and quotes each number. Parsed as a map of strings, every field is then a *marked value*:
 
-    JSON            "12"    12.50    true    {"a": 1}    null
-    marked value    :12     12.50    true    {"a":"1"}   null
+    JSON            "12"    12.50    true    {"a": 1}    [1.0, "b"]      null
+    marked value    :12     12.50    true    {"a":"1"}   ["1.0",":b"]    null
 
 The other functions here read marked values. Parsing itself is left to ``from_json``.
 """
@@ -16,7 +16,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from millrace.functions import ColumnOrName
+from millrace.functions import ColumnOrName, column
 from millrace.functions.numbers import parse_float, parse_integer
 from millrace.functions.timestamps import parse_date, parse_time
 
@@ -26,12 +26,19 @@ _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
 # From the last match to the next colon that precedes a string or number, stepping over whole strings on the way.
 _UP_TO_VALUE = rf'\G((?:[^":]+|"{_STRING_BODY}"|:(?!{_SPACE}["\d-]))*+)'
 _PLAIN_VALUE = rf'{_UP_TO_VALUE}(?:(:){_SPACE}"({_STRING_BODY})"|:{_SPACE}({_NUMBER}))'
-_MARKED_VALUE = rf'{_UP_TO_VALUE}:(?:("):({_STRING_BODY}")|"({_NUMBER})")'
+# The same up to the next element of an array. Unlike a name, an element is followed by a comma or a bracket.
+_ELEMENT = r'\G((?:[^"\[,]+|"{body}"|[\[,](?!{space}{value}{space}[,\]]))*+[\[,]){space}'
+_STRING_ELEMENT = _ELEMENT.format(body=_STRING_BODY, space=_SPACE, value=f'"{_STRING_BODY}"') + f'"({_STRING_BODY})"'
+_NUMBER_ELEMENT = _ELEMENT.format(body=_STRING_BODY, space=_SPACE, value=_NUMBER) + f"({_NUMBER})"
+# In compact JSON, the next string that isn't a name.
+_MARKED_VALUE = rf'\G((?:[^"]+|"{_STRING_BODY}":)*+)(?:("):({_STRING_BODY}")|"({_NUMBER})")'
 
 
 def mark_values(text: ColumnOrName) -> Column:
     """JSON text with its values marked. Valid JSON stays valid, and invalid JSON stays invalid."""
-    return F.regexp_replace(text, _PLAIN_VALUE, '$1:"$2$3$4"')
+    text = column(text)
+    in_arrays = F.regexp_replace(F.regexp_replace(text, _STRING_ELEMENT, '$1":$2"'), _NUMBER_ELEMENT, '$1"$2"')
+    return F.regexp_replace(F.when(text.contains("["), in_arrays).otherwise(text), _PLAIN_VALUE, '$1:"$2$3$4"')
 
 
 def kind_of(value: Column) -> Column:
@@ -54,7 +61,7 @@ def as_string(value: Column) -> Column:
 
 def as_text(value: Column) -> Column:
     """The content of a string, and the JSON text of anything else, with numbers as they were written."""
-    return F.coalesce(as_string(value), F.regexp_replace(value, _MARKED_VALUE, "$1:$2$3$4"))
+    return F.coalesce(as_string(value), F.regexp_replace(value, _MARKED_VALUE, "$1$2$3$4"))
 
 
 def as_type(value: Column, kind: T.DataType) -> Column:

@@ -86,6 +86,8 @@ def test_a_text_field_holds_a_strings_content_or_the_json_of_anything_else(spark
 
 def test_numbers_keep_their_spelling(spark):
     written = ["12.50", "1E3", "-0", "12345678.9", "1" * 50, '{"b":1.10,"a":[2,"x"]}']
+    written += ["[1.50,1e3,12345678901234567890.123]", "[1e999]", f"[{'9' * 1200}]"]
+    written += ['[["1.0",1.0],":a",{":k":"2"},"]"]']
     assert fields(spark, [f'{{"x": {number}}}' for number in written], "x string") == [(w,) for w in written]
 
 
