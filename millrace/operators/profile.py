@@ -38,15 +38,16 @@ def column_values(
     where: Column | str | None = None,
     score: Column | None = None,
     default: Sequence[Any] = (),
+    most_values: int = MAX_LISTED_VALUES,
 ) -> list[Any]:
     """:func:`top_values` as a list, for instance to pivot on; ``default`` if there are none.
 
-    Without a limit, a column with too many values for a list is an error instead of being cut short.
+    Without a limit, a column with more than ``most_values`` is an error instead of being cut short.
     """
-    top = top_values(rows, name, MAX_LISTED_VALUES + 1 if limit is None else limit, where, score)
+    top = top_values(rows, name, most_values + 1 if limit is None else limit, where, score)
     values = [row[0] for row in top.orderBy("value_rank").collect()]
-    if limit is None and len(values) > MAX_LISTED_VALUES:
-        raise ValueError(f"{name} has more than {MAX_LISTED_VALUES} values.")
+    if limit is None and len(values) > most_values:
+        raise ValueError(f"{name} has more than {most_values} values.")
     return values or list(default)
 
 
@@ -58,12 +59,11 @@ def single_value(rows: DataFrame, default: Any = None) -> Any:
 
 def high_water_mark(rows: DataFrame, time: str) -> DataFrame:
     """One row: the latest time, the cursor it implies, the rows at it, and the undated rows that no cursor reaches."""
-    latest = rows.agg(F.max(time)).scalar()
-    return rows.select(time, (F.col(time) == latest).alias("_at_mark")).agg(
+    return rows.groupBy(time).count().agg(
         F.max(time).alias("high_water_mark"),
         F.coalesce(F.max(time), time_literal(FIRST_CURSOR)).alias("next_cursor"),
-        F.count_if("_at_mark").alias("rows_at_mark"),
-        F.count_if(F.isnull(time)).alias("undated_rows"),
+        F.zeroifnull(F.max_by("count", time)).alias("rows_at_mark"),
+        F.zeroifnull(F.sum(F.when(F.isnull(time), F.col("count")))).alias("undated_rows"),
     )
 
 
@@ -75,8 +75,10 @@ def lateness_profile(
     That is the case when every event comes in a batch of its own. Larger batches drop fewer.
     """
     dated = events.select(*by, arrival, time).where(F.isnotnull(time))
-    passed = SlicedWindow(dated, by, [arrival]).add(dated, _newest=running_max(time))
-    behind = F.col("_newest") - F.col(time)
+    # Of equal times the first to arrive is the newest, so an event is its own newest only if no earlier one reaches it.
+    stamp = F.struct(F.col(time).alias("time"), F.bitwise_not(arrival).alias("seniority"))
+    passed = SlicedWindow(dated, by, [arrival]).add(dated, _newest=running_max(stamp))
+    behind = F.when(F.col("_newest") != stamp, F.col("_newest.time") - F.col(time))
     choices = [
         F.struct(F.lit(choice).alias("lateness_seconds"), F.count_if(behind >= timedelta(0, choice)).alias("late_rows"))
         for choice in seconds

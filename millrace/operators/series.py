@@ -35,9 +35,10 @@ def date_spine(spark: SparkSession, period: str, start: date, end: date) -> Data
     So the start is included and the end isn't. Weeks begin on Monday. Whole days give dates, anything finer times.
     """
     steps = max(_period_number(end, period) - _period_number(start, period), 0)
-    moment = shift_time(time_literal(start), F.col("id"), period)
+    numbers = number_series(spark, max(steps, 1)).where(F.lit(steps > 0))
+    moment = shift_time(time_literal(start), F.col("generated_number") - 1, period)
     whole_days = not isinstance(start, datetime) and period not in ("second", "minute", "hour")
-    return spark.range(steps).select((moment.cast("date") if whole_days else moment).alias(f"date_{period}"))
+    return numbers.select((moment.cast("date") if whole_days else moment).alias(f"date_{period}"))
 
 
 def fill_grid(figures: DataFrame, groups: DataFrame, axis: str, places: Column) -> DataFrame:

@@ -9,8 +9,11 @@ from pyspark.sql import functions as F
 
 from millrace.functions.urls import url_host, url_parameter, url_path
 from millrace.operators.json_records import infer_fields, with_json_object
+from millrace.operators.messages import decode_envelopes, drop_keyless
 from millrace.operators.profile import high_water_mark, lateness_profile
-from millrace.operators.reshape import union_tables
+from millrace.operators.reshape import stack, union_tables
+from millrace.schemas import BOOKINGS, INVENTORY, PAYMENTS, SALES, EventKind
+from millrace.session import materialize
 from millrace.sources.datasets import Dataset
 
 CSV_FOLDERS = ("product_feed",)
@@ -40,9 +43,18 @@ def source_high_water_marks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def topic_lateness_profile(spark: SparkSession, data_dir: str, seconds: Sequence[int] = LATENESS_CHOICES) -> DataFrame:
-    """How many events of each envelope topic a consumer could lose at each allowed lateness, to choose one by."""
+    """How many events of each envelope topic a consumer could lose at each allowed lateness, to choose one by.
+
+    Events are decoded as consumers decode them: from the attributes, and without those that lack their id.
+    """
     envelopes = Dataset(spark, data_dir).read("topic_envelopes")
-    return lateness_profile(envelopes, ["topic"], "message_id", "event_timestamp", seconds)
+
+    def events_of(kind: EventKind) -> DataFrame:
+        decoded = decode_envelopes(envelopes.where(F.col("topic") == kind.name), kind, keep=["topic", "message_id"])
+        return drop_keyless(decoded, kind).select("topic", "message_id", F.col(kind.time).alias("event_time"))
+
+    events = materialize(stack(map(events_of, (SALES, INVENTORY, BOOKINGS, PAYMENTS))), "event-times")
+    return lateness_profile(events, ["topic"], "message_id", "event_time", seconds)
 
 
 def url_parts(spark: SparkSession, data_dir: str, parameter: str = "utm_source") -> DataFrame:
