@@ -36,11 +36,14 @@ def payment_deadlines(payments: DataFrame, bookings: DataFrame, window: timedelt
 
 def hourly_activity(bookings: DataFrame, payments: DataFrame, start: datetime, end: datetime) -> DataFrame:
     """Bookings and payment attempts in every hour from ``start`` to ``end``, so that an outage shows as zeros."""
-    hours = {
-        "booking_rows": bookings.select(hour_start("booking_time").alias("date_hour")),
-        "payment_rows": payments.select(hour_start("payment_time").alias("date_hour")),
-    }
-    calendar = date_spine(bookings.sparkSession, "hour", start.replace(minute=0, second=0, microsecond=0), end)
+    start, end = (moment.replace(minute=0, second=0, microsecond=0) for moment in (start, end))
+
+    def hours_of(rows: DataFrame, time: str) -> DataFrame:
+        in_period = (F.col(time) >= time_literal(start)) & (F.col(time) < time_literal(end))
+        return rows.where(in_period).select(hour_start(time).alias("date_hour"))
+
+    hours = {"booking_rows": hours_of(bookings, "booking_time"), "payment_rows": hours_of(payments, "payment_time")}
+    calendar = date_spine(bookings.sparkSession, "hour", start, end)
     return calendar.join(count_side_by_side(hours, ["date_hour"]), "date_hour", "left").fillna(0)
 
 

@@ -25,7 +25,8 @@ FEATURES = ("method", "hour_band", "price_level", "price_known", "delay_level")
 HASH_BUCKETS = 1024
 # The weight of the ridge penalty, in examples. It steadies a small training set and vanishes in a large one.
 PENALTY_EXAMPLES = 5.0
-MAX_ITERATIONS = 20
+# The fit ends when it reaches Spark's tolerance, not after some number of steps.
+MAX_ITERATIONS = 2**31 - 1
 MIN_PROBABILITY = 1e-6
 
 

@@ -2,13 +2,22 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.functions import ColumnOrName
 from millrace.functions.numbers import divide_half_even, safe_divide
 from millrace.functions.text import state_code, trend_color, trend_label
-from millrace.functions.timestamps import calendar_fields, in_period, month_name, weekday_name, weekday_number
+from millrace.functions.timestamps import (
+    calendar_fields,
+    in_period,
+    month_name,
+    time_literal,
+    weekday_name,
+    weekday_number,
+)
 from millrace.operators.ordering import ROW_POSITION
 from millrace.operators.reshape import stack
 from millrace.plans.retail.mart import COPIES
@@ -66,7 +75,8 @@ def quantity_change(mart: DataFrame) -> DataFrame:
 
 def trend_panel(mart: DataFrame, year: int, month: int, scale: int = 1) -> DataFrame:
     """Each location's units in one month, with an arrow and a colour for their trend."""
-    return _of_month(quantity_change(mart), year, month).select(
+    so_far = mart.where(F.col("event_time") < time_literal(date(year + month // 12, month % 12 + 1, 1)))
+    return _of_month(quantity_change(so_far), year, month).select(
         "location",
         "quantity",
         trend_label("pct_change", scale).alias("trend_label"),
