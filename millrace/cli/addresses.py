@@ -1,7 +1,9 @@
-"""Folders, checkpoints and namespaces are paths on any file system that Spark can reach.
+"""Folders and checkpoints are paths on any file system that Spark can reach.
 
+A namespace is   a path or, for the retail mart and its inputs, catalog:<namespace>
 A topic is       a path, kafka:<topic> or pubsublite:<topic or subscription path>
 A table is       a path, catalog:<namespace.table>, jdbc:<table> or bigquery:<dataset.table>
+A stored table   is always a path
 An input table   may also be plain Parquet, if its path ends in .parquet
 
 The --connection file holds the connectors' options, which keeps secrets off the command line:
@@ -23,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from millrace.schemas import ENVELOPE, MESSAGE
-from millrace.sources.catalog import CatalogTable
+from millrace.sources.catalog import CatalogNamespace, CatalogTable
 from millrace.sources.connectors import Connector, ConnectorTable, JdbcTable
 from millrace.sources.datasets import Dataset
 from millrace.sources.formats import stream_file_or_folder
@@ -31,6 +33,8 @@ from millrace.sources.lines import LineFolder
 from millrace.sources.tables import Namespace, Table, Target
 from millrace.sources.topics import EnvelopeTopic, KafkaTopic, MessageTopic, PubSubLiteTopic, StoredTopic
 
+_SYSTEMS = ("catalog", "jdbc", "bigquery", "kafka", "pubsublite")
+
 
 def read_json(path: str) -> Any:
     return json.loads(Path(path).read_text(encoding="utf-8"))
@@ -43,25 +47,50 @@ class Addresses:
     spark: SparkSession
     connections: Mapping[str, Mapping[str, str]] = field(default_factory=dict, repr=False)
 
+    def is_path(self, address: str) -> bool:
+        return ":" not in address or self._split(address)[0] not in _SYSTEMS
+
+    def path(self, address: str) -> str:
+        """The address of something that can only be a folder."""
+        if not self.is_path(address):
+            raise SystemExit(f"{address} can't be used here: this job needs a path.")
+        return address
+
     def folder(self, path: str) -> LineFolder:
-        return LineFolder(self.spark, path)
+        return LineFolder(self.spark, self.path(path))
+
+    def stored(self, path: str) -> Table:
+        return Table(self.spark, self.path(path))
 
     def namespace(self, path: str) -> Namespace:
-        return Namespace(self.spark, path)
+        return Namespace(self.spark, self.path(path))
+
+    def catalog(self, address: str) -> CatalogNamespace:
+        system, name, options = self._split(address)
+        if system != "catalog":
+            raise SystemExit(f"{address} can't be used here: this job needs catalog:<namespace>.")
+        return CatalogNamespace(self.spark, name, **options)
+
+    def tables(self, address: str) -> Namespace | CatalogNamespace:
+        """A namespace of either kind."""
+        return self.catalog(address) if address.startswith("catalog:") else self.namespace(address)
 
-    def warehouse(self, path: str) -> Namespace | Dataset:
+    def warehouse(self, address: str) -> Namespace | CatalogNamespace | Dataset:
         """A namespace to read from, or else a folder of plain Parquet tables."""
-        return self.namespace(path) if self.namespace(path).table_names() else Dataset(self.spark, path)
+        is_plain = self.is_path(address) and not self.namespace(address).table_names()
+        return Dataset(self.spark, address) if is_plain else self.tables(address)
 
     def messages(self, address: str) -> MessageTopic:
         system, name, options = self._split(address)
-        return KafkaTopic(self.spark, name, options) if system == "kafka" else StoredTopic(self.spark, address, MESSAGE)
+        if system == "kafka":
+            return KafkaTopic(self.spark, name, options)
+        return StoredTopic(self.spark, self.path(address), MESSAGE)
 
     def envelopes(self, address: str) -> EnvelopeTopic:
         system, name, options = self._split(address)
         if system == "pubsublite":
             return PubSubLiteTopic(self.spark, name, options)
-        return StoredTopic(self.spark, address, ENVELOPE)
+        return StoredTopic(self.spark, self.path(address), ENVELOPE)
 
     def table(self, address: str) -> Target:
         system, name, options = self._split(address)
@@ -71,7 +100,7 @@ class Addresses:
             return JdbcTable(self.spark, options["url"], name, options)
         if system == "bigquery":
             return ConnectorTable(self.spark, Connector(system, {**options, "table": name}))
-        return Table(self.spark, address)
+        return self.stored(address)
 
     def rows(self, address: str) -> DataFrame:
         return self.spark.read.parquet(address) if address.endswith(".parquet") else self.table(address).read()
@@ -79,7 +108,7 @@ class Addresses:
     def stream(self, path: str, schema: StructType) -> DataFrame:
         if path.endswith(".parquet"):
             return stream_file_or_folder(self.spark, path, schema)
-        return Table(self.spark, path).stream().select(*schema.names)
+        return self.stored(path).stream().select(*schema.names)
 
     def _split(self, address: str) -> tuple[str, str, Mapping[str, str]]:
         system, _, name = address.partition(":")

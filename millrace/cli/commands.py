@@ -12,18 +12,23 @@ from pyspark.sql.types import StructType
 from millrace import schemas
 from millrace.cli.addresses import Addresses, read_json
 from millrace.plans.bookings import LATENESS as BOOKING_LATENESS
-from millrace.plans.bookings import consume, export, match, monitor, publish
+from millrace.plans.bookings import bursts, consume, export, match, monitor, publish
+from millrace.plans.bookings.flow import files_to_warehouse
 from millrace.plans.clinical import ingest as clinical
 from millrace.plans.clinical.transform import transform_files
 from millrace.plans.product_feed import changes, feed
 from millrace.plans.product_feed.load import load_csv
 from millrace.plans.quality import gate
 from millrace.plans.registry import all_queries
-from millrace.plans.retail import dashboard, flow, ingest, live_totals, mart
+from millrace.plans.retail import dashboard, flow, ingest, live_totals, mart, stock
+from millrace.plans.retail.warehouse import compact_closed_months, daily_run
 from millrace.sources.formats import JSON_LINES
+from millrace.sources.keyed_tables import BUCKETS
+from millrace.sources.partitioned_tables import TARGET_FILE_BYTES
 from millrace.sources.quarantine import Tally
 from millrace.sources.tables import Table
 from millrace.streaming.runner import Schedule
+from millrace.streaming.sinks import PREVIEW_ROWS
 
 COMMANDS: dict[str, Callable[..., int | None]] = {}
 
@@ -64,12 +69,14 @@ def retail_land(
     trigger_seconds: float | None = None,
     time_limit_seconds: float = ingest.LAND_SCHEDULE.time_limit_seconds,
 ) -> None:
-    """Append a subscription's events to a stored table, each once. --late-table keeps those that come too late."""
-    events = ingest.EVENT_KINDS[kind]
-    target = ingest.event_table(at.spark, table, events, timedelta(seconds=lateness_seconds))
+    """Append a subscription's events to a table, each once. --late-table keeps those that come too late."""
+    events, copy_to = ingest.EVENT_KINDS[kind], None if at.is_path(table) else at.table(table)
+    path = f"{checkpoint}/land_{kind}/ledger" if copy_to else table
+    target = ingest.event_table(at.spark, path, events, timedelta(seconds=lateness_seconds))
     schedule = Schedule(trigger_seconds, time_limit_seconds)
     late_events = at.table(late_table) if late_table else None
-    landings = ingest.land_events(events, at.envelopes(subscription), target, checkpoint, schedule, late_events)
+    envelopes = at.envelopes(subscription)
+    landings = ingest.land_events(events, envelopes, target, checkpoint, schedule, late_events, copy_to)
     for figure in ("received_rows", "late_rows", "repeated_rows", "landed_rows"):
         print(f"{figure}: {sum(getattr(landing, figure) for landing in landings)}")
 
@@ -79,7 +86,8 @@ def retail_merge(
     at: Addresses, *, history: str, subscription: str, table: str, checkpoint: str, trigger_seconds: float | None = None
 ) -> None:
     """Merge a sales subscription into a stored copy of the sales history."""
-    ingest.merge_sales(at.rows(history), at.envelopes(subscription), table, checkpoint, Schedule(trigger_seconds))
+    sources = at.rows(history), at.envelopes(subscription)
+    ingest.merge_sales(*sources, at.path(table), checkpoint, Schedule(trigger_seconds))
 
 
 @command
@@ -94,7 +102,7 @@ def retail_load(
 @command
 def retail_build_mart(at: Addresses, *, source: str, target: str) -> None:
     """Rebuild the staging tables and the mart from one namespace into another."""
-    mart.build_mart(at.warehouse(source), at.namespace(target))
+    mart.build_mart(at.warehouse(source), at.tables(target))
 
 
 @command
@@ -108,16 +116,54 @@ def retail_refresh_mart(
     force: bool = False,
 ) -> None:
     """Rebuild the mart in the target namespace if it is due."""
-    table, inputs = at.namespace(target).table(mart.MART), mart.mart_inputs(at.warehouse(source))
+    table, inputs = at.tables(target).table(mart.MART), mart.mart_inputs(at.warehouse(source))
     clock = now or datetime.now(UTC).replace(tzinfo=None)
     refreshed = mart.refresh_mart(table, *inputs, clock, timedelta(minutes=interval_minutes), force)
     print("refreshed" if refreshed else "still fresh")
 
 
+@command
+def retail_daily_run(
+    at: Addresses,
+    *,
+    sales: str,
+    inventory: str,
+    products: str,
+    stores: str,
+    warehouse: str,
+    marts: str,
+    checkpoint: str,
+) -> None:
+    """Land both subscriptions in one catalog namespace, replace its dimensions, and rebuild the mart in another."""
+    subscriptions = {"sales": at.envelopes(sales), "inventory": at.envelopes(inventory)}
+    daily_run(subscriptions, at.rows(products), at.rows(stores), at.catalog(warehouse), at.catalog(marts), checkpoint)
+
+
+@command
+def retail_compact(
+    at: Addresses, *, table: str, first_open_month: datetime, file_bytes: int = TARGET_FILE_BYTES
+) -> None:
+    """Compact the closed months of a stored table of landed events, and list the folders that can now be expired."""
+    if not at.stored(table).exists():
+        raise SystemExit(f"There is no table at {table}.")
+    landed = ingest.event_table(at.spark, table, schemas.SALES).table
+    print(f"months compacted: {compact_closed_months(landed, first_open_month.date(), file_bytes)}")
+    print(*landed.superseded(), sep="\n")
+
+
+@command
+def retail_stock_mart(
+    at: Addresses, *, inventory: str, products: str, table: str, first_month: datetime, last_month: datetime
+) -> None:
+    """Replace a table with the opening and closing stock per store, category and month."""
+    months = first_month.date(), last_month.date()
+    stock.build_stock_mart(at.rows(inventory), at.rows(products), at.table(table), *months)
+
+
 @command
 def retail_dashboard(at: Addresses, *, marts: str, figures: str, year: int, month: int) -> None:
     """Store the figures of all dashboard panels for one month."""
-    dashboard.publish(at.namespace(marts).read(mart.MART), year, month, at.table(figures))
+    dashboard.publish(at.tables(marts).read(mart.MART), year, month, at.table(figures))
 
 
 @command
@@ -139,11 +185,18 @@ def retail_flow(
 
 @command
 def retail_hourly(
-    at: Addresses, *, sales: str, stores: str, target: str, checkpoint: str, trigger_seconds: float | None = None
+    at: Addresses,
+    *,
+    sales: str,
+    stores: str,
+    target: str,
+    checkpoint: str,
+    buckets: int = BUCKETS,
+    trigger_seconds: float | None = None,
 ) -> None:
     """Keep hourly totals per location in the target namespace as a sales table grows."""
-    sold = at.stream(sales, schemas.SALES.schema)
-    live_totals.keep_hourly_totals(sold, at.rows(stores), at.namespace(target), checkpoint, Schedule(trigger_seconds))
+    sources = at.stream(sales, schemas.SALES.schema), at.rows(stores)
+    live_totals.keep_hourly_totals(*sources, at.namespace(target), checkpoint, Schedule(trigger_seconds), buckets)
 
 
 @command
@@ -201,10 +254,18 @@ def bookings_publish_envelopes(
 
 @command
 def bookings_inspect(
-    at: Addresses, *, topic: str, table: str, checkpoint: str, show: bool = False, trigger_seconds: float | None = None
+    at: Addresses,
+    *,
+    topic: str,
+    table: str,
+    checkpoint: str,
+    show: bool = False,
+    preview_rows: int = PREVIEW_ROWS,
+    trigger_seconds: float | None = None,
 ) -> None:
-    """Decode booking messages that carry a schema header, and with --show print each batch."""
-    consume.inspect_framed(at.messages(topic), at.table(table), checkpoint, show, Schedule(trigger_seconds))
+    """Decode booking messages that carry a schema header, and with --show print the first rows of each batch."""
+    places = at.messages(topic), at.table(table), checkpoint
+    consume.inspect_framed(*places, preview_rows if show else 0, Schedule(trigger_seconds))
 
 
 @command
@@ -250,13 +311,65 @@ def bookings_fan_out(
     table: str,
     copy: str,
     checkpoint: str,
+    preview_rows: int | None = None,
     trigger_seconds: float = match.LIVE.trigger_seconds,
     time_limit_seconds: float | None = None,
 ) -> None:
     """Follow two growing tables into a namespace of their cleaned events, a table of matches, and a copy of that."""
     booked, paid = at.stream(bookings, schemas.BOOKINGS.schema), at.stream(payments, schemas.PAYMENTS.schema)
     outputs = at.namespace(cleaned), [at.table(table), at.table(copy)]
-    match.clean_and_match(booked, paid, *outputs, checkpoint, schedule=Schedule(trigger_seconds, time_limit_seconds))
+    schedule = Schedule(trigger_seconds, time_limit_seconds)
+    match.clean_and_match(booked, paid, *outputs, checkpoint, schedule=schedule, preview_rows=preview_rows or 0)
+
+
+@command
+def bookings_flow(
+    at: Addresses,
+    *,
+    bookings_folder: str,
+    payments_folder: str,
+    root: str,
+    lateness_seconds: float = BOOKING_LATENESS.total_seconds(),
+    preview_rows: int = PREVIEW_ROWS,
+    trigger_seconds: float = match.LIVE.trigger_seconds,
+    until_idle: bool = False,
+) -> None:
+    """Run the whole booking flow with previews, keeping its topics, warehouse and checkpoint under one root."""
+    work = at.namespace(root)
+    files_to_warehouse(
+        {"bookings": at.folder(bookings_folder), "payments": at.folder(payments_folder)},
+        {name: at.envelopes(work.path(f"topics/{name}")) for name in publish.EVENT_KINDS},
+        work.namespace("warehouse"),
+        work.path("checkpoint"),
+        matching=match.Matching(lateness=timedelta(seconds=lateness_seconds)),
+        schedule=Schedule(trigger_seconds, until_idle=until_idle),
+        preview_rows=preview_rows,
+    )
+
+
+@command
+def bookings_backfill(at: Addresses, *, bookings: str, payments: str, table: str) -> None:
+    """Append to a table of matches those pairs of the stored bookings and payments that it lacks."""
+    match.backfill(at.rows(bookings), at.rows(payments), at.table(table))
+
+
+@command
+def bookings_bursts(
+    at: Addresses,
+    *,
+    payments: str,
+    alerts: str,
+    checkpoint: str,
+    gap_seconds: float = bursts.Bursts.gap.total_seconds(),
+    least_attempts: int = bursts.Bursts.least_attempts,
+    lateness_seconds: float = BOOKING_LATENESS.total_seconds(),
+    final: bool = False,
+    trigger_seconds: float | None = None,
+) -> None:
+    """Append an alert for each burst of payment attempts on one booking. --final ends the sessions that are open."""
+    rule = bursts.Bursts(timedelta(seconds=gap_seconds), least_attempts, timedelta(seconds=lateness_seconds))
+    paid = at.stream(payments, schemas.PAYMENTS.schema)
+    bursts.alert_bursts(paid, at.table(alerts), checkpoint, rule, final, Schedule(trigger_seconds))
 
 
 @command
@@ -289,11 +402,17 @@ def bookings_alert(
 
 @command
 def bookings_status(
-    at: Addresses, *, payments: str, table: str, checkpoint: str, trigger_seconds: float | None = None
+    at: Addresses,
+    *,
+    payments: str,
+    table: str,
+    checkpoint: str,
+    buckets: int = BUCKETS,
+    trigger_seconds: float | None = None,
 ) -> None:
     """Keep each booking's current payment status in a stored table."""
     paid = at.stream(payments, schemas.PAYMENTS.schema)
-    monitor.keep_status(paid, Table(at.spark, table), checkpoint, Schedule(trigger_seconds))
+    monitor.keep_status(paid, at.stored(table), checkpoint, Schedule(trigger_seconds), buckets)
 
 
 @command
@@ -315,9 +434,10 @@ def feed_extract(at: Addresses, *, source: str, table: str, cursor: str) -> None
 
 
 @command
-def feed_upsert(at: Addresses, *, source: str, table: str, cursor: str) -> None:
+def feed_upsert(at: Addresses, *, source: str, table: str, cursor: str, buckets: int = BUCKETS) -> None:
     """Merge the product rows that are newer than the saved cursor into a stored table of current products."""
-    print(f"cursor: {changes.CurrentProducts(Table(at.spark, table)).catch_up(at.rows(source), cursor).cursor_after}")
+    products = changes.CurrentProducts(at.stored(table), buckets)
+    print(f"cursor: {products.catch_up(at.rows(source), cursor).cursor_after}")
 
 
 @command
@@ -350,7 +470,7 @@ def feed_archive(
 ) -> None:
     """Archive an Avro product topic as JSON lines."""
     record = read_json(schema_file) if schema_file else feed.PRODUCT_RECORD
-    places = at.messages(topic), feed.archive_table(at.spark, archive), at.table(quarantine), checkpoint
+    places = at.messages(topic), feed.archive_table(at.spark, at.path(archive)), at.table(quarantine), checkpoint
     feed.archive_products(*places, shards, record, schema_id, Schedule(trigger_seconds))
 
 
@@ -359,7 +479,7 @@ def feed_flow(
     at: Addresses, *, source: str, topic: str, archive: str, quarantine: str, checkpoint: str, shards: int = feed.SHARDS
 ) -> None:
     """Publish the product rows that changed since the last run, and archive the topic."""
-    places = at.messages(topic), feed.archive_table(at.spark, archive), at.namespace(quarantine), checkpoint
+    places = at.messages(topic), feed.archive_table(at.spark, at.path(archive)), at.namespace(quarantine), checkpoint
     print(f"cursor: {feed.table_to_archive(at.rows(source), *places, shards).cursor_after}")
 
 
@@ -372,12 +492,20 @@ def clinical_load(
     quarantine: str,
     checkpoint: str,
     schema: str | None = None,
+    date_forms: str | None = None,
     trigger_seconds: float | None = None,
 ) -> None:
     """Append the cancer diagnoses of new clinical files to a table. A schema reads "name type, name type"."""
     declared = StructType.fromDDL(schema) if schema else schemas.DIAGNOSIS
     places = at.folder(folder), at.table(table), at.table(quarantine), checkpoint
-    clinical.load_diagnoses(*places, declared, Schedule(trigger_seconds))
+    clinical.load_diagnoses(*places, declared, Schedule(trigger_seconds), date_forms.split(",") if date_forms else ())
+
+
+@command
+def clinical_replay(at: Addresses, *, quarantine: str, table: str, date_forms: str, schema: str | None = None) -> None:
+    """Move the quarantined lines that pass with further date forms, such as dd.MM.yyyy,yyyyMMdd, to the table."""
+    declared = StructType.fromDDL(schema) if schema else schemas.DIAGNOSIS
+    clinical.replay_quarantine(at.stored(quarantine), at.stored(table), date_forms.split(","), declared)
 
 
 @command
@@ -392,7 +520,7 @@ def clinical_transform(
     trigger_seconds: float | None = None,
 ) -> None:
     """Run a Python function, given as module:name, over every line of new files, and write JSON lines."""
-    places = Table(at.spark, results, JSON_LINES), at.table(quarantine), checkpoint
+    places = Table(at.spark, at.path(results), JSON_LINES), at.table(quarantine), checkpoint
     transform_files(at.folder(folder), pkgutil.resolve_name(transform), *places, Schedule(trigger_seconds))
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from datetime import date, datetime, timedelta
 
@@ -21,7 +22,8 @@ _CLOCK = r"\d\d:\d\d:\d\d"
 # Accepted shapes of a time in text: yyyy-MM-dd HH:mm:ss, and that or yyyy-MM-ddTHH:mm:ssZ.
 PLAIN_TIME = rf"{_DAY} {_CLOCK}"
 PLAIN_OR_ISO_TIME = rf"{_DAY}(?: {_CLOCK}|T{_CLOCK}Z)"
-# Accepted shapes of a date: yyyy-MM-dd, yyyy-MM-ddTHH:mm:ss and yyyy/MM/dd.
+# The forms of a date that are always accepted, and their shapes.
+DATE_FORMS = ("yyyy-MM-dd", "yyyy-MM-ddTHH:mm:ss", "yyyy/MM/dd")
 ANY_DATE = rf"{_DAY}(?:T{_CLOCK})?|{_YEAR}/\d\d/\d\d"
 
 
@@ -43,6 +45,16 @@ def parse_date(text: ColumnOrName) -> Column:
     return F.when(text.rlike(rf"\A(?:{ANY_DATE})\z"), moment.cast("date"))
 
 
+def parse_date_as(text: ColumnOrName, form: str) -> Column:
+    """The date in ``text``; null unless it exists and is written exactly as ``form``, such as ``dd.MM.yyyy``."""
+    parts = ("yyyy", "MM", "dd")
+    if sorted(re.findall(r"y+|M+|d+|[Hms]", form)) != sorted(parts):
+        raise ValueError(f"A date form has yyyy, MM and dd once each, and no time of day; {form!r} doesn't.")
+    text, shape = column(text), re.sub("[yMd]", r"\\d", re.escape(form))
+    reordered = F.concat_ws("-", *(F.substring(text, form.index(part) + 1, len(part)) for part in parts))
+    return F.when(text.rlike(rf"\A{shape}\z"), parse_date(reordered))
+
+
 def format_time(time: ColumnOrName) -> Column:
     """``yyyy-MM-dd HH:mm:ss``, with any fraction of a second cut off."""
     return F.substring_index(column(time).cast("string"), ".", 1)
@@ -53,6 +65,11 @@ def shift_time(time: ColumnOrName, amount: Column | int, unit: str) -> Column:
     return F.timestamp_add(unit, F.lit(amount), column(time).cast("timestamp_ntz"))
 
 
+def moved(moment: datetime, by: timedelta) -> datetime:
+    """``moment + by``, but no further than the ends of the calendar."""
+    return moment + max(datetime.min - moment, min(by, datetime.max - moment))
+
+
 def epoch_micros(time: ColumnOrName) -> Column:
     """Microseconds since 1970 of a zoneless time, read as UTC."""
     elapsed = column(time).cast("timestamp_ntz") - time_literal("1970-01-01")

@@ -26,12 +26,12 @@ def framed_bookings(messages: DataFrame) -> DataFrame:
 
 
 def inspect_framed(
-    topic: Subscription, table: Target, checkpoint: str, show: bool = False, schedule: Schedule = BACKLOG
+    topic: Subscription, table: Target, checkpoint: str, preview_rows: int = 0, schedule: Schedule = BACKLOG
 ) -> None:
-    """Append every message of a topic with schema headers to a table, decoded. ``show`` also prints each batch."""
+    """Append every message of a topic with schema headers to a table, decoded, and print ``preview_rows`` per batch."""
     decoded = framed_bookings(topic.stream())
     table.create(decoded.schema)
-    sink = fan_out(table.append, preview()) if show else table.append
+    sink = fan_out(table.append, preview(preview_rows)) if preview_rows else table.append
     run(checkpoint, schedule, [Flow("inspect_framed", decoded, sink)])
 
 

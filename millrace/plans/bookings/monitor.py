@@ -11,11 +11,11 @@ from millrace.functions.timestamps import MICROSECOND
 from millrace.plans.bookings import LATENESS, PAYMENT_WINDOW, SETTLED
 from millrace.schemas import TEXT, TIME, record
 from millrace.sources.incremental import ExtractRun, IncrementalExtract
-from millrace.sources.keyed_tables import KeyedTable
+from millrace.sources.keyed_tables import BUCKETS, KeyedTable
 from millrace.sources.tables import Namespace, Table, Target, WriteId
 from millrace.streaming.landing import EventTable
 from millrace.streaming.runner import BACKLOG, Flow, Schedule, run
-from millrace.streaming.table_matching import TableMatcher
+from millrace.streaming.table_matching import KEPT_STATE_VERSIONS, TableMatcher
 
 ALERT = record(booking_id=TEXT, booking_time=TIME, deadline=TIME)
 # A booking's current payment is the greatest in these columns.
@@ -41,8 +41,8 @@ def alert_unpaid(
     alerts.create(ALERT)
 
     def waiting(time: str) -> EventTable:
-        schema = record(booking_id=TEXT, **{time: TIME})
-        return EventTable(state.spark, state.path(f"waiting/{time}"), schema, ["booking_id"], time, lateness)
+        schema, path = record(booking_id=TEXT, **{time: TIME}), state.path(f"waiting/{time}")
+        return EventTable(state.spark, path, schema, ["booking_id"], time, lateness, keep_replaced=KEPT_STATE_VERSIONS)
 
     matcher = TableMatcher(waiting("booking_time"), waiting("payment_time"), "booking_id", window, keep_history=False)
     cursor = IncrementalExtract(state.spark, state.path("decided"), "booking_time", first_cursor=datetime.min)
@@ -64,7 +64,9 @@ def alert_unpaid(
         cursor.advance(lambda: datetime.max, alert)
 
 
-def keep_status(payments: DataFrame, table: Table, checkpoint: str, schedule: Schedule = BACKLOG) -> KeyedTable:
+def keep_status(
+    payments: DataFrame, table: Table, checkpoint: str, schedule: Schedule = BACKLOG, buckets: int = BUCKETS
+) -> KeyedTable:
     """Upsert each booking's latest payment, the time of its first, and whether any was settled.
 
     Payments are compared by their own times, so the order in which they arrive doesn't matter.
@@ -78,8 +80,7 @@ def keep_status(payments: DataFrame, table: Table, checkpoint: str, schedule: Sc
         F.col("payment_time").alias("first_payment_time"),
         F.col("payment_status").eqNullSafe(SETTLED).alias("ever_settled"),
     )
-    table.create(changes.schema)
-    statuses = KeyedTable(table, ["booking_id"], _combine_statuses)
+    statuses = KeyedTable(table.spark, table.path, changes.schema, ["booking_id"], _combine_statuses, buckets)
     run(checkpoint, schedule, [Flow("keep_status", changes, statuses.merge)])
     return statuses
 

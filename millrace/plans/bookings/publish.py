@@ -18,13 +18,13 @@ from millrace.functions.framing import framed
 from millrace.functions.json_values import as_string
 from millrace.functions.text import is_blank
 from millrace.operators.json_records import OBJECT, json_fields, json_value, with_json_object, with_verdict
-from millrace.operators.messages import drop_keyless, encode_envelopes, encode_json_messages
+from millrace.operators.messages import encode_envelopes, encode_json_messages
 from millrace.schemas import BOOKINGS, PAYMENTS, TEXT, TIME, EventKind, record
 from millrace.session import in_parallel
 from millrace.sources.formats import JSON_LINES
-from millrace.sources.lines import LineSource
+from millrace.sources.lines import ORIGIN, LineSource, number_lines
 from millrace.sources.quarantine import REASON, Tally, sort_out
-from millrace.sources.tables import Namespace
+from millrace.sources.tables import Namespace, Table, WriteId
 from millrace.sources.topics import EnvelopeTopic, MessageTopic
 from millrace.streaming.runner import BACKLOG, Flow, Schedule, run
 
@@ -88,21 +88,35 @@ def publish_envelopes(
 
     The staged files show exactly what was sent. Every field but the time travels as it was written.
     """
+    run(checkpoint, schedule, *envelope_stages(folders, topics, staging))
+
+
+def envelope_stages(
+    folders: Mapping[str, LineSource], topics: Mapping[str, EnvelopeTopic], staging: Namespace
+) -> tuple[list[Flow], list[Flow]]:
+    """The flows from the folders to the staging tables, and those from there to the topics."""
     staging_flows, sending_flows = [], []
     for name, folder in folders.items():
-        kind = _as_text(EVENT_KINDS[name])
-        events = _objects(folder.stream()).select(F.col("line_id").alias("message_id"), *json_fields(kind.schema))
-        envelopes = encode_envelopes(events, kind, keep=["message_id"])
+        kind, keep = _as_text(EVENT_KINDS[name]), ["message_id", ORIGIN]
+        lines = _objects(folder.stream()).withColumnRenamed("line_id", "message_id")
+        envelopes = encode_envelopes(lines.select(*keep, *json_fields(kind.schema)), kind, keep)
         staged = staging.table(name, JSON_LINES)
         staged.create(envelopes.schema)
-        staging_flows.append(Flow(f"stage_{name}", envelopes, staged.replace))
+        staging_flows.append(Flow(f"stage_{name}", envelopes, partial(_stage, staged)))
         sending_flows.append(Flow(f"send_{name}", staged.stream(), topics[name].sink()))
-    run(checkpoint, schedule, staging_flows, sending_flows)
+    return staging_flows, sending_flows
 
 
 def republish(kind: EventKind, events: DataFrame, topic: MessageTopic) -> None:
-    """Fill a topic with stored events as keyed JSON, for a new consumer or after the broker has let them expire."""
-    topic.publish(encode_json_messages(drop_keyless(events.select(*kind.schema.names), kind), kind.key))
+    """Fill a topic with stored events as keyed JSON, for a new consumer or after the broker has let them expire.
+
+    Every row is published. One without its own id gets a null key, as consumers may still have a use for it.
+    """
+    topic.publish(encode_json_messages(events.select(*kind.schema.names), kind.key))
+
+
+def _stage(table: Table, envelopes: DataFrame, write_id: WriteId) -> None:
+    table.replace(number_lines(envelopes, "message_id"), write_id)
 
 
 def _publish_lines(
@@ -117,11 +131,11 @@ def _publish_lines(
     def publish(name: str) -> Tally:
         kind = EVENT_KINDS[name]
         judged = judge(kind, _objects(folders[name].read())).withColumn("message_key", _own_id(kind).cast("binary"))
-        message = [F.col("line_id").alias("message_id"), "message_key", payload(kind).alias("payload")]
+        message = [F.col("line_id").alias("message_id"), ORIGIN, "message_key", payload(kind).alias("payload")]
         tally = sort_out(
             judged.drop(OBJECT),
             accept=lambda good: topics[name].publish(good.select(*message)),
-            reject=lambda bad: quarantine.table(name).append(bad.drop("message_key")),
+            reject=lambda bad: quarantine.table(name).append(bad.drop("message_key", ORIGIN)),
         )
         log.info("Topic %s: %d delivered, %d rejected.", name, *tally)
         return tally

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from millrace.functions.text import surrogate_key
 from millrace.functions.timestamps import time_literal
-from millrace.operators.joins import interval_join, join_after
+from millrace.operators.joins import join_after
 from millrace.operators.json_records import OBJECT, field_count, with_json_object
 from millrace.operators.messages import describe_envelopes
 from millrace.operators.reshape import pivot, pivot_columns, stack
@@ -20,16 +20,17 @@ from millrace.operators.series import histogram
 from millrace.plans.bookings import (
     DECLINED,
     PAYMENT_STATUSES,
-    PAYMENT_WINDOW,
     analysis,
+    bursts,
     consume,
     decline_model,
     export,
+    flow,
     match,
     monitor,
     publish,
 )
-from millrace.schemas import ENVELOPE, MESSAGE, PAYMENTS
+from millrace.schemas import ENVELOPE, MATCH, MESSAGE, PAYMENTS
 from millrace.sources.datasets import Dataset
 from millrace.sources.tables import Namespace
 from millrace.sources.topics import StoredTopic
@@ -126,6 +127,24 @@ def bookings_fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
     return days.groupBy("sink", "event_date").agg(F.count("*").alias("row_count"))
 
 
+def bookings_files_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole flow from the files, with previews, and return the cleaned events and the matches."""
+    work = Namespace.scratch(spark, "bookings-flow")
+    folders, topics = _folders_and_topics(Dataset(spark, data_dir), work, ENVELOPE)
+    warehouse, checkpoint = work.namespace("warehouse"), work.path("checkpoint")
+    flow.files_to_warehouse(folders, topics, warehouse, checkpoint, matching=match.NEVER_LATE, schedule=BACKLOG)
+    return stack(
+        warehouse.read(name).to(MATCH).select(F.lit(name).alias("stream_name"), "*") for name in (*topics, flow.MATCHES)
+    )
+
+
+def stream_payment_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the payments to their end, and return the alerts for bursts of attempts on one booking."""
+    data, work = Dataset(spark, data_dir), Namespace.scratch(spark, "payment-bursts")
+    bursts.alert_bursts(data.stream("payments"), work.table("alerts"), work.path("checkpoint"), final=True)
+    return work.read("alerts")
+
+
 def stream_unpaid_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream bookings and payments to their end, and return the alerts for unpaid bookings."""
     data, work = Dataset(spark, data_dir), Namespace.scratch(spark, "bookings-unpaid")
@@ -154,10 +173,10 @@ def bookings_paid_afterwards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bookings_match_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The matcher's result for the stored history, as a batch join that needs no stream state."""
-    data = Dataset(spark, data_dir)
-    bookings, payments = data.read("bookings"), data.read("payments")
-    return interval_join(bookings, payments, "booking_id", "booking_time", "payment_time", PAYMENT_WINDOW)
+    """Fill the matcher's table from the stored history, by a batch join that needs no stream state, and return it."""
+    data, matches = Dataset(spark, data_dir), Namespace.scratch(spark, "bookings-backfill").table("matches")
+    match.backfill(data.read("bookings"), data.read("payments"), matches)
+    return matches.read()
 
 
 def payment_booking_time_lookup(spark: SparkSession, data_dir: str) -> DataFrame:

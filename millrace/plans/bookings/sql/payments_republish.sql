@@ -1,4 +1,4 @@
--- One JSON message for each stored payment that has an id.
+-- One JSON message for each stored payment, with a null key if it has no id.
 SELECT
     payment_id AS message_key,
     json_object(
@@ -9,4 +9,3 @@ SELECT
         'payment_status', payment_status
     )::TEXT AS payload
 FROM payments
-WHERE payment_id IS NOT NULL

@@ -1,44 +1,53 @@
-"""Loading the cancer diagnoses of arriving files, and accounting for all other lines."""
+"""Loading the cancer diagnoses of arriving files, accounting for all other lines, and replaying the quarantine."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
 from millrace.functions.json_values import as_string
 from millrace.functions.text import is_blank
-from millrace.functions.timestamps import month_start
+from millrace.functions.timestamps import DATE_FORMS, month_start, parse_date, parse_date_as
 from millrace.operators.json_records import OBJECT, json_fields, json_value, mistyped_field, with_json_object
 from millrace.operators.reshape import pivot
 from millrace.schemas import DIAGNOSIS
 from millrace.sources.lines import LINE_COLUMNS, LineSource
 from millrace.sources.quarantine import REASON, REJECTED_LINE
-from millrace.sources.tables import Target
+from millrace.sources.tables import Table, Target
 from millrace.streaming.runner import BACKLOG, Flow, Schedule, run
 from millrace.streaming.sinks import append_or_quarantine
 
 # A disease is kept if its name ends in this word, in any ASCII letter case and with nothing after it.
 DISEASE_ENDING = "cancer"
 OUTCOMES = ("blank", "unreadable", "other_disease", "bad_date", "loaded")
+# Where a stored diagnosis came from, and whether it was "loaded" at once or "recovered" later.
+PROVENANCE = ("line_id", "file_name", "outcome")
 
 
-def classify(lines: DataFrame, schema: StructType = DIAGNOSIS) -> DataFrame:
+def classify(lines: DataFrame, schema: StructType = DIAGNOSIS, date_forms: Sequence[str] = ()) -> DataFrame:
     """Each line with its declared fields and its ``outcome``, the first of :data:`OUTCOMES` that applies.
 
-    A schema with typed fields other than dates can also give ``bad_value``.
+    ``date_forms`` are accepted besides the usual ones. A schema with other typed fields can also give ``bad_value``.
     """
+
+    def date_in(name: str) -> Column:
+        text = as_string(json_value(name))
+        further = [parse_date_as(text, form) for form in date_forms if form not in DATE_FORMS]
+        return F.coalesce(parse_date(text), *further).alias(name)
+
     is_wanted = as_string(json_value("disease")).rlike(rf"(?i){DISEASE_ENDING}\z")
-    dates = StructType([field for field in schema if isinstance(field.dataType, DateType)])
-    others = StructType([field for field in schema if field not in dates.fields])
-    outcome = (
-        F.when(F.isnull(OBJECT), F.when(is_blank("line_text"), "blank").otherwise("unreadable"))
-        .when(~is_wanted.eqNullSafe(True), "other_disease")
-        .when(mistyped_field(dates).isNotNull(), "bad_date")
-        .when(mistyped_field(others).isNotNull(), "bad_value")
-        .otherwise("loaded")
-    )
-    return with_json_object(lines, "line_text").select(*LINE_COLUMNS, outcome.alias("outcome"), *json_fields(schema))
+    dates = {field.name: date_in(field.name) for field in schema if isinstance(field.dataType, DateType)}
+    others = StructType([field for field in schema if field.name not in dates])
+    outcome = F.when(F.isnull(OBJECT), F.when(is_blank("line_text"), "blank").otherwise("unreadable"))
+    outcome = outcome.when(~is_wanted.eqNullSafe(True), "other_disease")
+    for name, date in dates.items():
+        outcome = outcome.when(json_value(name).isNotNull() & date.isNull(), "bad_date")
+    outcome = outcome.when(mistyped_field(others).isNotNull(), "bad_value").otherwise("loaded")
+    fields = [dates.get(name, field) for name, field in zip(schema.names, json_fields(schema))]
+    return with_json_object(lines, "line_text").select(*LINE_COLUMNS, outcome.alias("outcome"), *fields)
 
 
 def load_diagnoses(
@@ -48,14 +57,45 @@ def load_diagnoses(
     checkpoint: str,
     schema: StructType = DIAGNOSIS,
     schedule: Schedule = BACKLOG,
+    date_forms: Sequence[str] = (),
+    with_provenance: bool = False,
 ) -> None:
     """Append the cancer diagnoses of each new file to a typed table, and its faulty lines to a quarantine."""
-    relevant = classify(folder.stream(), schema).where("outcome NOT IN ('blank', 'other_disease')")
-    rows = relevant.withColumn(REASON, F.nullif("outcome", F.lit("loaded"))).drop("outcome")
-    sink = append_or_quarantine(rows, table, schema.names, quarantine, REJECTED_LINE)
+    rows = _judged(folder.stream(), schema, date_forms)
+    sink = append_or_quarantine(rows, table, [*PROVENANCE * with_provenance, *schema.names], quarantine, REJECTED_LINE)
     run(checkpoint, schedule, [Flow("load_diagnoses", rows, sink)])
 
 
+def replay_quarantine(
+    quarantine: Table, table: Table, date_forms: Sequence[str], schema: StructType = DIAGNOSIS
+) -> None:
+    """Move the quarantined lines that pass with further ``date_forms`` to the table, and leave the others.
+
+    The table notes, together with the recovered rows, which lines they were taken from. If a replay stops before the
+    quarantine is rewritten, the next one first finishes that, so no line is lost or loaded twice.
+    """
+    note = f"replayed {quarantine.path}"
+
+    def drop_recovered_lines() -> None:
+        last, done = quarantine.last_batch(), table.notes().get(note)
+        if done and done["version"] == last.version:
+            replayed = _judged(quarantine.read(range(done["batch"] + 1)), schema, done["date_forms"])
+            newer = quarantine.read(range(done["batch"] + 1, last.number + 1))
+            quarantine.replace(replayed.where(F.isnotnull(REASON)).select(*REJECTED_LINE).unionByName(newer))
+
+    drop_recovered_lines()
+    source = quarantine.last_batch()
+    recovered = _judged(quarantine.read(), schema, date_forms).where(F.isnull(REASON))
+    taken = {"version": source.version, "batch": source.number, "date_forms": list(date_forms)}
+    table.append(recovered.withColumn("outcome", F.lit("recovered")), notes=lambda: {note: taken})
+    drop_recovered_lines()
+
+
+def _judged(lines: DataFrame, schema: StructType, date_forms: Sequence[str]) -> DataFrame:
+    relevant = classify(lines, schema, date_forms).where("outcome NOT IN ('blank', 'other_disease')")
+    return relevant.withColumn(REASON, F.nullif("outcome", F.lit("loaded")))
+
+
 def audit_files(lines: DataFrame) -> DataFrame:
     """Each file's lines, in total and by what the load does with them."""
     total = F.count("*").alias("total_lines")

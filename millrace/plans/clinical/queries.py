@@ -23,6 +23,16 @@ def clinical_cancer_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return work.read("diagnoses")
 
 
+def clinical_quarantine_replay(spark: SparkSession, data_dir: str, date_form: str = "dd.MM.yyyy") -> DataFrame:
+    """Load the clinical files, replay their quarantine with one more date form, and show where each line ends up."""
+    folder, work = Dataset(spark, data_dir).lines(FOLDER), Namespace.scratch(spark, "clinical-replay")
+    table, quarantine = work.table("diagnoses"), work.table("quarantine")
+    ingest.load_diagnoses(folder, table, quarantine, work.path("checkpoint"), with_provenance=True)
+    ingest.replay_quarantine(quarantine, table, [date_form])
+    left = quarantine.read().selectExpr("line_id", "file_name", "reason AS outcome")
+    return table.read().unionByName(left, allowMissingColumns=True)
+
+
 def clinical_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each clinical file, how many lines are loaded, filtered out or quarantined."""
     return ingest.audit_files(Dataset(spark, data_dir).lines(FOLDER).read())

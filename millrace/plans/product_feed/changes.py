@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from millrace.functions.timestamps import time_literal
 from millrace.schemas import INT, PRODUCT_VERSION, TIME, record
 from millrace.sources.incremental import ExtractRun, IncrementalExtract
-from millrace.sources.keyed_tables import KeyedTable
+from millrace.sources.keyed_tables import BUCKETS, KeyedTable
 from millrace.sources.tables import Table, Target
 
 _RUN = record(run_no=INT, cursor_before=TIME, cursor_after=TIME)
@@ -36,9 +36,9 @@ class CurrentProducts:
     again alters no product.
     """
 
-    def __init__(self, table: Table):
-        table.create(record(PRODUCT_VERSION, first_run=INT, last_run=INT))
-        self._products = KeyedTable(table, ["id"], _newest_versions)
+    def __init__(self, table: Table, buckets: int = BUCKETS):
+        schema = record(PRODUCT_VERSION, first_run=INT, last_run=INT)
+        self._products = KeyedTable(table.spark, table.path, schema, ["id"], _newest_versions, buckets)
 
     def merge(self, versions: DataFrame, run_no: int) -> None:
         usable = versions.select(*PRODUCT_VERSION.names).where("id IS NOT NULL AND last_update IS NOT NULL")

@@ -59,6 +59,7 @@ def publish_products(
         messages.withColumn(REASON, F.when(F.isnull("payload"), "does_not_fit_schema")),
         accept=lambda good: topic.publish(good.drop("_row"), write_id),
         reject=lambda bad: quarantine.append(bad.select("_row.*", REASON), write_id),
+        evidence=["_row"],
     )
     log.info("Products: %d delivered, %d rejected.", *tally)
     return tally

@@ -42,6 +42,7 @@ def load_csv(folder: LineSource, table: Target, quarantine: Target) -> Tally:
         judge_lines(folder.read(skip_header=True)),
         accept=lambda good: table.replace(good.select(*PRODUCT_VERSION.names)),
         reject=lambda bad: quarantine.replace(bad.select(*REJECTED_LINE)),
+        evidence=REJECTED_LINE,
     )
 
 

@@ -16,7 +16,6 @@ from millrace.sources.tables import Namespace, Table
 from millrace.sources.topics import EnvelopeTopic, Subscription
 from millrace.streaming.runner import BACKLOG, Schedule, run
 
-EVENT_TABLES = {"sales": "retail_transactions", "inventory": "retail_inventory"}
 METRICS = "category_revenue"
 
 
@@ -40,7 +39,7 @@ def files_to_metrics(
     spark = warehouse.spark
     publishing, landing = [], []
     for name, kind in ingest.EVENT_KINDS.items():
-        table = ingest.event_table(spark, warehouse.path(EVENT_TABLES[name]), kind, lateness)
+        table = ingest.event_table(spark, warehouse.path(ingest.EVENT_TABLES[name]), kind, lateness)
         publishing.append(ingest.publishing(kind, folders[name], topics[name]))
         landing.append(ingest.landing(kind, (subscriptions or topics)[name], table))
     run(checkpoint, schedule, publishing, landing)

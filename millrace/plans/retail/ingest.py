@@ -15,7 +15,7 @@ from millrace.functions.text import is_blank
 from millrace.operators.json_records import OBJECT, json_fields, mistyped_field, with_json_object
 from millrace.operators.messages import decode_envelopes, drop_keyless, encode_envelopes
 from millrace.schemas import BOOLEAN, INVENTORY, SALES, EventKind, record
-from millrace.sources.lines import LineSource
+from millrace.sources.lines import ORIGIN, LineSource
 from millrace.sources.quarantine import REASON, REJECTED_LINE, Tally, sort_out
 from millrace.sources.tables import Target
 from millrace.sources.topics import POSITION, EnvelopeTopic, Subscription
@@ -23,6 +23,7 @@ from millrace.streaming.landing import EventTable, Landing
 from millrace.streaming.runner import BACKLOG, Flow, Schedule, run
 
 EVENT_KINDS = {kind.name: kind for kind in (SALES, INVENTORY)}
+EVENT_TABLES = {"sales": "retail_transactions", "inventory": "retail_inventory"}
 # What the tills call an event's time in their files.
 FILE_TIME_FIELD = "timestamp"
 
@@ -45,8 +46,8 @@ def publishing(kind: EventKind, folder: LineSource, topic: EnvelopeTopic) -> Flo
     """One envelope per line that isn't blank. What can't be read travels as null, and consumers decide on it."""
     in_files = _as_in_files(kind)
     lines = with_json_object(folder.stream().where(~is_blank("line_text")), "line_text")
-    events = lines.select(F.col("line_id").alias("message_id"), *json_fields(in_files.schema))
-    return Flow(f"publish_{kind.name}", encode_envelopes(events, in_files, keep=["message_id"]), topic.sink())
+    events = lines.select(F.col("line_id").alias("message_id"), ORIGIN, *json_fields(in_files.schema))
+    return Flow(f"publish_{kind.name}", encode_envelopes(events, in_files, keep=["message_id", ORIGIN]), topic.sink())
 
 
 def event_table(spark: SparkSession, path: str, kind: EventKind, lateness: timedelta | None = LATENESS) -> EventTable:
@@ -61,19 +62,29 @@ def land_events(
     checkpoint: str,
     schedule: Schedule = LAND_SCHEDULE,
     late_events: Target | None = None,
+    copy_to: Target | None = None,
 ) -> list[Landing]:
     """Append a subscription's events to the warehouse, except those that are keyless, repeated or late.
 
-    The late ones go to ``late_events``, if that is given. Returns an account of each batch of this run.
+    The late ones go to ``late_events``, if that is given. If the warehouse's table isn't a stored one, give it as
+    ``copy_to``, and keep ``table`` with the checkpoint. Returns an account of each batch of this run.
     """
+    flow = landing(kind, subscription, table, late_events, copy_to)
     batches_before = table.batch_count()
-    run(checkpoint, schedule, [landing(kind, subscription, table, late_events)])
+    run(checkpoint, schedule, [flow])
     return table.landings(after=batches_before)
 
 
-def landing(kind: EventKind, subscription: Subscription, table: EventTable, late_events: Target | None = None) -> Flow:
+def landing(
+    kind: EventKind,
+    subscription: Subscription,
+    table: EventTable,
+    late_events: Target | None = None,
+    copy_to: Target | None = None,
+) -> Flow:
     """The flow from a subscription to its warehouse table."""
     sink = table.land if late_events is None else partial(table.land_or_set_aside, late_events)
+    sink = sink if copy_to is None else table.copying_to(copy_to, sink)
     return Flow(f"land_{kind.name}", _keyed_events(kind, subscription), sink)
 
 
@@ -101,6 +112,7 @@ def load_dimension(export: LineSource, schema: StructType, table: Target, quaran
         lines.withColumn(REASON, reason).select(*REJECTED_LINE, *json_fields(schema)),
         accept=lambda good: table.replace(good.select(*schema.names)),
         reject=lambda bad: quarantine.replace(bad.select(*REJECTED_LINE)),
+        evidence=REJECTED_LINE,
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from millrace.functions.timestamps import hour_start
 from millrace.plans.retail.dashboard import sale_revenue
 from millrace.schemas import BIGINT, SALES, TEXT, TIME, record
-from millrace.sources.keyed_tables import KeyedTable
+from millrace.sources.keyed_tables import BUCKETS, KeyedTable
 from millrace.sources.tables import Namespace, WriteId
 from millrace.streaming.landing import EventTable
 from millrace.streaming.runner import BACKLOG, Flow, Schedule, run
@@ -18,7 +18,12 @@ _AMOUNTS = record(sale_rows=BIGINT, quantity=BIGINT, revenue=BIGINT)
 
 
 def keep_hourly_totals(
-    sales: DataFrame, stores: DataFrame, target: Namespace, checkpoint: str, schedule: Schedule = BACKLOG
+    sales: DataFrame,
+    stores: DataFrame,
+    target: Namespace,
+    checkpoint: str,
+    schedule: Schedule = BACKLOG,
+    buckets: int = BUCKETS,
 ) -> KeyedTable:
     """Add a stream of ``sales`` to the table ``hourly_totals``, per hour and location, counting equal rows once.
 
@@ -26,8 +31,9 @@ def keep_hourly_totals(
     ``counted_sales`` instead of in stream state, which would have to forget them.
     """
     counted = EventTable(target.spark, target.path("counted_sales"), SALES.schema, SALES.schema.names, SALES.time)
-    totals = KeyedTable(target.table("hourly_totals"), _CELL.names, _add_up)
-    totals.table.create(record(_CELL, _AMOUNTS))
+    # A batch has sales of few days, so with whole days to a bucket it rewrites few buckets.
+    by_day = [F.to_date("hour_start")]
+    totals = KeyedTable(target.spark, target.path("hourly_totals"), record(_CELL, _AMOUNTS), by_day, _add_up, buckets)
 
     def count_batch(batch: DataFrame, write_id: WriteId) -> None:
         counted.land(batch, write_id)

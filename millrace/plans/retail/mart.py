@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from millrace.schemas import PRODUCT, SALES, STORE
 from millrace.session import in_parallel
-from millrace.sources.catalog import refresh
+from millrace.sources.catalog import CatalogNamespace, CatalogTable, refresh
 from millrace.sources.datasets import Dataset
 from millrace.sources.tables import Namespace, Table
 
@@ -31,7 +31,7 @@ REFRESH_INTERVAL = timedelta(minutes=240)
 COPIES = "copies"
 
 
-def mart_inputs(source: Dataset | Namespace) -> list[DataFrame]:
+def mart_inputs(source: Dataset | Namespace | CatalogNamespace) -> list[DataFrame]:
     """The sales, products and stores of a warehouse."""
     return [source.read(table) for table, _ in STAGING.values()]
 
@@ -56,8 +56,13 @@ def condensed_mart(sales: DataFrame, products: DataFrame, stores: DataFrame) ->
     )
 
 
-def build_mart(source: Dataset | Namespace, target: Namespace) -> Table:
-    """Rebuild the staging tables from the warehouse, and the mart from them. Each is replaced whole or not at all."""
+def build_mart(
+    source: Dataset | Namespace | CatalogNamespace, target: Namespace | CatalogNamespace
+) -> Table | CatalogTable:
+    """Rebuild the staging tables from the warehouse, and the mart from them.
+
+    Stored tables are each replaced whole or not at all; in a catalog, that is up to the table format.
+    """
     copies = [
         partial(target.table(name).replace, source.read(table).select(*columns))
         for name, (table, columns) in STAGING.items()
@@ -69,7 +74,7 @@ def build_mart(source: Dataset | Namespace, target: Namespace) -> Table:
 
 
 def refresh_mart(
-    mart: Table,
+    mart: Table | CatalogTable,
     sales: DataFrame,
     products: DataFrame,
     stores: DataFrame,

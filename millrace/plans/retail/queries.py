@@ -17,6 +17,7 @@ from millrace.schemas import ENVELOPE, INVENTORY, PRODUCT, SALES, STORE, EventKi
 from millrace.sources.datasets import Dataset
 from millrace.sources.tables import Namespace
 from millrace.sources.topics import StoredTopic
+from millrace.streaming.runner import BACKLOG
 
 # The month that the dashboard opens on.
 YEAR, MONTH = 2024, 3
@@ -26,7 +27,7 @@ def retail_events_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the sales and inventory files, and show the envelopes on the two topics."""
     work = Namespace.scratch(spark, "retail-publish")
     folders, topics = _event_folders_and_topics(Dataset(spark, data_dir), work)
-    ingest.publish_events(folders, topics, work.path("checkpoint"))
+    ingest.publish_events(folders, topics, work.path("checkpoint"), BACKLOG)
     return reshape.stack(describe_envelopes(topic.read(), name) for name, topic in topics.items())
 
 
@@ -201,7 +202,7 @@ def retail_events_union(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dated sales and stock movements in one table."""
     data = Dataset(spark, data_dir)
     return reshape.union_tables(
-        {name: data.read(name) for name in flow.EVENT_TABLES.values()},
+        {name: data.read(name) for name in ingest.EVENT_TABLES.values()},
         types={"quantity": "bigint", "quantity_change": "bigint"},
         where="event_time IS NOT NULL",
     )
@@ -225,6 +226,21 @@ def store_stock_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     return stock.monthly_flow(data.read("retail_transactions"), data.read("retail_inventory"))
 
 
+def retail_inventory_mart(
+    spark: SparkSession, data_dir: str, first_month: date = date(2023, 1, 1), last_month: date = date(2024, 6, 1)
+) -> DataFrame:
+    """Store the opening and closing stock per store, category and month, valued at base price, and return it."""
+    data, target = Dataset(spark, data_dir), Namespace.scratch(spark, "retail-stock").table("stock_mart")
+    stock.build_stock_mart(data.read("retail_inventory"), data.read("retail_products"), target, first_month, last_month)
+    return target.read()
+
+
+def supplier_sales_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales per supplier, and within it by category and by month."""
+    data = Dataset(spark, data_dir)
+    return sales.supplier_summary(data.read("retail_transactions"), data.read("retail_products"))
+
+
 def _event_folders_and_topics(data: Dataset, work: Namespace) -> tuple[dict, dict]:
     folders = {name: data.lines(name) for name in ingest.EVENT_KINDS}
     topics = {name: StoredTopic(work.spark, work.path(f"topics/{name}"), ENVELOPE) for name in ingest.EVENT_KINDS}
@@ -234,7 +250,7 @@ def _event_folders_and_topics(data: Dataset, work: Namespace) -> tuple[dict, dic
 def _land(data: Dataset, kind: EventKind) -> DataFrame:
     work = Namespace.scratch(data.spark, "retail-land")
     table = ingest.event_table(data.spark, work.path(kind.name), kind)
-    ingest.land_events(kind, data.envelopes(kind.name), table, work.path("checkpoint"))
+    ingest.land_events(kind, data.envelopes(kind.name), table, work.path("checkpoint"), BACKLOG)
     return table.read()
 
 

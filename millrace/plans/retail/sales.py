@@ -1,15 +1,17 @@
-"""Work on the sales themselves: their order, their numbering, their weeks and their spread."""
+"""Work on the sales themselves: their order, their numbering, their weeks, their spread and their suppliers."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date, datetime, timedelta
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.timestamps import shift_time, time_literal
+from millrace.functions.timestamps import month_start, shift_time, time_literal
 from millrace.operators.dedup import greatest_per_key
+from millrace.operators.joins import lookup
 from millrace.operators.ordering import (
     ROW_POSITION,
     SlicedWindow,
@@ -18,9 +20,10 @@ from millrace.operators.ordering import (
     row_number,
     running_sum,
 )
+from millrace.operators.reshape import group_by_first
 from millrace.operators.series import fill_grid
 from millrace.plans.retail.dashboard import sale_revenue
-from millrace.session import observed
+from millrace.session import materialize, observed
 from millrace.sources.tables import Table, WriteId
 
 # Where a new sequence starts.
@@ -98,9 +101,39 @@ def weekly_sales(sales: DataFrame, stores: DataFrame, first_week: date, weeks: i
 
 
 def revenue_percentiles(sales: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
-    """Estimated percentiles of each store's revenue per sale. Unlike the mean, they shrug off mistyped prices."""
+    """Estimated percentiles of each store's revenue per sale. Unlike the mean, they shrug off mistyped prices.
+
+    The sketch holds doubles, which round revenues above 2^53, so such an estimate is mapped back to a real revenue.
+    """
     priced = sales.select("store_id", sale_revenue().alias("revenue")).dropna()
-    estimates = F.percentile_approx("revenue", [percent / 100 for percent in percents], PERCENTILE_ACCURACY)
+    rounded = F.col("revenue").cast("double")
+    estimates = F.percentile_approx(rounded, [percent / 100 for percent in percents], PERCENTILE_ACCURACY)
     stores = priced.groupBy("store_id").agg(F.count("*").alias("sale_rows"), estimates.alias("estimates"))
-    named = [F.get("estimates", place).alias(f"p{percent}") for place, percent in enumerate(percents)]
-    return stores.select("store_id", "sale_rows", *named)
+    huge = priced.where(F.abs("revenue") > 2**53)
+
+    def real_revenue(estimate: Column) -> Column:
+        return F.coalesce(F.min(F.when(rounded == estimate, F.col("revenue"))), estimate.cast("bigint"))
+
+    named = [real_revenue(F.get("estimates", place)).alias(f"p{percent}") for place, percent in enumerate(percents)]
+    return stores.join(huge, "store_id", "left").groupBy(*stores.columns).agg(*named).drop("estimates")
+
+
+def supplier_summary(sales: DataFrame, products: DataFrame, levels: Sequence[int] = (1, 2, 3)) -> DataFrame:
+    """Sales, distinct products, units and revenue per supplier (level 1), its categories (2) and their months (3).
+
+    A product that is listed twice counts its sales twice. Both sides are summed up before they meet, so a best seller
+    is one row per month in the join.
+    """
+    sold = sales.groupBy("product_id", month_start("event_time").alias("month_start")).agg(
+        F.count("*").alias("sale_rows"), F.sum("quantity").alias("quantity"), F.sum(sale_revenue()).alias("revenue")
+    )
+    listings = products.groupBy("product_id", "supplier_id", "category").count()
+    keys = ["supplier_id", "category", "month_start"]
+    pairs = lookup(sold, listings, ["product_id"], "inner").select(*keys, *sold.drop("month_start").columns, "count")
+    pairs = materialize(pairs, "supplier-sales")
+    summed = ("sale_rows", "quantity", "revenue")
+    sale_rows, *amounts = (F.sum(F.col(name) * F.col("count")).alias(name) for name in summed)
+    figures = sale_rows, F.count_distinct("product_id").alias("product_count"), *amounts
+    groups = [group_by_first(pairs, level, *figures).withColumn("group_level", F.lit(level)) for level in levels]
+    summary = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), groups, pairs.select(*keys).limit(0))
+    return summary.select("group_level", *keys, "sale_rows", "product_count", "quantity", "revenue")

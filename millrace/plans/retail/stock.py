@@ -1,14 +1,19 @@
-"""Stock: the movements that sales imply, running balances and monthly flow."""
+"""Stock: the movements that sales imply, running balances, monthly flow and the valued stock mart."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from datetime import date
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.numbers import safe_add, safe_divide, safe_subtract
 from millrace.functions.timestamps import month_start
 from millrace.operators.joins import lookup
 from millrace.operators.ordering import SlicedWindow, running_sum
+from millrace.operators.series import fill_grid
+from millrace.session import materialize
+from millrace.sources.tables import Target
 
 MOVEMENT = ("product_id", "store_id", "event_time", "quantity_change")
 
@@ -50,3 +55,46 @@ def monthly_flow(sales: DataFrame, inventory: DataFrame) -> DataFrame:
             "cover_ratio": safe_divide("delivered", "sold"),
         }
     )
+
+
+def build_stock_mart(
+    inventory: DataFrame, products: DataFrame, target: Target, first_month: date, last_month: date
+) -> None:
+    """Replace the target with each store's and category's opening and closing stock in every month, and its value.
+
+    Equal movements count once. A product that is listed twice has its highest base price, and that row's category.
+    A value beyond 64 bits is null.
+    """
+    listing = F.max(F.struct("base_price", "category")).alias("listing")
+    prices = products.groupBy("product_id").agg(listing).select("product_id", "listing.*")
+    movements = lookup(inventory.dropna(subset=["event_time", "quantity_change"]).distinct(), prices, ["product_id"])
+
+    first, last = (F.lit(month.replace(day=1)) for month in (first_month, last_month))
+    change = F.col("quantity_change").cast("bigint")
+    # Earlier history is folded into one month before the first, so a window has no more rows than there are months.
+    month = F.least(F.greatest(month_start("event_time"), F.add_months(first, -1)), F.add_months(last, 1))
+    flows = movements.select(
+        "store_id",
+        "category",
+        month.alias("month_start"),
+        F.greatest(change, F.lit(0)).alias("units_in"),
+        F.greatest(-change, F.lit(0)).alias("units_out"),
+        (change.cast("decimal(10)") * F.col("base_price")).alias("value"),
+    )
+    amounts = [F.sum(name).alias(name) for name in ("units_in", "units_out", "value")]
+    monthly = materialize(flows.groupBy("store_id", "category", "month_start").agg(*amounts), "stock-flows")
+    calendar = F.sequence(F.add_months(first, -1), last, F.expr("INTERVAL 1 MONTH"))
+    months = fill_grid(monthly, monthly.select("store_id", "category"), "month_start", calendar)
+
+    so_far, net = Window.partitionBy("store_id", "category").orderBy("month_start"), F.expr("units_in - units_out")
+    mart = months.select(
+        "store_id",
+        "category",
+        "month_start",
+        (F.sum(net).over(so_far) - net).alias("opening_units"),
+        "units_in",
+        "units_out",
+        F.sum(net).over(so_far).alias("closing_units"),
+        F.sum("value").over(so_far).try_cast("bigint").alias("closing_value"),
+    )
+    target.replace(mart.where(F.col("month_start") >= first))

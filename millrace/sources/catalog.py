@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+import json
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import datetime, timedelta
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from millrace.session import small_frame
-from millrace.sources.tables import Namespace, Table, WriteId
+from millrace.sources.tables import Namespace, Notes, Table, WriteId
 
 _REFRESHED_AT = "refreshed_at"
+_NOTES_PROPERTY = "millrace.notes"
 
 
 @dataclass(frozen=True)
@@ -29,14 +32,24 @@ class CatalogTable:
 
     def create(self, schema: StructType) -> None:
         if namespace := self.name.rpartition(".")[0]:
-            self.spark.sql("CREATE NAMESPACE IF NOT EXISTS IDENTIFIER(:name)", {"name": namespace})
+            CatalogNamespace(self.spark, namespace).create()
         small_frame(self.spark, [], schema).write.format(self.provider).mode("ignore").saveAsTable(self.name)
 
     def append(self, rows: DataFrame, write_id: WriteId | None = None) -> None:
         self._aligned(rows).write.insertInto(self.name)
 
-    def replace(self, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame, notes: Notes = dict) -> None:
+        """Overwrite the content, and then keep the ``notes`` as a property of the table."""
         self._aligned(rows).write.insertInto(self.name, overwrite=True)
+        if noted := notes():
+            setting = f"{_quoted(_NOTES_PROPERTY)} = {_quoted(json.dumps({**self.notes(), **noted}))}"
+            self.spark.sql(f"ALTER TABLE IDENTIFIER(:name) SET TBLPROPERTIES ({setting})", {"name": self.name})
+
+    def notes(self) -> Mapping[str, Any]:
+        if not self.spark.catalog.tableExists(self.name):
+            return {}
+        properties = dict(self.spark.sql("SHOW TBLPROPERTIES IDENTIFIER(:name)", {"name": self.name}).collect())
+        return json.loads(properties.get(_NOTES_PROPERTY, "{}"))
 
     def read(self) -> DataFrame:
         # A stream writes through a session of its own, so this one may remember an older list of files.
@@ -49,6 +62,26 @@ class CatalogTable:
         return rows.to(self.read().schema)
 
 
+@dataclass(frozen=True)
+class CatalogNamespace:
+    """A namespace of the session's catalog, which a job can use in place of a folder of stored tables."""
+
+    spark: SparkSession
+    name: str
+    provider: str = "parquet"
+
+    def create(self, location: str | None = None) -> None:
+        """Make the namespace unless it exists; by default, its files go to the session's warehouse folder."""
+        place = f" LOCATION {_quoted(location)}" if location else ""
+        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS IDENTIFIER(:name){place}", {"name": self.name})
+
+    def table(self, name: str) -> CatalogTable:
+        return CatalogTable(self.spark, f"{self.name}.{name}", self.provider)
+
+    def read(self, name: str) -> DataFrame:
+        return self.table(name).read()
+
+
 def find_tables(
     root: Namespace, pattern: str, exclude: str | None = None, namespace_pattern: str | None = None
 ) -> dict[str, DataFrame]:
@@ -76,14 +109,14 @@ def create_views(namespace: Namespace, prefix: str = "") -> list[str]:
     return list(views)
 
 
-def refreshed_at(table: Table) -> datetime | None:
+def refreshed_at(table: Table | CatalogTable) -> datetime | None:
     """When :func:`refresh` last rebuilt the table."""
     noted = table.notes().get(_REFRESHED_AT)
     return None if noted is None else datetime.fromisoformat(noted)
 
 
 def refresh(
-    table: Table, build: Callable[[], DataFrame], now: datetime, max_age: timedelta, force: bool = False
+    table: Table | CatalogTable, build: Callable[[], DataFrame], now: datetime, max_age: timedelta, force: bool = False
 ) -> bool:
     """Rebuild the table if it is absent, at least ``max_age`` old, or ``force`` is set. Says whether it did."""
     last = refreshed_at(table)
@@ -93,6 +126,10 @@ def refresh(
     return due
 
 
+def _quoted(text: str) -> str:
+    return "'" + re.sub(r"['\\]", r"\\\g<0>", text) + "'"
+
+
 def _like(name: str, pattern: str) -> bool:
     wildcards = {"%": ".*", "_": "."}
     expression = "".join(wildcards.get(piece) or re.escape(piece[-1]) for piece in re.findall(r"\\.|.", pattern))

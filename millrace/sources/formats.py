@@ -36,9 +36,10 @@ class FileFormat:
         reader = spark.readStream.format(self.name).options(**{**self.read_options, **EVERY_FILE, **options})
         return reader.schema(schema).load(path)
 
-    def write(self, rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    def write(self, rows: DataFrame, path: str, partition_by: Sequence[str] = (), file_prefix: str = "part") -> None:
         """Write a folder that doesn't exist yet. To replace or extend one, use a ``Table`` in this format."""
-        rows.write.format(self.name).options(**self.write_options).partitionBy(*partition_by).save(path)
+        options = {**self.write_options, "mapreduce.output.basename": file_prefix}
+        rows.write.format(self.name).options(**options).partitionBy(*partition_by).save(path)
 
 
 _MICROSECONDS = {

@@ -4,61 +4,57 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from millrace.operators.joins import lookup
-from millrace.sources.tables import Table, WriteId
+from millrace.functions import ColumnOrName
+from millrace.session import cached
+from millrace.sources.partitioned_tables import PartitionedTable
+from millrace.sources.tables import WriteId
 
-SMALL_TABLE_BYTES = 64 << 20
-MAX_PENDING_SHARE = 0.2
-MAX_PENDING_BATCHES = 200
+BUCKETS = 32
 
 
 class KeyedTable:
-    """An upserted table whose keys are never null.
+    """An upserted table. Its files hold one row per key, for every reader and at every size.
 
     ``combine`` reduces any rows in the table's shape to one per key, for instance by keeping the newest or by adding
     up. It must give the same result however the rows are grouped into calls.
 
-    A small table is rewritten by every merge. A large one isn't, or a merge would cost as much as the table: its
-    changes are appended, and folded in once enough are pending. Until then :meth:`read` applies them.
+    Rows lie in ``buckets`` by a hash of ``bucket_by``, which is the key or some part of it, and a merge rewrites only
+    the buckets that its changes fall in. Choose enough buckets for each to stay at a few hundred megabytes. If their
+    number is changed, the next merge deals all rows anew.
     """
 
     def __init__(
         self,
-        table: Table,
-        keys: Sequence[str],
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        bucket_by: Sequence[ColumnOrName],
         combine: Callable[[DataFrame], DataFrame],
-        small_table_bytes: int = SMALL_TABLE_BYTES,
+        buckets: int = BUCKETS,
     ):
-        self.table = table
-        self.keys = list(keys)
+        self.table = PartitionedTable(spark, path, f"bucket_of_{buckets}", F.pmod(F.xxhash64(*bucket_by), buckets))
+        self.table.create(schema)
         self.combine = combine
-        self.small_table_bytes = small_table_bytes
 
     def merge(self, changes: DataFrame, write_id: WriteId | None = None) -> None:
         """Insert new keys and update known ones, all or nothing. Repeating a ``write_id`` changes nothing."""
-        if not self.table.exists():
-            self.table.replace(self.combine(changes), write_id)
-        elif self._rewrite_is_due():
-            self.table.replace(self.combine(self.table.read().unionByName(changes)), write_id)
-        else:
-            self.table.append(self.combine(changes), write_id)
+        table = self.table
+        if table.last_batch().includes(write_id):
+            return
+        with cached(self.combine(changes)) as changed:
+            touched = {name for (name,) in changed.select(table.partition_of_row()).distinct().collect()}
+            old = {
+                name: numbers
+                for name, numbers in table.partitions().items()
+                if name in touched or not name.startswith(table.partition_name(""))
+            }
+            merged = self.combine(table.read_partitions(old).unionByName(changed)) if old else changed
+            if touched:
+                table.rewrite(old, merged.withColumn("_bucket", table.value).hint("rebalance", "_bucket"), write_id)
 
     def read(self) -> DataFrame:
-        pending_batches = self.table.last_batch().number
-        settled = self.table.read(range(1))
-        if not pending_batches:
-            return settled
-        pending = self.table.read(range(1, pending_batches + 1))
-        changed_keys = pending.select(*self.keys).distinct()
-        changed = lookup(settled, changed_keys, self.keys, "left_semi").unionByName(pending)
-        return lookup(settled, changed_keys, self.keys, "left_anti").unionByName(self.combine(changed))
-
-    def _rewrite_is_due(self) -> bool:
-        settled_bytes = self.table.size_in_bytes(batch=0)
-        return (
-            settled_bytes < self.small_table_bytes
-            or self.table.last_batch().number >= MAX_PENDING_BATCHES
-            or self.table.size_in_bytes() - settled_bytes > MAX_PENDING_SHARE * settled_bytes
-        )
+        return self.table.read()

@@ -1,6 +1,7 @@
 """The lines of landed files, as ``line_id``, ``file_name`` and ``line_text``.
 
 Jobs take lines instead of parsed records, so that they can account for every line and quarantine bad ones as written.
+Sorted by ``line_origin`` and then ``line_id``, lines are in the order of their arrival.
 """
 
 from __future__ import annotations
@@ -12,10 +13,13 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.schemas import CAPTURED_LINE, TEXT, record
-from millrace.sources.formats import PARQUET, FileFormat, stream_file_or_folder
+from millrace.schemas import BIGINT, CAPTURED_LINE, TEXT, record
+from millrace.sources.formats import PARQUET, FileFormat, spread_if_small, stream_file_or_folder
 
 LINE_COLUMNS = ("line_id", "file_name", "line_text")
+# Spark scans the largest files first. This tells which file is older, and where in it a line's split begins.
+ORIGIN = "line_origin"
+ORIGIN_TYPE = record(file_time=BIGINT, file_name=TEXT, split_start=BIGINT)
 
 _LINE = record(value=TEXT)
 _TEXT = FileFormat("text")
@@ -49,12 +53,19 @@ class LineFolder:
         return self._named(lines, F.monotonically_increasing_id())
 
     def stream(self) -> DataFrame:
-        """Spark can't number the rows of a stream, so ``line_id`` is null."""
+        """Spark can't number the rows of a stream, so ``line_id`` is null until :func:`number_lines` gets a batch."""
         return self._named(_TEXT.stream(self.spark, self.path, _LINE, **self.options), F.lit(None).cast("bigint"))
 
     @staticmethod
     def _named(lines: DataFrame, line_id: Column) -> DataFrame:
-        return lines.select(line_id, "_metadata.file_name", "value").toDF(*LINE_COLUMNS)
+        file = F.col("_metadata")
+        origin = F.struct(F.unix_micros(file["file_modification_time"]), file["file_name"], file["file_block_start"])
+        return lines.select(line_id, file["file_name"], "value", origin.cast(ORIGIN_TYPE)).toDF(*LINE_COLUMNS, ORIGIN)
+
+
+def number_lines(batch: DataFrame, column: str = "line_id") -> DataFrame:
+    """Give the rows that have no number one that is unique in their batch, and rises along each split of a file."""
+    return batch.withColumn(column, F.coalesce(column, F.monotonically_increasing_id()))
 
 
 @dataclass(frozen=True)
@@ -67,10 +78,12 @@ class CapturedFolder:
 
     def read(self, skip_header: bool = False) -> DataFrame:
         lines = PARQUET.read(self.spark, self.path, CAPTURED_LINE)
-        return self._own(lines.where("line_no != 1") if skip_header else lines)
+        return spread_if_small(self._own(lines.where("line_no != 1") if skip_header else lines), self.path, "line_id")
 
     def stream(self) -> DataFrame:
         return self._own(stream_file_or_folder(self.spark, self.path, CAPTURED_LINE))
 
     def _own(self, lines: DataFrame) -> DataFrame:
-        return lines.where(F.col("folder") == self.folder).select(*LINE_COLUMNS)
+        """Captured lines are numbered in the order of their arrival, so they need no origin."""
+        own = lines.where(F.col("folder") == self.folder)
+        return own.select(*LINE_COLUMNS, F.lit(None).cast(ORIGIN_TYPE).alias(ORIGIN))

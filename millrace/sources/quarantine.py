@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -23,11 +23,18 @@ class Tally(NamedTuple):
     rejected: int
 
 
-def sort_out(judged: DataFrame, accept: Callable[[DataFrame], None], reject: Callable[[DataFrame], None]) -> Tally:
+def sort_out(
+    judged: DataFrame,
+    accept: Callable[[DataFrame], None],
+    reject: Callable[[DataFrame], None],
+    evidence: Sequence[str] = (),
+) -> Tally:
     """Hand the rows with a ``reason`` to ``reject``, and then the others to ``accept``. The input is read only once.
 
-    In that order, a run that fails has not yet changed its target.
+    In that order, a run that fails has not yet changed its target. The ``evidence`` columns, such as a line as it was
+    written, are kept for rejected rows only, so the good rows aren't cached in two forms.
     """
+    judged = judged.withColumns({name: F.when(F.isnotnull(REASON), F.col(name)) for name in evidence})
     with cached(judged):
         total, rejected = judged.agg(F.count("*"), F.count(REASON)).first()
         reject(judged.where(F.isnotnull(REASON)))

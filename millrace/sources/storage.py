@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import re
 import uuid
+from collections import deque
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -18,7 +19,7 @@ class Folder:
         self.path = str(path).rstrip("/")
 
     def __truediv__(self, name: str) -> Folder:
-        return Folder(self.spark, f"{self.path}/{name}")
+        return type(self)(self.spark, f"{self.path}/{name}")
 
     def exists(self) -> bool:
         system, path = self._resolve()
@@ -67,7 +68,7 @@ class Folder:
         finally:
             stream.close()
 
-    def publish_as(self, target: Folder) -> None:
+    def publish_as(self, target: Folder) -> OwnFolder:
         """Give finished work its final name in one step. Fails if another writer took that name first."""
         system, path = self._resolve()
         _, final = target._resolve()
@@ -75,6 +76,7 @@ class Folder:
         # Renamed onto a folder that appeared a moment ago, the work ends up inside it instead of in its place.
         if not renamed or path.getName() in target.names():
             raise FileExistsError(f"{target.path} could not be published; is a second writer at work?")
+        return OwnFolder(self.spark, target.path)
 
     def _resolve(self):
         path = self._java("org.apache.hadoop.fs.Path")(self.path)
@@ -84,18 +86,31 @@ class Folder:
         return getattr(self.spark._jvm, class_name)
 
 
+class OwnFolder(Folder):
+    """A folder or file that this run has written and published itself. The library never removes any other."""
+
+    def remove(self) -> None:
+        system, path = self._resolve()
+        system.delete(path, True)
+
+
 def draft_name() -> str:
     """A fresh name for unfinished work. Spark's readers skip names that start with an underscore."""
     return f"_draft-{uuid.uuid4().hex}"
 
 
 class SavedState:
-    """A few values that a job keeps between runs. Each save is a new file, so a crash leaves the last one intact."""
+    """A few values that a job keeps between runs. Each save is a new file, so a crash leaves the last one intact.
+
+    Of the files that it saves itself, a run keeps only the last few.
+    """
 
     _PREFIX = "state-"
+    _KEPT_SAVES = 3
 
     def __init__(self, spark: SparkSession, path: str):
         self._folder = Folder(spark, path)
+        self._own_saves: deque[OwnFolder] = deque()
 
     def load(self) -> dict[str, Any]:
         """The values saved last; none before the first save."""
@@ -106,4 +121,6 @@ class SavedState:
         number = max(self._folder.numbers(self._PREFIX), default=0) + 1
         draft = draft_name()
         self._folder.write_json(draft, values)
-        (self._folder / draft).publish_as(self._folder / f"{self._PREFIX}{number}")
+        self._own_saves.append((self._folder / draft).publish_as(self._folder / f"{self._PREFIX}{number}"))
+        if len(self._own_saves) > self._KEPT_SAVES:
+            self._own_saves.popleft().remove()

@@ -7,10 +7,14 @@
 Spark writes each batch under a hidden name, and one rename publishes it. The batch carries a small JSON file with the
 table's schema and the job's notes, so a cursor or a refresh time changes together with the rows or not at all. This
 needs a file system that renames folders atomically, and one writer per table at a time.
+
+In a ``PartitionedTable``, a batch can also take the place of some partitions of earlier batches. There the JSON file
+lists the folders that are current, and every reader goes by that list.
 """
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from typing import Any, NamedTuple, Protocol
@@ -20,7 +24,7 @@ from pyspark.sql.types import StructType
 
 from millrace.session import scratch_folder
 from millrace.sources.formats import PARQUET, FileFormat
-from millrace.sources.storage import Folder, draft_name
+from millrace.sources.storage import Folder, OwnFolder, draft_name
 
 _VERSION = "v"
 _BATCH = "batch="
@@ -28,6 +32,8 @@ _ABOUT = "_about.json"
 
 # Gives the values to keep with a batch. It is called after the write, so it can use what was observed of the rows.
 Notes = Callable[[], Mapping[str, Any]]
+# Partition folders: for each partition's folder name, the numbers of the batches in which they lie.
+Partitions = Mapping[str, Sequence[int]]
 
 
 class WriteId(NamedTuple):
@@ -58,22 +64,38 @@ class Batch:
     schema: StructType
     writers: Mapping[str, int] = field(default_factory=dict)
     notes: Mapping[str, Any] = field(default_factory=dict)
+    partitions: Partitions | None = None
 
     def includes(self, write_id: WriteId | None) -> bool:
         return write_id is not None and self.writers.get(write_id.writer, -1) >= write_id.number
 
 
 class Table:
-    """The table at ``path``, which needn't exist yet. Within a batch, files lie in folders by ``partition_by``."""
+    """The table at ``path``, which needn't exist yet. Within a batch, files lie in folders by ``partition_by``.
+
+    Replaced files stay, for whoever still reads them. With ``keep_replaced``, those that this object wrote itself are
+    removed after that many further replacements, which keeps the state of an endless job from growing.
+    """
 
     def __init__(
-        self, spark: SparkSession, path: str, file_format: FileFormat = PARQUET, partition_by: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        path: str,
+        file_format: FileFormat = PARQUET,
+        partition_by: Sequence[str] = (),
+        keep_replaced: int | None = None,
     ):
         self.spark = spark
+        self.path = str(path)
         self.file_format = file_format
         self.partition_by = tuple(partition_by)
+        self.keep_replaced = keep_replaced
         self._folder = Folder(spark, path)
         self._last_seen: Batch | None = None
+        self._first_partitions: Partitions | None = None
+        self._own_version: OwnFolder | None = None
+        self._own_batches: dict[tuple[int, int], OwnFolder] = {}
+        self._replaced: deque[tuple[list[OwnFolder], OwnFolder | None]] = deque()
 
     def exists(self) -> bool:
         return self._last_seen is not None or bool(self._folder.numbers(_VERSION))
@@ -81,7 +103,7 @@ class Table:
     def create(self, schema: StructType) -> None:
         """Make the table, typed and empty, and the namespace around it, unless it is there already."""
         if not self.exists():
-            self._publish(Batch(1, 0, schema))
+            self._publish(Batch(1, 0, schema, partitions=self._first_partitions))
 
     def append(self, rows: DataFrame, write_id: WriteId | None = None, notes: Notes = dict) -> None:
         """Add rows by column name, with null for a missing column. Repeating a ``write_id`` adds nothing."""
@@ -94,19 +116,20 @@ class Table:
         """Swap in new content, which may derive from the old. If the write fails, the old content stays."""
         last = self.last_batch() if self.exists() else Batch(0, 0, rows.schema)
         if not last.includes(write_id):
-            self._publish(replace(last, version=last.version + 1, number=0, schema=rows.schema), rows, write_id, notes)
+            first = Batch(last.version + 1, 0, rows.schema, last.writers, last.notes, self._first_partitions)
+            self._publish(first, rows, write_id, notes)
 
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:
         """The table as it is now, or some of its batches. Later writes don't change the result."""
         last = self.last_batch()
-        root = self._version_folder(last.version).path
-        paths = root if batches is None else [self._batch_folder(last.version, number).path for number in batches]
-        return self.file_format.read(self.spark, paths, last.schema, basePath=root).to(last.schema)
+        if batches is None:
+            return self._scan(last, self._current_folders(last))
+        return self._scan(last, [self._batch_folder(last.version, number) for number in batches])
 
     def stream(self, **options: str) -> DataFrame:
-        """Every row written to the table, by appending or by replacing, as a stream. Partition columns are null."""
-        schema = self.last_batch().schema
-        return self.file_format.stream(self.spark, self._folder.path, schema, recursiveFileLookup="true", **options)
+        """Every row written to the table, except by compaction, as a stream. Partition columns are null."""
+        options = {"recursiveFileLookup": "true", "pathGlobFilter": "part-*", **options}
+        return self.file_format.stream(self.spark, self._folder.path, self.last_batch().schema, **options)
 
     def notes(self) -> Mapping[str, Any]:
         """The latest value of every note that a write has left; none if the table is absent."""
@@ -125,25 +148,32 @@ class Table:
         self._last_seen = self.batch(versions[-1], self._version_folder(versions[-1]).numbers(_BATCH)[-1])
         return self._last_seen
 
-    def batch_numbers(self) -> list[int]:
-        """The batches of the current version. The oldest may be gone, if a retention rule has expired them."""
-        return self._version_folder(self.last_batch().version).numbers(_BATCH)
-
     def batch(self, version: int, number: int) -> Batch:
         about = self._batch_folder(version, number).read_json(_ABOUT)
-        return Batch(version, number, StructType.fromJson(about["schema"]), about["writers"], about["notes"])
+        return Batch(version, number, **{**about, "schema": StructType.fromJson(about["schema"])})
 
-    def location(self) -> str:
-        """The folder of the current version, for tools that read the files themselves."""
-        return self._version_folder(self.last_batch().version).path
+    def locations(self) -> list[str]:
+        """The folders that hold exactly the current rows, for tools that read the files themselves."""
+        return [folder.path for folder in self._current_folders(self.last_batch())]
 
     def superseded(self) -> list[str]:
-        """The folders of replaced versions. They can go once their last reader is done."""
-        return [self._version_folder(version).path for version in self._folder.numbers(_VERSION)[:-1]]
-
-    def size_in_bytes(self, batch: int | None = None) -> int:
-        version = self.last_batch().version
-        return (self._version_folder(version) if batch is None else self._batch_folder(version, batch)).size_in_bytes()
+        """The folders of replaced versions and partitions. They can go once their last reader is done."""
+        last = self.last_batch()
+        folders = [self._version_folder(version) for version in self._folder.numbers(_VERSION)[:-1]]
+        for number in range(0 if last.partitions is None else last.number):
+            batch = self._batch_folder(last.version, number)
+            folders += [batch / name for name in _partition_names(batch) if number not in last.partitions.get(name, ())]
+        return [folder.path for folder in folders]
+
+    def _current_folders(self, last: Batch) -> list[Folder]:
+        if last.partitions is None:
+            return [self._version_folder(last.version)]
+        places = ((number, name) for name, numbers in last.partitions.items() for number in numbers)
+        return [self._batch_folder(last.version, number) / name for number, name in places]
+
+    def _scan(self, last: Batch, folders: Sequence[Folder]) -> DataFrame:
+        paths, root = [folder.path for folder in folders], self._version_folder(last.version).path
+        return self.file_format.read(self.spark, paths, last.schema, basePath=root).to(last.schema)
 
     def _version_folder(self, version: int) -> Folder:
         return self._folder / f"{_VERSION}{version}"
@@ -152,23 +182,58 @@ class Table:
         return self._version_folder(version) / f"{_BATCH}{number}"
 
     def _publish(
-        self, batch: Batch, rows: DataFrame | None = None, write_id: WriteId | None = None, notes: Notes = dict
+        self,
+        batch: Batch,
+        rows: DataFrame | None = None,
+        write_id: WriteId | None = None,
+        notes: Notes = dict,
+        file_prefix: str = "part",
     ) -> None:
+        if (batch.partitions is None) != (self._first_partitions is None):
+            raise TypeError(f"{self.path} wasn't made by a {type(self).__name__}, which therefore can't add to it.")
         draft = self._folder / draft_name()
         if batch.number == 0:
             content, target = draft / f"{_BATCH}0", self._version_folder(batch.version)
         else:
             content, target = draft, self._batch_folder(batch.version, batch.number)
         if rows is not None:
-            self.file_format.write(rows, content.path, self.partition_by)
+            self.file_format.write(self._with_partitions(rows), content.path, self.partition_by, file_prefix)
         about = {
             "schema": batch.schema.toNullable().jsonValue(),
             "writers": {**batch.writers, write_id.writer: write_id.number} if write_id else batch.writers,
             "notes": {**batch.notes, **notes()},
         }
+        if (kept := batch.partitions) is not None:
+            added = {name: [*kept.get(name, ()), batch.number] for name in _partition_names(content)}
+            about["partitions"] = {**kept, **added}
         content.write_json(_ABOUT, about)
-        draft.publish_as(target)
+        published = draft.publish_as(target)
         self._last_seen = self.batch(batch.version, batch.number)
+        if self.keep_replaced is not None:
+            self._remember(batch, published)
+
+    def _with_partitions(self, rows: DataFrame) -> DataFrame:
+        return rows
+
+    def _remember(self, batch: Batch, published: OwnFolder) -> None:
+        if batch.number == 0:
+            self._retire(list(self._own_batches.values()), self._own_version)
+            self._own_version, self._own_batches, published = published, {}, published / f"{_BATCH}0"
+        self._own_batches[batch.version, batch.number] = published
+
+    def _retire(self, folders: list[OwnFolder], version: OwnFolder | None = None) -> None:
+        """Note the own folders that a write has replaced, and remove those whose time is up."""
+        self._replaced.append((folders, version))
+        while len(self._replaced) > (self.keep_replaced or 0):
+            folders, version = self._replaced.popleft()
+            for folder in folders:
+                folder.remove()
+            if version is not None and not version.names():
+                version.remove()
+
+
+def _partition_names(batch: Folder) -> list[str]:
+    return [name for name in batch.names() if "=" in name]
 
 
 class Namespace:

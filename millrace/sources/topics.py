@@ -19,6 +19,7 @@ from millrace.functions.timestamps import epoch_micros, time_literal
 from millrace.schemas import MESSAGE, TEXT, record
 from millrace.sources.connectors import Connector, ConnectorTable
 from millrace.sources.formats import stream_file_or_folder
+from millrace.sources.lines import ORIGIN, ORIGIN_TYPE
 from millrace.sources.tables import Table, WriteId
 
 POSITION = "position"
@@ -52,10 +53,10 @@ class StoredTopic:
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType = MESSAGE):
         self._table = Table(spark, path)
-        self._table.create(schema)
+        self._table.create(record(schema, **{ORIGIN: ORIGIN_TYPE}))
 
     def publish(self, messages: DataFrame, write_id: WriteId | None = None) -> None:
-        """Messages that bring no ``message_id`` are numbered within their batch, a file's lines in their order."""
+        """Messages that bring no ``message_id`` are numbered within their batch. Those of files keep their order."""
         given = ["message_id"] if "message_id" in messages.columns else []
         stamps = {
             "message_id": F.coalesce(*given, F.monotonically_increasing_id()),
@@ -67,10 +68,10 @@ class StoredTopic:
         return self.publish
 
     def read(self) -> DataFrame:
-        return self._table.read()
+        return self._table.read().drop(ORIGIN)
 
     def stream(self) -> DataFrame:
-        return self._table.stream().withColumn(POSITION, F.struct("published_at", "message_id"))
+        return self._table.stream().withColumn(POSITION, F.struct("published_at", ORIGIN, "message_id")).drop(ORIGIN)
 
 
 @dataclass(frozen=True)

@@ -6,12 +6,14 @@ import logging
 import threading
 import time
 import uuid
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 from millrace.session import shuffle_width
 from millrace.sources.connectors import Connector
@@ -32,6 +34,7 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 _POLL_SECONDS = 0.2
+_LAST_REPORT_SECONDS = 60
 _starting = threading.Lock()
 
 
@@ -65,8 +68,16 @@ class Flow:
     sink: BatchHandler | Connector
 
 
-def run(checkpoint: str, schedule: Schedule, *stages: Sequence[Flow]) -> list[StreamingQuery]:
-    """Run a job's flows until the schedule ends them, and return their stopped queries.
+class Outcome(NamedTuple):
+    """How a flow's run ended: its stopped query, the rows that its watermarks dropped, and whether time ran out."""
+
+    query: StreamingQuery
+    late_rows: int
+    hit_time_limit: bool
+
+
+def run(checkpoint: str, schedule: Schedule, *stages: Sequence[Flow]) -> list[Outcome]:
+    """Run a job's flows until the schedule ends them, and say how each ended.
 
     A later stage reads what an earlier one writes. On a backlog the stages take turns; on a trigger they all run at
     once. If any flow fails, all are stopped and the failure is raised.
@@ -74,27 +85,29 @@ def run(checkpoint: str, schedule: Schedule, *stages: Sequence[Flow]) -> list[St
     limit = schedule.time_limit_seconds
     deadline = float("inf") if limit is None else time.monotonic() + limit
     queries: list[StreamingQuery] = []
-    try:
-        for stage in stages:
-            earlier = len(queries)
-            for flow in stage:
-                queries.append(start(flow, checkpoint, schedule))
-            if schedule.trigger_seconds is None:
-                _wait(queries[earlier:], deadline)
-        if schedule.trigger_seconds is not None and schedule.until_idle:
+    cut_off: list[StreamingQuery] = []
+    with _LateRows.watching([flow for stage in stages for flow in stage]) as late:
+        try:
+            for stage in stages:
+                earlier = len(queries)
+                for flow in stage:
+                    queries.append(start(flow, checkpoint, schedule, late.name_for(flow)))
+                if schedule.trigger_seconds is None:
+                    cut_off += _wait(queries[earlier:], deadline)
+            if schedule.trigger_seconds is not None and schedule.until_idle:
+                for query in queries:
+                    query.processAllAvailable()
+            elif schedule.trigger_seconds is not None:
+                cut_off += _wait(queries, deadline)
+        finally:
             for query in queries:
-                query.processAllAvailable()
-        elif schedule.trigger_seconds is not None:
-            _wait(queries, deadline)
-    finally:
-        for query in queries:
-            query.stop()
-    if dropped := sum(map(late_rows, queries)):
-        log.warning("%d rows came too late and were dropped.", dropped)
-    return queries
-
-
-def start(flow: Flow, checkpoint: str, schedule: Schedule = BACKLOG) -> StreamingQuery:
+                query.stop()
+        if cut_off:
+            log.warning("The time limit of %s seconds ended the run. The next run takes up what is left.", limit)
+        return [Outcome(query, late.total(query), query in cut_off) for query in queries]
+
+
+def start(flow: Flow, checkpoint: str, schedule: Schedule = BACKLOG, name: str | None = None) -> StreamingQuery:
     """Start one flow, or resume it if the checkpoint has seen it before."""
     spark = flow.rows.sparkSession
     folder = f"{checkpoint}/{flow.name}"
@@ -107,12 +120,58 @@ def start(flow: Flow, checkpoint: str, schedule: Schedule = BACKLOG) -> Streamin
     else:
         writer = writer.trigger(processingTime=f"{int(schedule.trigger_seconds * 1000)} milliseconds")
     with _state_settings(spark, schedule):
-        return writer.option("checkpointLocation", folder).start()
+        return writer.option("checkpointLocation", folder).start(queryName=name)
+
+
+class _LateRows(StreamingQueryListener):
+    """Adds up and logs the rows that watermarks drop, as each batch ends. Spark itself recalls only recent batches."""
 
+    def __init__(self) -> None:
+        self._prefix = uuid.uuid4().hex
+        self._totals: Counter[str] = Counter()
+        self._ended: defaultdict[str, threading.Event] = defaultdict(threading.Event)
+        self._lock = threading.Lock()
 
-def late_rows(query: StreamingQuery) -> int:
-    """The rows that the query's watermarks dropped in its recent batches, of which Spark keeps 100 by default."""
-    return sum(step.numRowsDroppedByWatermark for batch in query.recentProgress for step in batch.stateOperators)
+    @classmethod
+    @contextmanager
+    def watching(cls, flows: Sequence[Flow]) -> Iterator[_LateRows]:
+        counter = cls()
+        managers = [flow.rows.sparkSession.streams for flow in flows if counter.name_for(flow)][:1]
+        for manager in managers:
+            manager.addListener(counter)
+        try:
+            yield counter
+        finally:
+            for manager in managers:
+                manager.removeListener(counter)
+
+    def name_for(self, flow: Flow) -> str | None:
+        """The name by which the flow's reports are recognised; None if it has no watermark."""
+        has_watermark = "EventTimeWatermark" in flow.rows._jdf.queryExecution().analyzed().toString()
+        return f"{self._prefix}-{flow.name}" if has_watermark else None
+
+    def total(self, stopped: StreamingQuery) -> int:
+        """Reports arrive in order but a little later, so this waits for the query's last."""
+        if stopped.name and not self._end_of(stopped.runId).wait(_LAST_REPORT_SECONDS):
+            log.warning("Spark's last reports are overdue, so the count of late rows may be too low.")
+        return self._totals[stopped.name]
+
+    def onQueryStarted(self, event) -> None:
+        pass
+
+    def onQueryProgress(self, event) -> None:
+        batch = event.progress
+        dropped = sum(step.numRowsDroppedByWatermark for step in batch.stateOperators)
+        if dropped and (batch.name or "").startswith(self._prefix):
+            self._totals[batch.name] += dropped
+            log.warning("Batch %d: %d rows came too late and were dropped.", batch.batchId, dropped)
+
+    def onQueryTerminated(self, event) -> None:
+        self._end_of(event.runId).set()
+
+    def _end_of(self, run_id: object) -> threading.Event:
+        with self._lock:
+            return self._ended[str(run_id)]
 
 
 def _with_write_ids(handler: BatchHandler, writer: str) -> Callable[[DataFrame, int], None]:
@@ -146,13 +205,15 @@ def _state_settings(spark: SparkSession, schedule: Schedule) -> Iterator[None]:
                     spark.conf.set(key, value)
 
 
-def _wait(queries: Sequence[StreamingQuery], deadline: float) -> None:
+def _wait(queries: Sequence[StreamingQuery], deadline: float) -> list[StreamingQuery]:
+    """Wait for the queries to end, and return those that the deadline stopped."""
     running = list(queries)
     while running := [query for query in running if not query.awaitTermination(_POLL_SECONDS)]:
         if time.monotonic() >= deadline:
             for query in running:
                 _stop_after_batch(query)
-            return
+            break
+    return running
 
 
 def _stop_after_batch(query: StreamingQuery) -> None:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 import re
 from decimal import Decimal
 
@@ -139,3 +140,41 @@ def test_a_query_by_name(millrace, work, data_dir):
     assert work.read("top").count() == 100
     with pytest.raises(SystemExit, match="most_sold_products"):
         millrace(f"query --name unknown --data {data_dir}")
+
+
+def test_landing_and_the_mart_work_on_catalog_tables(millrace, spark, retail_files, capsys):
+    millrace(f"retail-publish {retail_files} --sales-topic ./t/sales --inventory-topic ./t/stock --checkpoint ./c")
+    for name in ("products", "stores"):
+        millrace(f"feed-copy --source ./dw/retail_{name} --table catalog:dw.retail_{name}")
+    for checkpoint in ("./c", "./c", "./lost"):
+        places = f"--subscription ./t/sales --table catalog:dw.retail_transactions --checkpoint {checkpoint}"
+        millrace(f"retail-land --kind sales {places}")
+    millrace("retail-build-mart --source catalog:dw --target catalog:marts")
+    for now in ("2024-03-02", "2024-03-02T03:59", "2024-03-02T04:00"):
+        millrace(f"retail-refresh-mart --source catalog:dw --target catalog:marts --now {now}")
+    assert capsys.readouterr().out.endswith("refreshed\nstill fresh\nrefreshed\n")
+    assert_rows(spark.sql("SELECT transaction_id, unit_price, category FROM marts.sales_mart"), [("T1", 5, "Toys")])
+    with pytest.raises(SystemExit, match="needs a path"):
+        millrace("retail-build-mart --source catalog:dw --target jdbc:marts")
+
+
+def test_the_older_files_copy_wins_whatever_the_sizes(millrace, work, retail_files, tmp_path, capsys):
+    filler = [SALE | {"transaction_id": f"F{number}"} for number in range(500)]
+    drop_file(tmp_path / "sales", "0-newer.json", [SALE | {"transaction_id": "T1", "quantity": 99}, *filler])
+    os.utime(tmp_path / "sales" / "a.json", (1_700_000_000,) * 2)
+    millrace(f"retail-flow {retail_files} --products ./dw/retail_products --stores ./dw/retail_stores --root ./")
+    millrace("retail-compact --table ./warehouse/retail_transactions --first-open-month 2024-04-01")
+    sales = work.namespace("warehouse").read("retail_transactions")
+    assert_rows(sales.where("transaction_id = 'T1'").select("quantity", "unit_price"), [(2, 5)])
+    assert sales.count() == 501 and "months compacted" in capsys.readouterr().out
+
+
+def test_the_booking_flow_previews_all_three_streams(millrace, work, tmp_path, capsys):
+    booked = [{"booking_id": name, "booking_time": "2024-03-01 10:00:00", "origin": "x" * 60} for name in "ab"]
+    drop_file(tmp_path / "b", "a.json", booked)
+    drop_file(tmp_path / "p", "a.json", [{"payment_id": "P", "booking_id": "a", "payment_time": "2024-03-01 10:05:00"}])
+    for _ in range(2):
+        millrace("bookings-flow --bookings-folder ./b --payments-folder ./p --root ./ --preview-rows 1 --until-idle")
+    warehouse, printed = work.namespace("warehouse"), capsys.readouterr().out
+    assert [warehouse.read(name).count() for name in ("bookings", "payments", "matches")] == [2, 1, 1]
+    assert all(word in printed for word in ("Bookings, batch", "Payments, batch", "Matches, batch", "x" * 60))

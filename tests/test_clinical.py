@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 from datetime import date
 
+import pytest
+
 from millrace.plans.clinical import ingest, transform
 from millrace.schemas import DATE, INT, TEXT, record
 from millrace.sources.formats import JSON_LINES
@@ -52,3 +54,24 @@ def test_a_failing_transform_quarantines_its_line_and_nothing_else(spark, work,
     assert_rows(places[0].read().select("record_json"), [('{"kept": true}',)])
     errors = {row.line_text: row.reason.partition("(")[0] for row in work.read("quarantine").collect()}
     assert errors == {"not text": "TypeError", "not Unicode": "UnicodeEncodeError", "unknown": "KeyError"}
+
+
+def test_an_interrupted_replay_loses_and_repeats_nothing(spark, work, tmp_path, monkeypatch):
+    def load(name, *dates):
+        drop_file(tmp_path / "in", name, [{"disease": "cancer", "diagnosis_date": day} for day in dates])
+        ingest.load_diagnoses(LineFolder(spark, str(tmp_path / "in")), table, quarantine, work.path("checkpoint"))
+
+    def fail(rows):
+        raise ConnectionError
+
+    table, quarantine = work.table("diagnoses"), work.table("quarantine")
+    load("a.json", "2024-01-01", "02.01.2024", "02.01.2024", "30.02.2024", "20240104")
+    assert quarantine.read().select("line_id").dropna().distinct().count() == 4
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(quarantine, "replace", fail)
+        ingest.replay_quarantine(quarantine, table, ["dd.MM.yyyy"])
+    load("b.json", "03.01.2024")
+    for _ in range(2):
+        ingest.replay_quarantine(quarantine, table, ["dd.MM.yyyy", "yyyyMMdd"])
+        assert_rows(table.read().select("diagnosis_date"), [(date(2024, 1, day),) for day in (1, 2, 2, 3, 4)])
+        assert ["30.02.2024" in row.line_text for row in quarantine.read().collect()] == [True]

@@ -75,7 +75,7 @@ def test_the_feed_resumes_after_a_crash_between_publishing_and_saving_the_cursor
     expected = [(number, "2024-01-01 08:00:00", " é🌿", "", 1.25) for number in range(40)]
     assert_rows(archive.read().drop(feed.SHARD), expected + [(99, "2024-01-02 08:00:00", "", "", 0.0)] * 2)
     assert_rows(work.read("rows"), [(*old[-1], "does_not_fit_schema")])
-    assert {path.name for path in Path(archive.location()).glob("*/shard=*")} == {"shard=0", "shard=1", "shard=2"}
+    assert {path.name for path in Path(*archive.locations()).glob("*/shard=*")} == {"shard=0", "shard=1", "shard=2"}
 
 
 def test_the_newest_version_wins_whole_whenever_it_is_merged(spark, work):

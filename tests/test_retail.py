@@ -171,3 +171,8 @@ def test_the_forecast_follows_weekdays_and_gives_up_on_a_closed_store(spark):
     predicted = forecast.forecast_demand(frame(spark, SALES.schema, rows), start, days=7).collect()
     for store, day, _, units in predicted:
         assert units == pytest.approx(0 if store == "closed" else 50 if day.weekday() == 5 else 10, abs=0.01)
+
+
+def test_a_revenue_beyond_the_precision_of_doubles_comes_back_exact(spark):
+    sold = frame(spark, SALES.schema, [("T1", "P", MARCH, 5_000_001, 2_000_000_001, "W")])
+    assert_rows(sales.revenue_percentiles(sold), [("W", 1, *[10_000_002_005_000_001] * 3)])

@@ -20,8 +20,9 @@ from millrace.sources.formats import CSV, JSON_LINES
 from millrace.sources.incremental import IncrementalExtract
 from millrace.sources.keyed_tables import KeyedTable
 from millrace.sources.lines import LineFolder
-from millrace.sources.storage import Folder
-from millrace.sources.tables import WriteId
+from millrace.sources.partitioned_tables import PartitionedTable
+from millrace.sources.storage import Folder, SavedState
+from millrace.sources.tables import Table, WriteId
 from millrace.sources.topics import POSITION, CapturedTopic, KafkaTopic, PubSubLiteTopic
 from millrace.streaming.runner import BACKLOG, Flow, run
 from tests.support import assert_rows, at, drop_file, frame, plan_of
@@ -44,7 +45,7 @@ def test_a_write_is_taken_once_per_writer(spark, work):
     for write_id in (WriteId("a", 0), WriteId("a", 1), WriteId("a", 1), WriteId("a", 0), WriteId("b", 0)):
         work.table("t").append(spark.range(1), write_id)
     assert work.read("t").count() == 3
-    assert spark.read.parquet(work.table("t").location()).count() == 3
+    assert spark.read.parquet(*work.table("t").locations()).count() == 3
 
 
 @pytest.mark.parametrize("write", ["append", "replace"])
@@ -60,11 +61,11 @@ def test_a_failed_write_changes_neither_rows_nor_notes(spark, work, write):
 def test_a_reader_keeps_its_version_while_the_table_is_replaced(spark, work):
     table = work.table("t")
     table.replace(spark.range(2))
-    earlier, earlier_location = table.read(), table.location()
+    earlier, earlier_locations = table.read(), table.locations()
     table.replace(table.read().selectExpr("id + 10 AS renamed"))
     assert_rows(earlier, [(0,), (1,)])
     assert_rows(table.read(), [(10,), (11,)])
-    assert table.superseded() == [earlier_location]
+    assert table.superseded() == earlier_locations
 
 
 def test_the_second_of_two_writers_fails(spark, tmp_path):
@@ -87,7 +88,7 @@ def test_text_formats_change_no_value(spark, work, file_format):
     table = work.table("t", file_format)
     table.replace(frame(spark, "first string, time timestamp_ntz, price float, last string", rows))
     assert_rows(table.read(), rows)
-    assert any("é🌿" in path.read_text(encoding="utf-8") for path in Path(table.location()).rglob("part-*"))
+    assert any("é🌿" in path.read_text(encoding="utf-8") for path in Path(*table.locations()).rglob("part-*"))
 
 
 def test_files_without_a_schema_get_one_inferred(spark, tmp_path):
@@ -140,20 +141,67 @@ def test_a_fresh_table_is_left_unwritten(spark, work):
     assert work.read("t").count() == 12 and len(work.table("t").superseded()) == 2
 
 
-def test_a_large_keyed_table_takes_small_changes_without_a_rewrite(spark, work):
+def test_every_reader_of_a_keyed_table_sees_one_row_per_key(spark, work):
     def versions(start, end, version):
         return spark.range(start, end, numPartitions=1).selectExpr("id", f"{version} AS version", "md5(string(id)) pad")
 
-    keyed = KeyedTable(work.table("t"), ["id"], lambda rows: greatest_per_key(rows, ["id"], ["version"]), 0)
+    def newest(rows):
+        return greatest_per_key(rows, ["id"], ["version"])
+
+    def assert_versions(*counts):
+        catalog.create_views(work, prefix="keyed_")
+        outside = spark.read.parquet(*work.table("t").locations())
+        for rows in (keyed.read(), work.read("t"), spark.table("keyed_t"), outside):
+            assert_rows(rows.groupBy("version").count(), counts)
+
+    keyed = KeyedTable(spark, work.path("t"), versions(0, 0, 0).schema, ["id"], newest)
     keyed.merge(versions(0, 5000, 2))
+    files_before = set(keyed.read().inputFiles())
     keyed.merge(versions(4999, 5001, 3))
     keyed.merge(versions(4998, 5002, 1))
-    assert not keyed.table.superseded()
-    assert_rows(keyed.read().groupBy("version").count(), [(1, 1), (2, 4999), (3, 2)])
-    keyed.merge(versions(0, 3000, 4))
+    assert len(files_before - set(keyed.read().inputFiles())) <= 4 < len(files_before)
+    assert_versions((1, 1), (2, 4999), (3, 2))
+
+    keyed.combine = lambda rows: newest(rows.where(F.assert_true(F.col("version") == 9).isNull()))
+    with pytest.raises(PySparkException):
+        keyed.merge(versions(0, 100, 9))
+    assert_versions((1, 1), (2, 4999), (3, 2))
+
+    keyed = KeyedTable(spark, work.path("t"), versions(0, 0, 0).schema, ["id"], newest, buckets=5)
     keyed.merge(versions(0, 1, 5))
-    assert keyed.table.superseded() and keyed.table.last_batch().number == 0
-    assert_rows(keyed.read().groupBy("version").count(), [(1, 1), (2, 1999), (3, 2), (4, 2999), (5, 1)])
+    keyed.merge(versions(0, 3000, 4))
+    assert len(keyed.table.partitions()) == 5
+    assert_versions((1, 1), (2, 1999), (3, 2), (4, 2999), (5, 1))
+
+
+def test_compaction_changes_no_row_and_streams_do_not_see_it(spark, work):
+    def copy():
+        run(work.path("checkpoint"), BACKLOG, [Flow("copy", table.stream(), work.table("copy").append)])
+
+    table = PartitionedTable(spark, work.path("t"), "parity", F.col("id") % 2)
+    for start in range(0, 40, 10):
+        table.append(spark.range(start, start + 10, numPartitions=1))
+    copy()
+    table.compact({"parity=0": table.partitions()["parity=0"]})
+    table.append(spark.range(40, 42, numPartitions=1))
+    copy()
+    assert_rows(table.files().groupBy("partition").count(), [("parity=0", 2), ("parity=1", 5)])
+    assert len(table.superseded()) == 4
+    for rows in (work.read("t"), work.read("copy")):
+        assert_rows(rows, zip(range(42)))
+    with pytest.raises(TypeError):
+        work.table("t").append(spark.range(1))
+
+
+def test_a_run_frees_only_what_it_wrote_itself(spark, work):
+    for _ in ("earlier run", "this run"):
+        table, state = Table(spark, work.path("t"), keep_replaced=1), SavedState(spark, work.path("state"))
+        for number in range(5):
+            table.replace(spark.range(number))
+            state.save({"number": number})
+    assert Folder(spark, work.path("t")).numbers("v") == [4, 5, 9, 10]
+    assert Folder(spark, work.path("state")).numbers("state-") == [3, 4, 5, 8, 9, 10]
+    assert table.read().count() == state.load()["number"] == 4
 
 
 def test_a_failed_extract_keeps_its_cursor_and_is_repeated_with_the_same_range(spark, work):

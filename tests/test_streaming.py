@@ -3,6 +3,7 @@ from __future__ import annotations
 import random
 import time
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -10,11 +11,12 @@ from pyspark.sql.types import StructType
 
 from millrace.operators.joins import interval_join
 from millrace.schemas import INT, TEXT, TIME, record
+from millrace.sources.catalog import CatalogTable
 from millrace.sources.connectors import Connector
 from millrace.sources.tables import WriteId
 from millrace.streaming.landing import EventTable
 from millrace.streaming.matching import TimedStream
-from millrace.streaming.runner import BACKLOG, STATE_SETTINGS, Flow, Schedule, late_rows, run
+from millrace.streaming.runner import BACKLOG, STATE_SETTINGS, Flow, Schedule, run
 from millrace.streaming.sinks import fan_out, preview
 from millrace.streaming.table_matching import TableMatcher
 from tests.support import assert_rows, at, forget_last_commit, frame, settings
@@ -72,8 +74,9 @@ def test_the_time_limit_ends_an_endless_run_after_the_batch_in_hand(spark, work,
         work.table("copy").append(batch, write_id)
 
     for _ in ("with input", "without"):
-        run(work.path("checkpoint"), Schedule(0.1, time_limit_seconds=0), [Flow("slow", numbers.stream(), slowly)])
-        assert work.read("copy").count() == 3 and not spark.streams.active
+        flows = [Flow("slow", numbers.stream(), slowly)]
+        [outcome] = run(work.path("checkpoint"), Schedule(0.1, time_limit_seconds=0), flows)
+        assert work.read("copy").count() == 3 and outcome.hit_time_limit and not spark.streams.active
 
 
 def test_what_the_time_limit_cuts_off_is_done_by_the_next_run(spark, work, numbers):
@@ -133,14 +136,43 @@ def test_without_a_lateness_old_events_are_still_recognised(spark, work):
     assert_rows(table.read(), [*history, new])
 
 
-def test_undated_events_are_recognised_through_their_index(spark, work, monkeypatch):
-    monkeypatch.setattr("millrace.streaming.landing.MAX_UNINDEXED_BATCHES", 2)
+def test_small_folders_are_merged_and_their_events_still_recognised(spark, work, monkeypatch):
+    monkeypatch.setattr("millrace.streaming.landing.MAX_FOLDERS_PER_PERIOD", 2)
     table = EventTable(spark, work.path("events"), EVENT, ["id"], "time", lateness=SECOND)
-    events = [(name, None, "") for name in "abcde"]
-    for number in range(len(events)):
-        table.land(frame(spark, EVENT, events[: number + 1]), WriteId("w", number))
+    events = [(name, time, "") for name in "abcdef" for time in (None, NOON)]
+    for number in range(6):
+        table.land(frame(spark, EVENT, events[: 2 * number + 2]), WriteId("w", number))
+        assert len(table.table.locations()) <= 2 * 3
     assert_rows(table.read(), events)
-    assert work.table("events/_undated").superseded()
+    assert [landing.landed_rows for landing in table.landings()] == [2] * 6
+
+
+def test_one_old_and_one_new_event_leave_the_months_between_unread(spark, work):
+    history = [(f"e{day}", NOON + timedelta(day), "") for day in range(0, 360, 10)]
+    table = EventTable(spark, work.path("events"), EVENT, ["id"], "time")
+    table.adopt(frame(spark, EVENT, history))
+    between = [file for folder in sorted(table.table.locations())[1:-1] for file in Path(folder).glob("part-*")]
+    contents = {file: file.read_bytes() for file in between}
+    for file in between:
+        file.write_bytes(b"Made up for the test: reading this file would fail.")
+    new = [("old", NOON, ""), ("new", history[-1][1], "")]
+    table.land(frame(spark, EVENT, [history[0], *new, history[-1]]), WriteId("w", 0))
+    assert table.around(table, HOUR, HOUR).count() < 7 < len(between)
+    for file, content in contents.items():
+        file.write_bytes(content)
+    assert_rows(table.read(), history + new)
+
+
+def test_a_replay_repairs_a_table_that_takes_no_write_ids(spark, work):
+    target = CatalogTable(spark, "replays.events")
+    events = [("known", NOON, ""), ("a", NOON, ""), ("b", None, "")]
+    target.append(frame(spark, EVENT, events[:1]))
+    ledger = EventTable(spark, work.path("ledger"), EVENT, ["id"], "time")
+    land = ledger.copying_to(target, ledger.land)
+    ledger.land(frame(spark, EVENT, events), WriteId("w", 0))
+    for _ in ("stopped before the copy", "stopped after it"):
+        land(frame(spark, EVENT, events), WriteId("w", 0))
+        assert_rows(target.read(), events)
 
 
 def test_a_time_span_reads_only_the_batches_that_can_hold_it(spark, work):
@@ -171,10 +203,10 @@ def run_delivery_by_delivery(spark, work, flow_of):
         if number:
             forget_last_commit(work.path("checkpoint/match"))
         flow = flow_of(earlier.stream(), later.stream(), fan_out(work.table("pairs").append))
-        [query] = run(work.path("checkpoint"), TWO_TASKS, [flow])
+        [outcome] = run(work.path("checkpoint"), TWO_TASKS, [flow])
     all_at_once = interval_join(earlier.read().distinct(), later.read().distinct(), "key", "begun", "ended", HOUR)
     assert_rows(work.read("pairs"), all_at_once.collect())
-    return query
+    return outcome.query
 
 
 def test_a_stream_join_finds_every_pair_once_and_forgets_old_rows(spark, work):
@@ -207,10 +239,20 @@ def test_a_watermark_drops_and_counts_late_rows_but_none_of_the_first_batch(spar
     def deliver(rows):
         work.table("in").append(frame(spark, EVENT, rows))
         events = TimedStream.of(work.table("in").stream(), "time", SECOND).without_repeats(["id"]).events()
-        [query] = run(work.path("checkpoint"), TWO_TASKS, [Flow("dedup", events, fan_out(work.table("out").append))])
-        return late_rows(query)
+        [outcome] = run(work.path("checkpoint"), TWO_TASKS, [Flow("dedup", events, fan_out(work.table("out").append))])
+        return outcome.late_rows
 
     kept = [("a", NOON, ""), ("a", at("1970-01-01"), ""), ("a", at("1900-01-01"), ""), ("a", None, "")]
     assert deliver(kept * 2) == 0
     assert deliver([("a", NOON, "repeat"), ("b", NOON - SECOND, "late"), ("c", NOON, "")]) == 1
     assert_rows(work.read("out"), [*kept, ("c", NOON, "")])
+
+
+def test_the_count_of_late_rows_outlasts_sparks_history(spark, work):
+    for number, hours in enumerate([0, 0, -1, 1, 2, 3, 4]):
+        work.table("in").append(frame(spark, EVENT, [(f"e{number}", NOON + hours * HOUR, "")]))
+    stream = work.table("in").stream(maxFilesPerTrigger="1")
+    events = TimedStream.of(stream, "time", SECOND).without_repeats(["id"], salts=2).events()
+    with settings(spark, {"spark.sql.streaming.numRecentProgressUpdates": "3"}):
+        [outcome] = run(work.path("checkpoint"), TWO_TASKS, [Flow("dedup", events, fan_out(work.table("out").append))])
+    assert (outcome.late_rows, work.read("out").count()) == (1, 6)
