@@ -12,5 +12,6 @@
 ``training_order``    shuffled fixed-stride token files, by a keyed Feistel permutation
 
 Operators take DataFrames with a ``text`` column, and those that compare documents also an integer ``doc_id``. They
-return one row per input row with all its columns; a result column replaces an input column of the same name.
+return one row per input row with all its columns; a result column replaces an input column of the same name. Some read
+their input more than once, so it must give the same rows each time.
 """

@@ -20,7 +20,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_spread(spark: SparkSession, data_dir: str, name: str, key: str, *columns: str) -> DataFrame:
     """Some columns of a table, on all cores even if the table is small."""
-    return spread_if_small(read_table(spark, data_dir, name).select(key, *columns), Dataset(spark, data_dir).path(name), key)
+    scan = read_table(spark, data_dir, name).select(key, *columns)
+    return spread_if_small(scan, Dataset(spark, data_dir).path(name), key)
 
 
 def load_tokenizer(model_path: str | None = None) -> PieceModel:

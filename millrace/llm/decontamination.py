@@ -23,7 +23,7 @@ from millrace.llm.runtime import Columns, batch_columns, spare_name, store
 from millrace.llm.suffixes import suffix_array
 from millrace.llm.words import ALPHANUMERIC, Words
 
-_MATCHES = "matches array<struct<start: long, length: long, item_id: string>>"
+_FOUND = "n_words long, matches array<struct<start: long, length: long, item_id: string>>"
 _MOST_PENDING_EDGES = 1 << 20
 
 
@@ -31,7 +31,7 @@ _MOST_PENDING_EDGES = 1 << 20
 class Overlap:
     """What counts as contamination. Only ``window`` affects the result.
 
-    The benchmark is broadcast in blocks of about ``block_bytes``; each further block takes another pass over the corpus.
+    The benchmark is broadcast in blocks of about ``block_bytes``; each block takes a pass over the corpus.
     """
 
     window: int = 10
@@ -80,7 +80,7 @@ def _with_matches(docs: DataFrame, benchmark: DataFrame, overlap: Overlap, match
     for number in range(n_blocks):
         block = items.where(F.col("text") != "").where(F.pmod(F.xxhash64("item_id", "text"), n_blocks) == number)
         search = partial(_search_shard, spark.sparkContext.broadcast(_Items.of(block.toArrow(), overlap.window)))
-        found = batch_columns(spark, search, f"n_words long, {_MATCHES}", F.col("text"), slice_bytes=overlap.shard_bytes)
+        found = batch_columns(spark, search, _FOUND, F.col("text"), slice_bytes=overlap.shard_bytes)
         so_far = F.concat(matches, found["matches"]) if number else found["matches"]
         docs = store(docs, "contamination") if number else docs
         docs = docs.withColumns({n_words: found["n_words"], matches: F.sort_array(so_far)})
@@ -92,7 +92,8 @@ def _covered_words(matches: Column) -> Column:
 
     def step(seen: Column, match: Column) -> Column:
         end = F.greatest(seen["end"], match["start"] + match["length"])
-        return F.struct((seen["words"] + end - F.greatest(seen["end"], match["start"])).alias("words"), end.alias("end"))
+        words = seen["words"] + end - F.greatest(seen["end"], match["start"])
+        return F.struct(words.alias("words"), end.alias("end"))
 
     zero = F.lit(0).cast("long")
     return F.aggregate(matches, F.struct(zero.alias("words"), zero.alias("end")), step)["words"]

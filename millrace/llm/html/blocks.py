@@ -34,9 +34,9 @@ CONTENT_ROLES = ("article", "main")
 
 # Elements that start a new block; that have no content; and whose content isn't text for the reader.
 _BLOCK_TAGS = tuple(
-    "address article aside blockquote body button caption center dd details dialog div dl dt fieldset figcaption figure "
-    "footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol option p pre section select summary "
-    "table tbody td tfoot th thead tr ul".split()
+    "address article aside blockquote body button caption center dd details dialog div dl dt fieldset figcaption "
+    "figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol option p pre section "
+    "select summary table tbody td tfoot th thead tr ul".split()
 )
 _VOID = frozenset("area base br col embed head hr img input link meta param source track wbr".split())
 _UNREAD = "audio canvas iframe noscript object script style svg template textarea title video".split()
@@ -68,7 +68,7 @@ N_FEATURES = 3 * 8 * _MARK_BYTES + _WORD_BUCKETS + _N_MEASURES
 
 @dataclass(slots=True, eq=False)
 class Element:
-    """An element that holds blocks. ``marks`` are the bits of its tag and names, and ``path`` those of its ancestors too.
+    """An element that holds blocks. ``marks`` are the bits of its tag and names; ``path`` adds its ancestors'.
 
     ``roles`` are the role bits of the nearest element that has any.
     """
@@ -192,7 +192,8 @@ class _Page:
         if tag in _TAG_BIT or hidden or (marks & _BOILERPLATE and not self._n_open["pre"] + self._n_open["code"]):
             self.end_block()
             roles = marks & ((1 << len(_ROLE_BIT)) - 1) or element.roles
-            element = Element(tag, element, element.depth + 1, marks, element.path | marks, roles, hidden or element.hidden)
+            hidden = hidden or element.hidden
+            element = Element(tag, element, element.depth + 1, marks, element.path | marks, roles, hidden)
         self._open.append((tag, element))
         self._n_open[tag] += 1
 

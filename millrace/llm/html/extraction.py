@@ -36,7 +36,8 @@ class Training:
 
 def train(pages: DataFrame, training: Training = Training()) -> BiLSTM:
     """Learn a labeller from the ``html`` of a sample of pages, as ``teaching`` describes. An empty table will do."""
-    eligible = pages.select(F.make_valid_utf8("html").alias("html")).where(F.octet_length("html") <= training.page_bytes)
+    markups = pages.select(F.make_valid_utf8("html").alias("html"))
+    eligible = markups.where(F.octet_length("html") <= training.page_bytes)
     sample = [parse(row.html) for row in bounded_sample(eligible, training.sample_pages, "html").collect()]
     layouts = Layouts([word for page in sample for block in page for word in block.text.split()], training.seed)
     labelled = [(page, labels) for page in sample if (labels := markup_labels(page))]

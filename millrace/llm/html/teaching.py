@@ -15,7 +15,7 @@ from collections.abc import Callable, Sequence
 from millrace.llm.html.blocks import CONTENT_ROLES, ROLE_WORDS, Block, parse
 
 # A private-use character that tags the article's text on its way through the parser.
-_MAIN = ""
+_MAIN = "\ue000"
 _ROLE_TAGS = {"menu": "nav", "sidebar": "aside", "notice": "dialog"}
 _ROLE_TAGS |= {role: role for role in ("header", "footer", "form", "article", "main")}
 
@@ -49,7 +49,8 @@ class Layouts:
         below = self._some(0.35, self._sidebar, self._comments, self._form, self._advert, self._sharing, self._notice)
         before = self._some(0.15, self._menu, self._advert, self._notice, self._form)
         middle = before + self._article()
-        middle = self._random.choice([middle + below, self._region("main", middle) + below, self._region("main", middle + below)])
+        in_main = [self._region("main", middle) + below, self._region("main", middle + below)]
+        middle = self._random.choice([middle + below, *in_main])
         body = above + middle + self._some(0.85, self._footer) + self._some(0.15, self._notice)
         if self._chance(0.08):
             body = self._random.choice([self._article, self._paragraphs, lambda: self._prose(5, 80)])()
@@ -71,7 +72,8 @@ class Layouts:
         if self._chance(0.12):
             byline = self._some(0.5, lambda: self._tag("p", self._text(2, 6)))
             return f"<article><header><h1>{self._prose(1, 12, 0.3)}</h1>{byline}</header>{body}{tail}</article>"
-        return self._region(self._random.choice(["article", "article", "main"]), headline * self._chance(0.85) + body + tail)
+        role = self._random.choice(["article", "article", "main"])
+        return self._region(role, headline * self._chance(0.85) + body + tail)
 
     def _paragraphs(self) -> str:
         tag, longest = self._random.choice(["p", "p", "p", "p", "div"]), self._random.choice([12, 40, 80, 150])
@@ -110,10 +112,12 @@ class Layouts:
 
     def _header(self) -> str:
         title = self._tag(self._random.choice(["h1", "div", "a"]), self._text(1, 4))
-        return self._region("header", title + self._some(0.4, lambda: self._tag("p", self._text(2, 12, 0.4)), self._menu))
+        rest = self._some(0.4, lambda: self._tag("p", self._text(2, 12, 0.4)), self._menu)
+        return self._region("header", title + rest)
 
     def _footer(self) -> str:
-        return self._region("footer", self._some(0.4, lambda: self._links(3)) + self._blurb("&copy; " * self._chance(0.6)))
+        links = self._some(0.4, lambda: self._links(3))
+        return self._region("footer", links + self._blurb("&copy; " * self._chance(0.6)))
 
     def _notice(self) -> str:
         return self._region("notice", self._blurb() + self._some(0.5, lambda: self._tag("button", self._text(1, 2))))
@@ -152,7 +156,9 @@ class Layouts:
 
     def _links(self, most_words: int) -> str:
         links = [self._tag("a", self._text(1, most_words, 0.1)) for _ in range(self._random.randint(1, 7))]
-        return self._tag("ul", "".join(self._tag("li", link) for link in links)) if self._chance(0.65) else " | ".join(links)
+        if self._chance(0.65):
+            return self._tag("ul", "".join(self._tag("li", link) for link in links))
+        return " | ".join(links)
 
     def _region(self, role: str, content: str) -> str:
         if self._chance(self._unnamed):

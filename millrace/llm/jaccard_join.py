@@ -42,7 +42,8 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(), coun
     parts that are already connected don't meet, so the work on a huge group of near copies grows with its size alone.
 
     Null and empty texts have an empty set, link with nothing and are their own component. Texts of any length are read
-    whole. Rows without an id link with nothing and have a null component. Rows that share an id share a component.
+    whole. Rows without an id link with nothing and have a null component. Repeated rows count as copies. Ids name
+    the components, so those of different texts that share an id may be joined through it.
     """
     name = spare_name(docs, "group")
     columns = ["n_shingles", "component_id", *["n_links"] * count_links]

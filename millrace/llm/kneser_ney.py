@@ -52,7 +52,8 @@ class ClassModels:
         ``pairs`` may leave out rare ones; as ``contexts`` still counts them, their mass goes to the lower order.
         """
         n_words = documents.shape[1]
-        own = np.maximum(continuations - DISCOUNT, 0) * _own_share(documents, documents.sum(1, keepdims=True), _TYPICAL_WORD)
+        typical = _own_share(documents, documents.sum(axis=1, keepdims=True), _TYPICAL_WORD)
+        own = np.maximum(continuations - DISCOUNT, 0) * typical
         shared = (continuations - own).sum(axis=0)
         shared_mass = np.maximum(shared - DISCOUNT, 0) / max(shared.sum(), 1)
         shared_unigram = shared_mass + (1 - shared_mass.sum()) / n_words

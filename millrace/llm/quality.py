@@ -28,7 +28,7 @@ _RARER_CLASSES = (
     r"[!?¡¿！？]",
     SYMBOLS,
 )
-_REFERENCES = "array<struct<lang: string, char_shares: array<double>, words: array<string>, word_shares: array<double>>>"
+_REFERENCES = "array<struct<lang string, char_shares array<double>, words array<string>, word_shares array<double>>>"
 _DOCUMENT_WEIGHT = 10**7
 
 
@@ -241,7 +241,7 @@ def _n_repeat_words(words: Column) -> Column:
 
     def repeated_starts(windows: Column) -> Column:
         def has_twin(entry: Column, k: Column) -> Column:
-            return (entry["words"] == F.get(windows, k - 1)["words"]) | (entry["words"] == F.get(windows, k + 1)["words"])
+            return entry["words"].isin(F.get(windows, k - 1)["words"], F.get(windows, k + 1)["words"])
 
         return F.sort_array(F.filter(windows, has_twin)["start"])
 

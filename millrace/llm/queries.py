@@ -88,7 +88,8 @@ def training_sequences(spark: SparkSession, data_dir: str, model_path: str | Non
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page's URL is allowed: by ``URL_RULES``, or else by the purity of its path template."""
-    judged = filter_urls(read_table(spark, data_dir, "pages").select("page_id", "url"), URL_RULES, seed_labels(URL_RULES))
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url")
+    judged = filter_urls(pages, URL_RULES, seed_labels(URL_RULES))
     return judged.select("page_id", "host", "path", "rule", "verdict", "template", "purity")
 
 

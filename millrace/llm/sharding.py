@@ -93,7 +93,10 @@ def _build_directory(entries: DataFrame, limit: int) -> list[_Page]:
 def _split(entries: DataFrame, above: int, depth: int, limit: int) -> DataFrame:
     """Point each slot of ``depth`` bits at its shortest prefix, of ``above`` bits or more, that needs no split."""
     slots = entries.groupBy(_prefix(F.col("hash"), depth).alias("slot")).agg(
-        F.sum("n_bytes").alias("n_bytes"), F.count("*").alias("n"), F.min("hash").alias("low"), F.max("hash").alias("high")
+        F.sum("n_bytes").alias("n_bytes"),
+        F.count("*").alias("n"),
+        F.min("hash").alias("low"),
+        F.max("hash").alias("high"),
     )
     prefixes = F.array(*(F.shiftright("slot", bits) for bits in range(depth - above + 1)))
     ancestry = slots.withColumn("bucket", F.explode(prefixes))
@@ -105,7 +108,11 @@ def _split(entries: DataFrame, above: int, depth: int, limit: int) -> DataFrame:
     return (
         ancestry.join(buckets, "bucket")
         .groupBy("slot")
-        .agg(F.min(final).alias("bucket"), F.min_by("overflows", final).alias("overflows"), F.max("n_bytes").alias("n_bytes"))
+        .agg(
+            F.min(final).alias("bucket"),
+            F.min_by("overflows", final).alias("overflows"),
+            F.max("n_bytes").alias("n_bytes"),
+        )
     )
 
 

@@ -13,7 +13,7 @@ WITH docs AS (
     QUALIFY row_number() OVER (PARTITION BY passage ORDER BY doc_id, place) > 1
 ), judged AS (
     SELECT doc_id, place, word,
-           count(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN 19 PRECEDING AND CURRENT ROW) > 0 AS gone
+           count(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS 19 PRECEDING) > 0 AS gone
     FROM words LEFT JOIN repeats USING (doc_id, place)
 )
 SELECT doc_id,

@@ -71,7 +71,8 @@ def train(docs: DataFrame, labels: DataFrame, training: Training = Training()) -
     usable = labels.select("doc_id", F.col("toxic").cast("int")).where("doc_id IS NOT NULL AND toxic IN (0, 1)")
     usable = usable.groupBy("doc_id").agg(F.max("toxic").alias("label"))
     chosen = store(bounded_sample(usable, training.most_documents, "doc_id"), "toxicity-labels")
-    examples = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select(_folded().alias("text"), "label")
+    labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    examples = labelled.select(_folded().alias("text"), "label")
     n_toxic, n_examples = examples.agg(F.count_if(F.col("label") == 1), F.count("*")).first()
 
     sums, in_all = [F.sum(name).alias(name) for name in _CLASSES], F.col("ordinary") + F.col("toxic")

@@ -151,7 +151,8 @@ def write_training_order(docs: DataFrame, path: str, packing: Packing, waves: in
         shards = range(first, min(first + per_wave, layout.n_shards))
         schema = "shard int, byte_offset long, tokens binary"
         fragments = map_batches(placed, partial(_cut_fragments, layout, shards), schema)
-        ordered = fragments.repartitionById(len(shards), F.col("shard") - first).sortWithinPartitions("shard", "byte_offset")
+        ranged = fragments.repartitionById(len(shards), F.col("shard") - first)
+        ordered = ranged.sortWithinPartitions("shard", "byte_offset")
         with freeing_shuffles(spark):
             map_batches(ordered, partial(_write_files, layout), "shard int").count()
     folder.write_json(_INDEX, {"packing": asdict(packing), "n_tokens": layout.n_tokens})
@@ -165,7 +166,8 @@ def read_sequences(spark: SparkSession, path: str) -> DataFrame:
     """
     layout = Layout.open(path)
     schema = "slot long, shard long, byte_offset long, sequence long, n_tokens long, tokens binary"
-    return map_batches(spark.range(0, layout.n_shards, 1, max(1, layout.n_shards)), partial(_read_files, layout), schema)
+    shards = spark.range(layout.n_shards, numPartitions=max(1, layout.n_shards))
+    return map_batches(shards, partial(_read_files, layout), schema)
 
 
 def _place_documents(docs: DataFrame, packing: Packing) -> tuple[DataFrame, int]:

@@ -52,7 +52,7 @@ def filter_urls(pages: DataFrame, rules: Sequence[Rule], is_bad: Column, tree: T
     """Add each ``url``'s ``host``, ``path``, ``rule``, ``template``, ``purity`` and ``verdict``.
 
     The longest rule that fits gives the verdict, and of equally long ones a block. Without a rule, a URL is blocked if
-    its template's purity reaches ``tree.reject_from``. The tree is learned from ``is_bad`` over all pages, in which null
+    its template's purity reaches ``tree.reject_from``. The tree is learned from ``is_bad`` over all pages, where null
     means unlabelled; without any labels it blocks nothing.
 
     A null URL or one without ``://`` has an empty host and path, and is judged with the others like it. URLs of any

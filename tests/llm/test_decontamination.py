@@ -38,7 +38,8 @@ def test_all_maximal_matches_are_found(spark, overlap):
     passages = [prose(draw, draw.randint(10, 60)) for _ in range(12)]
     passages += [passages[0][5:] + passages[1], prose(draw, 80, vocabulary=2), ["a"] * 30, ["Short", "ITEM"], ["one"]]
     items = [*enumerate(map(" ".join, passages)), (90, None), (91, ""), (92, "?!")]
-    texts = [prose(draw, 9) + edited(draw, draw.choice(passages), draw.randint(0, 3)) + prose(draw, 2) for _ in range(80)]
+    leaks = [edited(draw, draw.choice(passages), draw.randint(0, 3)) for _ in range(80)]
+    texts = [prose(draw, 9) + leak + prose(draw, 2) for leak in leaks]
     texts += [prose(draw, 200, vocabulary=2) for _ in range(5)]
     texts += [passages[2][:9], passages[2][9:], passages[3] * 2, prose(draw, 20_000) + passages[4][:10]]
     texts = dict(enumerate([draw.choice([" ", ", ", "_\n"]).join(words).upper() for words in texts] + ODD_TEXTS))

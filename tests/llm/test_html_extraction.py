@@ -12,8 +12,12 @@ from millrace.llm.html.teaching import Layouts
 from tests.llm.support import frame, with_clashing_columns
 
 PAGES = "page_id long, html string"
-FIRST = "The mill stands where the river leaves the hills, and its wheel has turned for three hundred years without a rest."
-SECOND = "Last spring the race was cleared of silt, so that the stones now grind twice as much flour as they did before."
+FIRST = (
+    "The mill stands where the river leaves the hills, and its wheel has turned for three hundred years without a rest."
+)
+SECOND = (
+    "Last spring the race was cleared of silt, so that the stones now grind twice as much flour as they did before."
+)
 STORY = f"<h1>Old mill</h1><p>{FIRST}</p><p>{SECOND}</p>"
 ARTICLE = f"Old mill {FIRST} {SECOND}"
 LINKS = "<ul><li><a href=/>Home</a><li><a href=/news>News</a><li><a href=/about>About us</a></ul>"
@@ -23,10 +27,12 @@ TEMPLATES = {
     f"<section id=comments><h2>Replies</h2><article>{REMARK}</article></section></main><footer>&copy; Gazette</footer>",
     "classes": f'<body class="has-sidebar"><div class=cookieBanner>We use cookies to improve this site.</div>'
     f'<div id=menu>{LINKS}</div><div class="entry-content">{STORY}</div><div class=sidebar>{REMARK}</div>'
-    f'<div class="comment-list"><div class=comment>{REMARK}</div></div><div class=site-footer>All rights reserved.</div>',
+    f'<div class="comment-list"><div class=comment>{REMARK}</div></div>'
+    "<div class=site-footer>All rights reserved.</div>",
     "inserts": f"<article><h1>Old mill</h1><p>{FIRST}</p><div class=ad>Buy two bags of flour and get one free.</div>"
     f"<aside>{REMARK}</aside><p>{SECOND}</p><form><label>Your address</label><button>Send</button></form></article>",
-    "nameless": f"<div><div>{LINKS}</div><div>{STORY}</div><div><h3>More</h3>{LINKS}</div><div>&copy; Gazette</div></div>",
+    "nameless": f"<div><div>{LINKS}</div><div>{STORY}</div><div><h3>More</h3>{LINKS}</div>"
+    "<div>&copy; Gazette</div></div>",
     "bare": STORY,
 }
 

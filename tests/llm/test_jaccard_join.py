@@ -88,7 +88,12 @@ def test_the_trees_prune_pairs_of_unrelated_sets(monkeypatch):
     sets = [np.arange(20) + 100 * (number // 2) for number in range(512)]
     sizes = np.full(len(sets), 20)
     compared, count_bits = [], signature_tree.shared_bits
-    monkeypatch.setattr(signature_tree, "shared_bits", lambda *sides: compared.append(len(sides[2])) or count_bits(*sides))
+
+    def counting(*sides):
+        compared.append(len(sides[2]))
+        return count_bits(*sides)
+
+    monkeypatch.setattr(signature_tree, "shared_bits", counting)
     bitmaps = signature_tree.signatures(np.concatenate(sets), bounds_of(sizes))
     pairs = signature_tree.similar_pairs(bitmaps, sizes, Fraction(3, 4), np.arange(len(sets)))
     assert sorted(map(sorted, zip(*pairs))) == [[number, number + 1] for number in range(0, 512, 2)]

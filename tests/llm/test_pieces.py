@@ -26,7 +26,9 @@ def model() -> PieceModel:
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.dictionaries(st.text("ab", min_size=1, max_size=4), st.integers(-9, -1), min_size=1), st.text("abc", max_size=80))
+@given(
+    st.dictionaries(st.text("ab", min_size=1, max_size=4), st.integers(-9, -1), min_size=1), st.text("abc", max_size=80)
+)
 def test_streaming_finds_the_path_of_a_full_search(scores, text):
     names = ["?", *scores]
     vocabulary = {piece: (names.index(piece), score) for piece, score in scores.items()}
@@ -35,7 +37,8 @@ def test_streaming_finds_the_path_of_a_full_search(scores, text):
     for end in range(1, len(text) + 1):
         steps = {text[end - 1]: (0, small.fallback_score), **vocabulary}
         options = [(best[start], steps[text[start:end]]) for start in range(end) if text[start:end] in steps]
-        best.append(max(((so_far + score, [*ids, number]) for (so_far, ids), (number, score) in options), key=lambda x: x[0]))
+        paths = [(so_far + score, [*ids, number]) for (so_far, ids), (number, score) in options]
+        best.append(max(paths, key=lambda path: path[0]))
     assert list(small.stream_ids(text)) == small.encode_batch(pa.array([text]))[0].tolist() == best[-1][1]
 
 

@@ -40,7 +40,8 @@ def distance(first: list[float], second: list[float]) -> float:
 
 def test_base_counts(spark):
     draw = random.Random(9)
-    texts = [draw.choice([" ", "\n", "\r\n"]).join(prose(draw, draw.randint(3, 80), draw.choice([2, 3, 9]))) for _ in range(60)]
+    repetitive = [prose(draw, draw.randint(3, 80), draw.choice([2, 3, 9])) for _ in range(60)]
+    texts = [draw.choice([" ", "\n", "\r\n"]).join(words) for words in repetitive]
     twice = prose(draw, 5)
     texts += [" ".join(twice + prose(draw, filler) + twice) for filler in (39, 40, 50_000)]
     texts += [*ODD_TEXTS, "a#*\n\n \n$%& |<>\na#*\n \na#* \n"]

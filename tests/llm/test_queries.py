@@ -26,7 +26,9 @@ def stated_result(query, data_dir: str, documents=None) -> duckdb.DuckDBPyRelati
     return database.sql(equivalent_sql(query))
 
 
-@pytest.mark.parametrize("query", [queries.repeated_passages, queries.near_duplicate_groups, queries.benchmark_overlaps])
+@pytest.mark.parametrize(
+    "query", [queries.repeated_passages, queries.near_duplicate_groups, queries.benchmark_overlaps]
+)
 def test_query_matches_its_sql(spark, data_dir, query):
     expected = stated_result(query, data_dir)
     assert sorted(query(spark, data_dir).select(*expected.columns).collect()) == sorted(expected.fetchall())
@@ -53,7 +55,8 @@ def test_every_page_gives_its_article(spark, data_dir):
 
 def test_encodings_shards_sequences_and_urls_cover_their_tables(spark, data_dir):
     n_docs, n_pages = (read_table(spark, data_dir, name).count() for name in ("documents", "pages"))
-    n_tokens, n_exact = queries.piece_encodings(spark, data_dir).agg(F.sum("n_tokens"), F.count_if("round_trip")).first()
+    encodings = queries.piece_encodings(spark, data_dir)
+    n_tokens, n_exact = encodings.agg(F.sum("n_tokens"), F.count_if("round_trip")).first()
     assert n_exact == n_docs == queries.document_shards(spark, data_dir).select("doc_id").distinct().count()
     assert queries.training_sequences(spark, data_dir).agg(F.sum("n_tokens")).first()[0] == n_tokens + n_docs
     assert queries.url_verdicts(spark, data_dir).where("verdict IN ('allow', 'block')").count() == n_pages

@@ -50,7 +50,8 @@ def test_both_models_are_distributions_after_every_word(model):
 def test_odd_rows_are_scored_by_their_whole_text(spark, model):
     long = " ".join(prose(random.Random(13), 30_000, vocabulary=300))
     texts = [*ODD_TEXTS, "one", long, long + " dimwit" * 2000]
-    rows = toxicity.score(with_clashing_columns(frame(spark, [(None, text) for text in texts]), "score"), model).collect()
+    docs = with_clashing_columns(frame(spark, [(None, text) for text in texts]), "score")
+    rows = toxicity.score(docs, model).collect()
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.5) for row in rows)
     assert rows[0].score == rows[1].score == pytest.approx(0.2, abs=0.01) and rows[3].score == rows[-3].score
     assert [row.predicted for row in rows[-2:]] == [0, 1]

@@ -41,8 +41,10 @@ def test_templates_merge_similar_branches_and_judge_unlabelled_urls(spark):
     rows += [(f"{site}/tag/{name}-page", True) for name in "abcdefghijkl"]
     rows += [(f"https://spam.example/{name}/{number}", True) for name in "ab" for number in range(10)]
     rows += [("https://small.example/once", True)]
-    asked = [f"{site}/tag/new", f"{site}/about/7", "https://spam.example/c/0123456789abcdef0", "https://unseen.example/"]
-    found = by_id(filter_urls(frame(spark, rows + [(url, None) for url in asked], PAGES), [], F.col("bad"), Tree(z_score=3)), "url")
+    asked = [f"{site}/tag/new", f"{site}/about/7"]
+    asked += ["https://spam.example/c/0123456789abcdef0", "https://unseen.example/"]
+    pages = frame(spark, rows + [(url, None) for url in asked], PAGES)
+    found = by_id(filter_urls(pages, [], F.col("bad"), Tree(z_score=3)), "url")
     assert [(found[url].template, found[url].verdict) for url in asked] == [
         ("shop.example/tag/*", "block"),
         ("shop.example/*/*", "allow"),
