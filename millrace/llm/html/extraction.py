@@ -24,12 +24,13 @@ from millrace.llm.runtime import Columns, batch_columns, bounded_sample
 
 @dataclass(frozen=True)
 class Training:
-    """The bounds of training: it sees at most ``sample_pages`` pages, drawn from those of up to ``page_bytes``."""
+    """The bounds of training: it sees at most ``sample_pages`` pages, of up to so many bytes and blocks each."""
 
     sample_pages: int = 200
     page_bytes: int = 200_000
-    random_layouts: int = 2000
-    updates: int = 400
+    page_blocks: int = 500
+    random_layouts: int = 2500
+    updates: int = 600
     width: int = 24
     seed: int = 0
 
@@ -40,7 +41,8 @@ def train(pages: DataFrame, training: Training = Training()) -> BiLSTM:
     eligible = markups.where(F.octet_length("html") <= training.page_bytes)
     sample = [parse(row.html) for row in bounded_sample(eligible, training.sample_pages, "html").collect()]
     layouts = Layouts([word for page in sample for block in page for word in block.text.split()], training.seed)
-    labelled = [(page, labels) for page in sample if (labels := markup_labels(page))]
+    short = [page for page in sample if len(page) <= training.page_blocks]
+    labelled = [(page, labels) for page in short if (labels := markup_labels(page))]
     labelled += [layouts.page() for _ in range(training.random_layouts)]
 
     random = np.random.default_rng(training.seed)

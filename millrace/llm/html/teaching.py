@@ -40,11 +40,14 @@ class Layouts:
     def __init__(self, words: Sequence[str], seed: int):
         self._random = random.Random(seed)
         self._words = [html.escape(word) for word in words if _MAIN not in word] or [self._name() for _ in range(500)]
-        self._unnamed = 0.0
+        self._unnamed, self._in_tables, self._marks_article = 0.0, False, True
 
     def page(self) -> tuple[list[Block], list[bool]]:
         """A page's blocks, and which of them are its article."""
         self._unnamed = self._random.choice([0, 0, 0.3, 0.6, 1])
+        self._in_tables = self._chance(0.12)
+        # Where the article is marked, nameless boilerplate may look just like it. Elsewhere it must differ in form.
+        self._marks_article = not self._unnamed or self._chance(0.45)
         above = self._some(0.55, self._notice, self._header, self._menu, self._advert) + self._some(0.15, self._sidebar)
         below = self._some(0.35, self._sidebar, self._comments, self._form, self._advert, self._sharing, self._notice)
         before = self._some(0.15, self._menu, self._advert, self._notice, self._form)
@@ -56,6 +59,7 @@ class Layouts:
             body = self._random.choice([self._article, self._paragraphs, lambda: self._prose(5, 80)])()
         for _ in range(self._random.choice([0, 0, 1, 2])):
             body = f'<div class="{self._name()}">{body}</div>'
+        body = self._tag("table", self._tag("tr", body)) if self._in_tables else body
         # Some frameworks wrap the whole page in a form.
         body = f"<form>{body}</form>" if self._chance(0.04) else body
         blocks = parse(f"<html><body>{body}</body></html>" if self._chance(0.85) else body)
@@ -94,6 +98,7 @@ class Layouts:
             lambda: self._tag(self._random.choice(["blockquote", "pre"]), self._prose(2, 40, 0.5)),
             lambda: self._tag("figure", self._tag("figcaption", self._prose(2, 15, 0.5))),
             lambda: self._prose(3, 60),
+            lambda: self._tag("p", self._prose(1, 3, 0) + " " + self._tag("a", self._text(2, 12))),
         ]
         inserts = [self._advert, self._advert, self._sidebar, self._form, self._sharing, self._notice, self._menu]
         parts = [paragraph() for _ in range(self._random.choice([1, 1, 2, 3, 4, 6, 8, 12, 25]))]
@@ -138,7 +143,8 @@ class Layouts:
         return self._region("sidebar", self._heading() + content())
 
     def _comments(self) -> str:
-        tag, signed = self._random.choice(["div", "li", "article", None, None]), self._chance(0.6) or self._unnamed
+        tag = self._random.choice(["div", "li", "article", None, None])
+        signed = self._chance(0.6) or not self._marks_article
 
         def comment() -> str:
             author = self._tag(self._random.choice(["b", "a", "div", "h4"]), self._text(1, 4)) if signed else ""
@@ -151,7 +157,9 @@ class Layouts:
         return self._some(0.7, lambda: self._tag(self._random.choice(["h2", "h3", "h4"]), self._text(1, 3)))
 
     def _blurb(self, start: str = "") -> str:
-        text = start + self._text(1, 20 if self._unnamed else self._random.choice([10, 25, 90]), 0.7)
+        if self._marks_article and self._chance(0.3):
+            return self._several(1, 4, lambda: self._tag("p", self._text(1, 120, 0.85)))
+        text = start + self._text(1, self._random.choice([10, 25, 90]) if self._marks_article else 20, 0.7)
         return self._tag("p", text) if self._chance(0.5) else text
 
     def _links(self, most_words: int) -> str:
@@ -161,11 +169,15 @@ class Layouts:
         return " | ".join(links)
 
     def _region(self, role: str, content: str) -> str:
-        if self._chance(self._unnamed):
+        is_named = self._marks_article if role in CONTENT_ROLES else not self._chance(self._unnamed)
+        if not is_named:
+            if self._in_tables:
+                return self._tag("table", self._tag("tr", self._tag("td", content)))
             return f'<div class="{self._name() * self._chance(0.7)}">{content}</div>'
         if role in _ROLE_TAGS and self._chance(0.5):
             return self._tag(_ROLE_TAGS[role], content)
-        tag = self._random.choice(["div", "div", "div", "section", *(["p", "span"] if "<" not in content else [])])
+        tags = ["div", "div", "div", "section", *["td"] * 4 * self._in_tables, *["p", "span"] * ("<" not in content)]
+        tag = self._random.choice(tags)
         names = f"{self._random.choice(ROLE_WORDS[role].split())} {self._name() * self._chance(0.4)}"
         if role not in CONTENT_ROLES and self._chance(0.15):
             names += " " + self._random.choice(["main", "content", "post"])

@@ -33,6 +33,7 @@ TEMPLATES = {
     f"<aside>{REMARK}</aside><p>{SECOND}</p><form><label>Your address</label><button>Send</button></form></article>",
     "nameless": f"<div><div>{LINKS}</div><div>{STORY}</div><div><h3>More</h3>{LINKS}</div>"
     "<div>&copy; Gazette</div></div>",
+    "tables": f"<table><tr><td>{LINKS}</td><td>{STORY}</td></tr><tr><td>&copy; Gazette</td></tr></table>",
     "bare": STORY,
 }
 
