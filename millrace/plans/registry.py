@@ -31,6 +31,7 @@ def queries_of(*modules: ModuleType) -> dict[str, Query]:
 
 def equivalent_sql(query: Query) -> str | None:
     """DuckDB SQL over the dataset's tables that gives the query's rows; None where SQL can't state them."""
-    package = query.__module__.rpartition(".")[0]
+    if not (package := query.__module__.rpartition(".")[0]):
+        return None
     file = resources.files(package) / "sql" / f"{query.__name__}.sql"
     return file.read_text(encoding="utf-8") if file.is_file() else None
