@@ -9,6 +9,7 @@ Texts are never normalised, so with byte fallback every text survives a round tr
 from __future__ import annotations
 
 import math
+from array import array
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import partial
 from itertools import pairwise
@@ -28,11 +29,25 @@ _SPACE_MARK = "▁"
 _UNKNOWN_SURFACE = " ⁇ "
 _FALLBACK_PENALTY = 10.0
 _SLICE_BYTES = 2 << 20
-_MOST_CACHED_BYTES = 48 << 20
+_MOST_CACHED_BYTES = 128 << 20
 _BYTES_PER_CACHE_ENTRY = 130
 
-# A path through a text is its last step: [score so far, end, the step's ids, the step before it or None].
-_Path = list
+# One piece of a path: minus its length in characters, its score, and its ids from last to first.
+_Step = tuple[int, float, tuple[int, ...]]
+
+
+class _State(dict):
+    """The longest beginning of a piece that the text read so far ends with. It maps a character to the next state.
+
+    ``steps`` are the pieces that end here, longest first. ``open_since`` says how far back the pieces began that could
+    still be growing.
+    """
+
+    __slots__ = ("follow", "open_since", "steps", "text")
+
+    def __missing__(self, character: str) -> _State:
+        self[character] = state = self.follow(self.text + character)
+        return state
 
 
 class PieceModel:
@@ -56,15 +71,17 @@ class PieceModel:
         self.id_type = np.dtype("<u2" if len(surfaces) <= 1 << 16 else "<u4")
         self.window = max(map(len, pieces), default=1)
         self.fallback_score = min((score for _, score in pieces.values()), default=0.0) - _FALLBACK_PENALTY
-        # Every beginning of a piece, with the ids and score of those that are pieces themselves.
-        self._prefixes = {piece[:end]: () for piece in pieces for end in range(1, len(piece))}
-        self._prefixes.update({piece: ((number,), score) for piece, (number, score) in pieces.items()})
+        self._steps = {piece: (-len(piece), score, (number,)) for piece, (number, score) in pieces.items()}
+        self._beginnings = {piece[:end] for piece in pieces for end in range(1, len(piece) + 1)}
         # Whether no piece or character spans the gap between two bytes. There all paths meet, whatever the rest is.
         self._meet = np.ones((256, 256), bool)
         self._meet[:, 0x80:0xC0] = False
         for pair in {pair for piece in pieces for pair in pairwise(piece.encode())}:
             self._meet[pair] = False
-        self._cache, self._cached_bytes = {}, 0
+        self._forget()
+
+    def __getstate__(self) -> dict:
+        return vars(self) | {"_states": {}, "_cache": {}, "_cached_bytes": 0}
 
     @classmethod
     def load(cls, path: str) -> PieceModel:
@@ -102,26 +119,23 @@ class PieceModel:
         piece. Once a window's worth of text is pending, their paths are traced back; up to the boundary on which they
         all converge, the ids are committed and forgotten. Of equally good paths, that with the longer last piece wins.
         """
-        best: _Path = [0.0, 0, (), None]
-        growing: list[tuple[str, _Path]] = []
-        next_look, look_up = self.window, self._prefixes.get
-        for end, character in enumerate(characters, 1):
-            previous, candidates, growing, best = best, growing, [], None
-            candidates.append(("", previous))
-            for prefix, path in candidates:
-                prefix += character
-                if (piece := look_up(prefix)) is not None:
-                    growing.append((prefix, path))
-                    if piece and (best is None or path[0] + piece[1] > best[0]):
-                        best = [path[0] + piece[1], end, piece[0], path]
-            if not piece and (best is None or previous[0] + self.fallback_score > best[0]):
-                best = [previous[0] + self.fallback_score, end, self._fallback(character), previous]
-            if end >= next_look:
-                meeting = _convergence([best, *(path for _, path in growing)])
-                yield from _commit(meeting)
+        # For each boundary since the last commit: the best score up to it, and the backpointer that gives that.
+        scores, pointers = [0.0], [None]
+        state, next_look = self._follow(""), self.window
+        for character in characters:
+            state, best = state[character], -math.inf
+            for step in state.steps:
+                if (total := scores[step[0]] + step[1]) > best:
+                    best, pointer = total, step
+            scores.append(best)
+            pointers.append(pointer)
+            if len(pointers) > next_look:
+                meeting = _convergence(pointers, state.open_since)
+                yield from _trace(pointers, meeting)
+                del scores[:meeting], pointers[:meeting]
                 # Looking twice as far each time keeps a text on which the paths stay apart from costing quadratic time.
-                next_look = max(meeting[1] + self.window, 2 * end - meeting[1])
-        yield from _commit(best)
+                next_look = max(self.window, 2 * len(pointers))
+        yield from _trace(pointers, len(pointers) - 1)
 
     def encode_batch(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the texts' bounds in them.
@@ -139,6 +153,8 @@ class PieceModel:
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         stretches = from_bytes(data, cuts).dictionary_encode()
+        if self._cached_bytes > _MOST_CACHED_BYTES:
+            self._forget()
         known = self._cache.get
         distinct = stretches.dictionary.to_numpy(zero_copy_only=False).tolist()
         packed = pa.array([known(stretch) or self._search(stretch) for stretch in distinct], pa.large_binary())
@@ -153,18 +169,30 @@ class PieceModel:
         return pa.array([text.decode(errors="replace") for text in texts], pa.string())
 
     def _search(self, stretch: bytes) -> bytes:
-        packed = np.fromiter(self.stream_ids(stretch.decode(errors="surrogateescape")), self.id_type).tobytes()
+        packed = array(self.id_type.char, self.stream_ids(stretch.decode("utf-8", "surrogateescape"))).tobytes()
         self._cached_bytes += len(stretch) + len(packed) + _BYTES_PER_CACHE_ENTRY
         self._cache[stretch] = packed
-        if self._cached_bytes > _MOST_CACHED_BYTES:
-            self._cache.clear()
-            self._cached_bytes = 0
         return packed
 
-    def _fallback(self, character: str) -> tuple[int, ...]:
-        if not self.byte_ids:
-            return (self.unknown_id,)
-        return tuple(self.byte_ids[byte] for byte in character.encode(errors="surrogateescape"))
+    def _follow(self, text: str) -> _State:
+        """The state after ``text``. States are made when first needed, so a task pays only for those its texts use."""
+        while len(text) > 1 and text not in self._beginnings:
+            text = text[1:]
+        self._cached_bytes += _BYTES_PER_CACHE_ENTRY * bool(text)
+        if text not in self._states:
+            self._states[text] = state = _State()
+            endings = [text[start:] for start in range(len(text))]
+            state.text, state.follow = text, self._follow
+            state.open_since = [len(ending) for ending in endings if ending in self._beginnings]
+            state.steps = [self._steps[ending] for ending in endings if ending in self._steps]
+            if text and text[-1] not in self._steps:
+                in_bytes = text[-1].encode("utf-8", "surrogateescape")
+                ids = tuple(self.byte_ids[byte] for byte in in_bytes[::-1]) if self.byte_ids else (self.unknown_id,)
+                state.steps.append((-1, self.fallback_score, ids))
+        return self._states[text]
+
+    def _forget(self) -> None:
+        self._states, self._cache, self._cached_bytes = {}, {}, 0
 
 
 def encode(docs: DataFrame, model: PieceModel, verify: bool = False) -> DataFrame:
@@ -216,20 +244,20 @@ def _decode_slice(broadcast: Broadcast, id_lists: pa.Array) -> Columns:
     return {"text": null_where(id_lists.is_null(), model.decode_batch(ids, bounds))}
 
 
-def _convergence(paths: Sequence[_Path]) -> _Path:
-    """The last boundary that all paths pass through. Only one path ends at each boundary."""
-    ends = {path[1]: path for path in paths}
+def _convergence(pointers: Sequence[_Step], open_since: Sequence[int]) -> int:
+    """The last boundary that lies on the best paths to the newest boundary and to all that are still open."""
+    ends = {len(pointers) - 1 - distance for distance in (0, *open_since)}
     while len(ends) > 1:
-        earlier = ends.pop(max(ends))[3]
-        ends[earlier[1]] = earlier
-    return ends.popitem()[1]
-
-
-def _commit(path: _Path) -> list[int]:
-    """The ids that lead up to a boundary and weren't handed out before. The boundary becomes the new beginning."""
-    steps, step = [], path
-    while step is not None:
-        steps.append(step[2])
-        step = step[3]
-    path[2:] = (), None
-    return [number for ids in reversed(steps) for number in ids]
+        ends.remove(last := max(ends))
+        ends.add(last + pointers[last][0])
+    return ends.pop()
+
+
+def _trace(pointers: Sequence[_Step], end: int) -> list[int]:
+    """The ids on the best path from the last commit to ``end``."""
+    ids = []
+    while end:
+        back, _, own = pointers[end]
+        ids += own
+        end += back
+    return ids[::-1]
