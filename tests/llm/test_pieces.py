@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import os
 import random
-from itertools import cycle, islice
+import struct
+from itertools import cycle, islice, pairwise
 
 import pyarrow as pa
 import pytest
@@ -42,6 +43,25 @@ def test_streaming_finds_the_path_of_a_full_search(scores, text):
     assert list(small.stream_ids(text)) == small.encode_batch(pa.array([text]))[0].tolist() == best[-1][1]
 
 
+def test_a_unigram_model_gives_the_ids_of_the_package_itself(tmp_path):
+    def field(number: int, content: bytes) -> bytes:
+        return bytes([number << 3 | 2, len(content)]) + content
+
+    def piece(text: str, score: float, kind: int = 1) -> bytes:
+        return field(1, field(1, text.encode()) + b"\x15" + struct.pack("<f", score) + bytes([0x18, kind]))
+
+    # A model file with random pieces and scores, made up for this test. It keeps all white space.
+    draw = random.Random(15)
+    names = {"▁" * draw.randint(0, 1) + "".join(draw.choices("abé", k=draw.randint(1, 5))) for _ in range(150)}
+    scored = [piece(name, -draw.randint(4096, 65536) / 4096) for name in sorted(names | {*"abé▁"})]
+    (tmp_path / "unigram.model").write_bytes(b"".join([piece("<unk>", 0, 2), *scored, field(3, b"\x20\x00")]))
+
+    texts = ["".join(draw.choices("aabbé ", k=draw.randint(0, 120))) for _ in range(300)]
+    ids, bounds = PieceModel.load(tmp_path / "unigram.model").encode_batch(pa.array(texts))
+    theirs = sentencepiece.SentencePieceProcessor(model_file=str(tmp_path / "unigram.model"))
+    assert [ids[start:end].tolist() for start, end in pairwise(bounds)] == theirs.encode(texts)
+
+
 def test_ids_are_committed_while_an_endless_text_is_read(model):
     read = []
     endless = (read.append(character) or character for character in cycle("streamingwithoutanyspaces"))
