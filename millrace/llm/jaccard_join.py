@@ -73,6 +73,8 @@ def _with_groups(docs: DataFrame, similarity: Similarity, count_links: bool, nam
 
     links = found.groupBy("set_id").agg(F.sum("n_links").alias("n_links"))
     labels = classes.select("set_id", "node", "copies").join(links, "set_id", "left").join(components, "node", "left")
+    # Stored, the labels get a plain shuffle, which lets adaptive execution split the join of a flood of copies.
+    labels = store(labels, "class-labels")
     rows = sets.groupBy("doc_id", "version", "set_id", "n_shingles").agg(F.count("doc_id").alias("n_rows"))
     groups = rows.join(labels, "set_id", "left").select(
         "doc_id",
