@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from millrace.llm.arrays import bounds_of, changes, from_bytes, lists, null_where, owners, ranges, runs, sorted_sets
 from millrace.llm.runtime import Batches, Columns, map_batches, most_frequent, slices, store
 from millrace.llm.words import Words
+from millrace.session import shuffle_width
 
 _POSTINGS_PER_BUCKET = 1 << 20
 _BYTES_PER_WORD = 6
@@ -79,9 +80,11 @@ def sets_in_blocks(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """
     keyed = texts.select("version", "text")
     tokens = texts.sparkSession.sparkContext.broadcast(_Tokens.of(keyed, similarity))
-    postings = map_batches(keyed, partial(_post, tokens), "bucket long, versions binary, sizes binary, tokens binary")
+    postings = map_batches(keyed, partial(_post, tokens), "bucket int, versions binary, sizes binary, tokens binary")
+    # Buckets are few and alike, so dealing them in turn fills the tasks more evenly than hashing them would.
     shares = (
-        postings.groupBy("bucket")
+        postings.repartitionById(shuffle_width(texts.sparkSession), "bucket")
+        .groupBy("bucket")
         .applyInArrow(_shared_tokens, "version long, frequency long, block long, n_tokens long")
         .groupBy("version", "frequency", "block")
         .agg(F.sum("n_tokens").alias("n_tokens"))
