@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+import re
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +16,9 @@ from millrace.sources.partitioned_tables import PartitionedTable
 from millrace.sources.tables import WriteId
 
 BUCKETS = 32
+BUCKET_BYTES = 128 << 20
+# Buckets that have outgrown their size are dealt anew with room to grow this many times over.
+_HEADROOM = 4
 
 
 class KeyedTable:
@@ -22,9 +27,9 @@ class KeyedTable:
     ``combine`` reduces any rows in the table's shape to one per key, for instance by keeping the newest or by adding
     up. It must give the same result however the rows are grouped into calls.
 
-    Rows lie in ``buckets`` by a hash of ``bucket_by``, which is the key or some part of it, and a merge rewrites only
-    the buckets that its changes fall in. Choose enough buckets for each to stay at a few hundred megabytes. If their
-    number is changed, the next merge deals all rows anew.
+    Rows lie in buckets by a hash of ``bucket_by``, which is the key or some part of it, and a merge rewrites only the
+    buckets that its changes fall in. There are at least ``buckets``. When they outgrow ``bucket_bytes``, one merge
+    deals all rows into more, so the cost of changing a key doesn't grow with the table.
     """
 
     def __init__(
@@ -35,16 +40,20 @@ class KeyedTable:
         bucket_by: Sequence[ColumnOrName],
         combine: Callable[[DataFrame], DataFrame],
         buckets: int = BUCKETS,
+        bucket_bytes: int = BUCKET_BYTES,
     ):
-        self.table = PartitionedTable(spark, path, f"bucket_of_{buckets}", F.pmod(F.xxhash64(*bucket_by), buckets))
-        self.table.create(schema)
         self.combine = combine
+        self.bucket_bytes = bucket_bytes
+        self._hash = F.xxhash64(*bucket_by)
+        self._use_buckets(spark, path, buckets)
+        self.table.create(schema)
 
     def merge(self, changes: DataFrame, write_id: WriteId | None = None) -> None:
         """Insert new keys and update known ones, all or nothing. Repeating a ``write_id`` changes nothing."""
-        table = self.table
-        if table.last_batch().includes(write_id):
+        if self.table.last_batch().includes(write_id):
             return
+        self._fit_buckets()
+        table = self.table
         with cached(self.combine(changes)) as changed:
             touched = {name for (name,) in changed.select(table.partition_of_row()).distinct().collect()}
             old = {
@@ -58,3 +67,17 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         return self.table.read()
+
+    def _fit_buckets(self) -> None:
+        """Go on with as many buckets as the table has, or with more. One bucket's size stands for all."""
+        if not (stored := self.table.partitions()):
+            return
+        name = next(iter(stored))
+        buckets = max(self._buckets, int(re.search(r"\d+", name)[0]))
+        needed = math.ceil(len(stored) * self.table.folder_bytes(name, *stored[name]) / self.bucket_bytes)
+        if (buckets := _HEADROOM * needed if needed > buckets else buckets) != self._buckets:
+            self._use_buckets(self.table.spark, self.table.path, buckets)
+
+    def _use_buckets(self, spark: SparkSession, path: str, buckets: int) -> None:
+        self._buckets = buckets
+        self.table = PartitionedTable(spark, path, f"bucket_of_{buckets}", F.pmod(self._hash, buckets))

@@ -44,6 +44,9 @@ class PartitionedTable(Table):
         last = self.last_batch()
         return self._scan(last, self._current_folders(replace(last, partitions=chosen)))
 
+    def folder_bytes(self, name: str, number: int) -> int:
+        return (self._batch_folder(self.last_batch().version, number) / name).size_in_bytes()
+
     def files(self) -> DataFrame:
         """The ``partition`` and the size in ``bytes`` of every current data file."""
         listed = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(self.locations())
@@ -69,7 +72,7 @@ class PartitionedTable(Table):
         """
         if not chosen:
             return
-        sizes = (sum(self._folder_bytes(name, number) for number in numbers) for name, numbers in chosen.items())
+        sizes = (sum(self.folder_bytes(name, number) for number in numbers) for name, numbers in chosen.items())
         counts = [max(1, math.ceil(size / file_bytes)) for size in sizes]
 
         def of_partition(values: Mapping[str, int]) -> Column:
@@ -89,13 +92,10 @@ class PartitionedTable(Table):
         chosen = {}
         for name, numbers in self.partitions().items():
             if len(numbers) > most_folders:
-                sizes, numbers = zip(*sorted((self._folder_bytes(name, number), number) for number in numbers))
+                sizes, numbers = zip(*sorted((self.folder_bytes(name, number), number) for number in numbers))
                 fitting = [place for place, size in enumerate(sizes) if size <= sum(sizes[:place])]
                 chosen[name] = numbers[: max(fitting, default=1) + 1]
         self.compact(chosen)
 
-    def _folder_bytes(self, name: str, number: int) -> int:
-        return (self._batch_folder(self._last_seen.version, number) / name).size_in_bytes()
-
     def _with_partitions(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(self.partition_by[0], self.value)

@@ -154,7 +154,7 @@ def test_every_reader_of_a_keyed_table_sees_one_row_per_key(spark, work):
         for rows in (keyed.read(), work.read("t"), spark.table("keyed_t"), outside):
             assert_rows(rows.groupBy("version").count(), counts)
 
-    keyed = KeyedTable(spark, work.path("t"), versions(0, 0, 0).schema, ["id"], newest)
+    keyed = KeyedTable(spark, work.path("t"), versions(0, 0, 0).schema, ["id"], newest, buckets=8)
     keyed.merge(versions(0, 5000, 2))
     files_before = set(keyed.read().inputFiles())
     keyed.merge(versions(4999, 5001, 3))
@@ -167,10 +167,12 @@ def test_every_reader_of_a_keyed_table_sees_one_row_per_key(spark, work):
         keyed.merge(versions(0, 100, 9))
     assert_versions((1, 1), (2, 4999), (3, 2))
 
-    keyed = KeyedTable(spark, work.path("t"), versions(0, 0, 0).schema, ["id"], newest, buckets=5)
+    keyed = KeyedTable(spark, work.path("t"), versions(0, 0, 0).schema, ["id"], newest, 1, bucket_bytes=20_000)
     keyed.merge(versions(0, 1, 5))
+    grown = set(keyed.table.partitions())
+    keyed = KeyedTable(spark, work.path("t"), versions(0, 0, 0).schema, ["id"], newest, buckets=1)
     keyed.merge(versions(0, 3000, 4))
-    assert len(keyed.table.partitions()) == 5
+    assert len(grown) > 32 and set(keyed.table.partitions()) == grown
     assert_versions((1, 1), (2, 1999), (3, 2), (4, 2999), (5, 1))
 
 
