@@ -54,6 +54,8 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*
 _MODIFIER = re.compile(r"\b(?:has|with|without|no|category|tag)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Python refuses to convert thousands of digits. Eight that aren't leading zeros are already past the last code point.
+_LONG_NUMBER = re.compile(r"&#0*([0-9]{8})[0-9]*")
 _SPACE = re.compile(r"[\t-\r][\t-\r ]*| [\t-\r ]+")
 
 _NAME_BUCKETS, _WORD_BUCKETS, _N_MEASURES = 16, 32, 11
@@ -176,7 +178,8 @@ class _Page:
 
     def add(self, text: str) -> None:
         if text and not self._open[-1][1].hidden:
-            self._parts.append(text := html.unescape(text))
+            text = html.unescape(_LONG_NUMBER.sub(r"&#\1", text) if "&#" in text else text)
+            self._parts.append(text)
             self._link_chars += len(text) if self._n_open["a"] else 0
 
     def open(self, tag: str, attributes: str) -> None:

@@ -53,11 +53,12 @@ def extract(spark, labeller: BiLSTM, markups: list[str | None]) -> list[str]:
     [
         ("<P title='a>b'>x<b>y</b>\n\t z<br>w</P>", ["xy z w"]),
         ("<p>&lt;i&gt; &amp;amp; &#233;&#x41;&nbsp;1 < 2<p>&nbsp;", ["<i> &amp; éA\u00a01 < 2"]),
+        (f"&#{'0' * 5000}65;&#{'9' * 5000};", ["A\ufffd"]),
         ('<title>t</title><script>s="</p>"</script><style>p{}</style><!-- <p>no --><p>a<p>b<!-- open', ["a", "b"]),
         ("<div>a<p hidden>b</p><span style='display: none'>c</span>d</div></div><p>e<a href='", ["a", "d", "e"]),
         ("<div>" * 20_000 + "deep" + "</b>" * 20_000 + "<" * 20_000, ["deep" + "<" * 20_000]),
     ],
-    ids=["inline", "references", "unread", "hidden and broken", "deep"],
+    ids=["inline", "references", "endless references", "unread", "hidden and broken", "deep"],
 )
 def test_blocks(markup, texts):
     assert [block.text for block in parse(markup)] == texts
