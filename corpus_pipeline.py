@@ -19,7 +19,7 @@ from millrace.llm.substring_dedup import remove_repeats
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that fail the base rules or stray from their language, null and empty ones among them."""
-    return quality.drop_low_quality(docs, quality.fit_references(docs))
+    return quality.drop_low_quality(docs)
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

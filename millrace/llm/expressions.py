@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 def words_of(text: Column | str) -> Column:
     """The runs of characters between ASCII white space; none for null."""
-    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(r"\S+"), 0)
+    return F.array_remove(F.split(F.coalesce(text, F.lit("")), r"\s"), "")
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

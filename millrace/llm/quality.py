@@ -1,21 +1,22 @@
 """Quality rules: base counts, and how far a text lies from what is usual for its language. No Python runs in tasks.
 
 A language's *reference* is two histograms, of character classes and of its most common words. A document's own
-histograms are compared with them by Jensen-Shannon distance. Both are computed inside the row, so judging shuffles
-nothing.
+histograms are compared with them by Jensen-Shannon distance. Both are computed inside the row, so no text is ever
+shuffled.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Sequence
+import string
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.llm.expressions import constant, let, words_of
-from millrace.llm.runtime import spare_name
+from millrace.llm.runtime import spare_name, store
 
 SYMBOLS = r"[#*$%&|<>]"
 REPEAT_WINDOW = 5
@@ -28,8 +29,12 @@ _RARER_CLASSES = (
     r"[!?¡¿！？]",
     SYMBOLS,
 )
+_SPACE_CLASS, _SYMBOL_CLASS, _N_CLASSES = 1, 2 + _RARER_CLASSES.index(SYMBOLS), 3 + len(_RARER_CLASSES)
 _REFERENCES = "array<struct<lang string, char_shares array<double>, words array<string>, word_shares array<double>>>"
+# Spelled out, the bulky classes compile to one table look-up instead of a chain of range checks.
+_BULK = rf"[{string.ascii_lowercase}{string.whitespace}]+|(?<=\d)\d+"
 _DOCUMENT_WEIGHT = 10**7
+_START_MASK = (1 << 31) - 1
 
 
 @dataclass(frozen=True)
@@ -59,54 +64,34 @@ class Reference:
     word_shares: Sequence[float]
 
 
-def fit_references(
-    docs: DataFrame, n_words: int = 24, least_documents: int = 5, most_languages: int = 256
-) -> list[Reference]:
-    """Learn the references of a corpus's languages (``lang``) from all its texts, of which a minority may be junk.
+@dataclass(frozen=True)
+class Fitting:
+    """How references are learned. A language with too few documents, or beyond the largest so many, gets none."""
 
-    Character shares are medians over documents. Word shares give every document the same weight, and leave out those
-    that only repeat a few words. Null is a language like any other. Languages with too few non-empty documents, or
-    beyond the largest ``most_languages``, get no reference; ``judge`` compares them with the nearest.
-    """
-    texts = docs.select("lang", "text").where(F.col("text").rlike(r"\S"))
-    shares = texts.select("lang", F.explode(F.array(_char_shares(F.col("text")))).alias("shares"))
-    # Rounded, the shares take few values, which bounds the state of an exact median.
-    medians = F.array(*(F.median(F.round(F.col("shares")[k], 3)) for k in range(len(_RARER_CLASSES) + 3)))
-    languages = shares.groupBy("lang").agg(F.count("*").alias("n"), medians.alias("medians"))
-    languages = languages.where(F.col("n") >= least_documents).orderBy(F.desc("n"), "lang").take(most_languages)
-
-    words, size = F.col("words"), F.size("words")
-    known = F.array_contains(constant([row.lang for row in languages], "array<string>"), F.col("lang"))
-    weights = (
-        texts.where(known | F.col("lang").isNull())
-        .select("lang", F.explode(F.array(words_of("text"))).alias("words"))
-        .where(F.size(F.array_distinct(words)) >= 2 * F.sqrt(size))
-        .select("lang", F.floor(_DOCUMENT_WEIGHT / size).alias("weight"), "words")
-        .select("lang", "weight", F.explode(words).alias("word"))
-        .groupBy("lang", F.when(F.col("word").rlike(r"^[\p{L}\p{M}]+$"), F.col("word")).alias("word"))
-        .agg(F.sum("weight").alias("weight"))
-    )
-    # Each language's words are first ranked in slices, so that no task sorts a whole vocabulary.
-    sliced = weights.withColumn("slice", F.spark_partition_id())
-    rank = F.row_number().over(Window.partitionBy("lang", "slice").orderBy(F.desc("weight"), "word"))
-    leaders = sliced.withColumn("word", F.when(rank <= n_words + 1, F.col("word"))).groupBy("lang", "word")
-    entries = F.sort_array(F.collect_list(F.when(F.col("word").isNotNull(), F.struct("weight", "word"))), asc=False)
-    common = leaders.agg(F.sum("weight").alias("weight")).groupBy("lang")
-    word_shares = defaultdict(dict)
-    for lang, total, top in common.agg(F.sum("weight"), F.slice(entries, 1, n_words)).collect():
-        word_shares[lang] = {word: weight / max(total, 1) for weight, word in top}
+    n_words: int = 24
+    least_documents: int = 5
+    most_languages: int = 256
 
-    def reference(lang: str | None, chars: list[float]) -> Reference:
-        own = word_shares[lang]
-        others = max(0.0, 1 - sum(own.values()))
-        return Reference(lang, [share / (sum(chars) or 1) for share in chars], list(own), [*own.values(), others])
 
-    return [reference(row.lang, row.medians) for row in languages]
+def fit_references(docs: DataFrame, limits: Limits = Limits(), fitting: Fitting = Fitting()) -> list[Reference]:
+    """Learn a reference for each ``lang`` of a corpus, null included, in order to judge other texts by it.
+
+    Shares come from all texts that pass the base rules, of which a minority may still be junk: those of characters are
+    medians over documents, and those of words give every document the same weight.
+    """
+    return _measure_and_fit(docs.select("lang", "text"), "quality", ["text"], limits, fitting)[1]
 
 
-def judge(docs: DataFrame, references: Sequence[Reference], limits: Limits = Limits()) -> DataFrame:
+def judge(
+    docs: DataFrame,
+    references: Sequence[Reference] | Fitting = Fitting(),
+    limits: Limits = Limits(),
+    keep_text: bool = True,
+) -> DataFrame:
     """Add the base counts of each ``text``, its distances from the reference of its ``lang``, and the verdict.
 
+    Unless ``references`` are given, they are fitted to these documents, from the same measuring of each text.
+
     ``n_words``, ``word_chars``   words between ASCII white space, and the code points in them
     ``n_symbols``                 characters among ``SYMBOLS``
     ``n_dup_lines``               lines with a word that equal an earlier line
@@ -116,22 +101,23 @@ def judge(docs: DataFrame, references: Sequence[Reference], limits: Limits = Lim
     ``kept``                      neither the base rules nor a distance rejects the text
 
     Null and empty texts have zero counts and null distances, and fail the base rules. Texts of any length are read
-    whole. A language without a reference, null included, is held against the nearest one; without any references,
+    whole. A null language, or one without a reference, is held against the nearest one; without any references,
     distances are null and the base rules decide. Each row is judged by itself, so repeated rows fare alike.
     """
-    text = F.coalesce("text", F.lit(""))
-    name = spare_name(docs, "quality")
+    name, unwanted = spare_name(docs, "quality"), [] if keep_text else ["text"]
+    if isinstance(references, Fitting):
+        measured, references = _measure_and_fit(docs, name, unwanted, limits, references)
+    else:
+        measured = _measure(docs, name, {word for reference in references for word in reference.words}).drop(*unwanted)
     own = F.col(name)
-    measures = let(words_of(text), lambda words: _measures(text, words, references))
-    # As the output of a generator, the measures are computed once, however many filters and columns use them.
-    measured = docs.withColumn(name, F.explode(F.array(measures)))
+    measured = _with_once(measured, name, own.withField("nearest", _nearest(own, references)))
 
     def strays(distance: str, limit: float, n_bins: Column, length: Column, least: int) -> Column:
         by_chance = (n_bins - 1) / (8 * F.ln(F.lit(2)) * F.greatest(length, F.lit(1)))
         return (length >= least) & (own["nearest"][distance] ** 2 > limit**2 + limits.chance_allowance * by_chance)
 
-    n_words, n_classes = own["n_words"], F.lit(len(_RARER_CLASSES) + 3)
-    base_failed = (n_words < limits.least_words) | (100 * own["n_repeat_words"] > limits.most_repeat_percent * n_words)
+    n_words, n_classes = own["n_words"], F.lit(_N_CLASSES)
+    base_failed = _fails_base_rules(own, limits)
     odd_chars = strays("char_distance", limits.char_distance, n_classes, own["n_chars"], limits.least_chars_to_judge)
     odd_words = strays(
         "word_distance", limits.word_distance, own["nearest"]["n_bins"], n_words, limits.least_words_to_judge
@@ -147,10 +133,12 @@ def judge(docs: DataFrame, references: Sequence[Reference], limits: Limits = Lim
     ).drop(name)
 
 
-def drop_low_quality(docs: DataFrame, references: Sequence[Reference], limits: Limits = Limits()) -> DataFrame:
+def drop_low_quality(
+    docs: DataFrame, references: Sequence[Reference] | Fitting = Fitting(), limits: Limits = Limits()
+) -> DataFrame:
     """The rows that ``judge`` keeps, unchanged."""
     packed = docs.select(F.struct("*").alias("row"), "text", "lang")
-    return judge(packed, references, limits).where("kept").select("row.*")
+    return judge(packed, references, limits, keep_text=False).where("kept").select("row.*")
 
 
 def jensen_shannon_distance(first: Column, second: Column) -> Column:
@@ -163,46 +151,111 @@ def jensen_shannon_distance(first: Column, second: Column) -> Column:
     return F.sqrt(F.greatest(_total(terms), F.lit(0.0)))
 
 
-def _measures(text: Column, words: Column, references: Sequence[Reference]) -> Column:
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S"))
-    counts = {
-        "n_chars": F.length(text),
-        "n_words": F.size(words),
-        "word_chars": F.length(F.array_join(words, "")),
-        "n_symbols": F.regexp_count(text, F.lit(SYMBOLS)),
-        "n_dup_lines": let(lines, _n_repeated),
-        "n_repeat_words": _n_repeat_words(words),
-    }
-    nearest = F.when(F.size(words) > 0, _nearest(text, words, references))
-    return F.struct(*(count.cast("long").alias(name) for name, count in counts.items()), nearest.alias("nearest"))
+def _measure_and_fit(
+    docs: DataFrame, name: str, unwanted: Sequence[str], limits: Limits, fitting: Fitting
+) -> tuple[DataFrame, list[Reference]]:
+    common = _common_words(docs, fitting)
+    measured = store(_measure(docs, name, set().union(*common.values())).drop(*unwanted), "quality")
+    sound = measured.where(_is_among(common) & ~_fails_base_rules(F.col(name), limits)).select("lang", f"{name}.*")
+
+    # Rounded, the shares take few values, which bounds the state of an exact median.
+    medians = F.array(*(F.median(F.round(F.col("char_shares")[k], 3)) for k in range(_N_CLASSES)))
+    # Whole numbers add up to the same in any order.
+    weight = F.ceil(_DOCUMENT_WEIGHT / F.greatest("n_words", F.lit(1))).alias("weight")
+    languages = sound.groupBy("lang").agg(F.count("*"), medians, F.sum(weight * F.col("n_words"))).collect()
+    uses = sound.select("lang", weight, F.explode("common_words").alias("word")).groupBy("lang", "word").sum("weight")
+    weights = {(lang, word): total for lang, word, total in uses.collect()}
+
+    def reference(lang: str | None, chars: list[float], total: int) -> Reference:
+        shares = [weights.get((lang, word), 0) / total for word in common[lang]]
+        char_shares = [share / (sum(chars) or 1) for share in chars]
+        return Reference(lang, char_shares, common[lang], [*shares, max(0.0, 1 - sum(shares))])
+
+    enough = (row for row in languages if row[1] >= fitting.least_documents and row[3])
+    return measured, [reference(lang, chars, total) for lang, _, chars, total in enough]
+
+
+def _common_words(docs: DataFrame, fitting: Fitting) -> dict[str | None, list[str]]:
+    """The most frequent words of letters alone in each of the largest languages."""
+    sizes = docs.groupBy("lang").count().where(F.col("count") >= fitting.least_documents)
+    common = {row.lang: [] for row in sizes.orderBy(F.desc("count"), "lang").take(fitting.most_languages)}
+    words = F.regexp_extract_all("text", F.lit(r"(?:^|\s)([\p{L}\p{M}]++)(?!\S)"))
+    uses = docs.where(_is_among(common)).select("lang", F.explode(words).alias("word"))
+    counts = uses.groupBy("lang", "word").count().where("count > 1")
+    # Spark keeps each task's leaders before it shuffles, so no task ranks a whole vocabulary.
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
+    leaders = counts.withColumn("rank", rank).where(F.col("rank") <= fitting.n_words).collect()
+    for row in sorted(leaders, key=lambda row: row.rank):
+        common[row.lang].append(row.word)
+    return common
+
+
+def _is_among(languages: Collection[str | None]) -> Column:
+    named = [lang for lang in languages if lang is not None]
+    return F.when(F.col("lang").isNull(), None in languages).otherwise(F.col("lang").isin(named))
 
 
-def _nearest(text: Column, words: Column, references: Sequence[Reference]) -> Column:
-    """The distances from the reference of the row's language, or else from the nearest one."""
+def _with_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """As the output of a generator, a value is computed once, however many filters and columns use it."""
+    return rows.withColumn(name, F.explode(F.array(value)))
+
+
+def _measure(docs: DataFrame, name: str, listed: Collection[str]) -> DataFrame:
+    """Add a struct with each text's counts, its character shares, and those of its words that are ``listed``."""
+    text = F.coalesce("text", F.lit(""))
+    lines = F.filter(F.split(text, "\n"), lambda line: F.ltrim(line, F.lit(string.whitespace)) != "")
+
+    def measures(words: Column, n_chars: Column, char_counts: Column) -> Column:
+        counts = {
+            "n_chars": n_chars,
+            "n_words": F.size(words),
+            "word_chars": n_chars - char_counts[_SPACE_CLASS],
+            "n_symbols": char_counts[_SYMBOL_CLASS],
+            "n_dup_lines": let(lines, _n_repeated),
+            "n_repeat_words": _n_repeat_words(words),
+        }
+        return F.struct(
+            *(count.cast("long").alias(name) for name, count in counts.items()),
+            F.when(n_chars > 0, _with_rest(char_counts, n_chars)).alias("char_shares"),
+            F.filter(words, lambda word: word.isin(sorted(listed))).alias("common_words"),
+        )
+
+    def of_words(words: Column, n_chars: Column) -> Column:
+        return let(_char_counts(text, words, n_chars), partial(measures, words, n_chars))
+
+    return _with_once(docs, name, let(words_of(text), lambda words: let(F.length(text), partial(of_words, words))))
+
+
+def _fails_base_rules(own: Column, limits: Limits) -> Column:
+    n_words = own["n_words"]
+    return (n_words < limits.least_words) | (100 * own["n_repeat_words"] > limits.most_repeat_percent * n_words)
+
+
+def _nearest(own: Column, references: Sequence[Reference]) -> Column:
+    """A measured text's distances from the reference of the row's language, or else from the nearest one."""
     known = constant([asdict(reference) for reference in references], _REFERENCES)
-    own = F.filter(known, lambda reference: reference["lang"] == F.col("lang"))
-    listed = sorted({word for reference in references for word in reference.words})
-    seen = F.struct(_char_shares(text).alias("chars"), F.filter(words, lambda word: word.isin(listed)).alias("common"))
+    fitting = F.filter(known, lambda reference: reference["lang"] == F.col("lang"))
 
-    def distances(found: Column, reference: Column) -> Column:
-        common = found["common"]
+    def distances(common: Column, reference: Column) -> Column:
         counts = F.transform(reference["words"], lambda word: F.size(common) - F.size(F.array_remove(common, word)))
+        word_shares = _with_rest(counts, own["n_words"])
         return F.struct(
-            jensen_shannon_distance(_with_rest(counts, F.size(words)), reference["word_shares"]).alias("word_distance"),
-            jensen_shannon_distance(found["chars"], reference["char_shares"]).alias("char_distance"),
+            jensen_shannon_distance(word_shares, reference["word_shares"]).alias("word_distance"),
+            jensen_shannon_distance(own["char_shares"], reference["char_shares"]).alias("char_distance"),
             F.size(reference["word_shares"]).alias("n_bins"),
         )
 
-    def closest(options: Column) -> Column:
+    def closest(common: Column) -> Column:
+        options = F.transform(F.when(F.size(fitting) > 0, fitting).otherwise(known), lambda x: distances(common, x))
         totals = F.transform(options, lambda x: F.struct(x["word_distance"] + x["char_distance"], x.alias("option")))
         return F.array_min(totals)["option"]
 
-    candidates = F.when(F.size(own) > 0, own).otherwise(known)
-    return let(seen, lambda found: closest(F.transform(candidates, lambda reference: distances(found, reference))))
+    # Any array function unpacks the stored words into objects; done here, that happens once instead of for every count.
+    return F.when(own["n_words"] > 0, let(F.reverse(own["common_words"]), closest))
 
 
-def _char_shares(text: Column) -> Column:
-    """The shares of the character classes in a text that isn't empty. The two bulky classes are stripped first.
+def _char_counts(text: Column, words: Column, n_chars: Column) -> Column:
+    """How many characters of each class but the last a text has. The two bulky classes are stripped first.
 
     Only a number's first digit counts as one, and the others as letters, so one long id doesn't pass for a table.
     """
@@ -211,11 +264,11 @@ def _char_shares(text: Column) -> Column:
         return F.length(rest) - F.length(F.regexp_replace(rest, f"{pattern}+", ""))
 
     def counts(rest: Column) -> Column:
-        n_spaces, n_chars = F.regexp_count(text, F.lit(r"\s")), F.length(text)
+        n_spaces = F.octet_length(text) - F.octet_length(F.array_join(words, ""))
         bulky = let(n_spaces, lambda spaces: F.array(n_chars - F.length(rest) - spaces, spaces))
         return F.concat(bulky, F.array(*(count(rest, pattern) for pattern in _RARER_CLASSES)))
 
-    return _with_rest(let(F.regexp_replace(text, r"[a-z\s]+|(?<=\d)\d+", ""), counts), F.length(text))
+    return let(F.regexp_replace(text, _BULK, ""), counts)
 
 
 def _with_rest(counts: Column, total: Column) -> Column:
@@ -233,25 +286,31 @@ def _n_repeated(values: Column) -> Column:
 
 
 def _n_repeat_words(words: Column) -> Column:
-    """Windows are compared as text, but only where their hashes show that two may be equal."""
+    """Windows are compared as text, but only those whose hashes show that they may have an equal."""
     starts = F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW)
 
     def window(start: Column) -> list[Column]:
         return [words[start + offset] for offset in range(REPEAT_WINDOW)]
 
-    def repeated_starts(windows: Column) -> Column:
-        def has_twin(entry: Column, k: Column) -> Column:
-            return entry["words"].isin(F.get(windows, k - 1)["words"], F.get(windows, k + 1)["words"])
+    def twins(entries: Column, key: Callable[[Column], Column]) -> Column:
+        def paired(ordered: Column) -> Column:
+            return F.filter(ordered, lambda own, k: key(own).isin(*(key(F.get(ordered, k + by)) for by in (-1, 1))))
 
-        return F.sort_array(F.filter(windows, has_twin)["start"])
+        return let(F.sort_array(entries), paired)
+
+    def with_text(stamp: Column) -> Column:
+        start = stamp.bitwiseAND(_START_MASK).cast("int")
+        return F.struct(F.concat_ws(" ", *window(start)).alias("words"), start.alias("start"))
 
     def covered(found: Column) -> Column:
         return _total(F.transform(found, lambda start, k: F.least(start - F.get(found, k - 1), F.lit(REPEAT_WINDOW))))
 
+    def count(hashes: Column) -> Column:
+        # With its start in the low bits, a hash sorts as a plain number.
+        stamps = F.transform(hashes, lambda hashed, start: hashed.bitwiseAND(~_START_MASK) + start)
+        suspects = F.transform(twins(stamps, lambda stamp: stamp.bitwiseAND(~_START_MASK)), with_text)
+        repeated = F.sort_array(twins(suspects, lambda suspect: suspect["words"])["start"])
+        return F.when(_n_repeated(hashes) == 0, 0).otherwise(let(repeated, covered))
+
     hashes = F.transform(starts, lambda start: F.xxhash64(*window(start)))
-    texts = F.transform(starts, lambda at: F.struct(F.concat_ws(" ", *window(at)).alias("words"), at.alias("start")))
-    return (
-        F.when(F.size(words) <= REPEAT_WINDOW, 0)
-        .when(let(hashes, _n_repeated) == 0, 0)
-        .otherwise(let(let(F.sort_array(texts), repeated_starts), covered))
-    )
+    return F.when(F.size(words) <= REPEAT_WINDOW, 0).otherwise(let(hashes, count))

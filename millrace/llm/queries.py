@@ -74,8 +74,7 @@ def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's base counts, its distances from its language's reference, and whether it is kept."""
-    docs = _documents(spark, data_dir, "lang")
-    return quality.judge(docs, quality.fit_references(docs)).drop("text", "lang")
+    return quality.judge(_documents(spark, data_dir, "lang"), keep_text=False).drop("lang")
 
 
 def training_sequences(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:

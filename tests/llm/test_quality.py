@@ -75,6 +75,7 @@ def test_junk_goes_and_ordinary_text_stays(spark):
     kept = drop_low_quality(docs, references)
     assert sorted(map(tuple, kept.collect())) == [(*row, *["theirs"] * 5) for row in [rows[0], *rows[: len(good)]]]
     assert not runs_python(kept) and "Exchange" not in plan_of(kept) and "from_json" not in plan_of(kept)
+    assert sorted(drop_low_quality(docs).collect()) == sorted(kept.collect())
 
 
 def test_an_empty_table_has_no_references(spark):
