@@ -101,8 +101,8 @@ def judge(
     ``kept``                      neither the base rules nor a distance rejects the text
 
     Null and empty texts have zero counts and null distances, and fail the base rules. Texts of any length are read
-    whole. A null language, or one without a reference, is held against the nearest one; without any references,
-    distances are null and the base rules decide. Each row is judged by itself, so repeated rows fare alike.
+    whole. If the language is null, has no reference or doesn't fit the words, the nearest reference counts; without
+    any, distances are null and the base rules decide. Each row is judged by itself, so repeated rows fare alike.
     """
     name, unwanted = spare_name(docs, "quality"), [] if keep_text else ["text"]
     if isinstance(references, Fitting):
@@ -110,7 +110,7 @@ def judge(
     else:
         measured = _measure(docs, name, {word for reference in references for word in reference.words}).drop(*unwanted)
     own = F.col(name)
-    measured = _with_once(measured, name, own.withField("nearest", _nearest(own, references)))
+    measured = _with_once(measured, name, own.withField("nearest", _nearest(own, references, limits)))
 
     def strays(distance: str, limit: float, n_bins: Column, length: Column, least: int) -> Column:
         by_chance = (n_bins - 1) / (8 * F.ln(F.lit(2)) * F.greatest(length, F.lit(1)))
@@ -231,10 +231,10 @@ def _fails_base_rules(own: Column, limits: Limits) -> Column:
     return (n_words < limits.least_words) | (100 * own["n_repeat_words"] > limits.most_repeat_percent * n_words)
 
 
-def _nearest(own: Column, references: Sequence[Reference]) -> Column:
-    """A measured text's distances from the reference of the row's language, or else from the nearest one."""
+def _nearest(own: Column, references: Sequence[Reference], limits: Limits) -> Column:
+    """A text's distances from the reference of its language, or else from the nearest: a wrong tag makes no junk."""
     known = constant([asdict(reference) for reference in references], _REFERENCES)
-    fitting = F.filter(known, lambda reference: reference["lang"] == F.col("lang"))
+    tagged = F.filter(known, lambda reference: reference["lang"] == F.col("lang"))
 
     def distances(common: Column, reference: Column) -> Column:
         counts = F.transform(reference["words"], lambda word: F.size(common) - F.size(F.array_remove(common, word)))
@@ -245,13 +245,19 @@ def _nearest(own: Column, references: Sequence[Reference]) -> Column:
             F.size(reference["word_shares"]).alias("n_bins"),
         )
 
-    def closest(common: Column) -> Column:
-        options = F.transform(F.when(F.size(fitting) > 0, fitting).otherwise(known), lambda x: distances(common, x))
+    def closest(common: Column, candidates: Column) -> Column:
+        options = F.transform(candidates, lambda reference: distances(common, reference))
         totals = F.transform(options, lambda x: F.struct(x["word_distance"] + x["char_distance"], x.alias("option")))
         return F.array_min(totals)["option"]
 
+    def choose(common: Column) -> Column:
+        def or_any(found: Column) -> Column:
+            return F.when(found["word_distance"] <= limits.word_distance, found).otherwise(closest(common, known))
+
+        return let(closest(common, tagged), or_any)
+
     # Any array function unpacks the stored words into objects; done here, that happens once instead of for every count.
-    return F.when(own["n_words"] > 0, let(F.reverse(own["common_words"]), closest))
+    return F.when(own["n_words"] > 0, let(F.reverse(own["common_words"]), choose))
 
 
 def _char_counts(text: Column, words: Column, n_chars: Column) -> Column:

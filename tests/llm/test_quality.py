@@ -63,9 +63,9 @@ def test_distances_are_jensen_shannon(spark):
 def test_junk_goes_and_ordinary_text_stays(spark):
     draw = random.Random(10)
     good = [(" ".join(sentence(draw, lang, draw.randint(12, 400))), lang) for lang in FUNCTION_WORDS for _ in range(30)]
-    good += [(" ".join(sentence(draw, "de")), lang) for lang in (None, "rare")]
+    good += [(" ".join(sentence(draw, "de")), lang) for lang in (None, "rare", "en")]
     # Deliberately corrupted texts, made up for this test.
-    junk = ["$$$ ".join(sentence(draw, "en")), "!! ".join(sentence(draw, "en")).upper(), " ".join(sentence(draw, "de"))]
+    junk = ["$$$ ".join(sentence(draw, "en")), "!! ".join(sentence(draw, "en")).upper()]
     junk += [" ".join(word for word in sentence(draw, "en", 900) if len(word) > 3), "spam " * 500, None]
     rows = [(number, *row) for number, row in enumerate(good + [(text, "en") for text in junk])]
     docs = with_clashing_columns(frame(spark, [*rows, rows[0]], DOCS), "quality", "kept", "row", "words")
