@@ -5,6 +5,7 @@
 ``sources``     folders, topics, tables and databases, to read from and write to
 ``streaming``   running streams, event time, landing and matching
 ``plans``       the jobs and queries of each business, built from the above
+``llm``         optional: preparing text corpora for the training of language models
 """
 
 __version__ = "0.1.0"
