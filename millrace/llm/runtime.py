@@ -71,13 +71,16 @@ def batch_columns(
     """
     ship_library(spark)
     fields = StructType.fromDDL(schema)
-    arrow_schema = to_arrow_schema(fields)
-
-    def run(*arrays):
-        batch = pa.record_batch(list(arrays), [str(number) for number in range(len(arrays))])
-        results = (function(*part.columns) for part in slices([batch], "0", slice_bytes))
-        parts = [pa.RecordBatch.from_pydict(columns, arrow_schema).to_struct_array() for columns in results]
-        return pa.chunked_array(parts, pa.struct(arrow_schema)).combine_chunks()
+    arrow_schema, n_inputs = to_arrow_schema(fields), len(inputs)
+
+    def run(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        names = [str(number) for number in range(n_inputs)]
+        for arrays in batches:
+            batch = pa.record_batch(list(arrays) if n_inputs > 1 else [arrays], names)
+            for part in slices([batch], names[0], slice_bytes):
+                yield pa.RecordBatch.from_pydict(function(*part.columns), arrow_schema).to_struct_array()
+        # A worker may now idle for long, and Arrow would hold on to its freed memory until it is used again.
+        pa.default_memory_pool().release_unused()
 
     result = F.arrow_udf(run, fields)(*inputs)
     return {name: result[name] for name in fields.names}
