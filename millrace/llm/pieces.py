@@ -1,9 +1,11 @@
 """SentencePiece encoding by streaming Viterbi, and decoding.
 
-The ``sentencepiece`` package only reads the model file. For a unigram model, the best path is what that package
-returns. A BPE model stores merge ranks in place of probabilities, so its pieces are scored by Zipf's law over their
-ranks: the ids are valid for the model and decode to the same text, but needn't be those that its merges would give.
-Texts are never normalised, so with byte fallback every text survives a round trip.
+The ``sentencepiece`` package only reads the model file, yet the ids are those that it gives. For a unigram model, they
+are the path with the best score. A BPE model's scores are an order of merges, which rules out transitions between
+pieces (see ``merge_order``) and leaves one path to each boundary.
+
+Unlike the package, this never normalises a text, takes a "▁" in it for a space, or sets user-defined symbols apart. So
+with byte fallback every text survives a round trip.
 """
 
 from __future__ import annotations
@@ -23,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.llm.arrays import bounds_of, from_bytes, lists, null_where, to_bytes
+from millrace.llm.merge_order import Transitions
 from millrace.llm.runtime import Columns, batch_columns
 
 _SPACE_MARK = "▁"
@@ -32,8 +35,9 @@ _SLICE_BYTES = 2 << 20
 _MOST_CACHED_BYTES = 128 << 20
 _BYTES_PER_CACHE_ENTRY = 130
 
-# One piece of a path: minus its length in characters, its score, and its ids from last to first.
-_Step = tuple[int, float, tuple[int, ...]]
+# One piece of a path: minus its length in characters, its score, its ids from last to first, and its text.
+_Step = tuple[int, float, tuple[int, ...], str]
+_START: _Step = (0, 0.0, (), "")
 
 
 class _State(dict):
@@ -54,7 +58,7 @@ class PieceModel:
     """A vocabulary of scored pieces, in which a word's leading space is a plain space.
 
     ``surfaces`` has the bytes of every id. A character without a piece becomes its ``byte_ids`` if the model has them,
-    and else ``unknown_id``.
+    and else ``unknown_id``. With ``by_merges``, the scores are a BPE model's: the highest is merged first.
     """
 
     def __init__(
@@ -65,13 +69,15 @@ class PieceModel:
         byte_ids: Sequence[int] = (),
         end_id: int | None = None,
         leading_space: bool = True,
+        by_merges: bool = False,
     ):
         self.unknown_id, self.byte_ids, self.end_id, self.leading_space = unknown_id, byte_ids, end_id, leading_space
         self.surfaces = pa.array(surfaces, pa.large_binary())
         self.id_type = np.dtype("<u2" if len(surfaces) <= 1 << 16 else "<u4")
         self.window = max(map(len, pieces), default=1)
         self.fallback_score = min((score for _, score in pieces.values()), default=0.0) - _FALLBACK_PENALTY
-        self._steps = {piece: (-len(piece), score, (number,)) for piece, (number, score) in pieces.items()}
+        self._steps = {piece: (-len(piece), score, (number,), piece) for piece, (number, score) in pieces.items()}
+        self._transitions = Transitions({piece: score for piece, (_, score) in pieces.items()}) if by_merges else None
         self._beginnings = {piece[:end] for piece in pieces for end in range(1, len(piece) + 1)}
         # Whether no piece or character spans the gap between two bytes. There all paths meet, whatever the rest is.
         self._meet = np.ones((256, 256), bool)
@@ -99,10 +105,6 @@ class PieceModel:
                 surfaces.append(piece.encode())
                 if not model.is_unused(number):
                     pieces[piece] = number, model.get_score(number)
-        if all(score.is_integer() for _, score in pieces.values()):
-            ranked = sorted(pieces, key=lambda piece: (-pieces[piece][1], pieces[piece][0]))
-            harmonic = sum(1 / rank for rank in range(1, len(ranked) + 1))
-            pieces = {piece: (pieces[piece][0], -math.log(rank * harmonic)) for rank, piece in enumerate(ranked, 1)}
         return cls(
             pieces,
             surfaces,
@@ -110,6 +112,8 @@ class PieceModel:
             [byte_ids[value] for value in sorted(byte_ids)],
             model.eos_id() if model.eos_id() >= 0 else None,
             model.encode("a", out_type=str)[0].startswith(_SPACE_MARK),
+            # Merge ranks are whole numbers, which log probabilities aren't.
+            by_merges=all(score.is_integer() for _, score in pieces.values()),
         )
 
     def stream_ids(self, characters: Iterable[str]) -> Iterator[int]:
@@ -120,13 +124,17 @@ class PieceModel:
         all converge, the ids are committed and forgotten. Of equally good paths, that with the longer last piece wins.
         """
         # For each boundary since the last commit: the best score up to it, and the backpointer that gives that.
-        scores, pointers = [0.0], [None]
-        state, next_look = self._follow(""), self.window
+        scores, pointers = [0.0], [_START]
+        state, next_look, allowed = self._follow(""), self.window, self._transitions
         for character in characters:
             state, best = state[character], -math.inf
             for step in state.steps:
-                if (total := scores[step[0]] + step[1]) > best:
-                    best, pointer = total, step
+                if allowed is None:
+                    if (total := scores[step[0]] + step[1]) > best:
+                        best, pointer = total, step
+                elif allowed[pointers[step[0]][3]][step[3]]:
+                    best, pointer = 0.0, step
+                    break
             scores.append(best)
             pointers.append(pointer)
             if len(pointers) > next_look:
@@ -188,7 +196,7 @@ class PieceModel:
             if text and text[-1] not in self._steps:
                 in_bytes = text[-1].encode("utf-8", "surrogateescape")
                 ids = tuple(self.byte_ids[byte] for byte in in_bytes[::-1]) if self.byte_ids else (self.unknown_id,)
-                state.steps.append((-1, self.fallback_score, ids))
+                state.steps.append((-1, self.fallback_score, ids, text[-1]))
         return self._states[text]
 
     def _forget(self) -> None:
@@ -257,7 +265,7 @@ def _trace(pointers: Sequence[_Step], end: int) -> list[int]:
     """The ids on the best path from the last commit to ``end``."""
     ids = []
     while end:
-        back, _, own = pointers[end]
+        back, _, own, _ = pointers[end]
         ids += own
         end += back
     return ids[::-1]

@@ -14,7 +14,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from millrace.llm import pieces
-from millrace.llm.corpus import MODEL_FILE, load_tokenizer
+from millrace.llm.corpus import MODEL_FILE, load_tokenizer, read_table
 from millrace.llm.pieces import PieceModel
 from tests.llm.support import ODD_TEXTS, frame, plan_of, prose, with_clashing_columns
 
@@ -26,6 +26,11 @@ def model() -> PieceModel:
     return load_tokenizer()
 
 
+@pytest.fixture(scope="module")
+def package() -> sentencepiece.SentencePieceProcessor:
+    return sentencepiece.SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE))
+
+
 @settings(deadline=None, max_examples=300)
 @given(
     st.dictionaries(st.text("ab", min_size=1, max_size=4), st.integers(-9, -1), min_size=1), st.text("abc", max_size=80)
@@ -43,6 +48,33 @@ def test_streaming_finds_the_path_of_a_full_search(scores, text):
     assert list(small.stream_ids(text)) == small.encode_batch(pa.array([text]))[0].tolist() == best[-1][1]
 
 
+@settings(deadline=None, max_examples=500)
+@given(
+    st.dictionaries(st.text("ab", min_size=1, max_size=4), st.integers(-5, -1), min_size=1), st.text("abc", max_size=80)
+)
+def test_streaming_finds_the_pieces_that_merging_gives(scores, text):
+    names = ["?", *scores]
+    vocabulary = {piece: (names.index(piece), score) for piece, score in scores.items()}
+    small = PieceModel(vocabulary, [name.encode() for name in names], 0, leading_space=False, by_merges=True)
+    symbols = list(text)
+    while joins := [(-scores[a + b], place) for place, (a, b) in enumerate(pairwise(symbols)) if a + b in scores]:
+        _, place = min(joins)
+        symbols[place : place + 2] = [symbols[place] + symbols[place + 1]]
+    expected = [names.index(symbol) if symbol in scores else 0 for symbol in symbols]
+    assert list(small.stream_ids(text)) == small.encode_batch(pa.array([text]))[0].tolist() == expected
+
+
+@settings(deadline=None, max_examples=500)
+@given(st.text(st.characters(codec="utf-8", exclude_characters="▁")) | st.text("  -=.\nthe", max_size=200))
+def test_a_bpe_model_gives_the_ids_of_the_package_itself(model, package, text):
+    assert model.encode_batch(pa.array([text]))[0].tolist() == package.encode(text)
+
+
+def test_every_document_gets_the_ids_of_the_package(spark, data_dir, model, package):
+    encoded = pieces.encode(read_table(spark, data_dir, "documents").where("text IS NOT NULL"), model).toArrow()
+    assert encoded["token_ids"].to_pylist() == package.encode(encoded["text"].to_pylist())
+
+
 def test_a_unigram_model_gives_the_ids_of_the_package_itself(tmp_path):
     def field(number: int, content: bytes) -> bytes:
         return bytes([number << 3 | 2, len(content)]) + content
@@ -69,7 +101,7 @@ def test_ids_are_committed_while_an_endless_text_is_read(model):
     assert "".join(read).encode().startswith(committed) and len(read) - len(committed) <= 2 * model.window
 
 
-def test_texts_survive_a_round_trip_and_the_model_s_own_decoder(spark, model):
+def test_texts_survive_a_round_trip_and_the_model_s_own_decoder(spark, model, package):
     texts = [*TEXTS, " ".join(prose(random.Random(6), 30_000))]
     docs = with_clashing_columns(frame(spark, [(None, text) for text in texts]), "token_ids", "0")
     encoded = pieces.encode(docs, model, verify=True)
@@ -77,10 +109,9 @@ def test_texts_survive_a_round_trip_and_the_model_s_own_decoder(spark, model):
     rows = encoded.collect()
     assert all(row.round_trip and row.n_tokens == len(row.token_ids or ()) for row in rows)
     assert [row.token_ids for row in rows[:2]] == [None, []]
-    theirs = sentencepiece.SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE))
-    assert [theirs.decode(row.token_ids) for row in rows[2:]] == texts[2:]
+    assert [package.decode(row.token_ids) for row in rows[2:]] == texts[2:]
     assert [row.text for row in pieces.decode(encoded.drop("text"), model).collect()] == texts
-    assert rows[3].token_ids == theirs.encode("one")
+    assert all(row.token_ids == package.encode(row.text) for row in rows[1:] if "▁" not in row.text)
 
 
 def test_odd_ids_decode(spark, model):
