@@ -4,7 +4,9 @@ Estimated apart, two models differ by chance on every rare expression, and that
 matter. So at each order a class keeps only the discounted counts of which there is evidence that they are its own.
 Everything else goes into counts that both classes share:
 
-    own pairs -> shared pairs -> own continuations -> shared continuations -> uniform
+    own pairs -> shared pairs -> own continuations -> those of the word's stem -> shared continuations -> uniform
+
+The stem pools the evidence of a word's inflected forms, each of which may be too rare to tell, or not seen at all.
 
 Each step is an ordinary interpolation, so both models are proper distributions, and they differ only where the classes
 do. Arrays of counts have one row per class, ordinary first. Word 0 stands for unknown words and for a text's beginning.
@@ -13,7 +15,7 @@ do. Arrays of counts have one row per class, ordinary first. Word 0 stands for u
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 import numpy as np
 import pandas as pd
@@ -22,7 +24,7 @@ from millrace.llm.arrays import sigmoid
 
 DISCOUNT = 0.75
 # The log odds, before any evidence, that a word or a pair is typical of a class.
-_TYPICAL_WORD, _TYPICAL_PAIR = -6.0, -12.0
+_TYPICAL_WORD, _TYPICAL_PAIR = -7.0, -12.0
 
 
 def pair_keys(previous: np.ndarray, word: np.ndarray) -> np.ndarray:
@@ -41,6 +43,8 @@ class ClassModels:
     @classmethod
     def estimate(
         cls,
+        n_documents: np.ndarray,
+        stems: np.ndarray,
         documents: np.ndarray,
         continuations: np.ndarray,
         contexts: np.ndarray,
@@ -49,22 +53,16 @@ class ClassModels:
     ) -> ClassModels:
         """Per class and word: the ``documents`` that have it, the distinct words before it, and the pairs it starts.
 
-        ``pairs`` may leave out rare ones; as ``contexts`` still counts them, their mass goes to the lower order.
+        ``n_documents`` has the classes' sizes. ``stems`` has the number of each word's stem, which is a word too: it
+        stands for the forms that have no number, and its ``documents`` are those with any form. ``pairs`` may leave
+        out rare ones; as ``contexts`` still counts them, their mass goes to the lower order.
         """
-        n_words = documents.shape[1]
-        typical = _own_share(documents, documents.sum(axis=1, keepdims=True), _TYPICAL_WORD)
-        own = np.maximum(continuations - DISCOUNT, 0) * typical
-        shared = (continuations - own).sum(axis=0)
-        shared_mass = np.maximum(shared - DISCOUNT, 0) / max(shared.sum(), 1)
-        shared_unigram = shared_mass + (1 - shared_mass.sum()) / n_words
-        own_mass = own / np.maximum(continuations.sum(axis=1, keepdims=True), 1)
-        unigram = own_mass + (1 - own_mass.sum(axis=1, keepdims=True)) * shared_unigram
-
-        previous = pairs >> 32
-
-        def by_context(values: np.ndarray) -> np.ndarray:
-            return np.array([np.bincount(previous, row, n_words) for row in np.atleast_2d(values)])
-
+        # A class of short texts has more of a common word per word, and one of long texts more of a rare word per text.
+        # Only what stands out by both measures is typical.
+        exposures = n_documents[:, None], documents.sum(axis=1, keepdims=True)
+        typical = np.minimum(*(_own_share(documents, exposure, _TYPICAL_WORD) for exposure in exposures))
+        unigram, previous = _unigrams(stems, typical, continuations), pairs >> 32
+        by_context = partial(_sums, previous, len(stems))
         own = np.maximum(pair_counts - DISCOUNT, 0) * _own_share(pair_counts, contexts[:, previous], _TYPICAL_PAIR)
         own_mass = own / contexts[:, previous].clip(1)
         # A pair that ends in a word typical of one class says nothing about the other, so it isn't shared.
@@ -84,6 +82,29 @@ class ClassModels:
         return pd.Index(self.pairs)
 
 
+def _unigrams(stems: np.ndarray, typical: np.ndarray, continuations: np.ndarray) -> np.ndarray:
+    """Each class's lowest order. What is typical of a stem goes to its forms by their use in both classes."""
+
+    def of_stem(values: np.ndarray) -> np.ndarray:
+        return _sums(stems, len(stems), values)[:, stems]
+
+    own = np.maximum(continuations - DISCOUNT, 0) * typical
+    rest = continuations - own
+    pooled = rest * typical[:, stems] * (1 - DISCOUNT / of_stem(rest).clip(DISCOUNT))
+    use = continuations.sum(axis=0) + 1
+    own += of_stem(pooled) * use / of_stem(use)
+
+    shared = (rest - pooled).sum(axis=0)
+    shared_mass = np.maximum(shared - DISCOUNT, 0) / max(shared.sum(), 1)
+    shared_unigram = shared_mass + (1 - shared_mass.sum()) / len(stems)
+    own_mass = own / np.maximum(continuations.sum(axis=1, keepdims=True), 1)
+    return own_mass + (1 - own_mass.sum(axis=1, keepdims=True)) * shared_unigram
+
+
+def _sums(groups: np.ndarray, n_groups: int, values: np.ndarray) -> np.ndarray:
+    return np.array([np.bincount(groups, row, n_groups) for row in np.atleast_2d(values)])
+
+
 def _own_share(counts: np.ndarray, totals: np.ndarray, prior: float) -> np.ndarray:
     """The part of each count that exceeds the other class's rate, times the probability that the excess is real."""
     totals = totals + 1.0

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -35,14 +35,17 @@ from millrace.llm.words import ALPHANUMERIC, Words
 _CLASSES = ("ordinary", "toxic")
 _COUNTS = "key long, ordinary long, toxic long"
 _CHUNK_BYTES = 4 << 20
+# A word's stem is its first bytes. Its key has the stem's hash in the upper bits, and that of all its bytes below.
+_STEM_BYTES = 6
+_FORM_BITS = (1 << 26) - 1
 
 
 @dataclass(frozen=True)
 class Training:
     """The bounds of training. Beyond ``most_documents`` labelled documents, that many are drawn by a hash of their id.
 
-    The models keep the most frequent words and pairs that two documents or more have. A text's mean log-likelihood
-    ratio counts as the evidence of ``evidence_words`` words, whatever its length.
+    The models keep the most frequent words, stems included, and pairs that two documents or more have. A text's mean
+    log-likelihood ratio counts as the evidence of ``evidence_words`` words, whatever its length.
     """
 
     most_documents: int = 1_000_000
@@ -53,7 +56,7 @@ class Training:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """``vocabulary`` holds the hashes of the words numbered from 1."""
+    """``vocabulary`` holds the keys of the words and stems, numbered from 1."""
 
     vocabulary: pd.Index
     classes: ClassModels
@@ -93,8 +96,10 @@ def train(docs: DataFrame, labels: DataFrame, training: Training = Training()) -
         return dense
 
     documents = np.pad(_by_class(words), ((0, 0), (1, 0)))
+    stems = np.append(0, _stem_numbers(vocabulary.to_numpy(), vocabulary))
+    n_documents, kept_keys = np.array([n_examples - n_toxic, n_toxic]), kept["key"].to_numpy()
     classes = ClassModels.estimate(
-        documents, per_word(continuations), per_word(contexts), kept["key"].to_numpy(), _by_class(kept)
+        n_documents, stems, documents, per_word(continuations), per_word(contexts), kept_keys, _by_class(kept)
     )
     prior = math.log((n_toxic + 1) / (n_examples - n_toxic + 2))
     return ToxicityModel(vocabulary, classes, prior, training.evidence_words)
@@ -121,12 +126,20 @@ def _by_class(table: pa.Table) -> np.ndarray:
 
 
 def _word_keys(words: Words) -> np.ndarray:
-    return (words.hashes() >> np.uint64(2)).view(np.int64)
+    stems = replace(words, ends=np.minimum(words.ends, words.starts + _STEM_BYTES))
+    return (stems.hashes() >> np.uint64(2)).view(np.int64) & ~_FORM_BITS | words.hashes().view(np.int64) & _FORM_BITS
+
+
+def _stem_numbers(keys: np.ndarray, vocabulary: pd.Index) -> np.ndarray:
+    return vocabulary.get_indexer(keys & ~_FORM_BITS) + 1
 
 
 def _numbered(words: Words, vocabulary: pd.Index) -> tuple[np.ndarray, np.ndarray]:
-    """The numbers of the word before each word, and of the word itself."""
-    numbers = vocabulary.get_indexer(_word_keys(words)) + 1
+    """The numbers of the word before each word, and of the word itself. An unknown word gets its stem's."""
+    keys = _word_keys(words)
+    numbers = vocabulary.get_indexer(keys) + 1
+    unknown = numbers == 0
+    numbers[unknown] = _stem_numbers(keys[unknown], vocabulary)
     previous = np.append(0, numbers)
     previous[words.bounds] = 0
     return previous[:-1], numbers
@@ -144,7 +157,9 @@ def _count_documents(keys: np.ndarray, bounds: np.ndarray, labels: pa.Array) ->
 def _count_words(batches: Batches) -> Iterator[Columns]:
     for chunk in slices(batches, size=_CHUNK_BYTES):
         words = Words.of(chunk["text"], ALPHANUMERIC)
-        yield _count_documents(_word_keys(words), words.bounds, chunk["label"])
+        keys = _word_keys(words)
+        yield _count_documents(keys, words.bounds, chunk["label"])
+        yield _count_documents(keys & ~_FORM_BITS, words.bounds, chunk["label"])
 
 
 def _count_pairs(vocabulary: Broadcast, batches: Batches) -> Iterator[Columns]:

@@ -40,6 +40,18 @@ def test_words_and_phrases_are_recognised_in_new_texts(spark, model):
     assert sum(found[number].predicted == label for number, _, label in rows) >= 198
 
 
+def test_forms_too_rare_to_tell_are_recognised_by_their_stem(spark):
+    draw = random.Random(16)
+
+    def text(stem: str) -> str:
+        return " ".join([*prose(draw, 100, vocabulary=300), *(f"{stem}{draw.randrange(10**9)}" for _ in range(3))])
+
+    rows = [(number, text("dimwit" if number % 5 == 0 else "garden"), int(number % 5 == 0)) for number in range(200)]
+    docs, labels = frame(spark, [row[:2] for row in rows]), frame(spark, [row[::2] for row in rows[:100]], LABELS)
+    found = by_id(toxicity.score(docs, toxicity.train(docs, labels)))
+    assert all(found[number].predicted == label for number, _, label in rows[100:])
+
+
 def test_both_models_are_distributions_after_every_word(model):
     words = np.arange(len(model.vocabulary) + 1)
     for previous in words:
