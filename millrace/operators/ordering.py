@@ -104,6 +104,9 @@ class SlicedWindow:
             return rows.withColumns({name: f.combine(f.within(window), F.lit(None)) for name, f in functions.items()})
 
         sliced = self._sliced(rows)
+        if not self.partition_by and set(rows.columns) <= set(self.order_by):
+            # The summaries then need the same rows and columns as the window, so one scan and one shuffle serve both.
+            sliced = sliced.repartition("_slice")
         window = Window.partitionBy(*self.partition_by, "_slice").orderBy(*self.order_by)
         within = sliced.withColumns({f"_within_{name}": f.within(window) for name, f in functions.items()})
         carried = self._carried(sliced.where(self._is_large()), functions)

@@ -103,19 +103,28 @@ def test_a_session_spans_batches_and_restarts_and_is_reported_once_it_is_over(sp
 
 def test_the_state_of_a_long_run_levels_off(spark, work, monkeypatch):
     monkeypatch.setattr("millrace.streaming.table_matching.BATCHES_BETWEEN_COMPACTIONS", 3)
-    for hour in range(13):
-        work.table("booked").append(bookings(spark, (f"B{hour}", 180 * hour)))
-        work.table("paid").append(payments(spark, (f"B{hour}", 180 * hour + 5, "Settled")))
-    n_files = []
+    n_files, n_bytes = [], []
 
     def keep(pairs, write_id):
         work.table("pairs").append(pairs, write_id)
-        n_files.append(len(list(Path(work.path("state")).rglob("*"))))
-
-    streams = [work.table(name).stream(maxFilesPerTrigger="1") for name in ("booked", "paid")]
-    matcher = match.DEFAULT_MATCHING.on_tables(work.namespace("state"))
-    run(work.path("checkpoint"), BACKLOG, [matcher.flow("match", *streams, keep)])
-    assert work.read("pairs").count() == 13 and n_files[-3:] == n_files[-6:-3]
+        entries = list(Path(work.path("state")).rglob("*"))
+        n_files.append(len(entries))
+        n_bytes.append(sum(entry.stat().st_size for entry in entries if entry.is_file()))
+
+    def match_one_by_one(numbers):
+        for number in numbers:
+            work.table("booked").append(bookings(spark, (f"B{number}", 180 * number)))
+            work.table("paid").append(payments(spark, (f"B{number}", 180 * number + 5, "Settled")))
+        streams = [work.table(name).stream(maxFilesPerTrigger="1") for name in ("booked", "paid")]
+        matcher = match.DEFAULT_MATCHING.on_tables(work.namespace("state"))
+        run(work.path("checkpoint"), BACKLOG, [matcher.flow("match", *streams, keep)])
+
+    match_one_by_one(range(50))
+    assert len(n_files) == 50 and n_files[-3:] == n_files[-6:-3]
+    assert max(n_files[20:]) <= max(n_files[10:20]) and max(n_bytes[20:]) < 1.05 * max(n_bytes[10:20])
+    forget_last_commit(work.path("checkpoint/match"))
+    match_one_by_one([50])
+    assert_rows(work.read("pairs").select("booking_id"), [(f"B{number}",) for number in range(51)])
 
 
 def test_a_stuck_bookings_payments_are_spread_by_default(spark, work):
@@ -154,3 +163,10 @@ def test_the_lateness_profile_is_what_landing_drops_row_by_row(spark, work):
 def test_hourly_activity_scans_only_its_period(spark, data_dir):
     plan = plan_of(booking_queries.booking_hourly_activity(spark, data_dir))
     assert "GreaterThanOrEqual(booking_time," in plan and "GreaterThanOrEqual(payment_time," in plan
+
+
+def test_the_previous_quantity_scans_sales_products_and_stores_once_each(spark, data_dir):
+    paired = retail_queries.previous_sale_quantity(spark, data_dir)
+    paired.collect()
+    executed = plan_of(paired).split("== Initial Plan ==")[0]
+    assert executed.count("Scan parquet") == 3, executed
