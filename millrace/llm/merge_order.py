@@ -34,23 +34,23 @@ class _Memo(dict):
 
 
 class Transitions(_Memo):
-    """``transitions[left][right]`` says whether ``right`` may follow ``left``, which is empty at the start of a text.
+    """``transitions[right][left]`` says whether ``right`` may follow ``left``, which is empty at the start of a text.
 
     Pairs are worked out when first asked for, and a bounded number of them is remembered.
     """
 
     def __init__(self, scores: Mapping[str, float]):
-        super().__init__(lambda left: _Memo(partial(self._may_follow, left)))
+        super().__init__(lambda right: _Memo(partial(self._may_follow, right)))
         self._scores, self._stages, self._n_pairs = scores, _Memo(self._stages_of), 0
 
     def __reduce__(self) -> tuple:
         return Transitions, (self._scores,)
 
-    def _may_follow(self, left: str, right: str) -> bool:
+    def _may_follow(self, right: str, left: str) -> bool:
         self._n_pairs += 1
         if self._n_pairs % _MOST_PAIRS == 0:
-            self.clear()
-            self._stages.clear()
+            for known in (self._stages, *self.values()):
+                known.clear()
         is_reached = self._stages[right][-1][0] == right
         return is_reached and (not left or self._stay_apart(left, right))
 

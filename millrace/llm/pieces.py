@@ -14,7 +14,7 @@ import math
 from array import array
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import partial
-from itertools import pairwise
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -44,10 +44,10 @@ class _State(dict):
     """The longest beginning of a piece that the text read so far ends with. It maps a character to the next state.
 
     ``steps`` are the pieces that end here, longest first. ``open_since`` says how far back the pieces began that could
-    still be growing.
+    still be growing. Under a merge order, ``rules`` has for each step its start, what it may follow, and itself.
     """
 
-    __slots__ = ("follow", "open_since", "steps", "text")
+    __slots__ = ("follow", "open_since", "rules", "steps", "text")
 
     def __missing__(self, character: str) -> _State:
         self[character] = state = self.follow(self.text + character)
@@ -78,6 +78,7 @@ class PieceModel:
         self.fallback_score = min((score for _, score in pieces.values()), default=0.0) - _FALLBACK_PENALTY
         self._steps = {piece: (-len(piece), score, (number,), piece) for piece, (number, score) in pieces.items()}
         self._transitions = Transitions({piece: score for piece, (_, score) in pieces.items()}) if by_merges else None
+        self._advance = _advance_by_merges if by_merges else _advance_by_scores
         self._beginnings = {piece[:end] for piece in pieces for end in range(1, len(piece) + 1)}
         # Whether no piece or character spans the gap between two bytes. There all paths meet, whatever the rest is.
         self._meet = np.ones((256, 256), bool)
@@ -87,7 +88,11 @@ class PieceModel:
         self._forget()
 
     def __getstate__(self) -> dict:
-        return vars(self) | {"_states": {}, "_cache": {}, "_cached_bytes": 0}
+        return vars(self) | dict.fromkeys(("_root", "_states", "_cache"))
+
+    def __setstate__(self, state: dict) -> None:
+        vars(self).update(state)
+        self._forget()
 
     @classmethod
     def load(cls, path: str) -> PieceModel:
@@ -125,24 +130,16 @@ class PieceModel:
         """
         # For each boundary since the last commit: the best score up to it, and the backpointer that gives that.
         scores, pointers = [0.0], [_START]
-        state, next_look, allowed = self._follow(""), self.window, self._transitions
-        for character in characters:
-            state, best = state[character], -math.inf
-            for step in state.steps:
-                if allowed is None:
-                    if (total := scores[step[0]] + step[1]) > best:
-                        best, pointer = total, step
-                elif allowed[pointers[step[0]][3]][step[3]]:
-                    best, pointer = 0.0, step
-                    break
-            scores.append(best)
-            pointers.append(pointer)
-            if len(pointers) > next_look:
-                meeting = _convergence(pointers, state.open_since)
-                yield from _trace(pointers, meeting)
-                del scores[:meeting], pointers[:meeting]
-                # Looking twice as far each time keeps a text on which the paths stay apart from costing quadratic time.
-                next_look = max(self.window, 2 * len(pointers))
+        state, next_look, characters = self._root, self.window, iter(characters)
+        while True:
+            state = self._advance(state, islice(characters, next_look + 1 - len(pointers)), scores, pointers)
+            if len(pointers) <= next_look:
+                break
+            meeting = _convergence(pointers, state.open_since)
+            yield from _trace(pointers, meeting)
+            del scores[:meeting], pointers[:meeting]
+            # Looking twice as far each time keeps a text on which the paths stay apart from costing quadratic time.
+            next_look = max(self.window, 2 * len(pointers))
         yield from _trace(pointers, len(pointers) - 1)
 
     def encode_batch(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -163,10 +160,11 @@ class PieceModel:
         stretches = from_bytes(data, cuts).dictionary_encode()
         if self._cached_bytes > _MOST_CACHED_BYTES:
             self._forget()
-        known = self._cache.get
-        distinct = stretches.dictionary.to_numpy(zero_copy_only=False).tolist()
+        # In sorted order, one search finds the states of the one before still in the processor's caches.
+        known, order = self._cache.get, pc.sort_indices(stretches.dictionary)
+        distinct = stretches.dictionary.take(order).to_numpy(zero_copy_only=False).tolist()
         packed = pa.array([known(stretch) or self._search(stretch) for stretch in distinct], pa.large_binary())
-        ids, id_bounds = to_bytes(packed.take(stretches.indices))
+        ids, id_bounds = to_bytes(packed.take(pc.sort_indices(order)).take(stretches.indices))
         return np.frombuffer(ids, self.id_type), id_bounds[np.searchsorted(cuts, bounds)] // self.id_type.itemsize
 
     def decode_batch(self, ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
@@ -177,7 +175,14 @@ class PieceModel:
         return pa.array([text.decode(errors="replace") for text in texts], pa.string())
 
     def _search(self, stretch: bytes) -> bytes:
-        packed = array(self.id_type.char, self.stream_ids(stretch.decode("utf-8", "surrogateescape"))).tobytes()
+        text = stretch.decode("utf-8", "surrogateescape")
+        if len(text) > self.window:
+            ids = self.stream_ids(text)
+        else:
+            # Most stretches end within the first window, before there is anything to commit.
+            self._advance(self._root, text, [0.0], pointers := [_START])
+            ids = _trace(pointers, len(text))
+        packed = array(self.id_type.char, ids).tobytes()
         self._cached_bytes += len(stretch) + len(packed) + _BYTES_PER_CACHE_ENTRY
         self._cache[stretch] = packed
         return packed
@@ -197,10 +202,13 @@ class PieceModel:
                 in_bytes = text[-1].encode("utf-8", "surrogateescape")
                 ids = tuple(self.byte_ids[byte] for byte in in_bytes[::-1]) if self.byte_ids else (self.unknown_id,)
                 state.steps.append((-1, self.fallback_score, ids, text[-1]))
+            if self._transitions is not None:
+                state.rules = [(step[0], self._transitions[step[3]], step) for step in state.steps]
         return self._states[text]
 
     def _forget(self) -> None:
         self._states, self._cache, self._cached_bytes = {}, {}, 0
+        self._root = self._follow("")
 
 
 def encode(docs: DataFrame, model: PieceModel, verify: bool = False) -> DataFrame:
@@ -252,6 +260,29 @@ def _decode_slice(broadcast: Broadcast, id_lists: pa.Array) -> Columns:
     return {"text": null_where(id_lists.is_null(), model.decode_batch(ids, bounds))}
 
 
+def _advance_by_scores(state: _State, characters: Iterable[str], scores: list[float], pointers: list[_Step]) -> _State:
+    """Add a boundary for each character, reached by the piece that gives it the best score."""
+    for character in characters:
+        state, best = state[character], -math.inf
+        for step in state.steps:
+            if (total := scores[step[0]] + step[1]) > best:
+                best, pointer = total, step
+        scores.append(best)
+        pointers.append(pointer)
+    return state
+
+
+def _advance_by_merges(state: _State, characters: Iterable[str], scores: list[float], pointers: list[_Step]) -> _State:
+    """Add a boundary for each character. Just one piece may follow the path to its start, so scores play no part."""
+    for character in characters:
+        state = state[character]
+        for start, may_follow, step in state.rules:
+            if may_follow[pointers[start][3]]:
+                pointers.append(step)
+                break
+    return state
+
+
 def _convergence(pointers: Sequence[_Step], open_since: Sequence[int]) -> int:
     """The last boundary that lies on the best paths to the newest boundary and to all that are still open."""
     ends = {len(pointers) - 1 - distance for distance in (0, *open_since)}

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import pickle
 import random
 import struct
 from itertools import cycle, islice, pairwise
@@ -70,6 +71,14 @@ def test_a_bpe_model_gives_the_ids_of_the_package_itself(model, package, text):
     assert model.encode_batch(pa.array([text]))[0].tolist() == package.encode(text)
 
 
+def test_ids_stay_the_same_when_a_model_is_shipped_and_its_caches_overflow(model, package, monkeypatch):
+    monkeypatch.setattr("millrace.llm.merge_order._MOST_PAIRS", 7)
+    monkeypatch.setattr("millrace.llm.pieces._MOST_CACHED_BYTES", 1000)
+    shipped = pickle.loads(pickle.dumps(model))
+    for text in ["Unbelievably long-winded, überall 梦中", "x" * 100, "streamingwithoutanyspaces"] * 2:
+        assert shipped.encode_batch(pa.array([text]))[0].tolist() == package.encode(text)
+
+
 def test_every_document_gets_the_ids_of_the_package(spark, data_dir, model, package):
     encoded = pieces.encode(read_table(spark, data_dir, "documents").where("text IS NOT NULL"), model).toArrow()
     assert encoded["token_ids"].to_pylist() == package.encode(encoded["text"].to_pylist())
