@@ -9,106 +9,130 @@ Everything else goes into counts that both classes share:
 The stem pools the evidence of a word's inflected forms, each of which may be too rare to tell, or not seen at all.
 
 Each step is an ordinary interpolation, so both models are proper distributions, and they differ only where the classes
-do. Arrays of counts have one row per class, ordinary first. Word 0 stands for unknown words and for a text's beginning.
+do. Tables of counts have one column per class. Word 0 stands for unknown words and for a text's beginning.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import cached_property, partial
 
-import numpy as np
-import pandas as pd
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from millrace.llm.arrays import sigmoid
+from millrace.llm.runtime import store
 
+CLASSES = ("ordinary", "toxic")
 DISCOUNT = 0.75
 # The log odds, before any evidence, that a word or a pair is typical of a class.
 _TYPICAL_WORD, _TYPICAL_PAIR = -7.0, -12.0
 
 
-def pair_keys(previous: np.ndarray, word: np.ndarray) -> np.ndarray:
-    return previous << 32 | word
-
-
 @dataclass(frozen=True)
 class ClassModels:
-    """P(word | previous, class) = ``pair_mass`` + ``backoff[previous] * unigram[word]``."""
+    """Two stored tables, by which P(word | previous, class) = mass(pair) + backoff(previous) * unigram(word).
 
-    pairs: np.ndarray
-    pair_mass: np.ndarray
-    backoff: np.ndarray
-    unigram: np.ndarray
+    ``words`` has ``word``, ``key``, ``unigram_<class>`` and ``backoff_<class>``. ``pairs`` has ``previous``, ``word``,
+    their ``count`` in both classes, ``mass_<class>``, and the product of the other two terms as ``lower_<class>``.
+    """
+
+    words: DataFrame
+    pairs: DataFrame
 
     @classmethod
-    def estimate(
-        cls,
-        n_documents: np.ndarray,
-        stems: np.ndarray,
-        documents: np.ndarray,
-        continuations: np.ndarray,
-        contexts: np.ndarray,
-        pairs: np.ndarray,
-        pair_counts: np.ndarray,
-    ) -> ClassModels:
-        """Per class and word: the ``documents`` that have it, the distinct words before it, and the pairs it starts.
-
-        ``n_documents`` has the classes' sizes. ``stems`` has the number of each word's stem, which is a word too: it
-        stands for the forms that have no number, and its ``documents`` are those with any form. ``pairs`` may leave
-        out rare ones; as ``contexts`` still counts them, their mass goes to the lower order.
+    def estimate(cls, n_documents: Mapping[str, int], words: DataFrame, pairs: DataFrame) -> ClassModels:
+        """From the classes' sizes, and how many of their documents have each ``word``, and each after a ``previous``.
+
+        A word's ``stem`` is the ``key`` of another word, which stands for the forms that have no number and counts the
+        documents with any form. A pair that only one document has gives its mass to the lower order.
         """
-        # A class of short texts has more of a common word per word, and one of long texts more of a rare word per text.
-        # Only what stands out by both measures is typical.
-        exposures = n_documents[:, None], documents.sum(axis=1, keepdims=True)
-        typical = np.minimum(*(_own_share(documents, exposure, _TYPICAL_WORD) for exposure in exposures))
-        unigram, previous = _unigrams(stems, typical, continuations), pairs >> 32
-        by_context = partial(_sums, previous, len(stems))
-        own = np.maximum(pair_counts - DISCOUNT, 0) * _own_share(pair_counts, contexts[:, previous], _TYPICAL_PAIR)
-        own_mass = own / contexts[:, previous].clip(1)
+        kinds = [F.count_if(F.col(c) > 0).alias(f"kinds_{c}") for c in CLASSES]
+        contexts = pairs.groupBy(F.col("previous").alias("word")).agg(*(F.sum(c).alias(f"starts_{c}") for c in CLASSES))
+        words = words.join(pairs.groupBy("word").agg(*kinds), "word", "left").join(contexts, "word", "left").fillna(0)
+        words = _unigrams(n_documents, store(words, "bigram-counts"))
+
+        pairs = pairs.withColumn("count", sum(map(F.col, CLASSES))).where("count > 1")
+        pairs = pairs.join(words.select(F.col("word").alias("previous"), *_both("starts")), "previous")
+        share = _own_share({c: F.col(f"starts_{c}") for c in CLASSES}, _TYPICAL_PAIR)
+        own = [(_discounted(F.col(c)) * share[c]).alias(f"own_{c}") for c in CLASSES]
+        # Each join is between stored tables, so adaptive execution can split the pairs of a common word.
+        pairs = store(pairs.select("previous", "word", "count", *own), "bigram-own")
+        pairs = pairs.join(words.select("word", *_both("unigram")), "word")
         # A pair that ends in a word typical of one class says nothing about the other, so it isn't shared.
-        ratio = unigram[:, pairs & 0xFFFFFFFF]
-        shared = np.maximum((pair_counts - own).sum(axis=0) - DISCOUNT, 0) * ratio.min(axis=0) / ratio.max(axis=0)
-        shared_mass = shared / (contexts - by_context(own)).sum(axis=0)[previous].clip(1)
-        left_over = 1 - by_context(own_mass)
-        pair_mass = own_mass + left_over[:, previous] * shared_mass
-        return cls(pairs, np.pad(pair_mass, ((0, 0), (0, 1))), left_over * (1 - by_context(shared_mass)), unigram)
+        likeness = F.least(*_both("unigram")) / F.greatest(*_both("unigram"))
+        shared = _discounted(F.col("count") - sum(map(F.col, _both("own")))) * likeness
+        pairs = store(pairs.withColumn("shared", shared), "bigram-shared")
+
+        spent = pairs.groupBy(F.col("previous").alias("word")).agg(*_sums("shared", *_both("own")))
+        pool = F.greatest(sum(F.col(f"starts_{c}") - F.col(f"own_{c}") for c in CLASSES), F.lit(1))
+        weights, terms = {}, {}
+        for c in CLASSES:
+            per_own = 1 / F.greatest(f"starts_{c}", F.lit(1))
+            left_over = 1 - F.col(f"own_{c}") * per_own
+            weights[f"per_shared_{c}"] = left_over / pool
+            weights[f"backoff_{c}"] = left_over * (1 - F.col("shared") / pool)
+            terms[f"mass_{c}"] = F.col(f"own_{c}") * per_own + F.col("shared") * F.col(f"per_shared_{c}")
+            terms[f"lower_{c}"] = F.col(f"backoff_{c}") * F.col(f"unigram_{c}")
+        words = store(words.join(spent, "word", "left").fillna(0).withColumns(weights), "bigram-words")
+        before = words.selectExpr("word AS previous", *_both("starts"), *weights)
+        pairs = pairs.join(before, "previous").withColumns(terms).select("previous", "word", "count", *terms)
+        return cls(words.select("word", "key", *_both("unigram"), *_both("backoff")), store(pairs, "bigram-pairs"))
+
+
+def _unigrams(n_documents: Mapping[str, int], words: DataFrame) -> DataFrame:
+    """Each class's lowest order. What is typical of a stem goes to its forms by their use in both classes."""
+    sizes = words.agg(*_sums(*CLASSES, *_both("kinds")), F.count("*").alias("words")).first()
+    # A class of short texts has more of a common word per word, and one of long texts more of a rare word per text.
+    # Only what stands out by both measures is typical.
+    shares = [_own_share({c: F.lit(size[c]) for c in CLASSES}, _TYPICAL_WORD) for size in (n_documents, sizes)]
+    words = words.withColumns({f"typical_{c}": F.least(*(share[c] for share in shares)) for c in CLASSES})
+    own = {c: _discounted(F.col(f"kinds_{c}")) * F.col(f"typical_{c}") for c in CLASSES}
+    rest = {c: F.col(f"kinds_{c}") - own[c] for c in CLASSES}
+    use = sum(map(F.col, _both("kinds"))) + 1
 
-    def probabilities(self, previous: np.ndarray, word: np.ndarray) -> np.ndarray:
-        seen = self._pair_index.get_indexer(pair_keys(previous, word))
-        return self.pair_mass.take(seen, 1) + self.backoff.take(previous, 1) * self.unigram.take(word, 1)
+    of_stem = [F.sum(use).alias("stem_use")]
+    for c in CLASSES:
+        typical = F.max(F.when(F.col("key") == F.col("stem"), F.col(f"typical_{c}")))
+        part = typical * (1 - DISCOUNT / F.greatest(F.sum(rest[c]), F.lit(DISCOUNT)))
+        of_stem += [part.alias(f"part_{c}"), (part * F.sum(rest[c])).alias(f"pooled_{c}")]
+    counts = {f"own_{c}": own[c] + F.col(f"pooled_{c}") * use / F.col("stem_use") for c in CLASSES}
+    counts["shared"] = sum(rest[c] * (1 - F.col(f"part_{c}")) for c in CLASSES)
+    words = words.join(store(words.groupBy("stem").agg(*of_stem), "bigram-stems"), "stem").withColumns(counts)
+    words = store(words.select("word", "key", *_both("starts"), *counts), "bigram-pooled")
 
-    @cached_property
-    def _pair_index(self) -> pd.Index:
-        return pd.Index(self.pairs)
+    kept = _discounted(F.col("shared"))
+    totals = words.agg(*_sums(*counts), F.sum(kept).alias("kept")).first()
+    n_shared = max(totals["shared"], 1)
+    shared_unigram = kept / n_shared + (1 - totals["kept"] / n_shared) / sizes["words"]
 
+    def unigram(c: str) -> Column:
+        n_kinds = max(sizes[f"kinds_{c}"], 1)
+        return (F.col(f"own_{c}") / n_kinds + (1 - totals[f"own_{c}"] / n_kinds) * shared_unigram).alias(f"unigram_{c}")
+
+    return store(words.select("word", "key", *_both("starts"), *map(unigram, CLASSES)), "bigram-unigrams")
 
-def _unigrams(stems: np.ndarray, typical: np.ndarray, continuations: np.ndarray) -> np.ndarray:
-    """Each class's lowest order. What is typical of a stem goes to its forms by their use in both classes."""
 
-    def of_stem(values: np.ndarray) -> np.ndarray:
-        return _sums(stems, len(stems), values)[:, stems]
+def _both(name: str) -> list[str]:
+    return [f"{name}_{c}" for c in CLASSES]
 
-    own = np.maximum(continuations - DISCOUNT, 0) * typical
-    rest = continuations - own
-    pooled = rest * typical[:, stems] * (1 - DISCOUNT / of_stem(rest).clip(DISCOUNT))
-    use = continuations.sum(axis=0) + 1
-    own += of_stem(pooled) * use / of_stem(use)
 
-    shared = (rest - pooled).sum(axis=0)
-    shared_mass = np.maximum(shared - DISCOUNT, 0) / max(shared.sum(), 1)
-    shared_unigram = shared_mass + (1 - shared_mass.sum()) / len(stems)
-    own_mass = own / np.maximum(continuations.sum(axis=1, keepdims=True), 1)
-    return own_mass + (1 - own_mass.sum(axis=1, keepdims=True)) * shared_unigram
+def _sums(*names: str) -> list[Column]:
+    return [F.sum(name).alias(name) for name in names]
 
 
-def _sums(groups: np.ndarray, n_groups: int, values: np.ndarray) -> np.ndarray:
-    return np.array([np.bincount(groups, row, n_groups) for row in np.atleast_2d(values)])
+def _discounted(count: Column) -> Column:
+    return F.greatest(count - DISCOUNT, F.lit(0.0))
 
 
-def _own_share(counts: np.ndarray, totals: np.ndarray, prior: float) -> np.ndarray:
+def _own_share(totals: Mapping[str, Column], prior: float) -> dict[str, Column]:
     """The part of each count that exceeds the other class's rate, times the probability that the excess is real."""
-    totals = totals + 1.0
-    rates = counts / totals
-    expected = totals * counts.sum(axis=0) / totals.sum(axis=0)
-    evidence = (counts * np.log(counts.clip(1) / expected.clip(1e-12))).sum(axis=0)
-    return np.maximum(1 - rates[::-1] / rates.clip(1e-30), 0) * sigmoid(evidence + prior)
+    totals = {c: totals[c] + 1.0 for c in CLASSES}
+    rates = {c: F.col(c) / totals[c] for c in CLASSES}
+    overall = sum(map(F.col, CLASSES)) / sum(totals.values())
+    expected = {c: F.greatest(totals[c] * overall, F.lit(1e-12)) for c in CLASSES}
+    evidence = sum(F.col(c) * F.ln(F.greatest(c, F.lit(1)) / expected[c]) for c in CLASSES)
+    is_real = 0.5 + 0.5 * F.tanh(0.5 * (evidence + prior))
+    return {
+        c: F.greatest(1 - rates[other] / F.greatest(rates[c], F.lit(1e-30)), F.lit(0.0)) * is_real
+        for c, other in zip(CLASSES, CLASSES[::-1])
+    }

@@ -1,7 +1,8 @@
 """Scoring toxicity by how much likelier a text is, per word, under a toxic than under an ordinary language model.
 
-Spark counts the words and word pairs of the labelled documents; ``kneser_ney`` turns the counts, pruned to a bounded
-size, into the two models; and the models are broadcast to score every document without a shuffle.
+Spark counts the words and word pairs of the labelled documents, and ``kneser_ney`` turns the counts into the two
+models, which are stored tables of any size. A text's log ratio is a sum of terms for its words and pairs. Those of the
+frequent ones, the *head*, are broadcast. The others, the *tail*, are counted per text and joined with the tables.
 """
 
 from __future__ import annotations
@@ -18,8 +19,9 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.llm.arrays import owners, runs, sigmoid, sorted_sets
-from millrace.llm.kneser_ney import ClassModels, pair_keys
+from millrace.llm.arrays import bounds_of, owners, record_lists, runs, sorted_sets
+from millrace.llm.bloom import BloomFilter
+from millrace.llm.kneser_ney import CLASSES, ClassModels
 from millrace.llm.runtime import (
     Batches,
     Columns,
@@ -28,38 +30,65 @@ from millrace.llm.runtime import (
     map_batches,
     most_frequent,
     slices,
+    spare_name,
     store,
 )
 from millrace.llm.words import ALPHANUMERIC, Words
 
-_CLASSES = ("ordinary", "toxic")
 _COUNTS = "key long, ordinary long, toxic long"
+_PAIR_COUNTS = "text_hash long, previous long, word long, ordinary long, toxic long"
+_HEAD_SUMS = "n_words long, total long, tail array<struct<previous: long, word: long, uses: long>>"
+_PAIR = ["previous", "word"]
 _CHUNK_BYTES = 4 << 20
 # A word's stem is its first bytes. Its key has the stem's hash in the upper bits, and that of all its bytes below.
 _STEM_BYTES = 6
 _FORM_BITS = (1 << 26) - 1
+# Terms are scaled to whole numbers, which add up to the same in any order.
+_SCALE = 1 << 28
 
 
 @dataclass(frozen=True)
 class Training:
     """The bounds of training. Beyond ``most_documents`` labelled documents, that many are drawn by a hash of their id.
 
-    The models keep the most frequent words, stems included, and pairs that two documents or more have. A text's mean
-    log-likelihood ratio counts as the evidence of ``evidence_words`` words, whatever its length.
+    The models keep all words, stems and pairs that two documents or more have. ``head_size`` words and as many pairs
+    are broadcast at most, which trades memory for speed and changes no score. A text's mean log-likelihood ratio counts
+    as the evidence of ``evidence_words`` words, whatever its length.
     """
 
     most_documents: int = 1_000_000
-    most_words: int = 500_000
-    most_pairs: int = 500_000
+    head_size: int = 500_000
     evidence_words: float = 200.0
 
 
+@dataclass(frozen=True)
+class Vocabulary:
+    """``head`` holds the keys of the frequent words and stems, numbered from 1. The others have higher numbers."""
+
+    head: pd.Index
+    tail: BloomFilter
+
+
+@dataclass(frozen=True)
+class Head:
+    """What every task holds. ``pair_terms`` ends with a zero, for all that aren't among ``pairs``."""
+
+    vocabulary: Vocabulary
+    previous_terms: np.ndarray
+    word_terms: np.ndarray
+    pairs: pd.Index
+    pair_terms: np.ndarray
+    tail_pairs: BloomFilter
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
-    """``vocabulary`` holds the keys of the words and stems, numbered from 1."""
+    """The two models, and the terms of their log ratio: those of the head, and the tables of all words and pairs."""
 
-    vocabulary: pd.Index
     classes: ClassModels
+    head: Head
+    words: DataFrame
+    pairs: DataFrame
     prior_log_odds: float
     evidence_words: float
 
@@ -70,7 +99,6 @@ def train(docs: DataFrame, labels: DataFrame, training: Training = Training()) -
     An expression counts once per document, so a text that repeats itself can't outvote the others. Null labels and ids
     are ignored, and of contradicting labels 1 counts. Without labels, the model gives every text the same low score.
     """
-    context = docs.sparkSession.sparkContext
     usable = labels.select("doc_id", F.col("toxic").cast("int")).where("doc_id IS NOT NULL AND toxic IN (0, 1)")
     usable = usable.groupBy("doc_id").agg(F.max("toxic").alias("label"))
     chosen = store(bounded_sample(usable, training.most_documents, "doc_id"), "toxicity-labels")
@@ -78,31 +106,11 @@ def train(docs: DataFrame, labels: DataFrame, training: Training = Training()) -
     examples = labelled.select(_folded().alias("text"), "label")
     n_toxic, n_examples = examples.agg(F.count_if(F.col("label") == 1), F.count("*")).first()
 
-    sums, in_all = [F.sum(name).alias(name) for name in _CLASSES], F.col("ordinary") + F.col("toxic")
-    words = map_batches(examples, _count_words, _COUNTS).groupBy("key").agg(*sums).where(in_all > 1)
-    words = most_frequent(store(words, "toxicity-words"), in_all, training.most_words).sort_by("key")
-    vocabulary = pd.Index(words["key"].to_numpy())
-
-    pairs = map_batches(examples, partial(_count_pairs, context.broadcast(vocabulary)), _COUNTS)
-    pairs = store(pairs.groupBy("key").agg(*sums), "toxicity-pairs")
-    kinds = [F.count_if(F.col(name) > 0).alias(name) for name in _CLASSES]
-    continuations = pairs.groupBy(F.col("key").bitwiseAND(0xFFFFFFFF).alias("word")).agg(*kinds)
-    contexts = pairs.groupBy(F.shiftright("key", 32).alias("word")).agg(*sums)
-    kept = most_frequent(pairs.where(in_all > 1), in_all, training.most_pairs).sort_by("key")
-
-    def per_word(counts: DataFrame) -> np.ndarray:
-        table, dense = counts.toArrow(), np.zeros((2, len(vocabulary) + 1))
-        dense[:, table["word"].to_numpy()] = _by_class(table)
-        return dense
-
-    documents = np.pad(_by_class(words), ((0, 0), (1, 0)))
-    stems = np.append(0, _stem_numbers(vocabulary.to_numpy(), vocabulary))
-    n_documents, kept_keys = np.array([n_examples - n_toxic, n_toxic]), kept["key"].to_numpy()
-    classes = ClassModels.estimate(
-        n_documents, stems, documents, per_word(continuations), per_word(contexts), kept_keys, _by_class(kept)
-    )
+    vocabulary, words = _word_counts(examples, training.head_size)
+    n_documents = {"ordinary": n_examples - n_toxic, "toxic": n_toxic}
+    classes = ClassModels.estimate(n_documents, words, _pair_counts(examples, vocabulary, words))
     prior = math.log((n_toxic + 1) / (n_examples - n_toxic + 2))
-    return ToxicityModel(vocabulary, classes, prior, training.evidence_words)
+    return ToxicityModel(classes, *_split(classes, vocabulary, training.head_size), prior, training.evidence_words)
 
 
 def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -113,16 +121,118 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     any length are read whole. Each row is scored by its text alone, so repeated rows score alike.
     """
     spark = docs.sparkSession
-    run = partial(_score_slice, spark.sparkContext.broadcast(model))
-    return docs.withColumns(batch_columns(spark, run, "score double, predicted int, log_ratio double", _folded()))
+    run = partial(_sum_head, spark.sparkContext.broadcast(model.head))
+    sums, name = batch_columns(spark, run, _HEAD_SUMS, _folded()), spare_name(docs, "toxicity")
+    if model.head.vocabulary.tail.n_keys or model.head.tail_pairs.n_keys:
+        digest = F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256))
+        columns = {"digest": digest, "row": F.monotonically_increasing_id(), **sums}
+        texts = store(docs.select(*(value.alias(key) for key, value in columns.items())), "toxicity-texts")
+        ratios = _log_ratios(texts, model).select(F.struct("*").alias(name))
+        docs, log_ratio = docs.join(ratios, digest == F.col(name)["digest"], "left"), F.col(name)["log_ratio"]
+    else:
+        log_ratio = _per_word(sums["total"], sums["n_words"])
+    scores = 0.5 + 0.5 * F.tanh(0.5 * (model.prior_log_odds + model.evidence_words * log_ratio))
+    added = {"score": scores, "predicted": (scores >= 0.5).cast("int"), "log_ratio": log_ratio}
+    return docs.withColumns(added).drop(name)
 
 
 def _folded() -> Column:
     return F.lower("text")
 
 
-def _by_class(table: pa.Table) -> np.ndarray:
-    return np.array([table[name].to_numpy() for name in _CLASSES], float)
+def _summed(counts: DataFrame, *keys: str) -> DataFrame:
+    return counts.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in CLASSES))
+
+
+def _word_counts(examples: DataFrame, head_size: int) -> tuple[Vocabulary, DataFrame]:
+    """The vocabulary, and a table of each word's number, key, stem and documents. Word 0 has the key -1."""
+    spark, in_all = examples.sparkSession, F.col("ordinary") + F.col("toxic")
+    words = store(_summed(map_batches(examples, _count_words, _COUNTS), "key").where(in_all > 1), "toxicity-words")
+    head = pd.Index(np.sort(most_frequent(words, in_all, head_size)["key"].to_numpy()))
+    words = map_batches(words, partial(_number_head, spark.sparkContext.broadcast(head)), f"{_COUNTS}, word long")
+    number = F.when(F.col("word") > 0, F.col("word")).otherwise(F.monotonically_increasing_id() + len(head) + 1)
+    words = words.withColumns({"word": number, "stem": F.col("key").bitwiseAND(~_FORM_BITS)})
+    unknown = spark.range(1).selectExpr("id AS word", "-1 AS key", "-1 AS stem", "0 AS ordinary", "0 AS toxic")
+    words = store(words.unionByName(unknown), "toxicity-vocabulary")
+    return Vocabulary(head, BloomFilter.of(words.where(F.col("word") > len(head)).select("key"))), words
+
+
+def _pair_counts(examples: DataFrame, vocabulary: Vocabulary, words: DataFrame) -> DataFrame:
+    """How many documents of either class have each ``word`` after each ``previous`` one."""
+    count = partial(_count_pairs, examples.sparkSession.sparkContext.broadcast(vocabulary))
+    pairs = map_batches(examples.withColumn("text_hash", F.xxhash64("text")), count, _PAIR_COUNTS)
+    if vocabulary.tail.n_keys:
+        pairs = store(_summed(pairs, "text_hash", *_PAIR), "toxicity-counts")
+        loose = _settled(pairs.where("text_hash IS NOT NULL"), words.select("key", "word"))
+        # Pairs that turn out to be one count once per text. Each of them has counted all copies of that text.
+        loose = loose.groupBy("text_hash", *_PAIR).agg(*(F.max(name).alias(name) for name in CLASSES))
+        pairs = pairs.where("text_hash IS NULL").unionByName(loose)
+    return store(_summed(pairs, *_PAIR), "toxicity-pairs")
+
+
+def _settled(pairs: DataFrame, words: DataFrame) -> DataFrame:
+    """Give each pending word its number, or else its stem's, or else 0, and add that row of ``words`` beside it."""
+    entries = words.select("key", F.struct("*").alias("entry"))
+    pending = pairs.select(F.explode(F.array(*_PAIR)).alias("pending")).where("pending < 0").distinct()
+    form = F.bitwise_not("pending")
+    options = pending.select("pending", F.posexplode(F.array(form, form.bitwiseAND(~_FORM_BITS))).alias("rank", "key"))
+    unknown = pending.crossJoin(F.broadcast(entries.where("key = -1"))).withColumn("rank", F.lit(2))
+    options = options.join(entries, "key").unionByName(unknown)
+    found = store(options.groupBy("pending").agg(F.min_by("entry", "rank").alias("entry")), "toxicity-pending")
+    for side in _PAIR:
+        # Only pending words are joined, so the many pairs of a frequent word never meet in one task.
+        joined = pairs.where(F.col(side) < 0).join(found.toDF(side, f"{side}_entry"), side)
+        joined = joined.withColumn(side, F.col(f"{side}_entry.word"))
+        pairs = joined.unionByName(pairs.where(F.col(side) >= 0), allowMissingColumns=True)
+    return pairs
+
+
+def _split(classes: ClassModels, vocabulary: Vocabulary, head_size: int) -> tuple[Head, DataFrame, DataFrame]:
+    """The head, and the terms of all words and pairs. A pair's term is what it adds to the terms of its two words."""
+
+    def term(factor: str) -> Column:
+        ordinary, toxic = (F.expr(factor.format(name)) for name in CLASSES)
+        return F.rint(F.ln(toxic / ordinary) * _SCALE).cast("long")
+
+    terms = {"previous_term": term("backoff_{0}"), "word_term": term("unigram_{0}")}
+    words = classes.words.withColumns(terms).select("key", "word", *terms)
+    head_words = words.where(F.col("word") <= len(vocabulary.head)).drop("key").toArrow().sort_by("word")
+
+    pairs = classes.pairs.select(*_PAIR, "count", term("1 + mass_{0} / lower_{0}").alias("term"))
+    of_head_words = F.greatest(*_PAIR) <= len(vocabulary.head)
+    frequent = most_frequent(pairs.where(of_head_words), F.col("count"), head_size)
+    floor = int(frequent["count"].to_numpy().min()) if len(frequent) else math.inf
+    tail = BloomFilter.of(pairs.where(~of_head_words | (F.col("count") < floor)).select(*_PAIR))
+    keys = pd.Index(_pair_keys(*(frequent[side].to_numpy() for side in _PAIR)))
+    word_terms = (head_words[name].to_numpy() for name in terms)
+    head = Head(vocabulary, *word_terms, keys, np.append(frequent["term"].to_numpy(), 0), tail)
+    return head, words, pairs
+
+
+def _log_ratios(texts: DataFrame, model: ToxicityModel) -> DataFrame:
+    """The ``log_ratio`` of each ``digest``, once the terms of the tail are added to those of the head."""
+    pairs, terms = texts.select("row", F.inline("tail")), texts.select("row", "total")
+    if model.head.vocabulary.tail.n_keys:
+        is_pending = F.least(*_PAIR) < 0
+        of_words = sum(F.coalesce(f"{side}_entry.{side}_term", F.lit(0)) for side in _PAIR)
+        settled = _settled(pairs.where(is_pending), model.words).withColumn("total", F.col("uses") * of_words)
+        settled = store(settled.select(*pairs.columns, "total"), "toxicity-settled")
+        pairs, terms = pairs.where(~is_pending).union(settled.drop("total")), terms.union(settled["row", "total"])
+    # A settled word may have fallen back into the head, so the head's pairs are joined too.
+    of_pairs = pairs.join(model.pairs, _PAIR).select("row", F.col("uses") * F.col("term"))
+    totals = terms.union(of_pairs).groupBy("row").agg(F.sum("total").alias("total"))
+    by_digest = texts.select("row", "digest", "n_words").join(totals, "row").groupBy("digest")
+    log_ratio = F.max(_per_word(F.col("total"), F.col("n_words")))
+    return store(by_digest.agg(log_ratio.alias("log_ratio")), "toxicity-ratios")
+
+
+def _per_word(total: Column, n_words: Column) -> Column:
+    return total / _SCALE / F.greatest(n_words, F.lit(1))
+
+
+def _pair_keys(previous: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """One key for each pair of the head's words, and -1 if either is pending."""
+    return np.where((previous | word) < 0, -1, previous << 32 | word)
 
 
 def _word_keys(words: Words) -> np.ndarray:
@@ -130,21 +240,38 @@ def _word_keys(words: Words) -> np.ndarray:
     return (stems.hashes() >> np.uint64(2)).view(np.int64) & ~_FORM_BITS | words.hashes().view(np.int64) & _FORM_BITS
 
 
-def _stem_numbers(keys: np.ndarray, vocabulary: pd.Index) -> np.ndarray:
-    return vocabulary.get_indexer(keys & ~_FORM_BITS) + 1
+def _number_head(head: Broadcast, batches: Batches) -> Iterator[Columns]:
+    for batch in batches:
+        numbers = head.value.get_indexer(batch["key"].to_numpy()) + 1
+        yield dict(zip(batch.column_names, batch.columns), word=numbers)
+
 
+def _numbered(words: Words, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of the word before each word, and of the word itself. An unknown word gets its stem's.
 
-def _numbered(words: Words, vocabulary: pd.Index) -> tuple[np.ndarray, np.ndarray]:
-    """The numbers of the word before each word, and of the word itself. An unknown word gets its stem's."""
+    A word whose number may lie in the tail is *pending*, and gets the complement of its key, which is negative.
+    """
     keys = _word_keys(words)
-    numbers = vocabulary.get_indexer(keys) + 1
+    numbers = vocabulary.head.get_indexer(keys) + 1
     unknown = numbers == 0
-    numbers[unknown] = _stem_numbers(keys[unknown], vocabulary)
+    forms, stems = keys[unknown], keys[unknown] & ~_FORM_BITS
+    of_stems = vocabulary.head.get_indexer(stems) + 1
+    pending = vocabulary.tail.may_have(forms) | (of_stems == 0) & vocabulary.tail.may_have(stems)
+    numbers[unknown] = np.where(pending, ~forms, of_stems)
     previous = np.append(0, numbers)
     previous[words.bounds] = 0
     return previous[:-1], numbers
 
 
+def _uses(bounds: np.ndarray, previous: np.ndarray, word: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Each text's distinct pairs among the chosen: the text, the two words, and how often they occur."""
+    columns = owners(bounds)[chosen], previous[chosen], word[chosen]
+    order = np.lexsort(columns[::-1])
+    columns = [column[order] for column in columns]
+    firsts, sizes = runs(*columns)
+    return *(column[firsts] for column in columns), sizes
+
+
 def _count_documents(keys: np.ndarray, bounds: np.ndarray, labels: pa.Array) -> Columns:
     """For each distinct key, how many documents of either class have it."""
     keys, bounds = sorted_sets(keys, bounds)
@@ -162,15 +289,33 @@ def _count_words(batches: Batches) -> Iterator[Columns]:
         yield _count_documents(keys & ~_FORM_BITS, words.bounds, chunk["label"])
 
 
-def _count_pairs(vocabulary: Broadcast, batches: Batches) -> Iterator[Columns]:
+def _count_pairs(broadcast: Broadcast, batches: Batches) -> Iterator[Columns]:
+    """Pairs that may yet turn out equal to another of their text are counted apart, under that text's hash."""
+    vocabulary = broadcast.value
+    # Pending words, looked up as word 0, and all that they may fall back to.
+    is_loose = np.append(True, vocabulary.head.to_numpy() & _FORM_BITS == 0) & (vocabulary.tail.n_keys > 0)
     for chunk in slices(batches, size=_CHUNK_BYTES):
         words = Words.of(chunk["text"], ALPHANUMERIC)
-        yield _count_documents(pair_keys(*_numbered(words, vocabulary.value)), words.bounds, chunk["label"])
-
-
-def _score_slice(broadcast: Broadcast, texts: pa.Array) -> Columns:
-    model, words = broadcast.value, Words.of(texts, ALPHANUMERIC)
-    ordinary, toxic = model.classes.probabilities(*_numbered(words, model.vocabulary))
-    log_ratio = np.bincount(owners(words.bounds), np.log(toxic / ordinary), len(texts)) / words.counts.clip(1)
-    scores = sigmoid(model.prior_log_odds + model.evidence_words * log_ratio)
-    return {"score": scores, "predicted": (scores >= 0.5).astype(np.int32), "log_ratio": log_ratio}
+        previous, word = _numbered(words, vocabulary)
+        loose = is_loose[previous.clip(0)] | is_loose[word.clip(0)]
+        counts = _count_documents(_pair_keys(previous, word)[~loose], bounds_of(~loose)[words.bounds], chunk["label"])
+        keys = counts["key"]
+        yield counts | {"text_hash": pa.nulls(len(keys), pa.int64()), "previous": keys >> 32, "word": keys & 0xFFFFFFFF}
+        text, previous, word, _ = _uses(words.bounds, previous, word, loose)
+        hashes, toxic = chunk["text_hash"].take(text), chunk["label"].to_numpy().astype(np.int64)[text]
+        yield {"text_hash": hashes, "previous": previous, "word": word, "ordinary": 1 - toxic, "toxic": toxic}
+
+
+def _sum_head(broadcast: Broadcast, texts: pa.Array) -> Columns:
+    """Each text's ``total`` of the head's terms, and the pairs to which the ``tail`` may have something to add."""
+    head, words = broadcast.value, Words.of(texts, ALPHANUMERIC)
+    previous, word = _numbered(words, head.vocabulary)
+    seen = head.pairs.get_indexer(_pair_keys(previous, word))
+    terms = head.pair_terms[seen]
+    for numbers, known in ((previous, head.previous_terms), (word, head.word_terms)):
+        terms += known[numbers.clip(0)] * (numbers >= 0)
+    wanted, unseen = (previous | word) < 0, seen < 0
+    wanted[unseen] |= head.tail_pairs.may_have(previous[unseen], word[unseen])
+    text, previous, word, uses = _uses(words.bounds, previous, word, wanted)
+    tail = record_lists(text, len(texts), previous=previous, word=word, uses=uses)
+    return {"n_words": words.counts, "total": np.diff(bounds_of(terms)[words.bounds]), "tail": tail}

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -53,10 +54,14 @@ def test_forms_too_rare_to_tell_are_recognised_by_their_stem(spark):
 
 
 def test_both_models_are_distributions_after_every_word(model):
-    words = np.arange(len(model.vocabulary) + 1)
-    for previous in words:
-        probabilities = model.classes.probabilities(np.full_like(words, previous), words)
-        assert (probabilities > 0).all() and probabilities.sum(axis=1) == pytest.approx([1, 1])
+    words = model.classes.words.toPandas().set_index("word")
+    pairs = model.classes.pairs.toPandas()
+    places = tuple(words.index.get_indexer(pairs[side]) for side in ("previous", "word"))
+    for name in ("ordinary", "toxic"):
+        probabilities = np.outer(words[f"backoff_{name}"], words[f"unigram_{name}"])
+        assert probabilities[places] == pytest.approx(pairs[f"lower_{name}"].to_numpy())
+        probabilities[places] += pairs[f"mass_{name}"].to_numpy()
+        assert (probabilities > 0).all() and probabilities.sum(axis=1) == pytest.approx(np.ones(len(words)))
 
 
 def test_odd_rows_are_scored_by_their_whole_text(spark, model):
@@ -69,11 +74,22 @@ def test_odd_rows_are_scored_by_their_whole_text(spark, model):
     assert [row.predicted for row in rows[-2:]] == [0, 1]
 
 
-def test_the_models_keep_their_bounds(spark):
-    rows = examples(14, 100)
-    docs, labels = frame(spark, [row[:2] for row in rows]), frame(spark, [row[::2] for row in rows], LABELS)
-    small = toxicity.train(docs, labels, toxicity.Training(most_documents=50, most_words=100, most_pairs=20))
-    assert 0 < len(small.vocabulary) <= 100 and 0 < len(small.classes.pairs) <= 20
+@pytest.mark.parametrize("head_size", [0, 100])
+def test_a_small_head_keeps_its_bound_and_changes_no_score(spark, head_size):
+    draw = random.Random(15)
+
+    def rare_forms() -> str:
+        return " ".join(f"{draw.choice(['dimwit', 'garden', 'x'])}{draw.randrange(900)} get" for _ in range(8))
+
+    rows = [(number, f"{text} {rare_forms()}", label) for number, text, label in examples(14, 100)]
+    docs = frame(spark, [row[:2] for row in rows + rows[:20]] + [(None, text) for text in ODD_TEXTS])
+    docs, labels = with_clashing_columns(docs, "toxicity", "row"), frame(spark, [row[::2] for row in rows], LABELS)
+    whole = toxicity.train(docs, labels, toxicity.Training(most_documents=50))
+    small = toxicity.train(docs, labels, toxicity.Training(most_documents=50, head_size=head_size))
+    assert len(small.head.vocabulary.head) <= head_size < small.classes.words.count() == whole.classes.words.count()
+    assert len(small.head.pairs) <= head_size < small.classes.pairs.count() == len(whole.head.pairs)
+    assert bool(len(small.head.vocabulary.head)) == bool(len(small.head.pairs)) == bool(head_size)
+    assert Counter(toxicity.score(docs, small).collect()) == Counter(toxicity.score(docs, whole).collect())
 
 
 def test_without_labels_nothing_is_toxic(spark):
