@@ -8,7 +8,7 @@ shuffled.
 from __future__ import annotations
 
 import string
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
 
@@ -76,10 +76,11 @@ class Fitting:
 def fit_references(docs: DataFrame, limits: Limits = Limits(), fitting: Fitting = Fitting()) -> list[Reference]:
     """Learn a reference for each ``lang`` of a corpus, null included, in order to judge other texts by it.
 
-    Shares come from all texts that pass the base rules, of which a minority may still be junk: those of characters are
-    medians over documents, and those of words give every document the same weight.
+    Words and shares come from all texts that pass the base rules, of which a minority may still be junk: the shares of
+    characters are medians over documents, and words are chosen and counted with the same weight for every document.
     """
-    return _measure_and_fit(docs.select("lang", "text"), "quality", ["text"], limits, fitting)[1]
+    measured = store(_measure(docs.select("lang", "text"), "quality"), "quality")
+    return _collected(_fit(measured, "quality", limits, fitting))
 
 
 def judge(
@@ -104,12 +105,11 @@ def judge(
     whole. If the language is null, has no reference or doesn't fit the words, the nearest reference counts; without
     any, distances are null and the base rules decide. Each row is judged by itself, so repeated rows fare alike.
     """
-    name, unwanted = spare_name(docs, "quality"), [] if keep_text else ["text"]
+    name = spare_name(docs, "quality")
+    own, measured = F.col(name), _measure(docs, name)
     if isinstance(references, Fitting):
-        measured, references = _measure_and_fit(docs, name, unwanted, limits, references)
-    else:
-        measured = _measure(docs, name, {word for reference in references for word in reference.words}).drop(*unwanted)
-    own = F.col(name)
+        measured = store(measured, "quality")
+        references = _collected(_fit(measured, name, limits, references))
     measured = _with_once(measured, name, own.withField("nearest", _nearest(own, references, limits)))
 
     def strays(distance: str, limit: float, n_bins: Column, length: Column, least: int) -> Column:
@@ -130,15 +130,17 @@ def judge(
             "kept": ~base_failed & ~F.coalesce(odd_chars | odd_words, F.lit(False)),
             **{distance: own["nearest"][distance] for distance in ("char_distance", "word_distance")},
         }
-    ).drop(name)
+    ).drop(name, *([] if keep_text else ["text"]))
 
 
 def drop_low_quality(
     docs: DataFrame, references: Sequence[Reference] | Fitting = Fitting(), limits: Limits = Limits()
 ) -> DataFrame:
     """The rows that ``judge`` keeps, unchanged."""
-    packed = docs.select(F.struct("*").alias("row"), "text", "lang")
-    return judge(packed, references, limits, keep_text=False).where("kept").select("row.*")
+    # The text is left out of the packed row, so that it is stored only once.
+    packed = docs.select(F.struct("*").withField("text", F.lit("")).alias("row"), "text", "lang")
+    kept = judge(packed, references, limits).where("kept")
+    return kept.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
 
 
 def jensen_shannon_distance(first: Column, second: Column) -> Column:
@@ -151,48 +153,43 @@ def jensen_shannon_distance(first: Column, second: Column) -> Column:
     return F.sqrt(F.greatest(_total(terms), F.lit(0.0)))
 
 
-def _measure_and_fit(
-    docs: DataFrame, name: str, unwanted: Sequence[str], limits: Limits, fitting: Fitting
-) -> tuple[DataFrame, list[Reference]]:
-    common = _common_words(docs, fitting)
-    measured = store(_measure(docs, name, set().union(*common.values())).drop(*unwanted), "quality")
-    sound = measured.where(_is_among(common) & ~_fails_base_rules(F.col(name), limits)).select("lang", f"{name}.*")
-
+def _fit(measured: DataFrame, name: str, limits: Limits, fitting: Fitting) -> DataFrame:
+    """A row for each language that gets a reference: the fields of ``Reference``, and ``n_documents``."""
+    sound = measured.where(~_fails_base_rules(F.col(name), limits)).select("lang", "text", f"{name}.*")
+    # Whole numbers add up to the same in any order.
+    sound = sound.withColumn("weight", F.ceil(_DOCUMENT_WEIGHT / F.greatest("n_words", F.lit(1))))
     # Rounded, the shares take few values, which bounds the state of an exact median.
     medians = F.array(*(F.median(F.round(F.col("char_shares")[k], 3)) for k in range(_N_CLASSES)))
-    # Whole numbers add up to the same in any order.
-    weight = F.ceil(_DOCUMENT_WEIGHT / F.greatest("n_words", F.lit(1))).alias("weight")
-    languages = sound.groupBy("lang").agg(F.count("*"), medians, F.sum(weight * F.col("n_words"))).collect()
-    uses = sound.select("lang", weight, F.explode("common_words").alias("word")).groupBy("lang", "word").sum("weight")
-    weights = {(lang, word): total for lang, word, total in uses.collect()}
-
-    def reference(lang: str | None, chars: list[float], total: int) -> Reference:
-        shares = [weights.get((lang, word), 0) / total for word in common[lang]]
-        char_shares = [share / (sum(chars) or 1) for share in chars]
-        return Reference(lang, char_shares, common[lang], [*shares, max(0.0, 1 - sum(shares))])
-
-    enough = (row for row in languages if row[1] >= fitting.least_documents and row[3])
-    return measured, [reference(lang, chars, total) for lang, _, chars, total in enough]
+    total = F.sum(F.col("weight") * F.col("n_words")).alias("total")
+    languages = sound.groupBy("lang").agg(F.count("*").alias("n_documents"), medians.alias("chars"), total)
+    languages = languages.where((F.col("n_documents") >= fitting.least_documents) & (F.col("total") > 0))
+    languages = languages.orderBy(F.desc("n_documents"), "lang").limit(fitting.most_languages)
+
+    common = _common_words(sound, fitting.n_words).withColumnRenamed("lang", "tag")
+    all_chars = let(_total(F.col("chars")), lambda whole: F.when(whole > 0, whole).otherwise(1.0))
+    references = languages.join(common, F.col("lang").eqNullSafe(F.col("tag")), "left").select(
+        "lang",
+        F.transform("chars", lambda share: share / all_chars).alias("char_shares"),
+        F.coalesce("leaders.word", F.array()).alias("words"),
+        _with_rest(F.coalesce("leaders.weight", F.array()), F.col("total")).alias("word_shares"),
+        "n_documents",
+    )
+    return store(references, "quality-references")
 
 
-def _common_words(docs: DataFrame, fitting: Fitting) -> dict[str | None, list[str]]:
-    """The most frequent words of letters alone in each of the largest languages."""
-    sizes = docs.groupBy("lang").count().where(F.col("count") >= fitting.least_documents)
-    common = {row.lang: [] for row in sizes.orderBy(F.desc("count"), "lang").take(fitting.most_languages)}
+def _common_words(sound: DataFrame, n_words: int) -> DataFrame:
+    """Each language's ``leaders``: the words of letters alone whose uses have the most ``weight``, heaviest first."""
     words = F.regexp_extract_all("text", F.lit(r"(?:^|\s)([\p{L}\p{M}]++)(?!\S)"))
-    uses = docs.where(_is_among(common)).select("lang", F.explode(words).alias("word"))
-    counts = uses.groupBy("lang", "word").count().where("count > 1")
+    uses = sound.select("lang", "weight", F.explode(words).alias("word")).groupBy("lang", "word")
+    weights = uses.agg(F.sum("weight").alias("weight"), F.count("*").alias("count")).where("count > 1")
     # Spark keeps each task's leaders before it shuffles, so no task ranks a whole vocabulary.
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
-    leaders = counts.withColumn("rank", rank).where(F.col("rank") <= fitting.n_words).collect()
-    for row in sorted(leaders, key=lambda row: row.rank):
-        common[row.lang].append(row.word)
-    return common
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("weight"), "word"))
+    leaders = weights.withColumn("rank", rank).where(F.col("rank") <= n_words).groupBy("lang")
+    return leaders.agg(F.sort_array(F.collect_list(F.struct("rank", "word", "weight"))).alias("leaders"))
 
 
-def _is_among(languages: Collection[str | None]) -> Column:
-    named = [lang for lang in languages if lang is not None]
-    return F.when(F.col("lang").isNull(), None in languages).otherwise(F.col("lang").isin(named))
+def _collected(references: DataFrame) -> list[Reference]:
+    return [Reference(*row) for row in references.drop("n_documents").collect()]
 
 
 def _with_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -200,8 +197,8 @@ def _with_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
-def _measure(docs: DataFrame, name: str, listed: Collection[str]) -> DataFrame:
-    """Add a struct with each text's counts, its character shares, and those of its words that are ``listed``."""
+def _measure(docs: DataFrame, name: str) -> DataFrame:
+    """Add a struct with each text's counts and its character shares."""
     text = F.coalesce("text", F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: F.ltrim(line, F.lit(string.whitespace)) != "")
 
@@ -217,7 +214,6 @@ def _measure(docs: DataFrame, name: str, listed: Collection[str]) -> DataFrame:
         return F.struct(
             *(count.cast("long").alias(name) for name, count in counts.items()),
             F.when(n_chars > 0, _with_rest(char_counts, n_chars)).alias("char_shares"),
-            F.filter(words, lambda word: word.isin(sorted(listed))).alias("common_words"),
         )
 
     def of_words(words: Column, n_chars: Column) -> Column:
@@ -256,8 +252,9 @@ def _nearest(own: Column, references: Sequence[Reference], limits: Limits) -> Co
 
         return let(closest(common, tagged), or_any)
 
-    # Any array function unpacks the stored words into objects; done here, that happens once instead of for every count.
-    return F.when(own["n_words"] > 0, let(F.reverse(own["common_words"]), choose))
+    listed = sorted({word for reference in references for word in reference.words})
+    common_words = F.filter(words_of("text"), lambda word: word.isin(listed))
+    return F.when(own["n_words"] > 0, let(common_words, choose))
 
 
 def _char_counts(text: Column, words: Column, n_chars: Column) -> Column:

@@ -9,7 +9,7 @@ from collections import Counter
 
 import pytest
 
-from millrace.llm.quality import Reference, drop_low_quality, fit_references, judge
+from millrace.llm.quality import Fitting, Reference, drop_low_quality, fit_references, judge
 from tests.llm.support import ODD_TEXTS, by_id, frame, plan_of, prose, runs_python, split, with_clashing_columns
 
 DOCS = "doc_id long, text string, lang string"
@@ -78,6 +78,16 @@ def test_junk_goes_and_ordinary_text_stays(spark):
     assert sorted(drop_low_quality(docs).collect()) == sorted(kept.collect())
 
 
+def test_long_or_repetitive_junk_takes_no_common_word(spark):
+    draw = random.Random(17)
+    good = [" ".join(sentence(draw, "en", 100)) for _ in range(20)]
+    # Junk made up for this test: one line over and over, many copies of two short texts, and a very long text.
+    junk = ["buy cheap gold now " * 2000, *["win big " * 10, "click"] * 30, " ".join(sentence(draw, "de", 10_000))]
+    docs = frame(spark, [(number, text, "en") for number, text in enumerate(good + junk)], DOCS)
+    [reference] = fit_references(docs, fitting=Fitting(n_words=4))
+    assert sorted(reference.words) == sorted(FUNCTION_WORDS["en"]) and min(reference.word_shares) > 0.05
+
+
 def test_an_empty_table_has_no_references(spark):
     docs = frame(spark, [], DOCS)
     assert fit_references(docs) == [] and judge(docs, []).collect() == []
