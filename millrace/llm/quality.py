@@ -1,8 +1,8 @@
 """Quality rules: base counts, and how far a text lies from what is usual for its language. No Python runs in tasks.
 
 A language's *reference* is two histograms, of character classes and of its most common words. A document's own
-histograms are compared with them by Jensen-Shannon distance. Both are computed inside the row, so no text is ever
-shuffled.
+histograms are compared with them by Jensen-Shannon distance. Both are computed inside the row, so no text is
+shuffled unless a corpus has more references than Spark can broadcast.
 """
 
 from __future__ import annotations
@@ -66,7 +66,10 @@ class Reference:
 
 @dataclass(frozen=True)
 class Fitting:
-    """How references are learned. A language with too few documents, or beyond the largest so many, gets none."""
+    """How references are learned. Every language with ``least_documents`` that pass the base rules gets one.
+
+    A text that has no reference, or doesn't fit its own, is also compared with those of the ``most_languages`` largest.
+    """
 
     n_words: int = 24
     least_documents: int = 5
@@ -105,12 +108,19 @@ def judge(
     whole. If the language is null, has no reference or doesn't fit the words, the nearest reference counts; without
     any, distances are null and the base rules decide. Each row is judged by itself, so repeated rows fare alike.
     """
-    name = spare_name(docs, "quality")
-    own, measured = F.col(name), _measure(docs, name)
+    name, joined = spare_name(docs, "quality"), spare_name(docs, "reference")
+    own, measured, further = F.col(name), _measure(docs, name), constant([], _REFERENCES)
     if isinstance(references, Fitting):
         measured = store(measured, "quality")
-        references = _collected(_fit(measured, name, limits, references))
-    measured = _with_once(measured, name, own.withField("nearest", _nearest(own, references, limits)))
+        fitted = _fit(measured, name, limits, references)
+        # No join finds the reference of the null language, so it comes first.
+        largest = fitted.orderBy(F.isnotnull("lang"), F.desc("n_documents"), "lang").limit(references.most_languages)
+        references = _collected(largest)
+        if fitted.count() > len(references):
+            others = fitted.join(largest, "lang", "anti").drop("n_documents").select(F.struct("*").alias(joined))
+            measured = measured.join(store(others, "quality-others"), F.col("lang") == F.col(joined)["lang"], "left")
+            further = F.when(F.isnull(joined), further).otherwise(F.array(joined))
+    measured = _with_once(measured, name, own.withField("nearest", _nearest(own, references, further, limits)))
 
     def strays(distance: str, limit: float, n_bins: Column, length: Column, least: int) -> Column:
         by_chance = (n_bins - 1) / (8 * F.ln(F.lit(2)) * F.greatest(length, F.lit(1)))
@@ -130,7 +140,7 @@ def judge(
             "kept": ~base_failed & ~F.coalesce(odd_chars | odd_words, F.lit(False)),
             **{distance: own["nearest"][distance] for distance in ("char_distance", "word_distance")},
         }
-    ).drop(name, *([] if keep_text else ["text"]))
+    ).drop(name, joined, *([] if keep_text else ["text"]))
 
 
 def drop_low_quality(
@@ -163,7 +173,6 @@ def _fit(measured: DataFrame, name: str, limits: Limits, fitting: Fitting) -> Da
     total = F.sum(F.col("weight") * F.col("n_words")).alias("total")
     languages = sound.groupBy("lang").agg(F.count("*").alias("n_documents"), medians.alias("chars"), total)
     languages = languages.where((F.col("n_documents") >= fitting.least_documents) & (F.col("total") > 0))
-    languages = languages.orderBy(F.desc("n_documents"), "lang").limit(fitting.most_languages)
 
     common = _common_words(sound, fitting.n_words).withColumnRenamed("lang", "tag")
     all_chars = let(_total(F.col("chars")), lambda whole: F.when(whole > 0, whole).otherwise(1.0))
@@ -227,9 +236,12 @@ def _fails_base_rules(own: Column, limits: Limits) -> Column:
     return (n_words < limits.least_words) | (100 * own["n_repeat_words"] > limits.most_repeat_percent * n_words)
 
 
-def _nearest(own: Column, references: Sequence[Reference], limits: Limits) -> Column:
-    """A text's distances from the reference of its language, or else from the nearest: a wrong tag makes no junk."""
-    known = constant([asdict(reference) for reference in references], _REFERENCES)
+def _nearest(own: Column, references: Sequence[Reference], further: Column, limits: Limits) -> Column:
+    """A text's distances from the reference of its language, or else from the nearest: a wrong tag makes no junk.
+
+    ``further`` holds the reference of the row's language if ``references`` lacks it, and is empty otherwise.
+    """
+    known = F.concat(constant([asdict(reference) for reference in references], _REFERENCES), further)
     tagged = F.filter(known, lambda reference: reference["lang"] == F.col("lang"))
 
     def distances(common: Column, reference: Column) -> Column:
@@ -253,7 +265,8 @@ def _nearest(own: Column, references: Sequence[Reference], limits: Limits) -> Co
         return let(closest(common, tagged), or_any)
 
     listed = sorted({word for reference in references for word in reference.words})
-    common_words = F.filter(words_of("text"), lambda word: word.isin(listed))
+    unlisted = F.get(further, 0)["words"]
+    common_words = F.filter(words_of("text"), lambda word: word.isin(listed) | F.array_contains(unlisted, word))
     return F.when(own["n_words"] > 0, let(common_words, choose))
 
 

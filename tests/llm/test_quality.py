@@ -88,6 +88,17 @@ def test_long_or_repetitive_junk_takes_no_common_word(spark):
     assert sorted(reference.words) == sorted(FUNCTION_WORDS["en"]) and min(reference.word_shares) > 0.05
 
 
+def test_the_smallest_of_many_languages_is_judged_by_its_own_reference(spark):
+    draw, n_larger = random.Random(18), Fitting().most_languages
+    texts = [(" ".join(sentence(draw, "de")), "de") for _ in range(5)]
+    texts += [(" ".join(sentence(draw, "en", 40)), f"en-{tag}") for tag in range(n_larger) for _ in range(6)]
+    rows = [(number, *row) for number, row in enumerate(texts)]
+    docs = with_clashing_columns(frame(spark, rows, DOCS), "reference")
+    found, alone = by_id(judge(docs)), by_id(judge(docs.where("lang = 'de'")))
+    assert len(found) == len(rows) and all(found[number].kept and found[number] == alone[number] for number in range(5))
+    assert len(fit_references(docs)) == n_larger + 1
+
+
 def test_an_empty_table_has_no_references(spark):
     docs = frame(spark, [], DOCS)
     assert fit_references(docs) == [] and judge(docs, []).collect() == []
