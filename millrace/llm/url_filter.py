@@ -1,6 +1,6 @@
 """Judging URLs by allow and block rules, and the rest by a tree of path templates per host. No Python runs in tasks.
 
-The tree grows a level at a time over the distinct *shapes* of paths, in which numbers and ids are already wildcards.
+The tree grows a fork at a time over the distinct *shapes* of paths, in which numbers and ids are already wildcards.
 A branch keeps its own segment only if it has enough labels and its share of bad ones differs significantly from its
 siblings'. All other branches of a node merge into ``*``, and their subtrees merge with them. A template's *purity* is
 its share of bad labels, smoothed towards its parent's, so that a few labels can't condemn it.
@@ -39,13 +39,12 @@ class Rule(NamedTuple):
 
 @dataclass(frozen=True)
 class Tree:
-    """How templates are formed and judged. Segments beyond ``most_levels`` count together as one."""
+    """How templates are formed and judged."""
 
     reject_from: float = 0.8
     smoothing: float = 2.0
     least_labels: int = 3
     z_score: float = 2.0
-    most_levels: int = 6
 
 
 def filter_urls(pages: DataFrame, rules: Sequence[Rule], is_bad: Column, tree: Tree = Tree()) -> DataFrame:
@@ -121,31 +120,49 @@ def _shape(path: Column) -> Column:
 def _grow(shapes: DataFrame, tree: Tree) -> DataFrame:
     """Each ``host`` and ``shape`` with the leaf it ends in, as ``node``, and that leaf's ``purity``.
 
+    Until a branch stands out, all paths below a node follow one *trunk* of wildcards. So each step takes the shapes
+    that still have segments to the trunk's first fork, or to their end, and depth alone costs no further steps.
+
     Every step works on counts. Both sides of a join are stored, so adaptive execution can split a large host.
     """
-    # Only the segments that others follow keep their slash, so every path ends in a leaf.
-    segments = F.split(F.btrim("shape", F.lit("/")), "(?<=/)", tree.most_levels)
     sums = [F.sum(count).alias(count) for count in _COUNTS]
-    n_labelled, n_bad, n_levels = shapes.agg(*sums, F.max(F.size(segments))).first()
+    n_labelled, n_bad = shapes.agg(*sums).first()
+
+    def smoothed(prior: Column, counts: Column) -> Column:
+        return (counts["n_bad"] + tree.smoothing * prior) / (counts["n_labelled"] + tree.smoothing)
 
     def with_purity(nodes: DataFrame, prior: Column) -> DataFrame:
-        smoothed = (F.col("n_bad") + tree.smoothing * prior) / (F.col("n_labelled") + tree.smoothing)
-        return store(nodes.select("node", *_COUNTS, smoothed.alias("purity")), "url-nodes")
-
-    shapes = shapes.withColumn("node", F.concat("host", F.lit("/")))
-    levels = [with_purity(shapes.groupBy("node").agg(*sums), F.lit(n_bad / n_labelled if n_labelled else 0.0))]
-    for level in range(n_levels or 0):
-        shapes = shapes.withColumn("segment", F.get(segments, level))
-        parents = levels[-1].select("node", F.struct(*_COUNTS, "purity").alias("parent"))
-        branches = shapes.where("segment IS NOT NULL").groupBy("node", "segment").agg(*sums).join(parents, "node")
-        wildcard = F.when(F.col("segment").endswith("/"), "*/").otherwise("*")
-        child = F.concat("node", F.when(_stands_out(tree), F.col("segment")).otherwise(wildcard))
-        branches = store(branches.withColumn("child", child), "url-branches")
-        children = branches.groupBy(F.col("child").alias("node")).agg(*sums, F.max("parent.purity").alias("prior"))
-        levels.append(with_purity(children, F.col("prior")))
-        moved = shapes.join(branches.select("node", "segment", "child"), ["node", "segment"], "left")
-        shapes = store(moved.select("host", "shape", *_COUNTS, F.coalesce("child", "node").alias("node")), "url-shapes")
-    return shapes.select("host", "shape", "node").join(reduce(DataFrame.union, levels).select("node", "purity"), "node")
+        return store(nodes.select("node", smoothed(prior, F.struct(*_COUNTS)).alias("purity")), "url-nodes")
+
+    # Only the segments that others follow keep their slash, so every path ends in a leaf.
+    segments = F.split(F.btrim("shape", F.lit("/")), "(?<=/)")
+    shapes, leaves = shapes.withColumns({"node": F.concat("host", F.lit("/")), "rest": segments}), []
+    nodes = with_purity(shapes.groupBy("node").agg(*sums), F.lit(n_bad / n_labelled if n_labelled else 0.0))
+    while not leaves or not shapes.isEmpty():
+        steps = shapes.select("node", *_COUNTS, F.posexplode("rest").alias("level", "segment"))
+        branches = store(steps.groupBy("node", "level", "segment").agg(*sums), "url-branches")
+        levels = store(branches.groupBy("node", "level").agg(F.struct(*sums).alias("parent")), "url-levels")
+        moved = _descend(shapes, branches.join(levels, ["node", "level"]).where(_stands_out(tree)))
+        trunk = F.sort_array(F.collect_list(F.struct("level", "parent")))["parent"].alias("trunk")
+        trunks = levels.groupBy("node").agg(trunk).join(nodes, "node").withColumnRenamed("node", "origin")
+        children = moved.groupBy("origin", "level", "node").agg(*sums).join(trunks, "origin")
+        nodes = with_purity(children, F.aggregate(F.slice("trunk", 2, F.col("level")), "purity", smoothed))
+        leaves.append(moved.where(F.size("rest") == 0).select("host", "shape", "node").join(nodes, "node"))
+        shapes = moved.where(F.size("rest") > 0).drop("origin", "level")
+    return reduce(DataFrame.union, leaves)
+
+
+def _descend(shapes: DataFrame, distinct: DataFrame) -> DataFrame:
+    """Move each shape from its ``origin`` past the first ``level`` that has a ``distinct`` branch, or to its end."""
+    distinct = store(distinct.select("node", "level", "segment", F.col("segment").alias("kept")), "url-distinct")
+    forks = store(distinct.groupBy("node").agg(F.min("level").alias("fork")), "url-forks")
+    moved = shapes.join(forks, "node", "left").withColumn("level", F.least("fork", F.size("rest") - 1))
+    moved = moved.withColumn("segment", F.get("rest", "level")).join(distinct, ["node", "level", "segment"], "left")
+    wildcard = F.when(F.col("segment").endswith("/"), "*/").otherwise("*")
+    child = F.concat("node", F.repeat(F.lit("*/"), "level"), F.coalesce("kept", wildcard))
+    rest = F.slice("rest", F.col("level") + 2, F.size("rest"))
+    moved = moved.withColumns({"origin": F.col("node"), "node": child, "rest": rest})
+    return store(moved.drop("fork", "segment", "kept"), "url-shapes")
 
 
 def _stands_out(tree: Tree) -> Column:

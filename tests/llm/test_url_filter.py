@@ -28,7 +28,7 @@ def test_the_longest_fitting_rule_decides(spark):
         None: ("", "", None, "allow"),
     }
     pages = with_clashing_columns(frame(spark, [(url, None) for url in expected] * 2, PAGES), "host", "leaf", "shape")
-    judged = filter_urls(pages, URL_RULES, F.col("bad"), Tree(most_levels=2))
+    judged = filter_urls(pages, URL_RULES, F.col("bad"))
     rows = judged.collect()
     assert {row.url: (row.host, row.path, row.rule, row.verdict) for row in rows} == expected
     assert len(rows) == 2 * len(expected) and {(row.leaf, row.shape) for row in rows} == {("theirs", "theirs")}
@@ -56,6 +56,17 @@ def test_templates_merge_similar_branches_and_judge_unlabelled_urls(spark):
     assert small.verdict == "allow" and small.purity == pytest.approx((1 + 2 * (1 + 2 * overall) / 3) / 3)
 
 
+@pytest.mark.parametrize("depth", [5, 2000])
+def test_a_bad_branch_is_found_at_any_depth(spark, depth):
+    site = "https://deep.example/" + "a/" * depth
+    rows = [(f"{site}{part}/{slug}-page", part == "casino") for part in ("casino", "news") for slug in "abcdefgh"]
+    found = by_id(filter_urls(frame(spark, [*rows, (f"{site}casino/new", None)], PAGES), [], F.col("bad")), "url")
+    assert len(found) == 17 and all((row.verdict == "block") == ("casino" in url) for url, row in found.items())
+    asked = found[f"{site}casino/new"]
+    assert asked.template == "deep.example/" + "*/" * depth + "casino/*"
+    assert asked.purity == pytest.approx((8 + 2 * (8 + 2 * 0.5) / 10) / 10)
+
+
 def test_seed_labels_condemn_a_spam_site_but_not_one_article(spark):
     urls = [f"https://{host}.example.net/en/{number}" for host in ("casino-win", "news") for number in range(20)]
     pages = frame(spark, [(url, None) for url in [*urls, "https://news.example.net/en/casino-closes"]], PAGES)
