@@ -20,7 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.llm.runtime import store
+from millrace.llm.runtime import Store, store
 
 CLASSES = ("ordinary", "toxic")
 DISCOUNT = 0.75
@@ -40,28 +40,29 @@ class ClassModels:
     pairs: DataFrame
 
     @classmethod
-    def estimate(cls, n_documents: Mapping[str, int], words: DataFrame, pairs: DataFrame) -> ClassModels:
+    def estimate(cls, n_documents: Mapping[str, int], words: DataFrame, pairs: DataFrame, hold: Store) -> ClassModels:
         """From the classes' sizes, and how many of their documents have each ``word``, and each after a ``previous``.
 
         A word's ``stem`` is the ``key`` of another word, which stands for the forms that have no number and counts the
-        documents with any form. A pair that only one document has gives its mass to the lower order.
+        documents with any form. A pair that only one document has gives its mass to the lower order. ``hold`` stores
+        the steps on the way, which the result doesn't need.
         """
         kinds = [F.count_if(F.col(c) > 0).alias(f"kinds_{c}") for c in CLASSES]
         contexts = pairs.groupBy(F.col("previous").alias("word")).agg(*(F.sum(c).alias(f"starts_{c}") for c in CLASSES))
         words = words.join(pairs.groupBy("word").agg(*kinds), "word", "left").join(contexts, "word", "left").fillna(0)
-        words = _unigrams(n_documents, store(words, "bigram-counts"))
+        words = _unigrams(n_documents, hold(words, "bigram-counts"), hold)
 
         pairs = pairs.withColumn("count", sum(map(F.col, CLASSES))).where("count > 1")
         pairs = pairs.join(words.select(F.col("word").alias("previous"), *_both("starts")), "previous")
         share = _own_share({c: F.col(f"starts_{c}") for c in CLASSES}, _TYPICAL_PAIR)
         own = [(_discounted(F.col(c)) * share[c]).alias(f"own_{c}") for c in CLASSES]
         # Each join is between stored tables, so adaptive execution can split the pairs of a common word.
-        pairs = store(pairs.select("previous", "word", "count", *own), "bigram-own")
+        pairs = hold(pairs.select("previous", "word", "count", *own), "bigram-own")
         pairs = pairs.join(words.select("word", *_both("unigram")), "word")
         # A pair that ends in a word typical of one class says nothing about the other, so it isn't shared.
         likeness = F.least(*_both("unigram")) / F.greatest(*_both("unigram"))
         shared = _discounted(F.col("count") - sum(map(F.col, _both("own")))) * likeness
-        pairs = store(pairs.withColumn("shared", shared), "bigram-shared")
+        pairs = hold(pairs.withColumn("shared", shared), "bigram-shared")
 
         spent = pairs.groupBy(F.col("previous").alias("word")).agg(*_sums("shared", *_both("own")))
         pool = F.greatest(sum(F.col(f"starts_{c}") - F.col(f"own_{c}") for c in CLASSES), F.lit(1))
@@ -79,7 +80,7 @@ class ClassModels:
         return cls(words.select("word", "key", *_both("unigram"), *_both("backoff")), store(pairs, "bigram-pairs"))
 
 
-def _unigrams(n_documents: Mapping[str, int], words: DataFrame) -> DataFrame:
+def _unigrams(n_documents: Mapping[str, int], words: DataFrame, hold: Store) -> DataFrame:
     """Each class's lowest order. What is typical of a stem goes to its forms by their use in both classes."""
     sizes = words.agg(*_sums(*CLASSES, *_both("kinds")), F.count("*").alias("words")).first()
     # A class of short texts has more of a common word per word, and one of long texts more of a rare word per text.
@@ -97,8 +98,8 @@ def _unigrams(n_documents: Mapping[str, int], words: DataFrame) -> DataFrame:
         of_stem += [part.alias(f"part_{c}"), (part * F.sum(rest[c])).alias(f"pooled_{c}")]
     counts = {f"own_{c}": own[c] + F.col(f"pooled_{c}") * use / F.col("stem_use") for c in CLASSES}
     counts["shared"] = sum(rest[c] * (1 - F.col(f"part_{c}")) for c in CLASSES)
-    words = words.join(store(words.groupBy("stem").agg(*of_stem), "bigram-stems"), "stem").withColumns(counts)
-    words = store(words.select("word", "key", *_both("starts"), *counts), "bigram-pooled")
+    words = words.join(hold(words.groupBy("stem").agg(*of_stem), "bigram-stems"), "stem").withColumns(counts)
+    words = hold(words.select("word", "key", *_both("starts"), *counts), "bigram-pooled")
 
     kept = _discounted(F.col("shared"))
     totals = words.agg(*_sums(*counts), F.sum(kept).alias("kept")).first()
@@ -109,7 +110,7 @@ def _unigrams(n_documents: Mapping[str, int], words: DataFrame) -> DataFrame:
         n_kinds = max(sizes[f"kinds_{c}"], 1)
         return (F.col(f"own_{c}") / n_kinds + (1 - totals[f"own_{c}"] / n_kinds) * shared_unigram).alias(f"unigram_{c}")
 
-    return store(words.select("word", "key", *_both("starts"), *map(unigram, CLASSES)), "bigram-unigrams")
+    return hold(words.select("word", "key", *_both("starts"), *map(unigram, CLASSES)), "bigram-unigrams")
 
 
 def _both(name: str) -> list[str]:

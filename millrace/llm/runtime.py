@@ -20,10 +20,11 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from millrace.session import materialize, scratch_folder
-from millrace.sources.storage import Folder
+from millrace.sources.storage import Folder, OwnFolder
 
 Columns = Mapping[str, Any]
 Batches = Iterable[pa.RecordBatch]
+Store = Callable[[DataFrame, str], DataFrame]
 
 # Work arrays are some twenty times the size of their text. At this size they stay in the processor's caches.
 SLICE_BYTES = 1 << 20
@@ -119,6 +120,25 @@ def store(rows: DataFrame, purpose: str) -> DataFrame:
         return materialize(rows, purpose, compression="zstd")
 
 
+@contextmanager
+def temporary_store(spark: SparkSession) -> Iterator[Store]:
+    """A ``store`` for steps that only this block reads. The new folders that it wrote are removed as the block ends."""
+    written: list[OwnFolder] = []
+
+    def hold(rows: DataFrame, purpose: str) -> DataFrame:
+        path = scratch_folder(spark, purpose)
+        with freeing_shuffles(spark):
+            rows.write.parquet(path, compression="zstd")
+        written.append(OwnFolder(spark, path))
+        return spark.read.schema(rows.schema).parquet(path)
+
+    try:
+        yield hold
+    finally:
+        for folder in written:
+            folder.remove()
+
+
 def bounded_sample(rows: DataFrame, size: int, *by: str) -> DataFrame:
     """At most ``size`` rows: those with the lowest hash of ``by``, so the choice doesn't depend on partitioning."""
     draw = F.pmod(F.xxhash64(*by), F.lit(1 << 53)) / (1 << 53)

@@ -25,6 +25,7 @@ from millrace.llm.kneser_ney import CLASSES, ClassModels
 from millrace.llm.runtime import (
     Batches,
     Columns,
+    Store,
     batch_columns,
     bounded_sample,
     map_batches,
@@ -32,6 +33,7 @@ from millrace.llm.runtime import (
     slices,
     spare_name,
     store,
+    temporary_store,
 )
 from millrace.llm.words import ALPHANUMERIC, Words
 
@@ -45,6 +47,8 @@ _STEM_BYTES = 6
 _FORM_BITS = (1 << 26) - 1
 # Terms are scaled to whole numbers, which add up to the same in any order.
 _SCALE = 1 << 28
+# The tail is joined in turns, so that only a part of its shuffle is on disk at a time.
+_JOIN_TURNS = 3
 
 
 @dataclass(frozen=True)
@@ -106,9 +110,10 @@ def train(docs: DataFrame, labels: DataFrame, training: Training = Training()) -
     examples = labelled.select(_folded().alias("text"), "label")
     n_toxic, n_examples = examples.agg(F.count_if(F.col("label") == 1), F.count("*")).first()
 
-    vocabulary, words = _word_counts(examples, training.head_size)
     n_documents = {"ordinary": n_examples - n_toxic, "toxic": n_toxic}
-    classes = ClassModels.estimate(n_documents, words, _pair_counts(examples, vocabulary, words))
+    with temporary_store(docs.sparkSession) as hold:
+        vocabulary, words = _word_counts(examples, training.head_size, hold)
+        classes = ClassModels.estimate(n_documents, words, _pair_counts(examples, vocabulary, words, hold), hold)
     prior = math.log((n_toxic + 1) / (n_examples - n_toxic + 2))
     return ToxicityModel(classes, *_split(classes, vocabulary, training.head_size), prior, training.evidence_words)
 
@@ -126,8 +131,9 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     if model.head.vocabulary.tail.n_keys or model.head.tail_pairs.n_keys:
         digest = F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256))
         columns = {"digest": digest, "row": F.monotonically_increasing_id(), **sums}
-        texts = store(docs.select(*(value.alias(key) for key, value in columns.items())), "toxicity-texts")
-        ratios = _log_ratios(texts, model).select(F.struct("*").alias(name))
+        with temporary_store(spark) as hold:
+            texts = hold(docs.select(*(value.alias(key) for key, value in columns.items())), "toxicity-texts")
+            ratios = _log_ratios(texts, model, hold).select(F.struct("*").alias(name))
         docs, log_ratio = docs.join(ratios, digest == F.col(name)["digest"], "left"), F.col(name)["log_ratio"]
     else:
         log_ratio = _per_word(sums["total"], sums["n_words"])
@@ -144,33 +150,34 @@ def _summed(counts: DataFrame, *keys: str) -> DataFrame:
     return counts.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in CLASSES))
 
 
-def _word_counts(examples: DataFrame, head_size: int) -> tuple[Vocabulary, DataFrame]:
+def _word_counts(examples: DataFrame, head_size: int, hold: Store) -> tuple[Vocabulary, DataFrame]:
     """The vocabulary, and a table of each word's number, key, stem and documents. Word 0 has the key -1."""
     spark, in_all = examples.sparkSession, F.col("ordinary") + F.col("toxic")
-    words = store(_summed(map_batches(examples, _count_words, _COUNTS), "key").where(in_all > 1), "toxicity-words")
+    words = hold(_summed(map_batches(examples, _count_words, _COUNTS), "key").where(in_all > 1), "toxicity-words")
     head = pd.Index(np.sort(most_frequent(words, in_all, head_size)["key"].to_numpy()))
     words = map_batches(words, partial(_number_head, spark.sparkContext.broadcast(head)), f"{_COUNTS}, word long")
     number = F.when(F.col("word") > 0, F.col("word")).otherwise(F.monotonically_increasing_id() + len(head) + 1)
     words = words.withColumns({"word": number, "stem": F.col("key").bitwiseAND(~_FORM_BITS)})
     unknown = spark.range(1).selectExpr("id AS word", "-1 AS key", "-1 AS stem", "0 AS ordinary", "0 AS toxic")
-    words = store(words.unionByName(unknown), "toxicity-vocabulary")
+    words = hold(words.unionByName(unknown), "toxicity-vocabulary")
     return Vocabulary(head, BloomFilter.of(words.where(F.col("word") > len(head)).select("key"))), words
 
 
-def _pair_counts(examples: DataFrame, vocabulary: Vocabulary, words: DataFrame) -> DataFrame:
+def _pair_counts(examples: DataFrame, vocabulary: Vocabulary, words: DataFrame, hold: Store) -> DataFrame:
     """How many documents of either class have each ``word`` after each ``previous`` one."""
     count = partial(_count_pairs, examples.sparkSession.sparkContext.broadcast(vocabulary))
     pairs = map_batches(examples.withColumn("text_hash", F.xxhash64("text")), count, _PAIR_COUNTS)
-    if vocabulary.tail.n_keys:
-        pairs = store(_summed(pairs, "text_hash", *_PAIR), "toxicity-counts")
-        loose = _settled(pairs.where("text_hash IS NOT NULL"), words.select("key", "word"))
+    if not vocabulary.tail.n_keys:
+        return hold(_summed(pairs, *_PAIR), "toxicity-pairs")
+    with temporary_store(examples.sparkSession) as hold_here:
+        pairs = hold_here(_summed(pairs, "text_hash", *_PAIR), "toxicity-counts")
+        loose = _settled(pairs.where("text_hash IS NOT NULL"), words.select("key", "word"), hold_here)
         # Pairs that turn out to be one count once per text. Each of them has counted all copies of that text.
         loose = loose.groupBy("text_hash", *_PAIR).agg(*(F.max(name).alias(name) for name in CLASSES))
-        pairs = pairs.where("text_hash IS NULL").unionByName(loose)
-    return store(_summed(pairs, *_PAIR), "toxicity-pairs")
+        return hold(_summed(pairs.where("text_hash IS NULL").unionByName(loose), *_PAIR), "toxicity-pairs")
 
 
-def _settled(pairs: DataFrame, words: DataFrame) -> DataFrame:
+def _settled(pairs: DataFrame, words: DataFrame, hold: Store) -> DataFrame:
     """Give each pending word its number, or else its stem's, or else 0, and add that row of ``words`` beside it."""
     entries = words.select("key", F.struct("*").alias("entry"))
     pending = pairs.select(F.explode(F.array(*_PAIR)).alias("pending")).where("pending < 0").distinct()
@@ -178,7 +185,7 @@ def _settled(pairs: DataFrame, words: DataFrame) -> DataFrame:
     options = pending.select("pending", F.posexplode(F.array(form, form.bitwiseAND(~_FORM_BITS))).alias("rank", "key"))
     unknown = pending.crossJoin(F.broadcast(entries.where("key = -1"))).withColumn("rank", F.lit(2))
     options = options.join(entries, "key").unionByName(unknown)
-    found = store(options.groupBy("pending").agg(F.min_by("entry", "rank").alias("entry")), "toxicity-pending")
+    found = hold(options.groupBy("pending").agg(F.min_by("entry", "rank").alias("entry")), "toxicity-pending")
     for side in _PAIR:
         # Only pending words are joined, so the many pairs of a frequent word never meet in one task.
         joined = pairs.where(F.col(side) < 0).join(found.toDF(side, f"{side}_entry"), side)
@@ -209,18 +216,21 @@ def _split(classes: ClassModels, vocabulary: Vocabulary, head_size: int) -> tupl
     return head, words, pairs
 
 
-def _log_ratios(texts: DataFrame, model: ToxicityModel) -> DataFrame:
+def _log_ratios(texts: DataFrame, model: ToxicityModel, hold: Store) -> DataFrame:
     """The ``log_ratio`` of each ``digest``, once the terms of the tail are added to those of the head."""
     pairs, terms = texts.select("row", F.inline("tail")), texts.select("row", "total")
     if model.head.vocabulary.tail.n_keys:
         is_pending = F.least(*_PAIR) < 0
         of_words = sum(F.coalesce(f"{side}_entry.{side}_term", F.lit(0)) for side in _PAIR)
-        settled = _settled(pairs.where(is_pending), model.words).withColumn("total", F.col("uses") * of_words)
-        settled = store(settled.select(*pairs.columns, "total"), "toxicity-settled")
+        settled = _settled(pairs.where(is_pending), model.words, hold).withColumn("total", F.col("uses") * of_words)
+        settled = hold(settled.select(*pairs.columns, "total"), "toxicity-settled")
         pairs, terms = pairs.where(~is_pending).union(settled.drop("total")), terms.union(settled["row", "total"])
-    # A settled word may have fallen back into the head, so the head's pairs are joined too.
-    of_pairs = pairs.join(model.pairs, _PAIR).select("row", F.col("uses") * F.col("term"))
-    totals = terms.union(of_pairs).groupBy("row").agg(F.sum("total").alias("total"))
+    for turn in range(_JOIN_TURNS):
+        is_due = F.pmod(F.xxhash64(*_PAIR), F.lit(_JOIN_TURNS)) == turn
+        # A settled word may have fallen back into the head, so the head's pairs are joined too.
+        found = pairs.where(is_due).join(model.pairs.where(is_due), _PAIR)
+        terms = terms.union(hold(found.groupBy("row").agg(F.sum(F.col("uses") * F.col("term"))), "toxicity-tail"))
+    totals = terms.groupBy("row").agg(F.sum("total").alias("total"))
     by_digest = texts.select("row", "digest", "n_words").join(totals, "row").groupBy("digest")
     log_ratio = F.max(_per_word(F.col("total"), F.col("n_words")))
     return store(by_digest.agg(log_ratio.alias("log_ratio")), "toxicity-ratios")
