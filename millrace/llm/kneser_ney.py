@@ -20,7 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.llm.runtime import Store, store
+from millrace.llm.runtime import Store, TemporaryStore, store
 
 CLASSES = ("ordinary", "toxic")
 DISCOUNT = 0.75
@@ -40,12 +40,14 @@ class ClassModels:
     pairs: DataFrame
 
     @classmethod
-    def estimate(cls, n_documents: Mapping[str, int], words: DataFrame, pairs: DataFrame, hold: Store) -> ClassModels:
+    def estimate(
+        cls, n_documents: Mapping[str, int], words: DataFrame, pairs: DataFrame, hold: TemporaryStore
+    ) -> ClassModels:
         """From the classes' sizes, and how many of their documents have each ``word``, and each after a ``previous``.
 
         A word's ``stem`` is the ``key`` of another word, which stands for the forms that have no number and counts the
         documents with any form. A pair that only one document has gives its mass to the lower order. ``hold`` stores
-        the steps on the way, which the result doesn't need.
+        the steps on the way, which the result doesn't need. What it held before is freed once the counts are read.
         """
         kinds = [F.count_if(F.col(c) > 0).alias(f"kinds_{c}") for c in CLASSES]
         contexts = pairs.groupBy(F.col("previous").alias("word")).agg(*(F.sum(c).alias(f"starts_{c}") for c in CLASSES))
@@ -58,11 +60,13 @@ class ClassModels:
         own = [(_discounted(F.col(c)) * share[c]).alias(f"own_{c}") for c in CLASSES]
         # Each join is between stored tables, so adaptive execution can split the pairs of a common word.
         pairs = hold(pairs.select("previous", "word", "count", *own), "bigram-own")
+        hold.keep_only(words, pairs)
         pairs = pairs.join(words.select("word", *_both("unigram")), "word")
         # A pair that ends in a word typical of one class says nothing about the other, so it isn't shared.
         likeness = F.least(*_both("unigram")) / F.greatest(*_both("unigram"))
         shared = _discounted(F.col("count") - sum(map(F.col, _both("own")))) * likeness
         pairs = hold(pairs.withColumn("shared", shared), "bigram-shared")
+        hold.keep_only(words, pairs)
 
         spent = pairs.groupBy(F.col("previous").alias("word")).agg(*_sums("shared", *_both("own")))
         pool = F.greatest(sum(F.col(f"starts_{c}") - F.col(f"own_{c}") for c in CLASSES), F.lit(1))

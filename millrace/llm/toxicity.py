@@ -2,7 +2,7 @@
 
 Spark counts the words and word pairs of the labelled documents, and ``kneser_ney`` turns the counts into the two
 models, which are stored tables of any size. A text's log ratio is a sum of terms for its words and pairs. Those of the
-frequent ones, the *head*, are broadcast. The others, the *tail*, are counted per text and joined with the tables.
+frequent ones, the *head*, are broadcast. The others, the *tail*, are counted per text and go to ``pair_sums``.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pandas as pd
@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from millrace.llm.arrays import bounds_of, owners, record_lists, runs, sorted_sets
 from millrace.llm.bloom import BloomFilter
 from millrace.llm.kneser_ney import CLASSES, ClassModels
+from millrace.llm.pair_sums import pair_keys, pair_sums
 from millrace.llm.runtime import (
     Batches,
     Columns,
@@ -38,8 +39,9 @@ from millrace.llm.runtime import (
 from millrace.llm.words import ALPHANUMERIC, Words
 
 _COUNTS = "key long, ordinary long, toxic long"
-_PAIR_COUNTS = "text_hash long, previous long, word long, ordinary long, toxic long"
-_HEAD_SUMS = "n_words long, total long, tail array<struct<previous: long, word: long, uses: long>>"
+_PAIR_COUNTS = "row long, previous long, word long, ordinary long, toxic long"
+_USES = "array<struct<previous: long, word: long, uses: long>>"
+_HEAD_SUMS = f"n_words long, total long, tail {_USES}, pending {_USES}"
 _PAIR = ["previous", "word"]
 _CHUNK_BYTES = 4 << 20
 # A word's stem is its first bytes. Its key has the stem's hash in the upper bits, and that of all its bytes below.
@@ -47,8 +49,8 @@ _STEM_BYTES = 6
 _FORM_BITS = (1 << 26) - 1
 # Terms are scaled to whole numbers, which add up to the same in any order.
 _SCALE = 1 << 28
-# The tail is joined in turns, so that only a part of its shuffle is on disk at a time.
-_JOIN_TURNS = 3
+# Pairs are counted in turns, so that only a part of their shuffle is on disk at a time.
+_TURNS = 3
 
 
 @dataclass(frozen=True)
@@ -127,19 +129,22 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """
     spark = docs.sparkSession
     run = partial(_sum_head, spark.sparkContext.broadcast(model.head))
-    sums, name = batch_columns(spark, run, _HEAD_SUMS, _folded()), spare_name(docs, "toxicity")
+    sums = batch_columns(spark, run, _HEAD_SUMS, _folded())
+    key, name = spare_name(docs, "digest"), spare_name(docs, "toxicity")
     if model.head.vocabulary.tail.n_keys or model.head.tail_pairs.n_keys:
         digest = F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256))
         columns = {"digest": digest, "row": F.monotonically_increasing_id(), **sums}
         with temporary_store(spark) as hold:
             texts = hold(docs.select(*(value.alias(key) for key, value in columns.items())), "toxicity-texts")
             ratios = _log_ratios(texts, model, hold).select(F.struct("*").alias(name))
-        docs, log_ratio = docs.join(ratios, digest == F.col(name)["digest"], "left"), F.col(name)["log_ratio"]
+        # With the digest as a column of its own, the text is only shuffled for a caller who keeps it.
+        docs = docs.withColumn(key, digest).join(ratios, F.col(key) == F.col(name)["digest"], "left")
+        log_ratio = F.col(name)["log_ratio"]
     else:
         log_ratio = _per_word(sums["total"], sums["n_words"])
     scores = 0.5 + 0.5 * F.tanh(0.5 * (model.prior_log_odds + model.evidence_words * log_ratio))
     added = {"score": scores, "predicted": (scores >= 0.5).cast("int"), "log_ratio": log_ratio}
-    return docs.withColumns(added).drop(name)
+    return docs.withColumns(added).drop(key, name)
 
 
 def _folded() -> Column:
@@ -166,20 +171,22 @@ def _word_counts(examples: DataFrame, head_size: int, hold: Store) -> tuple[Voca
 def _pair_counts(examples: DataFrame, vocabulary: Vocabulary, words: DataFrame, hold: Store) -> DataFrame:
     """How many documents of either class have each ``word`` after each ``previous`` one."""
     count = partial(_count_pairs, examples.sparkSession.sparkContext.broadcast(vocabulary))
-    pairs = map_batches(examples.withColumn("text_hash", F.xxhash64("text")), count, _PAIR_COUNTS)
-    if not vocabulary.tail.n_keys:
-        return hold(_summed(pairs, *_PAIR), "toxicity-pairs")
+    pairs = map_batches(examples.withColumn("row", F.monotonically_increasing_id()), count, _PAIR_COUNTS)
     with temporary_store(examples.sparkSession) as hold_here:
-        pairs = hold_here(_summed(pairs, "text_hash", *_PAIR), "toxicity-counts")
-        loose = _settled(pairs.where("text_hash IS NOT NULL"), words.select("key", "word"), hold_here)
-        # Pairs that turn out to be one count once per text. Each of them has counted all copies of that text.
-        loose = loose.groupBy("text_hash", *_PAIR).agg(*(F.max(name).alias(name) for name in CLASSES))
-        return hold(_summed(pairs.where("text_hash IS NULL").unionByName(loose), *_PAIR), "toxicity-pairs")
+        pairs = hold_here(pairs, "toxicity-counts")
+        if vocabulary.tail.n_keys:
+            loose = _settled(pairs.where("row IS NOT NULL"), words.select("key", "word"), hold_here)
+            # Pairs that turn out to be one count once per text.
+            loose = hold_here(loose.select(*pairs.columns).distinct(), "toxicity-settled")
+            pairs = pairs.where("row IS NULL").union(loose)
+        due = F.pmod(F.xxhash64(*_PAIR), F.lit(_TURNS))
+        turns = [hold(_summed(pairs.where(due == turn), *_PAIR), "toxicity-pairs") for turn in range(_TURNS)]
+    return reduce(lambda earlier, turn: earlier.union(turn), turns)
 
 
 def _settled(pairs: DataFrame, words: DataFrame, hold: Store) -> DataFrame:
     """Give each pending word its number, or else its stem's, or else 0, and add that row of ``words`` beside it."""
-    entries = words.select("key", F.struct("*").alias("entry"))
+    pairs, entries = hold(pairs, "toxicity-unsettled"), words.select("key", F.struct("*").alias("entry"))
     pending = pairs.select(F.explode(F.array(*_PAIR)).alias("pending")).where("pending < 0").distinct()
     form = F.bitwise_not("pending")
     options = pending.select("pending", F.posexplode(F.array(form, form.bitwiseAND(~_FORM_BITS))).alias("rank", "key"))
@@ -210,7 +217,7 @@ def _split(classes: ClassModels, vocabulary: Vocabulary, head_size: int) -> tupl
     frequent = most_frequent(pairs.where(of_head_words), F.col("count"), head_size)
     floor = int(frequent["count"].to_numpy().min()) if len(frequent) else math.inf
     tail = BloomFilter.of(pairs.where(~of_head_words | (F.col("count") < floor)).select(*_PAIR))
-    keys = pd.Index(_pair_keys(*(frequent[side].to_numpy() for side in _PAIR)))
+    keys = pd.Index(pair_keys(*(frequent[side].to_numpy() for side in _PAIR)))
     word_terms = (head_words[name].to_numpy() for name in terms)
     head = Head(vocabulary, *word_terms, keys, np.append(frequent["term"].to_numpy(), 0), tail)
     return head, words, pairs
@@ -218,18 +225,16 @@ def _split(classes: ClassModels, vocabulary: Vocabulary, head_size: int) -> tupl
 
 def _log_ratios(texts: DataFrame, model: ToxicityModel, hold: Store) -> DataFrame:
     """The ``log_ratio`` of each ``digest``, once the terms of the tail are added to those of the head."""
-    pairs, terms = texts.select("row", F.inline("tail")), texts.select("row", "total")
+    tail, terms = texts.select("row", F.col("tail").alias("pairs")), texts.select("row", "total")
     if model.head.vocabulary.tail.n_keys:
-        is_pending = F.least(*_PAIR) < 0
         of_words = sum(F.coalesce(f"{side}_entry.{side}_term", F.lit(0)) for side in _PAIR)
-        settled = _settled(pairs.where(is_pending), model.words, hold).withColumn("total", F.col("uses") * of_words)
-        settled = hold(settled.select(*pairs.columns, "total"), "toxicity-settled")
-        pairs, terms = pairs.where(~is_pending).union(settled.drop("total")), terms.union(settled["row", "total"])
-    for turn in range(_JOIN_TURNS):
-        is_due = F.pmod(F.xxhash64(*_PAIR), F.lit(_JOIN_TURNS)) == turn
-        # A settled word may have fallen back into the head, so the head's pairs are joined too.
-        found = pairs.where(is_due).join(model.pairs.where(is_due), _PAIR)
-        terms = terms.union(hold(found.groupBy("row").agg(F.sum(F.col("uses") * F.col("term"))), "toxicity-tail"))
+        with temporary_store(texts.sparkSession) as hold_here:
+            settled = _settled(texts.select("row", F.inline("pending")), model.words, hold_here)
+            sums = F.collect_list(F.struct(*_PAIR, "uses")), F.sum(F.col("uses") * of_words)
+            settled = hold(settled.groupBy("row").agg(*sums).toDF("row", "pairs", "total"), "toxicity-settled")
+        tail, terms = tail.union(settled["row", "pairs"]), terms.union(settled["row", "total"])
+    # A settled word may have fallen back into the head, so the head's pairs are looked up too.
+    terms = terms.union(hold(pair_sums(tail, model.pairs), "toxicity-tail"))
     totals = terms.groupBy("row").agg(F.sum("total").alias("total"))
     by_digest = texts.select("row", "digest", "n_words").join(totals, "row").groupBy("digest")
     log_ratio = F.max(_per_word(F.col("total"), F.col("n_words")))
@@ -240,11 +245,6 @@ def _per_word(total: Column, n_words: Column) -> Column:
     return total / _SCALE / F.greatest(n_words, F.lit(1))
 
 
-def _pair_keys(previous: np.ndarray, word: np.ndarray) -> np.ndarray:
-    """One key for each pair of the head's words, and -1 if either is pending."""
-    return np.where((previous | word) < 0, -1, previous << 32 | word)
-
-
 def _word_keys(words: Words) -> np.ndarray:
     stems = replace(words, ends=np.minimum(words.ends, words.starts + _STEM_BYTES))
     return (stems.hashes() >> np.uint64(2)).view(np.int64) & ~_FORM_BITS | words.hashes().view(np.int64) & _FORM_BITS
@@ -300,7 +300,7 @@ def _count_words(batches: Batches) -> Iterator[Columns]:
 
 
 def _count_pairs(broadcast: Broadcast, batches: Batches) -> Iterator[Columns]:
-    """Pairs that may yet turn out equal to another of their text are counted apart, under that text's hash."""
+    """Pairs that may yet turn out equal to another of their text are counted apart, under that text's row."""
     vocabulary = broadcast.value
     # Pending words, looked up as word 0, and all that they may fall back to.
     is_loose = np.append(True, vocabulary.head.to_numpy() & _FORM_BITS == 0) & (vocabulary.tail.n_keys > 0)
@@ -308,24 +308,30 @@ def _count_pairs(broadcast: Broadcast, batches: Batches) -> Iterator[Columns]:
         words = Words.of(chunk["text"], ALPHANUMERIC)
         previous, word = _numbered(words, vocabulary)
         loose = is_loose[previous.clip(0)] | is_loose[word.clip(0)]
-        counts = _count_documents(_pair_keys(previous, word)[~loose], bounds_of(~loose)[words.bounds], chunk["label"])
+        counts = _count_documents(pair_keys(previous, word)[~loose], bounds_of(~loose)[words.bounds], chunk["label"])
         keys = counts["key"]
-        yield counts | {"text_hash": pa.nulls(len(keys), pa.int64()), "previous": keys >> 32, "word": keys & 0xFFFFFFFF}
+        yield counts | {"row": pa.nulls(len(keys), pa.int64()), "previous": keys >> 32, "word": keys & 0xFFFFFFFF}
         text, previous, word, _ = _uses(words.bounds, previous, word, loose)
-        hashes, toxic = chunk["text_hash"].take(text), chunk["label"].to_numpy().astype(np.int64)[text]
-        yield {"text_hash": hashes, "previous": previous, "word": word, "ordinary": 1 - toxic, "toxic": toxic}
+        rows, toxic = chunk["row"].take(text), chunk["label"].to_numpy().astype(np.int64)[text]
+        yield {"row": rows, "previous": previous, "word": word, "ordinary": 1 - toxic, "toxic": toxic}
 
 
 def _sum_head(broadcast: Broadcast, texts: pa.Array) -> Columns:
-    """Each text's ``total`` of the head's terms, and the pairs to which the ``tail`` may have something to add."""
+    """Each text's ``total`` of the head's terms, its ``pending`` pairs, and others that the ``tail`` may have."""
     head, words = broadcast.value, Words.of(texts, ALPHANUMERIC)
     previous, word = _numbered(words, head.vocabulary)
-    seen = head.pairs.get_indexer(_pair_keys(previous, word))
+    seen = head.pairs.get_indexer(pair_keys(previous, word))
     terms = head.pair_terms[seen]
     for numbers, known in ((previous, head.previous_terms), (word, head.word_terms)):
         terms += known[numbers.clip(0)] * (numbers >= 0)
-    wanted, unseen = (previous | word) < 0, seen < 0
-    wanted[unseen] |= head.tail_pairs.may_have(previous[unseen], word[unseen])
-    text, previous, word, uses = _uses(words.bounds, previous, word, wanted)
-    tail = record_lists(text, len(texts), previous=previous, word=word, uses=uses)
-    return {"n_words": words.counts, "total": np.diff(bounds_of(terms)[words.bounds]), "tail": tail}
+    pending = (previous | word) < 0
+    unseen = (seen < 0) & ~pending
+    tail = np.zeros_like(unseen)
+    tail[unseen] = head.tail_pairs.may_have(previous[unseen], word[unseen])
+
+    def listed(chosen: np.ndarray) -> pa.ListArray:
+        text, first, second, uses = _uses(words.bounds, previous, word, chosen)
+        return record_lists(text, len(texts), previous=first, word=second, uses=uses)
+
+    total = np.diff(bounds_of(terms)[words.bounds])
+    return {"n_words": words.counts, "total": total, "tail": listed(tail), "pending": listed(pending)}

@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from millrace.llm import toxicity
-from tests.llm.support import ODD_TEXTS, by_id, frame, prose, with_clashing_columns
+from millrace.session import materialize
+from millrace.sources.storage import Folder
+from tests.llm.support import ODD_TEXTS, by_id, frame, plan_of, prose, with_clashing_columns
 
 LABELS = "doc_id long, toxic int"
 
@@ -92,6 +96,42 @@ def test_a_small_head_keeps_its_bound_and_changes_no_score(spark, head_size):
     assert Counter(toxicity.score(docs, small).collect()) == Counter(toxicity.score(docs, whole).collect())
 
 
+@pytest.fixture(scope="module")
+def run_with_tail(spark) -> tuple:
+    """Scores from a small head, and for each stored step its name, its plan and the steps then still on disk."""
+    rows, paths, steps, write = examples(17, 50), {}, [], DataFrameWriter.parquet
+    docs = materialize(frame(spark, [row[:2] for row in rows]))
+
+    def watched(writer: DataFrameWriter, path: str, **options: str) -> None:
+        on_disk = {name for earlier, name in paths.items() if Folder(spark, earlier).exists()}
+        paths[path] = path.rpartition("/")[2].rpartition("-")[0]
+        steps.append((paths[path], plan_of(writer._df), on_disk))
+        write(writer, path, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", watched)
+        small = toxicity.train(docs, frame(spark, [row[::2] for row in rows], LABELS), toxicity.Training(head_size=100))
+        return toxicity.score(docs, small), steps
+
+
+def test_texts_are_not_carried_through_the_join_with_their_scores(run_with_tail, capsys):
+    scores, _ = run_with_tail
+    scores.select("doc_id", "score").explain("formatted")
+    after_join = capsys.readouterr().out.partition("Join type: LeftOuter")[2]
+    assert "doc_id#" in after_join and "text#" not in after_join
+
+
+def test_only_pending_pairs_become_rows_and_only_once(run_with_tail):
+    _, steps = run_with_tail
+    assert [column for _, plan, _ in steps for column in re.findall(r"Generate inline\((\w+)", plan)] == ["pending"]
+
+
+def test_pair_counts_are_freed_before_the_model_is_stored(run_with_tail):
+    _, steps = run_with_tail
+    on_disk = next(on_disk for name, _, on_disk in steps if name == "bigram-pairs")
+    assert on_disk == {"toxicity-labels", "bigram-unigrams", "bigram-shared", "bigram-words"}
+
+
 def test_without_labels_nothing_is_toxic(spark):
     blank = toxicity.train(frame(spark, []), frame(spark, [], LABELS))
     assert toxicity.score(frame(spark, [(1, "any text")]), blank).first().predicted == 0
